@@ -1,0 +1,66 @@
+"""Choosing, ranking, numbering and joining rows in ways that hold up under a hot key."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_ID_LANES = 1 << 16
+
+
+def latest(rows: DataFrame, key: Sequence[str], order: str | Column, *totals: Column) -> DataFrame:
+    """For each key, the whole row that is greatest by `order`, plus any aggregates in `totals`.
+
+    It is an aggregate, so every task reduces a hot key to one row before the shuffle.
+    """
+    others = [name for name in rows.columns if name not in key]
+    groups = rows.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("winner"), *totals)
+    return groups.select(*key, "winner.*", *groups.columns[len(key) + 1 :])
+
+
+def with_place(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Number rows from 1 as `place`. Only for report-sized inputs, such as a row per category."""
+    return rows.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
+
+def top(rows: DataFrame, count: int, *order: str | Column) -> DataFrame:
+    """The first `count` rows with their `place`; each task forwards only its own best."""
+    return with_place(rows.orderBy(*order).limit(count), *order)
+
+
+def top_per_group(rows: DataFrame, group: str, count: int, *order: str | Column) -> DataFrame:
+    """Each group's first `count` rows with their `place`.
+
+    Spark applies a limit on `row_number` before the shuffle, so a large group arrives cut down.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
+    """Give rows that differ in `key` distinct ids greater than `above`, without a global sort.
+
+    Keys hash into lanes, and each lane counts up through its own residue class. The ids depend on
+    the keys alone, so a task that is run again assigns the same ones.
+    """
+    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*key), F.lit(_ID_LANES)))
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*key)).cast("bigint") - 1
+    return laned.withColumn(name, turn * _ID_LANES + F.col("lane") + above + 1).drop("lane")
+
+
+def lookup(
+    rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "left"
+) -> DataFrame:
+    """Join rows, among which one key may be hot, to a summary that was aggregated by that key.
+
+    Spark would reuse the aggregate's partitioning and run it inside the join's tasks, where
+    adaptive execution can no longer split a skewed partition. Rebalancing ends the aggregate's
+    stage, so the summary is broadcast if it proves small and the hot key is split if not.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

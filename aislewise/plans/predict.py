@@ -1,0 +1,55 @@
+"""Train a predictor, judge it on held-out products, and keep it for later batches."""
+
+import logging
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aislewise.models.holdout import with_holdout
+from aislewise.models.predictors import Predictor
+from aislewise.session import run_together
+from aislewise.sources.store import Version, open_version
+
+log = logging.getLogger(__name__)
+
+
+def train_predictor(predictor: Predictor, rows: DataFrame, location: str) -> Version:
+    """Publish a `model`, its `predictions` for all rows, and its `evaluation` against a baseline.
+
+    Without a labelled row there is no model, and every prediction is null.
+    """
+    spark = rows.sparkSession
+    draft = open_version(spark, location).blank_draft()
+    examples, training_rows = with_holdout(rows.withColumn("label", predictor.label()))
+    if not training_rows:
+        log.warning("no product has a known %s to learn from", predictor.name)
+        draft.replace("predictions", examples.withColumn("predicted", F.col("label")))
+        return draft.publish()
+
+    training = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    model = predictor.fit(training, training_rows)
+    run_together(
+        spark,
+        lambda: model.save(draft.attach("model")),
+        lambda: draft.replace("predictions", predictor.predict(model, examples)),
+    )
+    draft.replace("evaluation", _evaluate(predictor, draft.read("predictions")))
+    return draft.publish()
+
+
+def apply_predictor(predictor: Predictor, rows: DataFrame, location: str) -> DataFrame:
+    """Add `predicted` to a later batch of rows, with the model last published at `location`."""
+    [path] = open_version(rows.sparkSession, location).paths("model")
+    return predictor.predict(PipelineModel.load(path), rows)
+
+
+def _evaluate(predictor: Predictor, predictions: DataFrame) -> DataFrame:
+    training = predictions.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    held_out = predictions.where("held_out")
+    return held_out.withColumn("baseline", predictor.baseline(training).scalar()).select(
+        F.lit(predictor.measure).alias("measure"),
+        F.count("*").alias("held_out_rows"),
+        predictor.score(F.col("predicted")).alias("model"),
+        predictor.score(F.col("baseline")).alias("baseline"),
+    )

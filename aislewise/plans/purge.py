@@ -1,0 +1,68 @@
+"""Remove the stand-in products, company and category that incomplete cards leave behind."""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aislewise import rules
+from aislewise.functions.labels import is_placeholder_id
+from aislewise.operators.delete import delete_names, delete_products, with_reference_to
+from aislewise.operators.names import CATEGORY, COMPANY, NameTable, same_name
+from aislewise.operators.rows import union_all
+from aislewise.session import run_together
+from aislewise.sources.catalog import Catalog, for_every_table, replace_catalog_table
+from aislewise.sources.schemas import CATALOG_TABLES
+from aislewise.sources.store import open_version
+
+_PLACEHOLDER_NAMES = {CATEGORY: rules.PLACEHOLDER_CATEGORY, COMPANY: rules.PLACEHOLDER_COMPANY}
+
+
+def purge_placeholders(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the catalog without its stand-ins.
+
+    Returns each table's rows before and after, those deleted, and those `updated` by losing a
+    reference.
+    """
+    version = open_version(spark, location)
+    before = Catalog(*map(version.read, CATALOG_TABLES))
+    purged = delete_products(before, _is_placeholder_product())
+    for names in _PLACEHOLDER_NAMES:
+        purged = delete_names(purged, names, _is_placeholder(names))
+
+    draft = version.draft()
+    writes = (partial(replace_catalog_table, draft, *item) for item in purged.tables().items())
+    run_together(spark, *writes)
+    return _summary(before, Catalog.from_version(draft.publish()))
+
+
+def _is_placeholder_product() -> Column:
+    return is_placeholder_id(F.col("product_id"))
+
+
+def _is_placeholder(names: NameTable) -> Column:
+    return same_name(F.col(names.name), _PLACEHOLDER_NAMES[names])
+
+
+def _summary(before: Catalog, after: Catalog) -> DataFrame:
+    survivors = before.products.where(~_is_placeholder_product())
+    for names in _PLACEHOLDER_NAMES:
+        placeholders = before.tables()[names.table].where(_is_placeholder(names))
+        survivors = with_reference_to(survivors, placeholders, names, f"lost_{names.field}")
+    updated = survivors.where(F.col("lost_category") | F.col("lost_company"))
+
+    counted = {
+        "rows_before": before.tables(),
+        "updated": {"products": updated},
+        "rows_after": after.tables(),
+    }
+    tallies = union_all(
+        rows.select(F.lit(table).alias("table_name"), F.lit(1).alias(count))
+        for count, tables in counted.items()
+        for table, rows in tables.items()
+    )
+    counts = tallies.groupBy("table_name").agg(*(F.sum(count).alias(count) for count in counted))
+    deleted = (F.col("rows_before") - F.col("rows_after")).alias("deleted")
+    return for_every_table(counts).select(
+        "table_name", "rows_before", deleted, "updated", "rows_after"
+    )

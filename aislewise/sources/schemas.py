@@ -1,0 +1,138 @@
+"""The declared schemas of the three inputs and the four catalog tables."""
+
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+PRICE = DecimalType(10, 2)
+RATING = DecimalType(3, 2)
+
+# The nine fields of a scraped product record, all of them text until they are cleaned.
+RECORD_FIELDS = (
+    "product_id",
+    "name",
+    "category",
+    "company",
+    "description",
+    "price",
+    "url",
+    "reviews_count",
+    "avg_rating",
+)
+
+LISTING_PAGES = StructType(
+    [
+        StructField("page_id", LongType(), nullable=False),
+        StructField("fetched_at", TimestampType(), nullable=False),
+        StructField("category", StringType(), nullable=False),
+        StructField("base_url", StringType(), nullable=False),
+        StructField("page_no", IntegerType(), nullable=False),
+        StructField("http_status", IntegerType()),
+        StructField("html", StringType()),
+    ]
+)
+
+RAW_LISTINGS = StructType(
+    [
+        StructField("ingest_seq", LongType(), nullable=False),
+        StructField("scraped_at", TimestampType(), nullable=False),
+        *(StructField(name, StringType()) for name in RECORD_FIELDS),
+    ]
+)
+
+LISTING_LINES = StructType(
+    [
+        StructField("line_id", LongType(), nullable=False),
+        StructField("received_at", TimestampType(), nullable=False),
+        StructField("payload", StringType()),
+    ]
+)
+
+CATEGORIES = StructType(
+    [
+        StructField("category_id", LongType(), nullable=False),
+        StructField("category_name", StringType(), nullable=False),
+        StructField("created_at", TimestampType()),
+    ]
+)
+
+COMPANIES = StructType(
+    [
+        StructField("company_id", LongType(), nullable=False),
+        StructField("company_name", StringType(), nullable=False),
+        StructField("company_industry", StringType()),
+        StructField("created_at", TimestampType()),
+    ]
+)
+
+PRODUCTS = StructType(
+    [
+        StructField("id", LongType(), nullable=False),
+        StructField("product_id", StringType(), nullable=False),
+        StructField("name", StringType(), nullable=False),
+        StructField("category_id", LongType()),
+        StructField("company_id", LongType()),
+        StructField("description", StringType()),
+        StructField("price", PRICE),
+        StructField("url", StringType(), nullable=False),
+        StructField("created_at", TimestampType()),
+        StructField("updated_at", TimestampType()),
+    ]
+)
+
+PRODUCT_METRICS = StructType(
+    [
+        StructField("metric_id", LongType(), nullable=False),
+        StructField("product_id", StringType(), nullable=False),
+        StructField("reviews_count", IntegerType()),
+        StructField("avg_rating", RATING),
+        StructField("is_featured", BooleanType()),
+        StructField("snapshot_date", DateType(), nullable=False),
+        StructField("created_at", TimestampType()),
+    ]
+)
+
+# The catalog's tables in load order. The first column of each is its row id.
+CATALOG_TABLES = {
+    "categories": CATEGORIES,
+    "companies": COMPANIES,
+    "products": PRODUCTS,
+    "product_metrics": PRODUCT_METRICS,
+}
+
+INPUT_TABLES = {
+    "listing_pages": LISTING_PAGES,
+    "raw_listings": RAW_LISTINGS,
+    "listing_lines": LISTING_LINES,
+}
+
+TABLES = INPUT_TABLES | CATALOG_TABLES
+
+
+class SchemaError(ValueError):
+    """A table is missing, lacks a declared column or holds one in another type."""
+
+
+def id_column(table: str) -> str:
+    """The name of a catalog table's row id."""
+    return CATALOG_TABLES[table].names[0]
+
+
+def require_columns(table: str, found: StructType, declared: StructType) -> None:
+    """Raise a `SchemaError` naming each declared column that is absent or of another type."""
+    types = {field.name: field.dataType.simpleString() for field in found}
+    faults = [
+        f"column {field.name} is {types.get(field.name, 'missing')}, expected {expected}"
+        for field in declared
+        if types.get(field.name) != (expected := field.dataType.simpleString())
+    ]
+    if faults:
+        raise SchemaError(f"{table}: {'; '.join(faults)}")
