@@ -64,10 +64,9 @@ def _standardised(axis: str, mean: float, deviation: float) -> Column:
 
 def _best_fit(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     """The fit that uses the most clusters, and of those the one with the least squared distance."""
-    fits = (
-        partial(KMeans(k=clusters, seed=seed, predictionCol="cluster_id", tol=0.01).fit, points)
-        for seed in range(starts)
-    )
+    # With a seeding step per cluster, even very unevenly spaced points yield enough centres.
+    k_means = partial(KMeans, k=clusters, initSteps=clusters, tol=0.01, predictionCol="cluster_id")
+    fits = (partial(k_means(seed=seed).fit, points) for seed in range(starts))
     return min(
         run_together(points.sparkSession, *fits),
         key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost),

@@ -18,8 +18,7 @@ _ABSENT_KEY_DEFAULTS = {
 }
 
 # Variants tell an absent key from a null, and a text from a number or an object.
-_RECORD = ", ".join(f"{name}: variant" for name in RECORD_FIELDS)
-_ENVELOPE = f"records array<struct<{_RECORD}>>, seal string, broken string"
+_RECORD = ", ".join([*(f"{name} variant" for name in RECORD_FIELDS), "broken string"])
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,18 +31,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A well-formed line is one JSON object whose known keys are each absent, null or a string.
     """
-    # Spark stops reading at the end of the first JSON value, so it would accept a line that goes on
-    # with anything at all. Inside an envelope, such a line keeps the parser from reaching the seal.
-    seal = F.xxhash64("payload").cast("string")
-    envelope = F.concat(F.lit('{"records":['), "payload", F.lit('],"seal":"'), seal, F.lit('"}'))
-    parsed = lines.withColumn("envelope", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-
-    record = F.get("envelope.records", 0)
+    parsed = lines.withColumn("record", F.from_json("payload", _RECORD, _STRICT_JSON))
+    record = F.col("record")
     conditions = [
-        F.col("envelope.broken").isNull(),
-        F.col("envelope.seal") == seal,
-        F.size("envelope.records") == 1,
         record.isNotNull(),
+        record["broken"].isNull(),
+        _is_one_value(F.col("payload")),
         *(_is_text_or_nothing(record[name]) for name in RECORD_FIELDS),
     ]
     return parsed.select(
@@ -74,6 +67,16 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_one_value(json: Column) -> Column:
+    """Whether nothing follows the first JSON value, at whose end Spark's parser stops reading.
+
+    Only then, in an array, is the text's own hash the element right after it.
+    """
+    seal = F.xxhash64(json).cast("string")
+    array = F.concat(F.lit("["), json, F.lit(","), seal, F.lit("]"))
+    return F.get_json_object(array, "$[1]") == seal
+
+
 def _is_text_or_nothing(value: Column) -> Column:
     return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
 

@@ -19,6 +19,7 @@ _TEXT_FORMATS = {
         "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
+        "nullValue": r"\N",
     },
     "json": {"mode": "FAILFAST"},
 }

@@ -121,8 +121,9 @@ class Draft(Version):
     def replace_days(self, table: str, rows: DataFrame) -> None:
         """Replace the days that `rows` holds; all other days keep their files."""
         written = self._write(table, rows, by_day=True)
-        days = {_day_of(folder): folder for folder in self.manifest.folders.get(table, []) + written}
-        self.manifest.folders[table] = [folder for day, folder in days.items() if day]
+        replaced = {"", *map(_day_of, written)}
+        kept = [old for old in self.manifest.folders.get(table, []) if _day_of(old) not in replaced]
+        self.manifest.folders[table] = kept + written
 
     def reserve_ids(self, table: str, up_to: int | None) -> None:
         """Note that the table's ids up to this one are taken."""

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from aislewise.session import build_session
+from tests.support.awkward import awkward_tables
+from tests.support.tables import write_folder
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,20 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, tmp_path_factory) -> dict[str, str]:
+    return {
+        "sample": sample_dir,
+        "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request, data_dirs) -> str:
+    return data_dirs[request.param]
+
+
 @pytest.fixture
 def location(tmp_path) -> str:
     return str(tmp_path / "published")

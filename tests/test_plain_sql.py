@@ -4,22 +4,12 @@ import pytest
 
 from aislewise.queries import plain_sql
 from aislewise.queries.index import QUERIES
-from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, records
-from tests.support.tables import write_folder
-
-
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, sample_dir, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return sample_dir
-    tables = awkward_tables() if request.param == "awkward" else {}
-    return write_folder(tmp_path_factory.mktemp(request.param), **tables)
 
 
 @pytest.mark.parametrize("name", [name for name in plain_sql.names() if name in QUERIES])
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_returns_what_its_sql_states(spark, any_dir, name):
+    assert_matches_sql(QUERIES[name](spark, any_dir), name, any_dir)
 
 
 @pytest.mark.parametrize(
@@ -31,10 +21,10 @@ def test_query_returns_what_its_sql_states(spark, data_dir, name):
     ],
 )
 def test_merge_keeps_stored_ids_and_puts_new_ones_above(
-    spark, data_dir, name, definition, id_column
+    spark, any_dir, name, definition, id_column
 ):
-    merged = QUERIES[name](spark, data_dir)
-    assert_matches_sql(merged.drop(id_column), definition, data_dir)
+    merged = QUERIES[name](spark, any_dir)
+    assert_matches_sql(merged.drop(id_column), definition, any_dir)
 
     stored_ids = {row[id_column]: row["stored_id"] for row in records(merged)}
     greatest_stored = max(filter(None, stored_ids.values()), default=0)
