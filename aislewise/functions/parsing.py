@@ -6,30 +6,31 @@ says how the value was read or why there is none.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from aislewise import rules
 from aislewise.sources.schemas import PRICE, RATING
 
 # Currency signs and the thousands separator, which a price may hold anywhere.
-_PRICE_DECORATION = "[$€£,]"
+_PRICE_DECORATION = "$€£,"
 
-# The first run of digits and dots in a text, if it has a digit and at most one dot.
-_FIRST_NUMBER = r"\A[^\d.]*+(\d++\.?+\d*+|\.\d++)(?!\.)"
+# The forms that a number may take. Bounds are tested on the digits, which is exact for numbers of
+# any length and leaves a single conversion per value.
+_ANY_NUMBER = r"\d++\.?+\d*+|\.\d++"
+_ABOVE_0_BELOW_A_MILLION = r"(?=[0.]*+[1-9])0*+\d{0,6}+(?:\.\d*+)?+"
+_FROM_0_TO_5 = r"(?=\.?\d)0*+(?:5(?:\.0*+)?+|[1-4]?+(?:\.\d*+)?+)"
 
-# Two such numbers around the only hyphen of a text.
-_RANGE_SIDE = r"[^\d.-]*+(\d++\.?+\d*+|\.\d++)(?!\.)[^-]*+"
+# A number on each side of the only hyphen of a text.
+_RANGE_SIDE = rf"[^\d.-]*+(?:{_ANY_NUMBER})(?!\.)[^-]*+"
 _RANGE = rf"\A{_RANGE_SIDE}-{_RANGE_SIDE}\z"
 
-# Numbers are compared and added as decimals with this many places.
-_PLACES = 27
+# The type in which the two ends of a range are added.
+_RANGE_SUM = DecimalType(37, 27)
 
 
 def price(text: Column) -> Column:
     """Dollars: the middle of a range such as '$50-$100', else the first number if plausible."""
-    number = _as_decimal(_capture(_undecorated(text), _FIRST_NUMBER))
-    plausible = (number > 0) & (number < rules.MAX_PRICE)
-    is_range = _is_range(text)
-    return F.when(plausible & ~is_range, number.cast(PRICE)).when(is_range, _range_middle(text))
+    single = _first_number(_undecorated(text), _ABOVE_0_BELOW_A_MILLION)
+    return F.when(_is_range(text), _range_middle(text)).otherwise(single.cast(PRICE))
 
 
 def price_overflows(text: Column) -> Column:
@@ -62,8 +63,7 @@ def review_count_outcome(text: Column, parsed: Column) -> Column:
 
 def rating(text: Column) -> Column:
     """Stars as in '4.5 out of 5': the first number, or null if it lies off the scale."""
-    number = _as_decimal(_capture(text, _FIRST_NUMBER))
-    return F.when(number.between(0, rules.MAX_RATING), number.cast(RATING))
+    return _first_number(text, _FROM_0_TO_5).cast(RATING)
 
 
 def rating_outcome(text: Column, parsed: Column) -> Column:
@@ -72,7 +72,7 @@ def rating_outcome(text: Column, parsed: Column) -> Column:
 
 
 def _undecorated(text: Column) -> Column:
-    return F.regexp_replace(text, _PRICE_DECORATION, "")
+    return F.translate(text, _PRICE_DECORATION, "")
 
 
 def _is_range(text: Column) -> Column:
@@ -80,34 +80,44 @@ def _is_range(text: Column) -> Column:
 
 
 def _range_middle(text: Column) -> Column:
-    low, high = (_as_decimal(F.regexp_extract(_undecorated(text), _RANGE, side)) for side in (1, 2))
+    """The mean of a range's two ends; null if it does not fit the price column.
+
+    Folding over the ends also keeps the cleaning stage fast. Spark compiles a stage that holds a
+    lambda into many small methods, and otherwise into one that is too long for the JIT compiler.
+    """
+
+    def add_end(total: Column, side: Column) -> Column:
+        return (total + _as_range_end(_first_number(side, _ANY_NUMBER))).try_cast(_RANGE_SUM)
+
+    total = F.aggregate(F.split(_undecorated(text), "-"), F.lit(0).cast(_RANGE_SUM), add_end)
     # Fractions of a cent in the sum cannot change how its half rounds.
-    return (F.floor(low + high, 2) / 2).try_cast(PRICE)
+    return (F.floor(total, 2) / 2).try_cast(PRICE)
+
+
+def _as_range_end(number: Column) -> Column:
+    """Convert digits to `_RANGE_SUM`. Surplus places are cut, as rounding might carry a cent."""
+    return F.regexp_replace(number, rf"(\.\d{{{_RANGE_SUM.scale}}})\d+", "$1").try_cast(_RANGE_SUM)
 
 
 def _review_amount(text: Column) -> Column:
     """The count as a double. A 'k' anywhere in the text means thousands, else an 'm' millions."""
     bare = F.replace(text, F.lit(","))
-    number = _capture(bare, _FIRST_NUMBER).cast("double")
+    number = _first_number(bare, _ANY_NUMBER).cast("double")
     return (
         F.when(text.contains("k") | text.contains("K"), number * 1_000)
         .when(text.contains("m") | text.contains("M"), number * 1_000_000)
-        .otherwise(_capture(bare, r"(\d+)").cast("double"))
+        .otherwise(_capture(bare, r"\A\D*+(\d++)").cast("double"))
     )
 
 
-def _capture(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
+def _first_number(text: Column, form: str) -> Column:
+    """The first run of digits and dots in a text, or null unless all of it has the given form."""
+    return _capture(text, rf"\A[^\d.]*+({form})(?![\d.])")
 
-def _as_decimal(number: Column) -> Column:
-    """Convert digits to a decimal; null from ten thousand million on.
 
-    Surplus places shrink to their first non-zero digit. Unlike rounding them, that keeps the value
-    on the same side of every bound and every half cent.
-    """
-    fitted = F.regexp_replace(number, rf"(\.\d{{{_PLACES - 1}}})0*+(\d?)\d*", "$1$2")
-    return fitted.try_cast(f"decimal({_PLACES + 10},{_PLACES})")
+def _capture(text: Column, pattern: str) -> Column:
+    """The pattern's first group; null without a match, where `regexp_extract` would give ''."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
 
 def _missing_or_invalid(text: Column) -> Column:

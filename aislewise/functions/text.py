@@ -11,23 +11,31 @@ from aislewise import rules
 # Unicode white space plus the four ASCII separators, as the inside of a regex character class.
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
+# A text whose only white space is the plain space. Printable ASCII is passed over in one run.
+_ONLY_PLAIN_SPACES = rf"\A(?:[ -~]++|[^{_WHITE_SPACE}])*+\z"
+
 # What counts as an accent: the combining diacritical marks and the two kana voicing marks.
 _ACCENTS = "".join(map(chr, [*range(0x0300, 0x0370), 0x3099, 0x309A]))
 
 
 def clean_text(text: Column) -> Column:
-    """Trim a text and turn each inner run of white space into one space; null becomes ''."""
-    return F.coalesce(F.trim(F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " ")), F.lit(""))
+    """Trim a text and turn each inner run of white space into one space; null becomes ''.
+
+    Most texts need trimming at most, and seeing that costs far less than rebuilding them.
+    """
+    is_tidy = ~text.contains("  ") & text.rlike(_ONLY_PLAIN_SPACES)
+    return F.coalesce(F.when(is_tidy, F.trim(text)).otherwise(_respaced(text)), F.lit(""))
 
 
 def is_blank(text: Column) -> Column:
     """Whether `clean_text` would give '', decided at the first visible character."""
-    return text.isNull() | ~text.rlike(f"[^{_WHITE_SPACE}]")
+    starts_with_visible_ascii = text.between("!", "~")
+    return text.isNull() | ~(starts_with_visible_ascii | text.rlike(f"[^{_WHITE_SPACE}]"))
 
 
 def cleans_longer_than(text: Column, limit: int) -> Column:
     """Whether the cleaned text exceeds `limit` code points; short texts are not cleaned at all."""
-    return (F.octet_length(text) > limit) & (F.length(clean_text(text)) > limit)
+    return (F.octet_length(text) > limit) & (F.length(_respaced(text)) > limit)
 
 
 def strip_text(text: Column) -> Column:
@@ -54,6 +62,16 @@ def name_key(name: Column) -> Column:
     return F.when(is_ascii, lowered).otherwise(F.translate(lowered, *_accent_folding()))
 
 
+def shorten(text: Column, longest: int, keep: int) -> Column:
+    """Replace a text of over `longest` code points by its first `keep` and an ellipsis."""
+    cut = F.concat(F.substring(text, 1, keep), F.lit("..."))
+    return F.when(F.length(text) > longest, cut).otherwise(text)
+
+
+def _respaced(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " "))
+
+
 @cache
 def _accent_folding() -> tuple[str, str]:
     """Arguments for `translate` that map accented letters to their base and drop loose accents."""
@@ -63,9 +81,3 @@ def _accent_folding() -> tuple[str, str]:
         if letter.isalpha() and letter == letter.lower() and len(base) == 1 and base != letter:
             bases[letter] = base
     return "".join(bases) + _ACCENTS, "".join(bases.values())
-
-
-def shorten(text: Column, longest: int, keep: int) -> Column:
-    """Replace a text of over `longest` code points by its first `keep` and an ellipsis."""
-    cut = F.concat(F.substring(text, 1, keep), F.lit("..."))
-    return F.when(F.length(text) > longest, cut).otherwise(text)

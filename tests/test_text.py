@@ -25,6 +25,14 @@ def test_null_cleans_to_empty(spark):
     assert evaluate(spark, text.clean_text, [None, ""]) == {None: "", "": ""}
 
 
+def test_very_long_texts_are_cleaned_whole(spark):
+    tidy = "é 🎁x" * 200_000
+    assert evaluate(spark, text.clean_text, [tidy, f"{tidy}\t\ty"]) == {
+        tidy: tidy,
+        f"{tidy}\t\ty": f"{tidy} y",
+    }
+
+
 def test_length_counts_code_points_after_cleaning(spark):
     expected = {"🎁🎁🎁": False, " a    b ": False, "abcd": True, "a b c": True}
     assert evaluate(spark, lambda value: text.cleans_longer_than(value, 3), expected) == expected
