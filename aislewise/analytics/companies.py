@@ -45,6 +45,12 @@ def company_performance(
     )
 
 
+def company_ranking(companies: DataFrame, facts: DataFrame, min_observations: int = 5) -> DataFrame:
+    """The `company_performance` of well-observed companies, sorted from the best rated down."""
+    performance = company_performance(companies, facts, min_observations)
+    return performance.orderBy(F.desc_nulls_last("avg_rating"), "company_name")
+
+
 def top_companies(
     companies: DataFrame,
     facts: DataFrame,

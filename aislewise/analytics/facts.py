@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from aislewise import rules
 from aislewise.functions.statistics import hundredths
-from aislewise.operators.merge import PRODUCT_KEY, current_products
+from aislewise.operators.merge import current_products
 from aislewise.operators.rows import latest, lookup
 from aislewise.sources.catalog import Catalog
+from aislewise.sources.schemas import PRODUCT_KEY
 
 
 def priced(products: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def review_terms() -> tuple[Column, Column]:
 
 def newest_snapshots(metrics: DataFrame, *totals: Column) -> DataFrame:
     """Each product's newest metric row as stored, plus any aggregates over all of its rows."""
-    return latest(metrics, PRODUCT_KEY, F.struct("snapshot_date", "metric_id"), *totals)
+    return latest(metrics, PRODUCT_KEY, "snapshot_date", *totals)
 
 
 def latest_state(catalog: Catalog) -> Catalog:

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from aislewise.analytics import moments
 from aislewise.analytics.facts import priced
 from aislewise.functions.labels import is_placeholder_id
-from aislewise.functions.statistics import mean, quotient
+from aislewise.functions.statistics import hundredths, quotient, wide
 from aislewise.functions.text import name_key
-from aislewise.operators.merge import METRIC_KEY, PRODUCT_KEY, current_products, last_listings
+from aislewise.operators.clean import with_featured_flag
+from aislewise.operators.merge import (
+    MEASURED_FIELDS,
+    current_products,
+    last_listings,
+    rows_matching,
+)
+from aislewise.sources.schemas import METRIC_KEY, PRODUCT_KEY
+
+_TOTALS = ("product_count", "price_cents", "featured_products", *moments.SUMS)
 
 
 def best_offers(listings: DataFrame) -> DataFrame:
@@ -21,10 +30,10 @@ def best_offers(listings: DataFrame) -> DataFrame:
 
 def price_drops(offers: DataFrame, products: DataFrame) -> DataFrame:
     """The `best_offers` that undercut the stored price, and by what percentage."""
-    offered = products.join(offers.select(PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+    offered = current_products(rows_matching(products, offers, PRODUCT_KEY))
     stored_price, lowest_price = F.col("price"), F.col("lowest_price")
     return (
-        offers.join(current_products(offered, "price"), PRODUCT_KEY)
+        offers.join(offered, PRODUCT_KEY)
         .where(lowest_price < stored_price)
         .select(
             *METRIC_KEY,
@@ -43,33 +52,51 @@ def deepest_drops(drops: DataFrame) -> DataFrame:
     return deepest.select(*METRIC_KEY, "drop.*").select(drops.columns)
 
 
-def standings(listings: DataFrame) -> DataFrame:
-    """Each product's category, price and rating according to its last listing."""
-    return last_listings(listings, PRODUCT_KEY, ["category", "price", "avg_rating", "is_featured"])
+def standings(raw: DataFrame) -> DataFrame:
+    """Each product's category, price and rating according to its last accepted listing."""
+    last = last_listings(raw, PRODUCT_KEY, ["category", "price", *MEASURED_FIELDS])
+    return with_featured_flag(last).drop("reviews_count")
+
 
+def totals_of(products: DataFrame) -> DataFrame:
+    """Sum priced `standings` by category name.
 
-def category_figures(standings: DataFrame, categories: DataFrame) -> DataFrame:
-    """Price, rating and correlation of the priced products that stand in each stored category."""
-    figures = (
-        priced(standings)
+    All sums are whole numbers, so taking a product out again leaves no rounding error behind.
+    """
+    return (
+        priced(products)
         .where(F.col("category") != "")
         .groupBy(name_key(F.col("category")).alias("name_key"))
         .agg(
             F.count("*").alias("product_count"),
-            mean("price").alias("avg_price"),
-            mean("avg_rating").alias("avg_rating"),
+            F.sum(wide(hundredths(F.col("price")))).alias("price_cents"),
             F.count_if("is_featured").alias("featured_products"),
             *moments.sums_over_rows(),
         )
     )
+
+
+def negated(totals: DataFrame) -> DataFrame:
+    """The rows that cancel the given totals."""
+    return totals.withColumns({name: -F.col(name) for name in _TOTALS})
+
+
+def added_up(totals: DataFrame) -> DataFrame:
+    """One row of totals for each category that still has products."""
+    sums = totals.groupBy("name_key").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    return sums.where(F.col("product_count") > 0)
+
+
+def category_figures(totals: DataFrame, categories: DataFrame) -> DataFrame:
+    """Mean price, mean rating and their correlation for each stored category with totals."""
     names = categories.groupBy(name_key(F.col("category_name")).alias("name_key")).agg(
         F.min_by("category_name", "category_id").alias("category_name")
     )
-    return figures.join(names, "name_key").select(
+    return totals.join(names, "name_key").select(
         "category_name",
         "product_count",
-        "avg_price",
-        "avg_rating",
+        quotient(F.col("price_cents"), F.col("product_count") * 100).alias("avg_price"),
+        moments.mean_rating().alias("avg_rating"),
         "featured_products",
         moments.group_correlation().alias("correlation"),
     )

@@ -23,7 +23,7 @@ def price_periods(listings: DataFrame, pieces: int | None = None) -> DataFrame:
     """
     priced = once_each(listings, "product_id", "scraped_at", "price").dropna(subset=["price"])
     ranges = priced.repartitionByRange(*([pieces] if pieces else []), "product_id", *_TIME_ORDER)
-    # Range bounds come from a sample, so the pieces are written down before anything relies on them.
+    # Range bounds come from a sample, so the pieces are written down before they are relied on.
     runs = _runs_within_pieces(stage(ranges.withColumn("piece", F.spark_partition_id())))
 
     is_first_run = F.col("run_no") == 1

@@ -55,7 +55,7 @@ def category_daily_trend(
 ) -> DataFrame:
     """Each category's snapshots, reviews and rating day by day, with a seven-day mean rating."""
     days = (
-        metrics.join(current_products(products, "category_id"), "product_id")
+        metrics.join(_categories_of(products), "product_id")
         .groupBy("category_id", "snapshot_date")
         .agg(
             F.count("*").alias("product_count"),
@@ -96,10 +96,14 @@ def review_growth_leaders(
         .where(F.col("reviews_gained") > 0)
         .withColumn("reviews_per_day", daily_gain)
     )
-    filed = growth.join(current_products(products, "category_id"), "product_id")
+    filed = growth.join(_categories_of(products), "product_id")
     leaders = top_per_group(filed, "category_id", count, F.desc("reviews_per_day"), "product_id")
     return with_category(leaders, categories).select("category_name", "place", *growth.columns)
 
 
+def _categories_of(products: DataFrame) -> DataFrame:
+    return current_products(products.select("product_id", "id", "category_id"))
+
+
 def _product_days() -> WindowSpec:
     return Window.partitionBy("product_id").orderBy("snapshot_date")

@@ -5,30 +5,35 @@ leave it at 0, unless `--strict` is given.
 """
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.models.predictors import PREDICTORS
 from aislewise.operators.extract import DEFAULT_HOST
-from aislewise.plans import analyse, etl, ingest, load, purge, refresh, setup, validate
+from aislewise.plans import analyse, etl, ingest, load, predict, refresh, setup, upkeep, validate
 from aislewise.queries.index import QUERIES
 from aislewise.session import build_session
 from aislewise.sources.catalog import Catalog, read_declared
-from aislewise.sources.readers import FORMATS, read_files, stream_files
+from aislewise.sources.database import read_database
+from aislewise.sources.readers import FORMATS, READ_ERRORS, read_files, stream_files
+from aislewise.sources.retention import unused_folders
 from aislewise.sources.schemas import LISTING_LINES, LISTING_PAGES, RAW_LISTINGS, SchemaError
-from aislewise.sources.store import Run, open_version
+from aislewise.sources.store import Draft, Run, open_version
 from aislewise.streaming import ingest as stream_ingest
 from aislewise.streaming import monitors
 from aislewise.streaming.runner import start_stream
 
 log = logging.getLogger(__name__)
 
+Command = Callable[[SparkSession, Namespace], int | None]
+
 # Each streaming job's input schema, its batch step, and the catalog tables that the step looks up.
 _STREAMS = {
     "extract": (LISTING_PAGES, stream_ingest.extract_records, ()),
@@ -39,6 +44,35 @@ _STREAMS = {
     "categories": (RAW_LISTINGS, monitors.watch_categories, ("categories",)),
 }
 
+# Every argument that some command takes, with its options for `argparse`.
+_ARGUMENTS = {
+    "source": {"help": "file or folder to read"},
+    "catalog": {"help": "location of the working catalog"},
+    "output": {"help": "location at which to publish"},
+    "location": {"help": "a catalog, or the output of any job"},
+    "model": {"help": "location of the model"},
+    "url": {"help": "JDBC address of the database"},
+    "job": {"choices": _STREAMS},
+    "field": {"choices": PREDICTORS, "help": "what to predict"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
+    "statement": {"help": "may name categories, companies, products and product_metrics"},
+    "--format": {"choices": FORMATS, "default": "parquet", "help": "format of the source"},
+    "--properties": {"type": Path, "help": "JSON file of connection properties, such as the user"},
+    "--connections": {"type": int, "default": 8, "help": "most connections for each table"},
+    "--host": {"default": DEFAULT_HOST, "help": "put in front of relative links"},
+    "--load-time": {"type": datetime.fromisoformat, "help": "ISO time, UTC by default; else now"},
+    "--run": {"type": Run, "help": "name of this load; a finished one is not repeated"},
+    "--strict": {"action": "store_true", "help": "exit with 1 if the status is FAIL"},
+    "--latest-only": {"action": "store_true", "help": "count each product's newest snapshot only"},
+    "--against": {"help": "catalog in which to look up products or categories"},
+    "--every": {"help": "keep running at an interval such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
+    "--keep": {"type": int, "default": 2, "help": "how many of the newest versions stay readable"},
+    "--write-to": {"help": "write all rows to this new Parquet folder instead of showing some"},
+}
+
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in a new session unless one is given, and return the exit code."""
@@ -47,45 +81,81 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(args.master), args) or 0
-    except (SchemaError, FileExistsError, PySparkException, Py4JJavaError) as error:
+    except (*READ_ERRORS, OSError, ValueError) as error:
         log.error("%s", error)
         return 1
 
 
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    """Register a function as a sub-command; its docstring becomes the help text."""
+
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = command, arguments
+        return command
+
+    return register
+
+
+@_command("setup", "catalog")
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the four catalog tables empty, in place of any earlier ones."""
     _show(setup.describe_catalog(setup.create_catalog(spark, args.catalog)))
 
 
+@_command("import", "source", "catalog", "--format")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Copy the four tables of a data folder into a working catalog."""
-    tables = Catalog.from_folder(spark, args.source, args.format).tables()
-    imported = setup.import_tables(spark, tables, args.catalog)
-    _show(setup.catalog_slices(Catalog.from_version(imported)).sort("table_name", "slice_name"))
+    _copy(spark, Catalog.from_folder(spark, args.source, args.format), args.catalog)
 
 
-def _etl(spark: SparkSession, args: Namespace) -> None:
-    """Extract, clean and load fetched list pages."""
+@_command("import-database", "url", "catalog", "--properties", "--connections")
+def _import_database(spark: SparkSession, args: Namespace) -> None:
+    """Copy the four tables of a relational database into a working catalog."""
+    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
+    _copy(spark, read_database(spark, args.url, properties, args.connections), args.catalog)
+
+
+@_command("extract", "source", "output", "--format", "--host")
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """Turn fetched list pages into raw records, without loading them."""
     pages = read_files(spark, args.source, LISTING_PAGES, args.format)
-    _show(etl.run_etl(pages, args.catalog, _load_options(args), args.host, args.run).load.summary())
+    ingest.extract_pages(pages, args.output, args.host)
 
 
-def _ingest_lines(spark: SparkSession, args: Namespace) -> None:
-    """Clean records that were delivered as JSON lines, and quarantine the bad lines."""
+@_command("clean", "source", "output", "--format")
+def _clean(spark: SparkSession, args: Namespace) -> None:
+    """Clean scraped records and quarantine the bad ones, without loading them."""
+    ingest.clean_batch(read_files(spark, args.source, RAW_LISTINGS, args.format), args.output)
+
+
+@_command("clean-lines", "source", "output", "--format")
+def _clean_lines(spark: SparkSession, args: Namespace) -> None:
+    """Clean JSON lines and quarantine the bad ones, without loading them."""
     ingest.ingest_lines(read_files(spark, args.source, LISTING_LINES, args.format), args.output)
 
 
+@_command("etl", "source", "catalog", "--format", "--host", "--load-time", "--run")
+def _etl(spark: SparkSession, args: Namespace) -> None:
+    """Extract, clean and load fetched list pages."""
+    pages = read_files(spark, args.source, LISTING_PAGES, args.format)
+    _show(etl.run_etl(pages, args.catalog, _load_options(args), args.host, args.run).load.summary())
+
+
+@_command("load", "source", "catalog", "--format", "--load-time", "--run")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Clean a batch of scraped records and merge it into the catalog."""
     raw = read_files(spark, args.source, RAW_LISTINGS, args.format)
     _show(load.load_listings(raw, args.catalog, _load_options(args), args.run).summary())
 
 
-def _purge(spark: SparkSession, args: Namespace) -> None:
-    """Delete stand-in products, companies and categories."""
-    _show(purge.purge_placeholders(spark, args.catalog))
+@_command("load-lines", "source", "catalog", "--format", "--load-time", "--run")
+def _load_lines(spark: SparkSession, args: Namespace) -> None:
+    """Clean a delivery of JSON lines and merge it into the catalog."""
+    lines = read_files(spark, args.source, LISTING_LINES, args.format)
+    _show(etl.load_lines(lines, args.catalog, _load_options(args), args.run).summary())
 
 
+@_command("validate", "catalog", "output", "--strict")
 def _validate(spark: SparkSession, args: Namespace) -> int:
     """Check the catalog and write the validation report."""
     version = open_version(spark, args.catalog)
@@ -96,12 +166,14 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
     return int(args.strict and result.status == "FAIL")
 
 
+@_command("analyse", "catalog", "output", "--latest-only")
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Run every analysis, and write results, chart data and the analytics report."""
     catalog = Catalog.open(spark, args.catalog)
     print(analyse.run_analytics(catalog, args.output, args.latest_only).report)
 
 
+@_command("refresh", "source", "catalog", "output", "--format", "--load-time", "--run")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Load a batch, then validate and analyse the resulting catalog."""
     raw = read_files(spark, args.source, RAW_LISTINGS, args.format)
@@ -110,31 +182,84 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     print(result.validation.report, result.analysis.report, sep="\n")
 
 
+@_command(
+    "stream", "job", "source", "output", "--against", "--host", "--every", "--files-per-batch"
+)
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of arriving Parquet files with one of the streaming jobs."""
     schema, step, looked_up = _STREAMS[args.job]
-    catalog = open_version(spark, args.against or args.output)
-    step = partial(step, **{table: read_declared(catalog, table) for table in looked_up})
+    settings = {"host": args.host} if schema is LISTING_PAGES else {}
+
+    def step_with_lookups(batch: DataFrame, draft: Draft) -> None:
+        # The catalog is opened for each batch, so that a long-running stream sees later loads.
+        catalog = open_version(spark, args.against) if args.against else draft
+        step(batch, draft, **settings, **{name: read_declared(catalog, name) for name in looked_up})
+
     source = stream_files(spark, args.source, schema, args.files_per_batch)
-    start_stream(source, step, args.output, args.job, args.every).awaitTermination()
+    start_stream(source, step_with_lookups, args.output, args.job, args.every).awaitTermination()
+
+
+@_command("train", "field", "catalog", "model")
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model that fills in a product field, and show how it does on held-out products."""
+    published = predict.train_predictor(PREDICTORS[args.field], _examples(spark, args), args.model)
+    _show(published.read("evaluation"))
+
+
+@_command("predict", "field", "catalog", "model", "--write-to")
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    """Predict a field of every product with a model that was trained before."""
+    rows = predict.apply_predictor(PREDICTORS[args.field], _examples(spark, args), args.model)
+    _deliver(rows, args.write_to)
+
+
+@_command("purge", "catalog")
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete stand-in products, companies and categories."""
+    _show(upkeep.purge_placeholders(spark, args.catalog))
 
 
+@_command("repair", "catalog")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Remove repeated product ids, orphaned snapshots and references that point nowhere."""
+    _show(upkeep.repair_catalog(spark, args.catalog))
+
+
+@_command("unused", "location", "--keep")
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the newest versions no longer need. Nothing is deleted."""
+    for folder in unused_folders(spark, args.location, args.keep):
+        print(folder)
+
+
+@_command("query", "name", "source", "--write-to")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over the tables of a data folder."""
     _deliver(QUERIES[args.name](spark, args.source), args.write_to)
 
 
+@_command("sql", "catalog", "statement", "--write-to")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement over the four tables of the catalog."""
     Catalog.open(spark, args.catalog).create_views()
     _deliver(spark.sql(args.statement), args.write_to)
 
 
+def _copy(spark: SparkSession, source: Catalog, location: str) -> None:
+    imported = Catalog.from_version(setup.import_tables(spark, source.tables(), location))
+    _show(setup.catalog_slices(imported).sort("table_name", "slice_name"))
+
+
 def _load_options(args: Namespace) -> load.LoadOptions:
     moment = args.load_time or datetime.now(UTC)
     return load.LoadOptions(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+def _examples(spark: SparkSession, args: Namespace) -> DataFrame:
+    predictor, tables = PREDICTORS[args.field], Catalog.open(spark, args.catalog).tables()
+    return predictor.examples(*(tables[name] for name in predictor.tables))
+
+
 def _deliver(rows: DataFrame, path: str | None) -> None:
     if path:
         rows.write.parquet(path)
@@ -146,41 +271,6 @@ def _show(rows: DataFrame) -> None:
     rows.show(100, truncate=60)
 
 
-_ARGUMENTS = {
-    "source": {"help": "file or folder to read"},
-    "catalog": {"help": "location of the working catalog"},
-    "output": {"help": "location at which to publish"},
-    "job": {"choices": _STREAMS},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
-    "statement": {"help": "may name categories, companies, products and product_metrics"},
-    "--format": {"choices": FORMATS, "default": "parquet", "help": "format of the source"},
-    "--host": {"default": DEFAULT_HOST, "help": "put in front of relative links"},
-    "--load-time": {"type": datetime.fromisoformat, "help": "ISO time, UTC by default; else now"},
-    "--run": {"type": Run, "help": "name of this load; a finished one is not repeated"},
-    "--strict": {"action": "store_true", "help": "exit with 1 if the status is FAIL"},
-    "--latest-only": {"action": "store_true", "help": "count each product's newest snapshot only"},
-    "--against": {"help": "catalog in which to look up products or categories"},
-    "--every": {"help": "keep running at an interval such as '5 minutes'"},
-    "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
-    "--write-to": {"help": "write all rows to this new Parquet folder instead of showing some"},
-}
-
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int | None], str]] = {
-    "setup": (_setup, "catalog"),
-    "import": (_import, "source catalog --format"),
-    "etl": (_etl, "source catalog --format --host --load-time --run"),
-    "ingest-lines": (_ingest_lines, "source output --format"),
-    "load": (_load, "source catalog --format --load-time --run"),
-    "purge": (_purge, "catalog"),
-    "validate": (_validate, "catalog output --strict"),
-    "analyse": (_analyse, "catalog output --latest-only"),
-    "refresh": (_refresh, "source catalog output --format --load-time --run"),
-    "stream": (_stream, "job source output --against --every --files-per-batch"),
-    "query": (_query, "name source --write-to"),
-    "sql": (_sql, "catalog statement --write-to"),
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aislewise", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -188,6 +278,6 @@ def _parser() -> argparse.ArgumentParser:
     for name, (command, arguments) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for argument in arguments.split():
+        for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser

@@ -1,5 +1,6 @@
 """Expressions that put products, prices, ratings and correlations into named classes."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -22,6 +23,15 @@ _CORRELATION_READINGS = {
 }
 
 
+def first_label(conditions: Mapping[str, Column]) -> Column:
+    """The first label whose condition holds, or null; more cases can be chained with `when`."""
+    (label, condition), *later = conditions.items()
+    cases = F.when(condition, label)
+    for label, condition in later:
+        cases = cases.when(condition, label)
+    return cases
+
+
 def is_featured(rating: Column, reviews: Column) -> Column:
     """Whether a product is both highly rated and much reviewed; false if either is unknown."""
     earned = (rating >= rules.HIGH_RATING) & (reviews >= rules.FEATURED_REVIEWS)
@@ -35,21 +45,21 @@ def is_placeholder_id(product_id: Column) -> Column:
 
 def price_segment(price: Column) -> Column:
     """The label of the segment that a price falls in."""
-    return F.coalesce(
-        *(
-            F.when(price.isNotNull() if top is None else price <= top, label)
-            for label, top in PRICE_SEGMENTS.items()
-        )
+    return first_label(
+        {
+            label: price.isNotNull() if greatest is None else price <= greatest
+            for label, greatest in PRICE_SEGMENTS.items()
+        }
     )
 
 
 def rating_band(rating: Column) -> Column:
     """'high', 'mid' or 'low'; a missing rating is 'low'."""
-    bands = (F.when(rating >= least, band) for band, least in _RATING_BANDS.items())
-    return F.coalesce(*bands, F.lit("low"))
+    bands = {band: rating >= least for band, least in _RATING_BANDS.items()}
+    return first_label(bands).otherwise("low")
 
 
 def correlation_reading(value: Column) -> Column:
     """A correlation coefficient in words; null for null."""
-    readings = (F.when(value > bound, text) for text, bound in _CORRELATION_READINGS.items())
-    return F.coalesce(*readings, F.when(value.isNotNull(), "strong negative"))
+    readings = {reading: value > bound for reading, bound in _CORRELATION_READINGS.items()}
+    return first_label(readings).when(value.isNotNull(), "strong negative")

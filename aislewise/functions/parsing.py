@@ -61,6 +61,12 @@ def review_count_outcome(text: Column, parsed: Column) -> Column:
     )
 
 
+def has_stray_multiplier(text: Column) -> Column:
+    """Whether `review_count` multiplies for a 'k' or 'm' that is not the number's own suffix."""
+    suffix = F.when(_has_letter(text, "k"), "[kK]").when(_has_letter(text, "m"), "[mM](illion)?")
+    return ~F.rlike(text, F.concat(F.lit(r"\A[^\d.]*+[\d.,]++ ?"), suffix, F.lit(r"(?!\p{L})")))
+
+
 def rating(text: Column) -> Column:
     """Stars as in '4.5 out of 5': the first number, or null if it lies off the scale."""
     return _first_number(text, _FROM_0_TO_5).cast(RATING)
@@ -104,12 +110,16 @@ def _review_amount(text: Column) -> Column:
     bare = F.replace(text, F.lit(","))
     number = _first_number(bare, _ANY_NUMBER).cast("double")
     return (
-        F.when(text.contains("k") | text.contains("K"), number * 1_000)
-        .when(text.contains("m") | text.contains("M"), number * 1_000_000)
+        F.when(_has_letter(text, "k"), number * 1_000)
+        .when(_has_letter(text, "m"), number * 1_000_000)
         .otherwise(_capture(bare, r"\A\D*+(\d++)").cast("double"))
     )
 
 
+def _has_letter(text: Column, letter: str) -> Column:
+    return text.contains(letter) | text.contains(letter.upper())
+
+
 def _first_number(text: Column, form: str) -> Column:
     """The first run of digits and dots in a text, or null unless all of it has the given form."""
     return _capture(text, rf"\A[^\d.]*+({form})(?![\d.])")

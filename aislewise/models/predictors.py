@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise import rules
+from aislewise.analytics.current import with_newest_snapshot
+from aislewise.operators.names import with_category
 from aislewise.operators.quantiles import MEDIAN, price_quantiles
+from aislewise.sources.scratch import stage
 
 # The bounds on the number of hashed features, as powers of two.
 _FEATURE_BITS = (12, 18)
@@ -28,10 +31,21 @@ _PRICE_STEPS = 6
 
 
 class Predictor(ABC):
-    """What is predicted from what, and how a prediction is judged."""
+    """What is predicted from what, and how a prediction is judged.
+
+    Attributes:
+        name: the predicted field.
+        measure: the name of the `score`.
+        tables: the catalog tables that `examples` takes.
+    """
 
     name: str
     measure: str
+    tables: tuple[str, ...]
+
+    @abstractmethod
+    def examples(self, *tables: DataFrame) -> DataFrame:
+        """The rows to learn from and to predict for, with just the columns that this takes."""
 
     @abstractmethod
     def label(self) -> Column:
@@ -67,7 +81,8 @@ class Predictor(ABC):
         features = 1 << min(max(rows.bit_length() + 1, fewest), most)
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
         pipeline = Pipeline(stages=[hashing.setBinary(True), *self.stages(training, rows)])
-        return pipeline.fit(training.withColumns({"tokens": self.tokens(), "target": self.target()}))
+        inputs = {"tokens": self.tokens(), "target": self.target()}
+        return pipeline.fit(training.withColumns(inputs))
 
     def predict(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
         """Add the column `predicted` to rows that have the predictor's inputs."""
@@ -80,6 +95,11 @@ class CategoryPredictor(Predictor):
 
     name = "category"
     measure = "accuracy"
+    tables = ("categories", "products")
+
+    def examples(self, categories, products):
+        rows = with_category(products, categories, "left")
+        return rows.select("id", "product_id", "name", "category_name")
 
     def label(self):
         return F.col("category_name")
@@ -107,6 +127,10 @@ class PricePredictor(Predictor):
 
     name = "price"
     measure = "mean_absolute_log_error"
+    tables = ("products",)
+
+    def examples(self, products):
+        return products.select("id", "product_id", "name", "category_id", "company_id", "price")
 
     def label(self):
         return F.when(F.col("price") > 0, F.col("price").cast("double"))
@@ -135,6 +159,12 @@ class RatingPredictor(Predictor):
 
     name = "rating"
     measure = "root_mean_squared_error"
+    tables = ("products", "product_metrics")
+
+    def examples(self, products, metrics):
+        rows = with_newest_snapshot(products, metrics)
+        # Training reads the rows several times, and should not repeat the join each time.
+        return stage(rows.select("product_id", "price", "category_id", "company_id", "avg_rating"))
 
     def label(self):
         return F.col("avg_rating").cast("double")
@@ -163,6 +193,12 @@ class RatingPredictor(Predictor):
         return F.sqrt(F.avg((predicted - F.col("label")) ** 2))
 
 
+PREDICTORS: dict[str, Predictor] = {
+    predictor.name: predictor
+    for predictor in (CategoryPredictor(), PricePredictor(), RatingPredictor())
+}
+
+
 def _words() -> Column:
     """The title's words of two letters or more. Upper case also makes 'ß' and 'SS' the same."""
     return F.regexp_extract_all(F.upper("name"), F.lit(r"\p{L}{2,}"), 0)

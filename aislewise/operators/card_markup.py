@@ -1,8 +1,10 @@
 """Find the product cards in the markup of one list page.
 
 Cards nest and their elements may be left unclosed, so matching them takes a stack, which Spark's
-expressions lack. This is the only per-row Python of the library. It imports nothing from the rest
-of the package, so that it can travel to the executors inside the task.
+expressions lack. A scan of the tags is enough, and is faster than building the page's tree.
+
+This module imports nothing from the rest of the package, so that it can travel to the executors
+inside the task.
 """
 
 import re
@@ -46,6 +48,7 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_NUMERIC_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
 
 
 def find_cards(html: str) -> list[dict[str, str | None]]:
@@ -62,10 +65,15 @@ def find_cards(html: str) -> list[dict[str, str | None]]:
     return page.cards
 
 
+def _decode(text: str) -> str:
+    """Decode entities. Overlong numbers, on which `unescape` fails, are first cut short."""
+    return unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _roles(tag: str, markup: str) -> tuple[bool, list[tuple[str, str | None, bool]]]:
     """Whether a start tag opens a card, and its fields as (field, value, takes the text)."""
     attributes = {
-        name.lower(): unescape(double or single or bare)
+        name.lower(): _decode(double or single or bare)
         for name, double, single, bare in _ATTRIBUTE.findall(markup)
     }
     fields = [
@@ -119,6 +127,6 @@ class _Page:
             tag, is_card, awaiting_text, first_text = self._open_elements.pop()
             self._depths_by_tag[tag].pop()
             for card, field in awaiting_text:
-                card[field] = "".join([unescape(text).strip() for text in self.texts[first_text:]])
+                card[field] = "".join([_decode(text).strip() for text in self.texts[first_text:]])
             if is_card:
                 self._open_cards.pop()

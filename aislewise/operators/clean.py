@@ -1,18 +1,16 @@
 """The transform stage: clean and type scraped records, and set aside those unfit to load.
 
 Whether a record is accepted is decided on its raw text by tests that stop early. The filter is
-therefore cheap, and a consumer pays for cleaning only the columns that it goes on to use.
+therefore cheap, and a consumer pays for cleaning only the columns and rows that it goes on to use.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise import rules
 from aislewise.functions import parsing
 from aislewise.functions.dates import utc_date
-from aislewise.functions.labels import is_featured
+from aislewise.functions.labels import first_label, is_featured
 from aislewise.functions.text import clean_text, cleans_longer_than, is_blank
 from aislewise.sources.schemas import RECORD_FIELDS
 
@@ -27,50 +25,63 @@ TEXT_FIELDS = tuple(name for name in RECORD_FIELDS if name not in NUMERIC_FIELDS
 
 def cleaned(field: str) -> Column:
     """The cleaned or parsed value of one raw field."""
-    convert = NUMERIC_FIELDS[field][0] if field in NUMERIC_FIELDS else clean_text
-    return convert(F.col(field))
+    if field in TEXT_FIELDS:
+        return clean_text(F.col(field))
+    parse, _ = NUMERIC_FIELDS[field]
+    return parse(F.col(field))
 
 
 def refusal_reason() -> Column:
     """The first rule that a raw record breaks, or null if it can be loaded."""
     limits = rules.REQUIRED_FIELD_LIMITS
-    (reason, broken), *later_rules = [
-        *((f"missing_{name}", is_blank(F.col(name))) for name in limits),
-        *((f"long_{name}", cleans_longer_than(F.col(name), limits[name])) for name in limits),
-        ("price_overflow", parsing.price_overflows(F.col("price"))),
-        ("reviews_overflow", cleaned("reviews_count").isNull()),
-    ]
-    return reduce(
-        lambda earlier, rule: earlier.when(rule[1], rule[0]), later_rules, F.when(broken, reason)
-    )
-
-
-def with_cleaned_fields(raw: DataFrame) -> DataFrame:
-    """Clean the nine fields in place and add `snapshot_date` and `is_featured`; refuse nothing."""
-    return raw.withColumns({field: cleaned(field) for field in RECORD_FIELDS}).withColumns(
+    return first_label(
         {
-            "snapshot_date": utc_date(F.col("scraped_at")),
-            "is_featured": is_featured(F.col("avg_rating"), F.col("reviews_count")),
+            **{f"missing_{name}": is_blank(F.col(name)) for name in limits},
+            **{f"long_{name}": cleans_longer_than(F.col(name), limits[name]) for name in limits},
+            "price_overflow": parsing.price_overflows(F.col("price")),
+            "reviews_overflow": cleaned("reviews_count").isNull(),
         }
     )
 
 
+def with_cleaned(raw: DataFrame, *fields: str) -> DataFrame:
+    """Clean the given raw fields in place."""
+    return raw.withColumns({field: cleaned(field) for field in fields})
+
+
+def with_snapshot_date(raw: DataFrame) -> DataFrame:
+    """Add `snapshot_date`, the UTC day on which a record was scraped."""
+    return raw.withColumn("snapshot_date", utc_date(F.col("scraped_at")))
+
+
+def with_featured_flag(rows: DataFrame) -> DataFrame:
+    """Set `is_featured` from the parsed `avg_rating` and `reviews_count`."""
+    return rows.withColumn("is_featured", is_featured(F.col("avg_rating"), F.col("reviews_count")))
+
+
+def loadable(raw: DataFrame) -> DataFrame:
+    """The records fit to load, with their keys: the cleaned `product_id` and `snapshot_date`.
+
+    All other fields are still raw, so that records which later ones replace need not be cleaned.
+    """
+    return with_snapshot_date(with_cleaned(raw.where(refusal_reason().isNull()), "product_id"))
+
+
 def accepted(raw: DataFrame) -> DataFrame:
     """The records fit to load, cleaned. Repeated deliveries stay, so this needs no shuffle."""
-    return with_cleaned_fields(raw.where(refusal_reason().isNull()))
+    still_raw = (field for field in RECORD_FIELDS if field != "product_id")
+    return with_featured_flag(with_cleaned(loadable(raw), *still_raw))
 
 
 def refused(raw: DataFrame) -> DataFrame:
     """The records unfit to load, once each, with their raw fields, their day and the `reason`."""
-    judged = raw.withColumns(
-        {"snapshot_date": utc_date(F.col("scraped_at")), "reason": refusal_reason()}
-    )
-    return judged.where(F.col("reason").isNotNull()).distinct()
+    judged = with_snapshot_date(raw).withColumn("reason", refusal_reason())
+    return judged.where(F.col("reason").isNotNull()).dropDuplicates(["ingest_seq"])
 
 
 def once_each(listings: DataFrame, *columns: str | Column) -> DataFrame:
     """`ingest_seq` and the given columns, with repeated deliveries of a listing as one row."""
-    return listings.select("ingest_seq", *columns).distinct()
+    return listings.select("ingest_seq", *columns).dropDuplicates(["ingest_seq"])
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
@@ -80,8 +91,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
 def clean_listing_text(raw: DataFrame) -> DataFrame:
     """Every listing's six text fields with white space and nulls normalised."""
-    texts = (cleaned(field).alias(field) for field in TEXT_FIELDS)
-    return once_each(raw, *texts)
+    return once_each(with_cleaned(raw, *TEXT_FIELDS), *TEXT_FIELDS)
 
 
 def parse_field(raw: DataFrame, field: str) -> DataFrame:

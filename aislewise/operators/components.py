@@ -1,12 +1,19 @@
 """Connected components by repeated contraction.
 
-In each step every node merges into the neighbour with the least hash. That shortens a chain by
-about half whatever its ids, so the steps are logarithmic in number, and each handles only the edges
-that are left. See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
+In each step the edges are cut into partitions of bounded size. Every node merges into the node of
+least hash that it can reach within any one of them, and only the edges that still join different
+nodes go on. At worst a node sees just its direct neighbours, which already shortens a chain by
+about half, so the steps are logarithmic in number whatever the shape of the graph. See Bögeholz,
+Brand and Todor, "In-database connected component analysis", 2020.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aislewise.operators.rows import lookup
 from aislewise.sources.scratch import Scratch
@@ -51,18 +58,44 @@ def _roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     roots = steps.pop()
     for earlier in reversed(steps):
-        onward = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
-        roots = earlier.join(onward, "root", "left").select(
-            "node", F.coalesce("final", "root").alias("root")
-        )
-    return scratch.stage(roots)
+        onward = earlier.join(roots.toDF("root", "final"), "root", "left")
+        roots = scratch.stage(onward.select("node", F.coalesce("final", "root").alias("root")))
+    return roots
 
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's pick among itself and its neighbours: the one with the least hash."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), e).alias("hash"), F.col(e).alias("id")) for e in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("root"))
+    """Each node's `root`: the node of least hash that some partition connects it with."""
+
+    def hashed(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column).alias(f"{column}_hash")
+
+    # Defined here, so that it travels inside the task and executors need not import this package.
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks)
+        by_hash = np.argsort(np.concatenate([table["a_hash"], table["b_hash"]]))
+        # Encoding in this order numbers the nodes by rising hash.
+        encoded = ends.take(by_hash).dictionary_encode()
+        numbers = np.empty(len(ends), dtype=np.int64)
+        numbers[by_hash] = encoded.indices
+        a, b = np.split(numbers, 2)
+
+        root = np.arange(len(encoded.dictionary))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": encoded.dictionary, "root": encoded.dictionary.take(root)})
+
+    node_type = edges.schema["a"].dataType
+    offers = (
+        edges.hint("rebalance", "a")
+        .select("a", "b", hashed("a"), hashed("b"))
+        .mapInArrow(merge_partition, StructType().add("node", node_type).add("root", node_type))
+    )
+    return offers.groupBy("node").agg(F.min(F.struct(hashed("root"), "root"))["root"].alias("root"))
 
 
 def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:

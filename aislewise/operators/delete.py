@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.names import NameTable
+from aislewise.operators.names import NAME_TABLES, NameTable, with_name
 from aislewise.sources.catalog import Catalog
 
+# A column that is added to the products: whether one of a row's references was set to null.
+LOST_REFERENCE = "lost_reference"
+
 
 def delete_products(catalog: Catalog, has_doomed_id: Column) -> Catalog:
     """Delete the products that meet a condition on `product_id`, and their metrics.
@@ -22,19 +25,35 @@ def delete_products(catalog: Catalog, has_doomed_id: Column) -> Catalog:
     )
 
 
+def delete_orphans(catalog: Catalog) -> Catalog:
+    """Delete the metrics whose product is not in the catalog."""
+    metrics, product_ids = catalog.product_metrics, catalog.products.select("product_id").distinct()
+    owned = metrics.join(product_ids, "product_id", "left_semi")
+    return catalog._replace(product_metrics=owned.select(metrics.columns))
+
+
 def delete_names(catalog: Catalog, names: NameTable, is_doomed: Column) -> Catalog:
     """Delete the categories or companies that meet a condition, and clear references to them."""
     stored = catalog.tables()[names.table]
-    products = with_reference_to(catalog.products, stored.where(is_doomed), names, "is_orphaned")
-    cleared = products.withColumn(names.id, F.when(~F.col("is_orphaned"), F.col(names.id)))
+    products = with_name(catalog.products, stored.where(is_doomed), names, "left")
     return catalog._replace(
-        products=cleared.select(catalog.products.columns), **{names.table: stored.where(~is_doomed)}
+        products=_clear_references(products, names, F.col(names.name).isNotNull()),
+        **{names.table: stored.where(~is_doomed)},
     )
 
 
-def with_reference_to(
-    products: DataFrame, targets: DataFrame, names: NameTable, flag: str
-) -> DataFrame:
-    """Add the boolean column `flag`: whether a product refers to one of the `targets`."""
-    marked = products.join(targets.select(names.id, F.lit(True).alias(flag)), names.id, "left")
-    return marked.fillna({flag: False})
+def clear_unknown_references(catalog: Catalog) -> Catalog:
+    """Clear the references to categories and companies that do not exist."""
+    products = catalog.products
+    for names in NAME_TABLES:
+        named = with_name(products, catalog.tables()[names.table], names, "left")
+        is_unknown = F.col(names.id).isNotNull() & F.col(names.name).isNull()
+        products = _clear_references(named, names, is_unknown)
+    return catalog._replace(products=products)
+
+
+def _clear_references(named: DataFrame, names: NameTable, is_lost: Column) -> DataFrame:
+    """Set a reference to null where `is_lost`, note that, and drop the name it was judged by."""
+    lost_another = F.col(LOST_REFERENCE) if LOST_REFERENCE in named.columns else F.lit(False)
+    cleared = {names.id: F.when(~is_lost, F.col(names.id)), LOST_REFERENCE: lost_another | is_lost}
+    return named.withColumns(cleared).drop(names.name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from aislewise import rules
+from aislewise.functions.dates import utc_date
 from aislewise.functions.text import brand_of, strip_text
 from aislewise.operators import card_markup
 from aislewise.operators.card_markup import CARD_FIELDS, find_cards
@@ -26,8 +27,9 @@ def is_readable() -> Column:
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:
-    """The fetches that extraction skips, for the crawler to try again."""
-    return pages.where(~is_readable()).drop("html")
+    """The fetches that extraction skips, with their day."""
+    failed = pages.where(~is_readable()).drop("html")
+    return failed.withColumn("snapshot_date", utc_date(F.col("fetched_at")))
 
 
 def with_cards(
@@ -46,7 +48,7 @@ def with_cards(
 
     card = StructType([StructField(name, StringType()) for name in fields])
     schema = StructType([pages.schema[name] for name in keep]).add("cards", ArrayType(card))
-    markup = pages.select(*keep, F.when(is_readable(), F.col("html")).alias("html"))
+    markup = pages.select(*keep, F.when(is_readable(), F.make_valid_utf8("html")).alias("html"))
     return _on_every_core(markup).mapInArrow(parse, schema.toNullable())
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise import rules
-from aislewise.operators.clean import cleaned, refusal_reason
+from aislewise.functions.dates import utc_date
+from aislewise.operators.clean import refusal_reason, with_cleaned
 from aislewise.sources.schemas import RECORD_FIELDS
 
 # What a key that is absent stands for. A key that is present with null gets no default.
@@ -26,8 +27,44 @@ _STRICT_JSON = {
 }
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the nine raw text fields of each `payload`, and whether the line is `well_formed`.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's nine raw fields and its `status`.
+
+    The status is 'accepted', 'malformed' or the reason why the line's record is refused. Only lines
+    that are not accepted keep their `payload`.
+    """
+    verdict = refusal_reason().otherwise("accepted")
+    return (
+        _parse(lines)
+        .withColumn("status", F.when(F.col("well_formed"), verdict).otherwise("malformed"))
+        .withColumn("payload", F.when(~_is_accepted(), F.col("payload")))
+        .drop("well_formed")
+    )
+
+
+def accepted_lines(judged: DataFrame) -> DataFrame:
+    """The lines that `judge_lines` accepted, with their fields cleaned."""
+    return with_cleaned(judged.where(_is_accepted()).drop("payload"), *RECORD_FIELDS)
+
+
+def refused_lines(judged: DataFrame) -> DataFrame:
+    """All other lines as they were sent, with their status and their day."""
+    refused = judged.where(~_is_accepted()).drop(*RECORD_FIELDS)
+    return refused.withColumn("snapshot_date", utc_date(F.col("received_at")))
+
+
+def as_raw_listings(judged: DataFrame) -> DataFrame:
+    """The accepted lines as scraped records, in the order and with the time of their delivery."""
+    arrival = F.col("line_id").alias("ingest_seq"), F.col("received_at").alias("scraped_at")
+    return judged.where(_is_accepted()).select(*arrival, *RECORD_FIELDS)
+
+
+def _is_accepted() -> Column:
+    return F.col("status") == "accepted"
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    """Add the raw fields of each `payload`, and whether the line is `well_formed`.
 
     A well-formed line is one JSON object whose known keys are each absent, null or a string.
     """
@@ -41,40 +78,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ]
     return parsed.select(
         *lines.columns,
-        F.coalesce(reduce(and_, conditions), F.lit(False)).alias("well_formed"),
+        reduce(and_, conditions).alias("well_formed"),
         *(_text_of(record[name], name).alias(name) for name in RECORD_FIELDS),
     )
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Give each line a `status`: 'accepted', 'malformed' or the reason why its record is refused.
-
-    Accepted lines carry their cleaned fields; all others carry their `payload` instead.
-    """
-    verdict = F.coalesce(refusal_reason(), F.lit("accepted"))
-    status = F.when(F.col("well_formed"), verdict).otherwise("malformed")
-    is_accepted = F.col("status") == "accepted"
-    return (
-        parse_lines(lines)
-        .withColumn("status", status)
-        .select(
-            "line_id",
-            "received_at",
-            "status",
-            F.when(~is_accepted, F.col("payload")).alias("payload"),
-            *(F.when(is_accepted, cleaned(name)).alias(name) for name in RECORD_FIELDS),
-        )
-    )
-
-
 def _is_one_value(json: Column) -> Column:
     """Whether nothing follows the first JSON value, at whose end Spark's parser stops reading.
 
-    Only then, in an array, is the text's own hash the element right after it.
+    The text is put in an array, followed by a marker. The marker is the second element only if the
+    text is exactly one. The text's hash serves as the marker, because no text can imitate it.
     """
-    seal = F.xxhash64(json).cast("string")
-    array = F.concat(F.lit("["), json, F.lit(","), seal, F.lit("]"))
-    return F.get_json_object(array, "$[1]") == seal
+    marker = F.xxhash64(json).cast("string")
+    array = F.concat(F.lit("["), json, F.lit(","), marker, F.lit("]"))
+    return F.get_json_object(array, "$[1]") == marker
 
 
 def _is_text_or_nothing(value: Column) -> Column:

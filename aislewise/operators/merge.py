@@ -1,4 +1,4 @@
-"""Keyed upserts: reduce a batch to its last listing per key and merge that into stored rows."""
+"""Keyed upserts: reduce a batch to its last listing per key and match that with stored rows."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,87 +7,103 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import name_key
-from aislewise.operators.clean import once_each
+from aislewise.operators.clean import loadable, once_each, with_cleaned, with_featured_flag
 from aislewise.operators.names import NAME_TABLES, is_storable, with_names
-from aislewise.operators.rows import latest, union_all, with_new_ids
+from aislewise.operators.rows import latest, with_new_ids
+from aislewise.sources.schemas import METRIC_KEY, PRODUCT_KEY
 
-PRODUCT_KEY = ["product_id"]
+# The listing fields that a load writes to the product, and those it writes to the day's snapshot.
 PRODUCT_FIELDS = ["name", "category", "company", "description", "price", "url"]
-METRIC_KEY = ["product_id", "snapshot_date"]
-METRIC_FIELDS = ["reviews_count", "avg_rating", "is_featured"]
+MEASURED_FIELDS = ["reviews_count", "avg_rating"]
+METRIC_FIELDS = [*MEASURED_FIELDS, "is_featured"]
 
 
-def last_listings(listings: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Per key, the `fields` and `ingest_seq` of the listing that arrived last, nulls included."""
-    return latest(listings.select(*key, "ingest_seq", *fields), key, "ingest_seq")
+def last_listings(raw: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Per key, the cleaned `fields` and `ingest_seq` of the accepted listing that arrived last.
 
+    Its nulls and empty texts count too: nothing is filled in from earlier listings.
+    """
+    winners = latest(loadable(raw).select(*key, "ingest_seq", *fields), key, "ingest_seq")
+    return with_cleaned(winners, *fields)
+
+
+def listed_products(raw: DataFrame) -> DataFrame:
+    """What a batch says about each of its products."""
+    return last_listings(raw, PRODUCT_KEY, PRODUCT_FIELDS)
+
+
+def listed_metrics(raw: DataFrame) -> DataFrame:
+    """What a batch says about each product's reviews and rating on each day."""
+    return with_featured_flag(last_listings(raw, METRIC_KEY, MEASURED_FIELDS))
 
-def daily_listings(listings: DataFrame) -> DataFrame:
-    """Each product's last listing of each day, and how many `listings` it stands for."""
-    fields = ["name", "category", "company", "price", "url", "reviews_count", "avg_rating"]
-    distinct = once_each(listings, *METRIC_KEY, *fields)
-    return latest(distinct, METRIC_KEY, "ingest_seq", F.count("*").alias("listings"))
 
+def listed_names(raw: DataFrame) -> DataFrame:
+    """The categories and companies of a batch, with the `ingest_seq` at which they first came."""
+    fields = [names.field for names in NAME_TABLES]
+    first_seen = loadable(raw).groupBy(fields).agg(F.min("ingest_seq").alias("ingest_seq"))
+    return with_cleaned(first_seen, *fields)
 
-def current_products(products: DataFrame, *columns: str) -> DataFrame:
-    """One row per `product_id`: files enforce no keys, so of several the greatest `id` stands.
 
-    Naming the wanted `columns` keeps the others out of the shuffle.
+def daily_listings(raw: DataFrame) -> DataFrame:
+    """Each product's last listing of each day, and how many `listings` it stands for.
+
+    Listings are counted apart from the choice, so that only the winners' texts are shuffled.
     """
-    wanted = products.select("product_id", "id", *columns) if columns else products
-    return latest(wanted, PRODUCT_KEY, "id")
+    fields = ["name", "category", "company", "price", "url", *MEASURED_FIELDS]
+    counts = (
+        once_each(loadable(raw), *METRIC_KEY)
+        .groupBy(METRIC_KEY)
+        .agg(F.count("*").alias("listings"))
+    )
+    return last_listings(raw, METRIC_KEY, fields).join(counts, METRIC_KEY)
+
+
+def current_products(products: DataFrame) -> DataFrame:
+    """One row per `product_id`: files enforce no keys, so of several the greatest `id` stands."""
+    return latest(products, PRODUCT_KEY, "id").select(products.columns)
+
+
+def rows_matching(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows that `changes` concern. While those are few, `stored` is not shuffled."""
+    return stored.join(changes, key, "left_semi")
 
 
 def newer_than_stored(changes: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Drop the changes that a stored row has overtaken, going by the `ingest_seq` of both."""
-    if "ingest_seq" not in stored.columns:
-        return changes
-    marks = _rows_matching(stored, changes, key).select(*key, F.col("ingest_seq").alias("mark"))
+    marks = rows_matching(stored, changes, key).select(*key, F.col("ingest_seq").alias("mark"))
     is_newer = F.col("mark").isNull() | (F.col("ingest_seq") > F.col("mark"))
     return changes.join(marks, key, "left").where(is_newer).drop("mark")
 
 
-def replace_rows(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows with those of the same key exchanged for `changes`, and new keys added."""
-    return union_all([stored.join(changes, key, "left_anti"), changes])
-
-
-def upsert(
-    stored: DataFrame,
+def with_identity(
     changes: DataFrame,
+    stored: DataFrame,
     key: list[str],
     id_column: str,
     last_id: int,
     load_time: datetime,
 ) -> DataFrame:
-    """Merge `changes` into `stored`; both must be unique in `key`.
+    """Complete changes with a row id and `created_at`; both inputs must be unique in `key`.
 
-    A replaced row keeps its id and `created_at`. A new one gets an id above `last_id` and the load
-    time. While the changes are small enough to broadcast, the stored rows are not shuffled.
+    A change takes those of the stored row that it replaces. Without one, it gets an id above
+    `last_id` and the load time.
     """
-    identities = _rows_matching(stored, changes, key).select(*key, id_column, "created_at")
+    identities = rows_matching(stored, changes, key).select(*key, id_column, "created_at")
     matched = changes.join(identities, key, "left")
     is_new = F.col(id_column).isNull()
     inserted = with_new_ids(matched.where(is_new), id_column, key, last_id)
-    return union_all(
-        [
-            stored.join(changes, key, "left_anti").select(stored.columns),
-            matched.where(~is_new),
-            inserted.withColumn("created_at", F.lit(load_time)),
-        ]
-    )
+    return matched.where(~is_new).unionByName(inserted.withColumn("created_at", F.lit(load_time)))
 
 
 def preview_changes(
-    listings: DataFrame, categories: DataFrame, companies: DataFrame, products: DataFrame
+    raw: DataFrame, categories: DataFrame, companies: DataFrame, products: DataFrame
 ) -> DataFrame:
     """For each listed product, whether a load would add or change it, and in which fields."""
     compared = ["name", "description", "url", "price"]
-    stored = current_products(products, "category_id", "company_id", *compared).select(
+    stored = current_products(products).select(
         "product_id", "category_id", "company_id", F.struct(*compared).alias("old")
     )
-    offered = last_listings(listings, PRODUCT_KEY, PRODUCT_FIELDS)
-    pairs = with_names(offered.join(stored, "product_id", "left"), categories, companies)
+    offered = listed_products(raw).join(stored, "product_id", "left")
 
     differences = {field: ~F.col(field).eqNullSafe(F.col("old")[field]) for field in compared}
     for names in NAME_TABLES:
@@ -95,18 +111,15 @@ def preview_changes(
         differences[names.field] = name_key(listed) != name_key(F.coalesce(names.name, F.lit("")))
     is_stored = F.col("old").isNotNull()
     flags = {f"{field}_changed": F.when(is_stored, test) for field, test in differences.items()}
-    return pairs.withColumns(flags).select(
-        "product_id",
-        F.when(~is_stored, "new")
-        .when(F.greatest(*flags), "changed")
-        .otherwise("same")
-        .alias("change_type"),
-        F.col("old.price").alias("old_price"),
-        F.col("price").alias("new_price"),
-        *flags,
+    change_type = F.when(~is_stored, "new").when(F.greatest(*flags), "changed").otherwise("same")
+    return (
+        with_names(offered, categories, companies)
+        .withColumns(flags)
+        .select(
+            "product_id",
+            change_type.alias("change_type"),
+            F.col("old.price").alias("old_price"),
+            F.col("price").alias("new_price"),
+            *flags,
+        )
     )
-
-
-def _rows_matching(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """Narrow a large table first: an outer join could not broadcast the side that it preserves."""
-    return stored.join(changes, key, "left_semi")

@@ -12,11 +12,16 @@ _ID_LANES = 1 << 16
 def latest(rows: DataFrame, key: Sequence[str], order: str | Column, *totals: Column) -> DataFrame:
     """For each key, the whole row that is greatest by `order`, plus any aggregates in `totals`.
 
-    It is an aggregate, so every task reduces a hot key to one row before the shuffle.
+    It is an aggregate, so every task reduces a hot key to one row before the shuffle, and Spark
+    leaves out the columns that nothing goes on to use.
     """
-    others = [name for name in rows.columns if name not in key]
-    groups = rows.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("winner"), *totals)
-    return groups.select(*key, "winner.*", *groups.columns[len(key) + 1 :])
+    winner = (F.max_by(name, order).alias(name) for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*winner, *totals)
+
+
+def replace_rows(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows with those of the same key exchanged for `changes`, and new keys added."""
+    return union_all([stored.join(changes, key, "left_anti").select(stored.columns), changes])
 
 
 def with_place(rows: DataFrame, *order: str | Column) -> DataFrame:

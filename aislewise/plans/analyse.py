@@ -11,9 +11,9 @@ from aislewise.analytics.facts import latest_state, product_facts
 from aislewise.analytics.findings import as_figures, report_findings
 from aislewise.operators.rows import union_all
 from aislewise.reports.analytics import analytics_report, reported_rows
+from aislewise.reports.files import attach_report
 from aislewise.session import run_together
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.files import SharedPath
 from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Draft, Version, open_version
 
@@ -43,7 +43,7 @@ def run_analytics(catalog: Catalog, output: str, latest_only: bool = False) -> A
     By default a product counts once per snapshot; with `latest_only`, once by its newest. Products
     and metrics are joined once for all sections, and summaries build on the written results.
     """
-    spark = catalog.products.sparkSession
+    spark, started = catalog.products.sparkSession, datetime.now(UTC)
     draft = open_version(spark, output).draft()
     with Scratch(spark) as scratch:
         if latest_only:
@@ -55,8 +55,8 @@ def run_analytics(catalog: Catalog, output: str, latest_only: bool = False) -> A
     bases = ("basic_profile", "category_distribution", "correlation_summary", "company_highlights")
     findings = report_findings(*map(draft.read, bases))
     draft.replace_all({"report_findings": findings, "figures": _figures(draft)})
-    report = analytics_report(draft, datetime.now(UTC))
-    SharedPath(spark, f"{draft.attach('analytics_report')}/report.txt").create_text(report)
+    report = analytics_report(draft, started)
+    attach_report(draft, "analytics_report", report, started)
     return Analysis(report, draft.publish())
 
 
@@ -83,9 +83,8 @@ def _profile(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
 
 
 def _categories(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
-    name = "price_rating_insights"
-    draft.replace(name, categories.price_rating_insights(catalog.categories, catalog.products, facts))
-    insights = draft.read(name)
+    insights = categories.price_rating_insights(catalog.categories, catalog.products, facts)
+    insights = _written(draft, "price_rating_insights", insights)
     boxes = prices.category_price_boxes(catalog.categories, catalog.products, insights)
     draft.replace_all(
         {"category_summary": categories.category_summary(insights), "category_price_boxes": boxes}
@@ -93,8 +92,7 @@ def _categories(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
 
 
 def _correlation(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
-    draft.replace("category_sums", correlation.category_sums(catalog.categories, facts))
-    sums = draft.read("category_sums")
+    sums = _written(draft, "category_sums", correlation.category_sums(catalog.categories, facts))
     draft.replace_all(
         {
             "category_correlation": correlation.category_correlation(sums),
@@ -105,8 +103,8 @@ def _correlation(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
 
 
 def _companies(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
-    draft.replace("company_insights", companies.company_insights(catalog.companies, facts))
-    insights = draft.read("company_insights")
+    insights = companies.company_insights(catalog.companies, facts)
+    insights = _written(draft, "company_insights", insights)
     draft.replace_all(
         {
             "company_matrix": companies.company_matrix(insights),
@@ -115,6 +113,12 @@ def _companies(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
     )
 
 
+def _written(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+    """Write a result and read it back, so that what builds on it does not compute it again."""
+    draft.replace(table, rows)
+    return draft.read(table)
+
+
 def _figures(results: Version) -> DataFrame:
     return union_all(
         as_figures(reported_rows(results.read(section)), section, item)

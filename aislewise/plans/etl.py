@@ -1,16 +1,17 @@
-"""The whole ETL job: from fetched list pages to the four catalog tables."""
+"""The whole ETL job: from fetched list pages, or from JSON lines, to the four catalog tables."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators import clean, extract
+from aislewise.operators import clean, extract, json_lines
 from aislewise.plans.load import LoadOptions, LoadResult, merge_listings
 from aislewise.session import run_together
 from aislewise.sources.scratch import Scratch
-from aislewise.sources.store import Run, open_version
+from aislewise.sources.store import Draft, Run, open_version
 
 log = logging.getLogger(__name__)
 
@@ -33,9 +34,8 @@ def run_etl(
 ) -> EtlResult:
     """Extract, clean and load the cards of fetched pages, in the order of pages and cards.
 
-    Failed fetches go to `failed_pages` and refused records to `quarantined_cards`, published
-    together with the catalog. Without an accepted record the catalog's tables stay as they are, and
-    a `run` that has finished before does nothing at all.
+    Failed fetches and refused records are published together with the catalog. Without an accepted
+    record the catalog's tables stay as they are, and a `run` that has finished does nothing at all.
     """
     spark = pages.sparkSession
     before = open_version(spark, location)
@@ -48,11 +48,42 @@ def run_etl(
         (extracted, cleaned), *_ = run_together(
             spark,
             records.select(F.count("*"), F.count_if(clean.refusal_reason().isNull())).first,
-            lambda: draft.append("failed_pages", extract.failed_pages(pages)),
-            lambda: draft.append("quarantined_cards", clean.refused(records).drop("ingest_seq")),
-            lambda: merge_listings(clean.accepted(records), draft, options),
+            partial(set_aside, pages, records, draft),
+            partial(merge_listings, records, draft, options),
         )
     load = LoadResult(before, draft.publish(run))
     loaded = load.rows("products").where(F.col("action") != "kept").count()
     log.info("%d records extracted, %d cleaned, %d products loaded", extracted, cleaned, loaded)
     return EtlResult(extracted, cleaned, loaded, load)
+
+
+def set_aside(pages: DataFrame, records: DataFrame, draft: Draft) -> None:
+    """Add the failed fetches to `failed_pages`, and the refused records to `quarantined_cards`."""
+    refused = clean.refused(records).drop("ingest_seq")
+    run_together(
+        draft.spark,
+        partial(draft.append, "failed_pages", extract.failed_pages(pages), by_day=True),
+        partial(draft.append, "quarantined_cards", refused, by_day=True),
+    )
+
+
+def load_lines(
+    lines: DataFrame, location: str, options: LoadOptions, run: Run | None = None
+) -> LoadResult:
+    """Load the records of JSON lines in their order, each as a snapshot of the day it was received.
+
+    Malformed and refused lines go to `quarantined_lines`, published together with the catalog.
+    """
+
+    def parse_and_merge(draft: Draft) -> None:
+        with Scratch(draft.spark) as scratch:
+            judged = scratch.stage(json_lines.judge_lines(lines))
+            quarantined = json_lines.refused_lines(judged)
+            run_together(
+                draft.spark,
+                partial(draft.append, "quarantined_lines", quarantined, by_day=True),
+                partial(merge_listings, json_lines.as_raw_listings(judged), draft, options),
+            )
+
+    before = open_version(lines.sparkSession, location)
+    return LoadResult(before, before.advance(parse_and_merge, run))

@@ -1,11 +1,8 @@
 """The extract and transform stages as jobs of their own, each publishing what it set aside too."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aislewise.operators import clean, extract
-from aislewise.operators.json_lines import judge_lines
-from aislewise.sources.schemas import RECORD_FIELDS
+from aislewise.operators import clean, extract, json_lines
 from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Version, publish_tables
 
@@ -32,12 +29,11 @@ def clean_batch(raw: DataFrame, location: str) -> Version:
 
 def ingest_lines(lines: DataFrame, location: str) -> Version:
     """Publish every JSON line, cleaned in `accepted_lines` or as sent in `quarantined_lines`."""
-    is_accepted = F.col("status") == "accepted"
     with Scratch(lines.sparkSession) as scratch:
-        judged = scratch.stage(judge_lines(lines))
+        judged = scratch.stage(json_lines.judge_lines(lines))
         return publish_tables(
             lines.sparkSession,
             location,
-            accepted_lines=judged.where(is_accepted).drop("payload"),
-            quarantined_lines=judged.where(~is_accepted).drop(*RECORD_FIELDS),
+            accepted_lines=json_lines.accepted_lines(judged),
+            quarantined_lines=json_lines.refused_lines(judged),
         )

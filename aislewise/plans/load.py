@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import clean, merge
 from aislewise.operators.names import NAME_TABLES, NameTable, new_names, resolve_ids
-from aislewise.operators.rows import union_all
+from aislewise.operators.rows import replace_rows, union_all
 from aislewise.session import run_together
 from aislewise.sources.catalog import for_every_table
 from aislewise.sources.deliveries import append_once
-from aislewise.sources.schemas import CATALOG_TABLES, id_column
+from aislewise.sources.schemas import CATALOG_TABLES, METRIC_KEY, PRODUCT_KEY, id_column
 from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Draft, Run, Version, days_in, open_version
 
@@ -25,13 +25,6 @@ log = logging.getLogger(__name__)
 # An audit column beside the declared ones: the catalog version whose load last set the row.
 _LOAD_NO = "load_no"
 
-# The listing fields that each catalog table is built from.
-_FIELDS_USED = {
-    **{names.table: [names.field] for names in NAME_TABLES},
-    "products": merge.PRODUCT_KEY + merge.PRODUCT_FIELDS,
-    "product_metrics": merge.METRIC_KEY + merge.METRIC_FIELDS,
-}
-
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -73,52 +66,41 @@ class LoadResult(NamedTuple):
 
     def summary(self) -> DataFrame:
         """Per table, the rows before and after, and how many were inserted, updated or dropped."""
-        states = union_all(
-            rows.select(F.lit(table).alias("table_name"), "action")
-            for table in CATALOG_TABLES
-            for rows in self._both_states(table)
-        )
         action = F.col("action")
         before, inserted = F.count_if(action.isNull()), F.count_if(action == "inserted")
-        counts = states.groupBy("table_name").agg(
-            before.alias("rows_before"),
-            inserted.alias("inserted"),
-            F.count_if(action == "updated").alias("updated"),
-            (before + inserted - F.count(action)).alias("dropped"),
-            F.count(action).alias("rows_after"),
+        counts = (
+            union_all(map(self._actions, CATALOG_TABLES))
+            .groupBy("table_name")
+            .agg(
+                before.alias("rows_before"),
+                inserted.alias("inserted"),
+                F.count_if(action == "updated").alias("updated"),
+                (before + inserted - F.count(action)).alias("dropped"),
+                F.count(action).alias("rows_after"),
+            )
         )
         return for_every_table(counts)
 
-    def _both_states(self, table: str) -> list[DataFrame]:
-        states = [self.rows(table)]
+    def _actions(self, table: str) -> DataFrame:
+        """The `action` of each row after the load, and a null for each row before it."""
+        states = [self.rows(table).select("action")]
         if self.before.has(table):
-            states.append(self.before.read(table).withColumn("action", F.lit(None)))
-        return states
+            states.append(self.before.read(table).select())
+        return union_all(states).withColumn("table_name", F.lit(table))
 
 
 def load_listings(
     raw: DataFrame, location: str, options: LoadOptions, run: Run | None = None
 ) -> LoadResult:
-    """Clean scraped records, quarantine those refused, and merge the rest into the catalog.
-
-    If `run` names a load that has finished before, nothing happens. A scheduler can therefore
-    simply start the job again after any failure.
-    """
+    """Clean scraped records, quarantine those refused, and merge the rest into the catalog."""
     before = open_version(raw.sparkSession, location)
-    if run and before.has_finished(run):
-        log.info("skipping run %s, which has finished", run.name)
-        return LoadResult(before, before)
-    draft = before.draft()
-    clean_and_merge(raw, draft, options)
-    return LoadResult(before, draft.publish(run))
+    return LoadResult(before, before.advance(partial(clean_and_merge, raw, options=options), run))
 
 
 def clean_and_merge(raw: DataFrame, draft: Draft, options: LoadOptions) -> None:
     """Add a batch's refused records to the draft's quarantine and the others to its catalog."""
     run_together(
-        draft.spark,
-        partial(quarantine, raw, draft),
-        partial(merge_listings, clean.accepted(raw), draft, options),
+        draft.spark, partial(quarantine, raw, draft), partial(merge_listings, raw, draft, options)
     )
 
 
@@ -127,73 +109,105 @@ def quarantine(raw: DataFrame, draft: Draft) -> None:
     append_once(draft, "quarantined_listings", clean.refused(raw))
 
 
-def merge_listings(listings: DataFrame, draft: Draft, options: LoadOptions) -> None:
-    """Merge accepted listings: categories and companies, then products, then metrics."""
+def merge_listings(raw: DataFrame, draft: Draft, options: LoadOptions) -> None:
+    """Merge a batch's accepted records: categories and companies, then products, then metrics.
+
+    The batch is first reduced to one row per key and written down. Spark then knows how large the
+    changes are, and leaves the stored tables unshuffled whenever it can broadcast them.
+    """
     for table, schema in CATALOG_TABLES.items():
         draft.declare(table, schema)
-    fields = {field for table in options.tables for field in _FIELDS_USED[table]}
     with Scratch(draft.spark) as scratch:
-        batch = scratch.stage(listings.select("ingest_seq", *sorted(fields)))
-        if batch.isEmpty():
-            log.warning("no listing was accepted, so nothing is loaded")
-        else:
-            _Merge(batch, draft, options, scratch).run()
+        _Merge(draft, options, scratch).run(raw)
 
 
 @dataclass
 class _Merge:
-    batch: DataFrame
+    """The steps of `merge_listings`, and what they share."""
+
     draft: Draft
     options: LoadOptions
     scratch: Scratch
 
-    def run(self) -> None:
-        name_steps = (partial(self._step, n.table, partial(self._names, n)) for n in NAME_TABLES)
-        run_together(self.draft.spark, *name_steps)
-        self._step("products", self._products)
-        self._step("product_metrics", self._metrics)
-
-    def _step(self, table: str, write: Callable[[], DataFrame]) -> None:
-        """Write a table if it is wanted, and reserve the ids found in what `write` returns."""
-        if table in self.options.tables:
-            self.draft.reserve_ids(table, write().select(F.max(id_column(table))).first()[0])
-            self.options.on_written(table)
-
-    def _names(self, names: NameTable) -> DataFrame:
+    def run(self, raw: DataFrame) -> None:
+        names, products, metrics = run_together(
+            self.draft.spark,
+            partial(self._reduce, raw, merge.listed_names, "categories", "companies"),
+            partial(self._reduce, raw, merge.listed_products, "products"),
+            partial(self._reduce, raw, merge.listed_metrics, "product_metrics"),
+        )
+        if names is not None:
+            wanted = (each for each in NAME_TABLES if each.table in self.options.tables)
+            run_together(self.draft.spark, *(partial(self._add_names, n, names) for n in wanted))
+        if products is not None:
+            self._merge_products(products)
+        if metrics is not None:
+            self._merge_metrics(metrics)
+
+    def _reduce(
+        self, raw: DataFrame, reduction: Callable[[DataFrame], DataFrame], *tables: str
+    ) -> DataFrame | None:
+        """Stage what the batch says about some tables; None if there is nothing to merge."""
+        if not any(table in self.options.tables for table in tables):
+            return None
+        listed = self.scratch.stage(reduction(raw))
+        if listed.isEmpty():
+            log.warning("no listing was accepted, so nothing is loaded into %s", ", ".join(tables))
+            return None
+        return listed
+
+    def _add_names(self, names: NameTable, listed: DataFrame) -> None:
         stored, last_id = self.draft.read(names.table), self.draft.last_id(names.table)
-        added = new_names(self.batch, stored, names, last_id, self.options.load_time)
+        added = new_names(listed, stored, names, last_id, self.options.load_time)
         self.draft.append(names.table, added)
-        return self.draft.read(names.table)
+        self._finish(names.table, self.draft.read(names.table))
 
-    def _products(self) -> DataFrame:
+    def _merge_products(self, listed: DataFrame) -> None:
         stored = self.draft.read("products")
-        if _LOAD_NO not in stored.columns:
-            # Only an imported table can repeat a product id; later loads are spared this shuffle.
-            stored = merge.current_products(stored).select(stored.columns)
-        listed = self._changes(stored, merge.PRODUCT_KEY, merge.PRODUCT_FIELDS)
-        resolved = resolve_ids(listed, self.draft.read("categories"), self.draft.read("companies"))
-        changes = resolved.drop("category", "company").withColumn(
-            "updated_at", F.lit(self.options.load_time)
+        # Only an imported table can repeat a product id. The first load rewrites it without them.
+        is_first_load = _LOAD_NO not in stored.columns
+        if is_first_load:
+            stored = merge.current_products(stored)
+
+        changes = self._changes(listed, stored, PRODUCT_KEY)
+        identified = self._with_identity("products", changes, stored, PRODUCT_KEY)
+        rows = self.scratch.stage(
+            resolve_ids(identified, self.draft.read("categories"), self.draft.read("companies"))
+            .drop("category", "company")
+            .withColumn("updated_at", F.lit(self.options.load_time))
         )
-        self.draft.replace("products", self._upsert("products", stored, changes, merge.PRODUCT_KEY))
-        return self.draft.read("products")
+        if is_first_load:
+            self.draft.replace("products", replace_rows(stored, rows, PRODUCT_KEY))
+        else:
+            self.draft.upsert("products", rows, PRODUCT_KEY)
+        self._finish("products", rows)
 
-    def _metrics(self) -> DataFrame:
-        table, days = "product_metrics", days_in(self.batch)
+    def _merge_metrics(self, listed: DataFrame) -> None:
+        table, days = "product_metrics", days_in(listed)
         stored = self.draft.read(table, days)
-        changes = self._changes(stored, merge.METRIC_KEY, merge.METRIC_FIELDS)
-        self.draft.replace_days(table, self._upsert(table, stored, changes, merge.METRIC_KEY))
-        return self.draft.read(table, days)
-
-    def _changes(self, stored: DataFrame, key: list[str], fields: list[str]) -> DataFrame:
-        changes = merge.last_listings(self.batch, key, fields)
-        if self.options.out_of_order:
-            return merge.newer_than_stored(changes, stored, key)
-        return changes.drop("ingest_seq")
-
-    def _upsert(
-        self, table: str, stored: DataFrame, changes: DataFrame, key: list[str]
+        changes = self._changes(listed, stored, METRIC_KEY)
+        kept = stored.join(changes, METRIC_KEY, "left_anti").select(stored.columns)
+        identified = self._with_identity(table, changes, stored, METRIC_KEY)
+        self.draft.replace_days(table, union_all([kept, identified]))
+        self._finish(table, self.draft.read(table, days))
+
+    def _finish(self, table: str, written: DataFrame) -> None:
+        """Reserve the ids of the `written` rows, and report the table as done."""
+        [greatest_id] = written.select(F.max(id_column(table))).first()
+        self.draft.reserve_ids(table, greatest_id)
+        self.options.on_written(table)
+
+    def _changes(self, listed: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+        """The listed rows that are to replace the stored ones of their key."""
+        if not self.options.out_of_order:
+            return listed.drop("ingest_seq")
+        if "ingest_seq" not in stored.columns:
+            return listed
+        return self.scratch.stage(merge.newer_than_stored(listed, stored, key))
+
+    def _with_identity(
+        self, table: str, changes: DataFrame, stored: DataFrame, key: list[str]
     ) -> DataFrame:
-        staged = self.scratch.stage(changes).withColumn(_LOAD_NO, F.lit(self.draft.number))
-        last_id = self.draft.last_id(table)
-        return merge.upsert(stored, staged, key, id_column(table), last_id, self.options.load_time)
+        last_id, load_time = self.draft.last_id(table), self.options.load_time
+        rows = merge.with_identity(changes, stored, key, id_column(table), last_id, load_time)
+        return rows.withColumn(_LOAD_NO, F.lit(self.draft.number))

@@ -33,7 +33,10 @@ def rehearse_restart(raw: DataFrame, location: str, options: LoadOptions) -> Dri
     """
     newest_day = F.lit(accepted(raw).select(F.max("snapshot_date")).first()[0]).cast("date")
     is_earlier = F.coalesce(utc_date(F.col("scraped_at")) < newest_day, F.lit(False))
-    batches = {Run("earlier days"): raw.where(is_earlier), Run("newest day"): raw.where(~is_earlier)}
+    batches = {
+        Run("earlier days"): raw.where(is_earlier),
+        Run("newest day"): raw.where(~is_earlier),
+    }
 
     first_attempt = (options, replace(options, on_written=_stop_after_products))
     with suppress(_Stopped):

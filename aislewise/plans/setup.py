@@ -89,11 +89,12 @@ def _copy(draft: Draft, table: str, rows: DataFrame) -> dict[str, int | None]:
     """
     schema = CATALOG_TABLES[table]
     require_columns(table, rows.schema, schema)
-    replace_catalog_table(draft, table, rows.select(schema.names))
+    write = partial(replace_catalog_table, draft, table, rows.select(schema.names))
+    _, expected = run_together(draft.spark, write, rows.count)
 
     ids = {names.table: names.id for names in NAME_TABLES if names.id in schema.names}
     ids[table] = id_column(table)
     written, *greatest = draft.read(table).select(F.count("*"), *map(F.max, ids.values())).first()
-    if written != (expected := rows.count()):
+    if written != expected:
         raise RuntimeError(f"{table}: wrote {written} rows, but the source has {expected}")
     return dict(zip(ids, greatest))

@@ -12,11 +12,11 @@ from aislewise.analytics.categories import category_price_stats
 from aislewise.analytics.companies import top_companies
 from aislewise.analytics.facts import product_facts
 from aislewise.analytics.ratings import top_rated_products
-from aislewise.quality.checks import READ_ERRORS, count_faults, open_tables, overall
+from aislewise.quality.checks import count_faults, open_tables, overall
+from aislewise.reports.files import attach_report
 from aislewise.reports.validation import validation_report
 from aislewise.session import run_together
-from aislewise.sources.files import SharedPath
-from aislewise.sources.readers import small_table
+from aislewise.sources.readers import READ_ERRORS, small_table
 from aislewise.sources.store import Draft, Version, open_version
 
 log = logging.getLogger(__name__)
@@ -56,8 +56,7 @@ def run_validation(
     checks = [*counts, *faults, verdict]
     draft.replace("checks", small_table(spark, checks, "check_name string, n long, status string"))
     report = validation_report(counts, faults, verdict.status, draft, started)
-    path = f"{draft.attach('validation_report')}/validation_report_{started:%Y%m%d_%H%M%S}.txt"
-    SharedPath(spark, path).create_text(report)
+    attach_report(draft, "validation_report", report, started)
     return Validation(verdict.status, report, draft.publish())
 
 

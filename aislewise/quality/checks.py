@@ -5,8 +5,6 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +12,11 @@ from aislewise.analytics.facts import lacks_price
 from aislewise.quality.catalog import duplicate_products, orphaned_metrics
 from aislewise.session import run_together
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.readers import small_table
-from aislewise.sources.schemas import CATALOG_TABLES, SchemaError
+from aislewise.sources.readers import READ_ERRORS, small_table
+from aislewise.sources.schemas import CATALOG_TABLES
 
 log = logging.getLogger(__name__)
 
-# What reading a missing or damaged table can raise.
-READ_ERRORS = (SchemaError, PySparkException, Py4JJavaError)
-
 # Statuses from best to worst.
 STATUSES = ("PASS", "WARNING", "FAIL")
 

@@ -1,4 +1,4 @@
-"""Watch what the crawl delivers, to notice a block, a changed layout or a new way to write prices."""
+"""Watch what the crawl delivers, to notice a block, a changed layout or a new number format."""
 
 from functools import reduce
 from operator import or_
@@ -10,9 +10,20 @@ from aislewise import rules
 from aislewise.analytics.facts import lacks_price
 from aislewise.functions.dates import utc_date, utc_hour
 from aislewise.functions.labels import is_placeholder_id
+from aislewise.functions.parsing import has_stray_multiplier
+from aislewise.functions.statistics import quotient
 from aislewise.functions.text import is_blank, name_key
-from aislewise.operators.clean import NUMERIC_FIELDS, cleaned, once_each, refusal_reason
+from aislewise.operators.clean import (
+    NUMERIC_FIELDS,
+    accepted,
+    cleaned,
+    once_each,
+    refusal_reason,
+    with_snapshot_date,
+)
 from aislewise.operators.extract import with_cards
+from aislewise.operators.rows import latest, lookup
+from aislewise.sources.scratch import stage
 
 # The card fields whose absence is counted, by the name of the count.
 _WATCHED_FIELDS = {
@@ -21,6 +32,14 @@ _WATCHED_FIELDS = {
     "without_price": "price_text",
     "without_rating": "rating_text",
 }
+
+# The listing fields whose different values are counted each day, by the name of the count.
+_COUNTED_FIELDS = {
+    "category_count": "category",
+    "company_count": "company",
+    "product_count": "product_id",
+}
+
 _HOURLY_FAULTS = ("refused", "without_price", "without_rating")
 
 
@@ -43,30 +62,63 @@ def page_yield(pages: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_refetch(pages: DataFrame) -> DataFrame:
+    """The list pages whose newest fetch gave no card, so that their products are going stale.
+
+    `problem` is 'failed' for an error or time-out, and 'empty' for an answer without cards, which
+    is what a robot check looks like. `last_good_fetch` is null if the page never gave a card.
+    """
+    page = ["base_url", "page_no"]
+    columns = [*page, "page_id", "fetched_at", "http_status"]
+    problem = F.when(F.col("cards").isNull(), "failed").when(F.array_size("cards") == 0, "empty")
+    fetches = with_cards(pages, columns, ["item_id"]).select(*columns, problem.alias("problem"))
+    newest = latest(
+        fetches,
+        page,
+        F.struct("fetched_at", "page_id"),
+        F.count("*").alias("fetches"),
+        F.count("problem").alias("bad_fetches"),
+        F.max(F.when(F.col("problem").isNull(), F.col("fetched_at"))).alias("last_good_fetch"),
+    )
+    return newest.where(F.col("problem").isNotNull())
+
+
 def daily_run_summary(raw: DataFrame) -> DataFrame:
     """Each scraping day's funnel from delivered to accepted records, and what they name.
 
     A day without an accepted record is 'aborted': a load of it would stop.
     """
     incomplete = reduce(or_, (is_blank(F.col(name)) for name in rules.REQUIRED_FIELD_LIMITS))
-    named = {"category_count": "category", "company_count": "company", "product_count": "product_id"}
     listings = raw.groupBy(
         "ingest_seq",
         utc_date(F.col("scraped_at")).alias("run_date"),
         (~incomplete).alias("is_complete"),
         refusal_reason().isNull().alias("is_accepted"),
-        *(cleaned(field).alias(field) for field in named.values()),
+        *(cleaned(field).alias(field) for field in _COUNTED_FIELDS.values()),
     ).agg(F.count("*").alias("deliveries"))
     days = listings.groupBy("run_date").agg(
         F.sum("deliveries").alias("delivered"),
         F.count("*").alias("extracted"),
         F.count_if("is_complete").alias("cleaned"),
         F.count_if("is_accepted").alias("accepted"),
-        *(_accepted_values(F.col(field)).alias(name) for name, field in named.items()),
+        *(_accepted_values(F.col(field)).alias(name) for name, field in _COUNTED_FIELDS.items()),
     )
     return days.withColumn("status", F.when(F.col("accepted") == 0, "aborted").otherwise("loaded"))
 
 
+def quarantine_summary(raw: DataFrame) -> DataFrame:
+    """Per day and reason: the listings refused, their share of the day's, and the first of them."""
+    verdicts = (
+        once_each(with_snapshot_date(raw), "snapshot_date", refusal_reason().alias("reason"))
+        .groupBy("snapshot_date", "reason")
+        .agg(F.count("*").alias("listings"), F.min("ingest_seq").alias("first_ingest_seq"))
+    )
+    whole_day = F.sum("listings").over(Window.partitionBy("snapshot_date"))
+    share = quotient(F.col("listings") * 100, whole_day).alias("share_pct")
+    summary = verdicts.select("snapshot_date", "reason", "listings", share, "first_ingest_seq")
+    return summary.where(F.col("reason").isNotNull())
+
+
 def listing_faults(raw: DataFrame) -> DataFrame:
     """Every listing once, with its hour and 1 or 0 for each fault that `hourly_quality` counts."""
     judged = raw.select(
@@ -146,27 +198,37 @@ def unparsed_value_shapes(raw: DataFrame) -> DataFrame:
         .where(F.col("outcome").isin("invalid", "overflow"))
     )
     return (
-        once_each(failures, "field_name", "text")
+        failures.dropDuplicates(["ingest_seq", "field_name"])
         .groupBy("field_name", F.regexp_replace("text", r"\d+", "9").alias("shape"))
         .agg(F.count("*").alias("listings"), F.min_by("text", "ingest_seq").alias("example"))
     )
 
 
+def inflated_review_counts(raw: DataFrame) -> DataFrame:
+    """The accepted listings whose review count was multiplied for a letter inside a word.
+
+    '12 comments' is read as twelve million. Such counts are loaded like any other, and a few of
+    them are enough to distort every mean and total of reviews.
+    """
+    text = F.col("reviews_count")
+    suspects = accepted(raw.where(has_stray_multiplier(text)).withColumn("reviews_text", text))
+    columns = ("product_id", "snapshot_date", "reviews_text", "reviews_count", "is_featured")
+    return once_each(suspects, *columns).where(F.col("reviews_count") > 0)
+
+
 def company_spellings(listings: DataFrame) -> DataFrame:
     """The spellings that the catalog merges into one company, with the one that came first."""
-    spellings = (
+    spellings = stage(
         once_each(listings.where(F.col("company") != ""), F.col("company").alias("spelling"))
         .groupBy("spelling")
         .agg(F.count("*").alias("listings"), F.min("ingest_seq").alias("first_seen"))
         .withColumn("name_key", name_key(F.col("spelling")))
     )
-    variants = Window.partitionBy("name_key")
-    return spellings.select(
-        "spelling",
-        F.min_by("spelling", "first_seen").over(variants).alias("first_spelling"),
-        "listings",
-        F.count("*").over(variants).alias("spellings"),
-    ).where(F.col("spellings") > 1)
+    companies = spellings.groupBy("name_key").agg(
+        F.min_by("spelling", "first_seen").alias("first_spelling"), F.count("*").alias("spellings")
+    )
+    merged = lookup(spellings, companies.where(F.col("spellings") > 1), "name_key", "inner")
+    return merged.select("spelling", "first_spelling", "listings", "spellings")
 
 
 def _accepted_values(value: Column) -> Column:

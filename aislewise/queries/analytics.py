@@ -1,7 +1,6 @@
 """Queries that analyse the stored catalog over all of its snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aislewise.analytics import (
     categories,
@@ -15,6 +14,7 @@ from aislewise.analytics import (
 from aislewise.analytics.facts import product_facts
 from aislewise.plans import analyse
 from aislewise.queries.inputs import with_facts
+from aislewise.reports.files import read_report
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_tables
 from aislewise.sources.scratch import new_location
@@ -28,11 +28,14 @@ def run_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analysis(spark, data_dir).read("figures")
 
 
+def run_current_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of the analytics job when every product counts once, by its newest snapshot."""
+    return _analysis(spark, data_dir, latest_only=True).read("figures")
+
+
 def analytics_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six-section analytics report, and return its numbered lines."""
-    text = spark.read.text(_analysis(spark, data_dir).paths("analytics_report"), wholetext=True)
-    lines = text.select(F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no") + 1)
+    return read_report(_analysis(spark, data_dir), "analytics_report")
 
 
 def basic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +99,11 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.scatter_sample(price_rating_rows(spark, data_dir))
 
 
+def price_rating_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All observations counted in a grid of price and rating, for a heat map."""
+    return correlation.price_rating_density(*read_tables(spark, data_dir, *_CATEGORY_TABLES))
+
+
 def category_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of price and rating within each category, ranked."""
     return correlation.category_correlation(_category_sums(spark, data_dir))
@@ -121,6 +129,11 @@ def company_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.company_performance(*with_facts(spark, data_dir, "companies"))
 
 
+def company_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company with five snapshots or more, sorted from the best rated down."""
+    return companies.company_ranking(*with_facts(spark, data_dir, "companies"))
+
+
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-rated companies with three snapshots or more."""
     return companies.top_companies(*with_facts(spark, data_dir, "companies"))
@@ -153,9 +166,9 @@ def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _analysis(spark: SparkSession, data_dir: str) -> Version:
+def _analysis(spark: SparkSession, data_dir: str, latest_only: bool = False) -> Version:
     catalog = Catalog.from_folder(spark, data_dir)
-    return analyse.run_analytics(catalog, new_location(spark, "analytics")).results
+    return analyse.run_analytics(catalog, new_location(spark, "analytics"), latest_only).results
 
 
 def _insights(names: DataFrame, products: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.operators import clean, extract, merge
 from aislewise.operators.rows import union_all
 from aislewise.plans import ingest
-from aislewise.queries.inputs import accepted_listings, pages, raw_listings
+from aislewise.queries.inputs import pages, raw_listings
 from aislewise.sources.readers import read_table
 from aislewise.sources.schemas import RECORD_FIELDS
 from aislewise.sources.scratch import new_location
@@ -67,4 +67,4 @@ def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_daily_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's last accepted listing of each day."""
-    return merge.daily_listings(accepted_listings(spark, data_dir))
+    return merge.daily_listings(raw_listings(spark, data_dir))

@@ -9,15 +9,15 @@ from aislewise.analytics.current import with_newest_snapshot
 from aislewise.operators import merge
 from aislewise.operators.clean import once_each
 from aislewise.operators.names import resolve_ids, with_names
-from aislewise.plans import load, purge, setup
-from aislewise.plans.etl import run_etl
+from aislewise.plans import load, setup, upkeep
+from aislewise.plans.etl import load_lines, run_etl
 from aislewise.plans.load import LoadOptions, LoadResult
 from aislewise.plans.refresh import refresh
 from aislewise.plans.restart_drill import rehearse_restart
 from aislewise.queries.inputs import accepted_listings, pages, raw_listings, working_copy
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.readers import read_tables
-from aislewise.sources.schemas import CATALOG_TABLES
+from aislewise.sources.readers import read_table, read_tables
+from aislewise.sources.schemas import CATALOG_TABLES, METRIC_KEY
 from aislewise.sources.scratch import new_location
 
 # The queries load at a fixed time, so that their answers are repeatable.
@@ -44,7 +44,7 @@ def etl_pages_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog.from_version(etl.load.after)
     products = with_names(catalog.products, catalog.categories, catalog.companies)
     return catalog.product_metrics.join(products, "product_id").select(
-        *merge.METRIC_KEY, *NAMED_PRODUCT, *merge.METRIC_FIELDS
+        *METRIC_KEY, *NAMED_PRODUCT, *merge.METRIC_FIELDS
     )
 
 
@@ -53,13 +53,20 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_into_copy(spark, data_dir, *CATALOG_TABLES).summary()
 
 
+def load_json_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the JSON lines into a copy of the catalog, and count each table's changes."""
+    lines = read_table(spark, data_dir, "listing_lines")
+    location = working_copy(spark, data_dir, *CATALOG_TABLES)
+    return load_lines(lines, location, LoadOptions(LOAD_TIME)).summary()
+
+
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products after an interrupted and restarted load, and which were visible in between."""
     location = new_location(spark, "catalog")
     drill = rehearse_restart(raw_listings(spark, data_dir), location, LoadOptions(LOAD_TIME))
     seen = drill.after_stop.products.select("product_id", F.lit(True).alias("seen"))
     final = drill.final
-    products = with_newest_snapshot(final.products, final.product_metrics, "name", "price", "url")
+    products = with_newest_snapshot(final.products, final.product_metrics)
     return products.join(seen, "product_id", "left").select(
         "product_id",
         "name",
@@ -104,7 +111,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots after the listings are merged in, each with what the load did to it."""
     metrics = _load_into_copy(spark, data_dir, "product_metrics").rows("product_metrics")
-    return metrics.select(*merge.METRIC_KEY, *merge.METRIC_FIELDS, "created_at", "action")
+    return metrics.select(*METRIC_KEY, *merge.METRIC_FIELDS, "created_at", "action")
 
 
 def resolve_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +124,17 @@ def resolve_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products a load would add or change, and in which fields."""
     stored = read_tables(spark, data_dir, "categories", "companies", "products")
-    return merge.preview_changes(accepted_listings(spark, data_dir), *stored)
+    return merge.preview_changes(raw_listings(spark, data_dir), *stored)
 
 
 def purge_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the stand-ins from a copy of the catalog, and count each table's changes."""
-    return purge.purge_placeholders(spark, working_copy(spark, data_dir, *CATALOG_TABLES))
+    return upkeep.purge_placeholders(spark, working_copy(spark, data_dir, *CATALOG_TABLES))
+
+
+def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enforce keys and references in a copy of the catalog, and count each table's changes."""
+    return upkeep.repair_catalog(spark, working_copy(spark, data_dir, *CATALOG_TABLES))
 
 
 def _load_into_copy(spark: SparkSession, data_dir: str, *tables: str) -> LoadResult:

@@ -5,17 +5,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.plans import validate
-from aislewise.quality import catalog, crawl
+from aislewise.quality import catalog, columns, crawl
 from aislewise.queries.inputs import accepted_listings, pages, raw_listings
+from aislewise.reports.files import read_report
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_table, read_tables
 from aislewise.sources.scratch import new_location
+from aislewise.sources.store import Version
 
 
 def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stored catalog: four table counts, four quality checks and an overall status."""
-    read, output = partial(read_table, spark, data_dir), new_location(spark, "validation")
-    return validate.run_validation(spark, read, output).results.read("checks")
+    return _validation(spark, data_dir).read("checks")
+
+
+def validation_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the validation report, and return its numbered lines."""
+    return read_report(_validation(spark, data_dir), "validation_report")
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, empty texts and lengths of every stored column, and whether required ones are full."""
+    return columns.column_profile(Catalog.from_folder(spark, data_dir))
 
 
 def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +59,21 @@ def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.page_yield(pages(spark, data_dir))
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list pages whose newest fetch failed or held no card."""
+    return crawl.pages_to_refetch(pages(spark, data_dir))
+
+
 def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's records from delivered to accepted, and whether its load would stop empty."""
     return crawl.daily_run_summary(raw_listings(spark, data_dir))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's listings were refused, by reason."""
+    return crawl.quarantine_summary(raw_listings(spark, data_dir))
+
+
 def placeholder_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stand-in ids under which different products would overwrite each other."""
     return crawl.placeholder_collisions(accepted_listings(spark, data_dir))
@@ -63,6 +84,16 @@ def unparsed_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.unparsed_value_shapes(raw_listings(spark, data_dir))
 
 
+def inflated_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings whose review count was taken for thousands or millions by mistake."""
+    return crawl.inflated_review_counts(raw_listings(spark, data_dir))
+
+
 def company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped spellings that the catalog merges into one company."""
     return crawl.company_spellings(accepted_listings(spark, data_dir))
+
+
+def _validation(spark: SparkSession, data_dir: str) -> Version:
+    read = partial(read_table, spark, data_dir)
+    return validate.run_validation(spark, read, new_location(spark, "validation")).results

@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.merge import METRIC_FIELDS, METRIC_KEY
+from aislewise.operators.merge import METRIC_FIELDS
 from aislewise.operators.names import with_names
 from aislewise.operators.rows import union_all
 from aislewise.plans.load import LoadResult
 from aislewise.queries.inputs import working_copy
 from aislewise.queries.loading import NAMED_PRODUCT
 from aislewise.sources.readers import read_table, stream_table
-from aislewise.sources.schemas import RECORD_FIELDS
+from aislewise.sources.schemas import METRIC_KEY, RECORD_FIELDS
 from aislewise.sources.scratch import new_location
 from aislewise.sources.store import Version, open_version
 from aislewise.streaming import ingest, monitors

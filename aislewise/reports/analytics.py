@@ -145,8 +145,8 @@ def _companies(companies: list[Row], highlights: list[Row]) -> list[str]:
 
 
 def _findings(findings: list[Row]) -> list[str]:
-    reached = {finding.verdict: finding.asDict() for finding in findings}
-    lines = [f"- {text.format(**reached[key])}" for key, text in _VERDICTS.items() if key in reached]
+    found = {finding.verdict: finding.asDict() for finding in findings}
+    lines = [f"- {text.format(**found[key])}" for key, text in _VERDICTS.items() if key in found]
     return lines or ["(none)"]
 
 

@@ -1,9 +1,11 @@
 """The four catalog tables as one value, from plain files or from a published version."""
 
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.session import run_together
 from aislewise.sources.readers import read_table, small_table
 from aislewise.sources.schemas import CATALOG_TABLES, SchemaError, require_columns
 from aislewise.sources.store import Draft, Version, open_version
@@ -20,7 +22,8 @@ class Catalog(NamedTuple):
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Self:
         """Read a catalog that is kept as four plain tables in a data folder."""
-        return cls(*(read_table(spark, folder, table, file_format) for table in CATALOG_TABLES))
+        reads = (partial(read_table, spark, folder, table, file_format) for table in CATALOG_TABLES)
+        return cls(*run_together(spark, *reads))
 
     @classmethod
     def from_version(cls, version: Version) -> Self:

@@ -6,14 +6,16 @@ from aislewise.sources.store import Draft, days_in
 
 
 def stored_days(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
-    """What a table of rows like `rows` holds so far for the days on which these fall."""
-    draft.declare(table, rows.schema)
+    """What a table holds so far for the days on which `rows` fall."""
     return draft.read(table, days_in(rows) if draft.paths(table) else ())
 
 
 def first_deliveries(draft: Draft, table: str, listings: DataFrame) -> DataFrame:
     """The listings that a table does not hold yet. A repeat always falls on its original's day."""
-    return listings.join(stored_days(draft, table, listings), "ingest_seq", "left_anti")
+    if not draft.has(table):
+        return listings
+    new = listings.join(stored_days(draft, table, listings), "ingest_seq", "left_anti")
+    return new.select(listings.columns)
 
 
 def append_once(draft: Draft, table: str, listings: DataFrame) -> None:

@@ -1,13 +1,16 @@
 """Read tables against their declared schemas, at once or as a stream."""
 
 from collections.abc import Iterable
+from functools import partial
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aislewise.session import run_together
 from aislewise.sources.files import SharedPath
 from aislewise.sources.schemas import TABLES, SchemaError, require_columns
 
@@ -25,6 +28,9 @@ _TEXT_FORMATS = {
 }
 FORMATS = ("parquet", "orc", *_TEXT_FORMATS)
 
+# What reading a missing or damaged table can raise.
+READ_ERRORS = (SchemaError, PySparkException, Py4JJavaError)
+
 
 def read_files(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
@@ -59,7 +65,7 @@ def read_table(
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """Read several of the declared tables from a data folder, in the order given."""
-    return [read_table(spark, folder, table) for table in tables]
+    return run_together(spark, *(partial(read_table, spark, folder, table) for table in tables))
 
 
 def stream_files(

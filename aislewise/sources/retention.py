@@ -1,0 +1,35 @@
+"""Find the storage that can be freed. No job deletes published files; their owner decides."""
+
+from pyspark.sql import SparkSession
+
+from aislewise.sources.files import SharedPath
+from aislewise.sources.store import DAY, open_version, version_of
+
+
+def unused_folders(spark: SparkSession, location: str, keep: int = 2) -> list[str]:
+    """The folders at `location` that none of its newest `keep` versions refers to.
+
+    They were replaced, or written by a job that failed. Those of a version that is still being
+    written are not listed.
+    """
+    if keep < 1:
+        raise ValueError("at least the newest version must be kept")
+    newest = open_version(spark, location).number
+    used = set()
+    for number in range(max(newest - keep, 0) + 1, newest + 1):
+        version = open_version(spark, location, number)
+        used.update(path for table in version.manifest.folders for path in version.paths(table))
+
+    unused = []
+    for table in SharedPath(spark, location).names("*"):
+        for write in SharedPath(spark, f"{location}/{table}").names("write=*"):
+            path = f"{location}/{table}/{write}"
+            if version_of(write) <= newest and path not in used:
+                unused += _unused_part(spark, path, used)
+    return unused
+
+
+def _unused_part(spark: SparkSession, path: str, used: set[str]) -> list[str]:
+    """The whole folder of a write, or only its replaced days if others are still in use."""
+    days = [f"{path}/{day}" for day in SharedPath(spark, path).names(f"{DAY}=*")]
+    return [path] if used.isdisjoint(days) else [day for day in days if day not in used]

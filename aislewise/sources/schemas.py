@@ -108,6 +108,10 @@ CATALOG_TABLES = {
     "product_metrics": PRODUCT_METRICS,
 }
 
+# What identifies a product, and what identifies one of its snapshots.
+PRODUCT_KEY = ["product_id"]
+METRIC_KEY = ["product_id", "snapshot_date"]
+
 INPUT_TABLES = {
     "listing_pages": LISTING_PAGES,
     "raw_listings": RAW_LISTINGS,

@@ -37,6 +37,7 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark))
 
     def __enter__(self) -> Self:
@@ -49,7 +50,7 @@ class Scratch:
         """Compute `rows` once and return them as read back from shared storage."""
         path = f"{self._folder.location}/{uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame) -> DataFrame:

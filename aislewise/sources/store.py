@@ -13,7 +13,9 @@ leaves no visible trace, and a reader keeps its version while later ones are pub
 """
 
 import json
-from collections.abc import Collection, Mapping
+import logging
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -24,13 +26,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aislewise.operators.rows import replace_rows
 from aislewise.session import run_together
 from aislewise.sources.files import SharedPath
 from aislewise.sources.readers import small_table
 from aislewise.sources.schemas import SchemaError
 
+log = logging.getLogger(__name__)
+
 DAY = "snapshot_date"
 
+# A table or day is rewritten in one piece when appends have spread it over more folders than this.
+_MOST_FOLDERS = 32
+
+# Upserted rows are kept beside their table until they exceed this share of it.
+_MOST_RECENT_SHARE = 0.05
+
 
 class Run(NamedTuple):
     """Work that must take effect once: a named load, or one numbered batch of a stream."""
@@ -41,10 +52,19 @@ class Run(NamedTuple):
 
 @dataclass
 class Manifest:
-    """Each table's schema, folders and greatest id so far, and each run's last finished batch."""
+    """What a version consists of.
+
+    Attributes:
+        schemas: each table's columns.
+        folders: each table's or attachment's folders.
+        upsert_keys: the key of each table whose recently upserted rows are kept beside it.
+        last_ids: the greatest row id that each table has ever used.
+        finished: each run's last finished batch.
+    """
 
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    upsert_keys: dict[str, list[str]] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     finished: dict[str, int] = field(default_factory=dict)
 
@@ -78,12 +98,10 @@ class Version:
 
     def read(self, table: str, days: Collection[str] | None = None) -> DataFrame:
         """Read a table, or only the given days of one that was written by day."""
-        paths = [path for path in self.paths(table) if days is None or _day_of(path) in days]
-        schema = StructType.fromJson(self.manifest.schemas[table])
-        if not paths:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
-        return reader.parquet(*paths).select(schema.names)
+        rows = self._read_folders(table, days)
+        if key := self.manifest.upsert_keys.get(table):
+            return replace_rows(rows, self._read_folders(_recent(table)), key)
+        return rows
 
     def draft(self) -> "Draft":
         """Begin the next version with all that this one holds."""
@@ -93,6 +111,26 @@ class Version:
         """Begin the next version from nothing: publishing it drops this one's tables and runs."""
         return Draft(self.spark, self.location, self.number + 1, Manifest())
 
+    def advance(self, change: Callable[["Draft"], None], run: Run | None = None) -> "Version":
+        """Publish what `change` does to a draft, unless `run` has finished before.
+
+        A scheduler or a stream can therefore simply start a run again after any failure.
+        """
+        if run and self.has_finished(run):
+            log.info("run %r, batch %d, has finished before and is skipped", *run)
+            return self
+        draft = self.draft()
+        change(draft)
+        return draft.publish(run)
+
+    def _read_folders(self, table: str, days: Collection[str] | None = None) -> DataFrame:
+        paths = [path for path in self.paths(table) if days is None or _day_of(path) in days]
+        schema = StructType.fromJson(self.manifest.schemas[table])
+        if not paths:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
+        return reader.parquet(*paths).select(schema.names)
+
 
 class Draft(Version):
     """A version being written. It reads its own changes; nobody else does until `publish`.
@@ -108,23 +146,49 @@ class Draft(Version):
     def replace(self, table: str, rows: DataFrame, by_day: bool = False) -> None:
         """Make `rows` the whole table."""
         self.manifest.folders[table] = self._write(table, rows, by_day)
+        if self.manifest.upsert_keys.pop(table, None):
+            del self.manifest.folders[_recent(table)], self.manifest.schemas[_recent(table)]
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         run_together(self.spark, *(partial(self.replace, *item) for item in tables.items()))
 
-    def append(self, table: str, rows: DataFrame, by_day: bool = False) -> None:
-        """Add `rows` to the table."""
-        written = self._write(table, rows, by_day)
-        self.manifest.folders[table] = self.manifest.folders.get(table, []) + written
-
     def replace_days(self, table: str, rows: DataFrame) -> None:
-        """Replace the days that `rows` holds; all other days keep their files."""
+        """Replace the days that `rows` holds; all other days keep their files.
+
+        The table must be empty or written by day.
+        """
         written = self._write(table, rows, by_day=True)
-        replaced = {"", *map(_day_of, written)}
+        # The folder without a day is that of a table which was created empty.
+        replaced = {None, *map(_day_of, written)}
         kept = [old for old in self.manifest.folders.get(table, []) if _day_of(old) not in replaced]
         self.manifest.folders[table] = kept + written
 
+    def append(self, table: str, rows: DataFrame, by_day: bool = False) -> None:
+        """Add `rows` to the table, and merge its small files once there are many."""
+        folders = self.manifest.folders.get(table, []) + self._write(table, rows, by_day)
+        self.manifest.folders[table] = folders
+        crowded = {day for day, n in Counter(map(_day_of, folders)).items() if n > _MOST_FOLDERS}
+        if crowded and by_day:
+            self.replace_days(table, self.read(table, crowded))
+        elif crowded:
+            self.replace(table, self.read(table))
+
+    def upsert(self, table: str, rows: DataFrame, key: list[str]) -> None:
+        """Put `rows` in place of the table's rows of the same key. They are read several times.
+
+        A small batch should not cost a rewrite of a large table. Its rows therefore go to a side
+        table that readers lay over the main one, until enough have gathered to merge the two.
+        """
+        recent = rows
+        if self.has(_recent(table)):
+            recent = replace_rows(self.read(_recent(table)), rows, key)
+        if recent.count() > _MOST_RECENT_SHARE * self._read_folders(table).count():
+            self.replace(table, replace_rows(self.read(table), rows, key))
+        else:
+            self.replace(_recent(table), recent)
+            self.manifest.upsert_keys[table] = key
+
     def reserve_ids(self, table: str, up_to: int | None) -> None:
         """Note that the table's ids up to this one are taken."""
         self.manifest.last_ids[table] = max(self.last_id(table), up_to or 0)
@@ -142,7 +206,10 @@ class Draft(Version):
         if run:
             self.manifest.finished[run.name] = run.batch
         text = json.dumps(asdict(self.manifest))
-        _manifest_file(self.spark, self.location, self.number).create_text(text)
+        try:
+            _manifest_file(self.spark, self.location, self.number).create_text(text)
+        except FileExistsError as error:
+            raise FileExistsError(f"{self.location}: another job has published first") from error
         return Version(self.spark, self.location, self.number, self.manifest)
 
     def _new_folder(self) -> str:
@@ -173,9 +240,7 @@ def open_version(spark: SparkSession, location: str, number: int | None = None)
 
 def publish_tables(spark: SparkSession, location: str, **tables: DataFrame) -> Version:
     """Publish tables together, each in place of the previous one of its name."""
-    draft = open_version(spark, location).draft()
-    draft.replace_all(tables)
-    return draft.publish()
+    return open_version(spark, location).advance(lambda draft: draft.replace_all(tables))
 
 
 def publish_table(rows: DataFrame, location: str, table: str) -> DataFrame:
@@ -189,9 +254,19 @@ def days_in(rows: DataFrame) -> set[str]:
     return {day for (day,) in days.collect()}
 
 
-def _day_of(folder: str) -> str:
-    """The day that a folder holds; '' for the one folder of a table that was created empty."""
-    return folder.rpartition("/")[2].partition(f"{DAY}=")[2]
+def version_of(folder: str) -> int:
+    """The number of the version for which a table's folder was written."""
+    return int(folder.removeprefix("write=v").partition("-")[0])
+
+
+def _day_of(folder: str) -> str | None:
+    """The day that a folder holds, or None if it was not written by day."""
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return value if column == DAY else None
+
+
+def _recent(table: str) -> str:
+    return f"{table}_recent"
 
 
 def _manifest_file(spark: SparkSession, location: str, number: int) -> SharedPath:

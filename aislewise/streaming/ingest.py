@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from aislewise.operators import clean, extract
+from aislewise.plans.etl import set_aside
 from aislewise.plans.load import LoadOptions, clean_and_merge, quarantine
 from aislewise.session import run_together
 from aislewise.sources.deliveries import append_once
@@ -19,12 +20,12 @@ def extract_records(pages: DataFrame, draft: Draft, host: str = extract.DEFAULT_
     """Append pages' cards to `clean_cards` or `quarantined_cards`, and note the `failed_pages`."""
     with Scratch(draft.spark) as scratch:
         records = extract.as_raw_listings(scratch.stage(extract.extract_listings(pages, host)))
-        outputs = {
-            "clean_cards": clean.accepted(records).drop("ingest_seq"),
-            "quarantined_cards": clean.refused(records).drop("ingest_seq"),
-            "failed_pages": extract.failed_pages(pages),
-        }
-        run_together(draft.spark, *(partial(draft.append, *item) for item in outputs.items()))
+        cards = clean.accepted(records).drop("ingest_seq")
+        run_together(
+            draft.spark,
+            partial(draft.append, "clean_cards", cards, by_day=True),
+            partial(set_aside, pages, records, draft),
+        )
 
 
 def route_listings(raw: DataFrame, draft: Draft) -> None:

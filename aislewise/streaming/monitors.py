@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aislewise.analytics import offers
 from aislewise.operators import merge
@@ -12,6 +11,7 @@ from aislewise.operators.rows import union_all
 from aislewise.quality.crawl import hourly_quality, listing_faults
 from aislewise.session import run_together
 from aislewise.sources.deliveries import first_deliveries, stored_days
+from aislewise.sources.schemas import PRODUCT_KEY
 from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Draft
 
@@ -23,11 +23,11 @@ def watch_quality(raw: DataFrame, draft: Draft) -> None:
     """
     with Scratch(draft.spark) as scratch:
         new = scratch.stage(first_deliveries(draft, "counted_listings", listing_faults(raw)))
-        earlier = [draft.read("hourly_quality")] if draft.has("hourly_quality") else []
+        hours = hourly_quality(_with_earlier(new, draft, "hourly_quality"))
         run_together(
             draft.spark,
             partial(draft.append, "counted_listings", new, by_day=True),
-            partial(draft.replace, "hourly_quality", hourly_quality(union_all([new, *earlier]))),
+            partial(draft.replace, "hourly_quality", hours),
         )
 
 
@@ -36,16 +36,37 @@ def watch_price_drops(raw: DataFrame, draft: Draft, products: DataFrame) -> None
     with Scratch(draft.spark) as scratch:
         best = scratch.stage(offers.best_offers(accepted(raw)))
         drops = offers.price_drops(best, products)
-        earlier = stored_days(draft, "price_drops", drops)
+        draft.declare("price_drops", drops.schema)
+        earlier = stored_days(draft, "price_drops", best)
         draft.replace_days("price_drops", offers.deepest_drops(drops.unionByName(earlier)))
 
 
 def watch_categories(raw: DataFrame, draft: Draft, categories: DataFrame) -> None:
-    """Keep each product's last listing in `standings`, and publish `category_figures` from them."""
+    """Keep `category_figures` true to each product's last listing, which `standings` remembers.
+
+    The figures follow from the running sums in `category_totals`. A batch adds its products' new
+    standings to them and takes out the ones that those replace.
+    """
     with Scratch(draft.spark) as scratch:
-        listed = scratch.stage(offers.standings(accepted(raw)))
-        draft.declare("standings", listed.schema)
-        stored = draft.read("standings")
-        newer = merge.newer_than_stored(listed, stored, merge.PRODUCT_KEY)
-        draft.replace("standings", merge.replace_rows(stored, newer, merge.PRODUCT_KEY))
-    draft.replace("category_figures", offers.category_figures(draft.read("standings"), categories))
+        moves = _update_standings(scratch.stage(offers.standings(raw)), draft, scratch)
+        totals = offers.added_up(_with_earlier(moves, draft, "category_totals"))
+        draft.replace("category_totals", totals)
+    figures = offers.category_figures(draft.read("category_totals"), categories)
+    draft.replace("category_figures", figures)
+
+
+def _update_standings(listed: DataFrame, draft: Draft, scratch: Scratch) -> DataFrame:
+    """Store the standings that no later listing has overtaken; return how they move the totals."""
+    if not draft.has("standings"):
+        draft.replace("standings", listed)
+        return offers.totals_of(listed)
+    concerned = scratch.stage(merge.rows_matching(draft.read("standings"), listed, PRODUCT_KEY))
+    newer = scratch.stage(merge.newer_than_stored(listed, concerned, PRODUCT_KEY))
+    draft.upsert("standings", newer, PRODUCT_KEY)
+    replaced = merge.rows_matching(concerned, newer, PRODUCT_KEY)
+    return offers.totals_of(newer).unionByName(offers.negated(offers.totals_of(replaced)))
+
+
+def _with_earlier(rows: DataFrame, draft: Draft, table: str) -> DataFrame:
+    """A batch's rows together with those that earlier batches left in a table."""
+    return union_all([rows, draft.read(table)]) if draft.has(table) else rows

@@ -7,6 +7,7 @@ after a failure, it has either left no trace or is skipped.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -26,11 +27,8 @@ def start_stream(
     """
 
     def publish_batch(batch: DataFrame, batch_no: int) -> None:
-        version, run = open_version(batch.sparkSession, location), Run(name, batch_no)
-        if not version.has_finished(run):
-            draft = version.draft()
-            step(batch, draft)
-            draft.publish(run)
+        version = open_version(batch.sparkSession, location)
+        version.advance(partial(step, batch), Run(name, batch_no))
 
     return (
         source.writeStream.foreachBatch(publish_batch)

@@ -1,25 +1,32 @@
+"""The Spark session, data folders and catalog locations that the tests share."""
+
 import os
 from pathlib import Path
 
 import pytest
 
+from aislewise.plans.load import LoadOptions, load_listings
+from aislewise.plans.setup import import_tables
 from aislewise.session import build_session
+from aislewise.sources.schemas import CATALOG_TABLES
 from tests.support.awkward import awkward_tables
-from tests.support.tables import write_folder
+from tests.support.tables import frame, instant, write_folder
 
 pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not a whole hour off, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -54,6 +61,28 @@ def location(tmp_path) -> str:
     return str(tmp_path / "published")
 
 
+@pytest.fixture
+def store(spark, location):
+    """Import rows, given by table name, as the catalog at `location`."""
+
+    def import_rows(**tables):
+        frames = {name: frame(spark, name, tables.get(name, [])) for name in CATALOG_TABLES}
+        return import_tables(spark, frames, location)
+
+    return import_rows
+
+
+@pytest.fixture
+def load(spark, location):
+    """Load raw listings into the catalog at `location`."""
+
+    def load_rows(listings, run=None, on=20, **options):
+        raw = frame(spark, "raw_listings", listings)
+        return load_listings(raw, location, LoadOptions(instant(on), **options), run)
+
+    return load_rows
+
+
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""

@@ -24,6 +24,7 @@ _ODD_NAMES = [None, "", " ", "n" * 255, "n" * 256]
 _PRICES = [None, "0", "-1", "0.01", "0.02", "20", "20.01", "50", "100", "200", "200.01", "999.99"]
 _EXTREME_PRICES = ["1000", "2500.55", "1000000.01", "99999999.99"]
 _RATINGS = [None, "0", "3.49", "3.50", "4.00", "4.49", "4.50", "5.00", "5.00", "9.99"]
+_HOURS = [0, 0.5, 19, 23.999]
 _REVIEWS = [None, 0, 1, 99, 100, 100, 250, 2_147_483_647]
 
 
@@ -90,7 +91,7 @@ def _listings(chance: random.Random, ids: list[str]) -> list[dict]:
         listing(
             seq,
             chance.choice([chance.choice(ids), chance.choice(ids), "P40"]),
-            scraped_at=instant(chance.choice([1, 2, 3, 5, 10]), chance.choice([0, 0.5, 19, 23.999])),
+            scraped_at=instant(chance.choice([1, 2, 3, 5, 10]), chance.choice(_HOURS)),
             name=chance.choice(["Kettle", " Big   kettle ", "Vélora - Pan"]),
             category=chance.choice(_CATEGORIES * 2 + _ODD_NAMES),
             company=chance.choice(_COMPANIES + _ODD_NAMES),

@@ -66,17 +66,21 @@ def judge(raw: dict) -> tuple[str, dict]:
     return next(verdict for verdict, applies in verdicts.items() if applies), fields
 
 
-def judge_line(payload: str | None) -> dict:
-    nothing = dict.fromkeys(RECORD_FIELDS)
-    defaults = nothing | {"name": "Unknown", "company": "Unknown", "category": "Uncategorized"}
+def line_record(payload: str | None) -> dict | None:
+    """The raw record of a JSON line, or None if the line is malformed."""
+    defaults = {"name": "Unknown", "company": "Unknown", "category": "Uncategorized"}
     try:
-        record = defaults | json.loads(payload, parse_constant=int)
+        members = defaults | json.loads(payload, parse_constant=int)
     except (TypeError, ValueError):
-        return nothing | {"status": "malformed"}
-    if not all(isinstance(record[name], str | None) for name in RECORD_FIELDS):
-        return nothing | {"status": "malformed"}
-    status, fields = judge(record)
-    return (fields if status == "accepted" else nothing) | {"status": status}
+        return None
+    record = {name: members.get(name) for name in RECORD_FIELDS}
+    return record if all(isinstance(value, str | None) for value in record.values()) else None
+
+
+def judge_line(payload: str | None) -> dict:
+    record = line_record(payload)
+    status, fields = judge(record) if record else ("malformed", None)
+    return (fields if status == "accepted" else dict.fromkeys(RECORD_FIELDS)) | {"status": status}
 
 
 def cards_of(html: str) -> list[dict]:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aislewise.queries import plain_sql
+from aislewise.sources.catalog import Catalog
 from aislewise.sources.schemas import TABLES
 
 
@@ -32,6 +33,11 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert found | close == wanted
 
 
+def assert_same_catalog(one: Catalog, other: Catalog, *ignored_columns: str) -> None:
+    for tables in zip(one, other):
+        assert_same_rows(*(records(rows.drop(*ignored_columns)) for rows in tables))
+
+
 def assert_matches_sql(rows: DataFrame, name: str, data_dir: str) -> None:
     actual, expected = rows.toArrow(), run_plain_sql(name, data_dir)
     assert actual.column_names == expected.column_names

@@ -1,3 +1,5 @@
+"""The card scanner against a search of the page's whole tree, and on broken markup."""
+
 import time
 
 import pytest
@@ -46,6 +48,11 @@ def test_text_pieces_are_stripped_and_joined():
     assert find_cards(html) == [{"title": "Big&tall pan"}]
 
 
+def test_overlong_character_references_raise_no_error():
+    html = f"{CARD}{TITLE}&#{'9' * 5_000};&#{'0' * 5_000}65;&#0;"
+    assert find_cards(html) == [{"title": "\ufffdA\ufffd"}]
+
+
 @pytest.mark.parametrize("ending", ["", '<img alt="cut', "<span cla", "<!-- cut", "<script>cut"])
 def test_a_cut_off_page_keeps_what_came_before(ending):
     assert find_cards(f"{CARD}{TITLE}Pan{ending}") == [{"title": "Pan"}]

@@ -1,10 +1,12 @@
+"""The jobs as an operator runs them, from the command line."""
+
 import pytest
 
 from aislewise.cli import main
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.store import open_version
 from tests.support.compare import records
-from tests.support.tables import card, instant, line, listing, page, product, write_folder
+from tests.support.tables import card, instant, line, listing, metric, page, product, write_folder
 
 
 @pytest.fixture
@@ -12,6 +14,7 @@ def data_dir(tmp_path):
     return write_folder(
         tmp_path / "data",
         products=[product(1, "A", 20), product(2, "A", 20)],
+        product_metrics=[metric(1, "A")],
         raw_listings=[listing(1, "A"), listing(2, "UNKNOWN_Kitchen_0")],
         listing_pages=[page(1, card("B"))],
         listing_lines=[line(1, '{"product_id": "C", "url": "u"}'), line(2, "{")],
@@ -35,7 +38,8 @@ def test_from_an_empty_catalog_to_its_report(spark, run, data_dir, location, tmp
 
     run("load", f"{data_dir}/raw_listings.parquet", location, "--run", "monday")
     run("purge", location)
-    assert "[A, B]" in run("sql", location, "select sort_array(array_agg(product_id)) from products")
+    all_ids = "select sort_array(array_agg(product_id)) from products"
+    assert "[A, B]" in run("sql", location, all_ids)
     assert "6. Findings" in run("analyse", location, tmp_path / "out", "--latest-only")
 
 
@@ -58,6 +62,35 @@ def test_a_stream_looks_prices_up_in_the_catalog(spark, run, data_dir, location,
     assert open_version(spark, output).read("price_drops").first().drop_pct == 50
 
 
+@pytest.mark.parametrize(
+    ("command", "source", "table", "rows"),
+    [
+        ("extract", "listing_pages", "records", 1),
+        ("clean", "raw_listings", "clean_listings", 2),
+        ("clean-lines", "listing_lines", "accepted_lines", 1),
+        ("load-lines", "listing_lines", "products", 1),
+    ],
+)
+def test_a_stage_publishes_its_table(spark, run, data_dir, location, command, source, table, rows):
+    run(command, f"{data_dir}/{source}.parquet", location)
+    assert open_version(spark, location).read(table).count() == rows
+
+
+def test_a_repair_leaves_folders_that_can_be_freed(spark, run, data_dir, location):
+    run("import", data_dir, location)
+    run("repair", location)
+    assert Catalog.open(spark, location).products.count() == 1
+    assert run("unused", location) == ""
+    assert f"{location}/products/write=v1-" in run("unused", location, "--keep", 1)
+
+
+def test_a_trained_model_predicts_later(run, data_dir, location, tmp_path):
+    run("import", data_dir, location)
+    run("predict", "price", location, tmp_path / "model", exit_code=1)
+    assert "mean_absolute_log_error" in run("train", "price", location, tmp_path / "model")
+    assert "predicted" in run("predict", "price", location, tmp_path / "model")
+
+
 def test_a_query_never_overwrites_its_target(spark, run, data_dir, location):
     run("query", "duplicate_products", data_dir, "--write-to", location)
     run("query", "orphaned_metrics", data_dir, "--write-to", location, exit_code=1)

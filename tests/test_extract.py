@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislewise.operators.extract import extract_listings
 from aislewise.plans.etl import run_etl
@@ -28,6 +29,8 @@ ODD_PAGES = [
     page(9, "", on=3, http_status=399),
     page(10, card("B") + card("A"), on=5, category="c" * 256),
     page(11, BARE_CARD.format('<a class="a-link-normal" href="p/1">') * 2, on=5, category=""),
+    page(12, "<p>Are you a robot?</p>", on=2, page_no=3),
+    page(13, None, page_no=4, http_status=None),
     page(2**62, card("A", "Late arrival"), base_url="https://shop.example/top/other"),
 ]
 
@@ -122,7 +125,8 @@ def test_page_yield(check, pages):
 def test_rank_moves(check, pages):
     crawls = defaultdict(dict)
     for fetch in pages:
-        if ids := [found["item_id"] for found in by_hand.page_cards(fetch) or [] if found["item_id"]]:
+        cards = by_hand.page_cards(fetch) or []
+        if ids := [found["item_id"] for found in cards if found["item_id"]]:
             crawls[fetch["base_url"], fetch["fetched_at"].date()][fetch["page_no"]] = ids
     expected, last_ranks = [], defaultdict(dict)
     for (base_url, fetch_date), by_page in sorted(crawls.items()):
@@ -150,7 +154,7 @@ def test_relative_links_take_the_given_host(spark):
 
 def test_failed_fetches_are_recorded(spark, location):
     published = extract_pages(frame(spark, "listing_pages", ODD_PAGES), location)
-    assert {row.page_id for row in published.read("failed_pages").collect()} == {6, 7, 8}
+    assert {row.page_id for row in published.read("failed_pages").collect()} == {6, 7, 8, 13}
 
 
 def test_etl_counts_its_stages_and_quarantines_refused_cards(spark, location):
@@ -158,3 +162,28 @@ def test_etl_counts_its_stages_and_quarantines_refused_cards(spark, location):
     assert (result.extracted, result.cleaned, result.loaded) == (15, 12, 6)
     reasons = {row.reason for row in result.load.after.read("quarantined_cards").collect()}
     assert reasons == {"price_overflow", "missing_product_id", "missing_name"}
+
+
+def test_a_page_that_is_not_valid_utf_8_is_still_read(spark):
+    # Made up: a page that was sent in another encoding.
+    html = F.lit(card("A", "Café").encode("latin-1")).cast("string")
+    pages = frame(spark, "listing_pages", [page(1, None)]).withColumn("html", html)
+    assert extract_listings(pages).first().name == "Caf\ufffd"
+
+
+def test_pages_to_refetch(spark, data_dir, pages):
+    histories = defaultdict(list)
+    for fetch in sorted(pages, key=lambda fetch: fetch["fetched_at"]):
+        cards = by_hand.page_cards(fetch)
+        problem = "failed" if cards is None else None if cards else "empty"
+        histories[fetch["base_url"], fetch["page_no"]].append(fetch | {"problem": problem})
+
+    expected = []
+    for history in histories.values():
+        good_times = [fetch["fetched_at"] for fetch in history if not fetch["problem"]]
+        newest = {key: history[-1][key] for key in history[-1].keys() - {"category", "html"}}
+        counts = {"fetches": len(history), "bad_fetches": len(history) - len(good_times)}
+        if newest["problem"]:
+            expected.append(newest | counts | {"last_good_fetch": max(good_times, default=None)})
+    assert bool(expected) == bool(pages)
+    assert_same_rows(records(QUERIES["pages_to_refetch"](spark, data_dir)), expected)

@@ -1,12 +1,19 @@
+"""JSON lines against the strict parser of the standard library."""
+
 import random
 
 import pytest
 
+from aislewise.plans.etl import load_lines
 from aislewise.plans.ingest import ingest_lines
+from aislewise.plans.load import LoadOptions
 from aislewise.queries.listings import ingest_json_listings
-from tests.support.by_hand import judge_line
-from tests.support.compare import assert_same_rows, records
-from tests.support.tables import frame, line, read_rows, write_folder
+from aislewise.queries.loading import load_json_listings
+from aislewise.sources.schemas import CATALOG_TABLES
+from aislewise.sources.store import Run
+from tests.support.by_hand import judge_line, line_record
+from tests.support.compare import assert_matches_sql, assert_same_rows, records
+from tests.support.tables import day, frame, instant, line, read_rows, write_folder
 
 KEYS = '"product_id": "A", "url": "u"'
 GOOD = f"{{{KEYS}}}"
@@ -57,3 +64,25 @@ def test_only_absent_keys_get_defaults_and_bad_lines_keep_their_payload(spark, l
     assert (accepted.name, accepted.category, accepted.company) == ("Unknown", "Uncategorized", "")
     quarantined = published.read("quarantined_lines").select("status", "payload").collect()
     assert dict(quarantined) == {"missing_name": payloads[1], "malformed": payloads[2]}
+
+
+def test_lines_load_like_the_records_that_they_hold(spark, sample_dir, tmp_path):
+    listings = [
+        record | {"ingest_seq": row["line_id"], "scraped_at": row["received_at"]}
+        for row in read_rows(sample_dir, "listing_lines")
+        if (record := line_record(row["payload"]))
+    ]
+    stored = {table: read_rows(sample_dir, table) for table in CATALOG_TABLES}
+    as_records = write_folder(tmp_path, raw_listings=listings, **stored)
+    assert_matches_sql(load_json_listings(spark, sample_dir), "load_listings", as_records)
+
+
+def test_the_last_line_wins_and_bad_ones_are_quarantined_once(spark, location):
+    payloads = [f'{{{KEYS}, "reviews_count": "{count}"}}' for count in ("1", "2K")] + ["{"]
+    lines = frame(spark, "listing_lines", [line(*numbered) for numbered in enumerate(payloads)])
+    for _ in range(2):
+        published = load_lines(lines, location, LoadOptions(instant(2)), Run("delivery")).after
+
+    [snapshot] = published.read("product_metrics").collect()
+    assert (snapshot.snapshot_date, snapshot.reviews_count) == (day(1), 2_000)
+    assert [row.payload for row in published.read("quarantined_lines").collect()] == ["{"]

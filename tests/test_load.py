@@ -1,48 +1,24 @@
-from dataclasses import replace
+"""Loads: replays, order between loads, what is rewritten, failures and restarts."""
 
 import pytest
 
-from aislewise.plans.load import LoadOptions, load_listings
-from aislewise.plans.purge import purge_placeholders
+from aislewise.plans.load import LoadOptions
 from aislewise.plans.restart_drill import rehearse_restart
-from aislewise.plans.setup import create_catalog, import_tables
+from aislewise.plans.setup import create_catalog
+from aislewise.plans.upkeep import purge_placeholders
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.schemas import CATALOG_TABLES
 from aislewise.sources.store import Run, open_version
 from tests.support.awkward import awkward_tables
-from tests.support.compare import assert_same_rows, records
+from tests.support.compare import assert_same_catalog, assert_same_rows, records
 from tests.support.tables import company, frame, instant, listing, metric, product
 
-OPTIONS = LoadOptions(instant(20))
-
-
-@pytest.fixture
-def store(spark, location):
-    def import_rows(**tables):
-        frames = {name: frame(spark, name, tables.get(name, [])) for name in CATALOG_TABLES}
-        return import_tables(spark, frames, location)
-
-    return import_rows
-
-
-@pytest.fixture
-def load(spark, location):
-    def load_rows(listings, options=OPTIONS, run=None):
-        return load_listings(frame(spark, "raw_listings", listings), location, options, run)
-
-    return load_rows
-
-
-def assert_same_catalog(one: Catalog, other: Catalog, *ignored: str):
-    for rows, other_rows in zip(one, other):
-        assert_same_rows(records(rows.drop(*ignored)), records(other_rows.drop(*ignored)))
-
 
 def test_a_replay_changes_nothing_but_the_update_time(store, load):
     tables = awkward_tables()
     store(**tables)
     first = load(tables["raw_listings"])
-    again = load(tables["raw_listings"], LoadOptions(instant(21)))
+    again = load(tables["raw_listings"], on=21)
 
     assert {(row.inserted, row.dropped) for row in again.summary().collect()} == {(0, 0)}
     assert_same_catalog(*map(Catalog.from_version, again), "updated_at")
@@ -53,7 +29,7 @@ def test_a_replay_changes_nothing_but_the_update_time(store, load):
 def test_the_later_load_wins_whatever_its_sequence_numbers(spark, location, load):
     create_catalog(spark, location)
     [first] = records(load([listing(9, name="First")]).rows("products"))
-    [second] = records(load([listing(1, price=None)], LoadOptions(instant(21))).rows("products"))
+    [second] = records(load([listing(1, price=None)], on=21).rows("products"))
     assert (second["name"], second["price"], second["action"]) == ("Kettle 1", None, "updated")
     assert (second["id"], second["created_at"]) == (first["id"], instant(20))
     assert second["updated_at"] == instant(21)
@@ -69,6 +45,18 @@ def test_only_the_days_of_the_batch_are_rewritten(store, load):
     assert dict(reviews) == {1: 5, 2: 77, 3: 5}
 
 
+def test_a_small_load_leaves_the_files_of_many_products_alone(spark, location, load):
+    load([listing(number, f"P{number}") for number in range(100)])
+    result = load([listing(1, "P7", name="Changed"), listing(2, "UNKNOWN_Kitchen_0")], on=21)
+    assert result.after.paths("products") == result.before.paths("products")
+    counts = result.summary().where("table_name = 'products'").first()
+    assert (counts.inserted, counts.updated, counts.rows_after) == (1, 1, 101)
+
+    purge_placeholders(spark, location)
+    names = dict(Catalog.open(spark, location).products.select("product_id", "name").collect())
+    assert names == {f"P{n}": f"Kettle {n}" for n in range(100)} | {"P7": "Changed"}
+
+
 def test_a_batch_without_an_accepted_listing_only_fills_the_quarantine(store, load):
     store(products=[product(1, "A"), product(2, "A")])
     result = load([listing(1, name=" ")])
@@ -92,7 +80,7 @@ def test_a_load_that_fails_publishes_nothing(spark, location, store, load, last_
 
     before = store(products=[product(1, "A")])
     with pytest.raises(OSError):
-        load([listing(1, "B"), listing(2, None)], replace(OPTIONS, on_written=fail), Run("monday"))
+        load([listing(1, "B"), listing(2, None)], Run("monday"), on_written=fail)
     assert open_version(spark, location) == before
 
 
@@ -109,29 +97,6 @@ def test_a_restarted_load_equals_two_undisturbed_ones(spark, tmp_path, location,
     load(newest)
 
     raw = frame(spark, "raw_listings", earlier + newest)
-    drill = rehearse_restart(raw, str(tmp_path / "drill"), OPTIONS)
+    drill = rehearse_restart(raw, str(tmp_path / "drill"), LoadOptions(instant(20)))
     assert_same_catalog(drill.after_stop, after_first)
     assert_same_catalog(drill.final, Catalog.open(spark, location))
-
-
-def test_a_second_purge_changes_nothing(spark, location, store):
-    store(**awkward_tables())
-    assert all(row.deleted for row in purge_placeholders(spark, location).collect())
-    purged = Catalog.open(spark, location)
-
-    again = purge_placeholders(spark, location).collect()
-    assert {(row.deleted, row.updated) for row in again} == {(0, 0)}
-    assert_same_catalog(purged, Catalog.open(spark, location))
-
-
-def test_a_purge_clears_references_spares_orphans_and_frees_no_ids(spark, location, store, load):
-    store(
-        companies=[company(10**9, "ÚNKNOWN")],
-        products=[product(1, "A", company_id=10**9), product(2, "B"), product(3, "UNKNOWN_x_0")],
-        product_metrics=[metric(1, "A"), metric(2, "UNKNOWN_x_0"), metric(3, "UNKNOWN_orphan_0")],
-    )
-    purge_placeholders(spark, location)
-    purged = Catalog.open(spark, location)
-    assert dict(purged.products.select("product_id", "company_id").collect()) == {"A": None, "B": 1}
-    assert {row.metric_id for row in purged.product_metrics.collect()} == {1, 3}
-    assert load([listing(1)]).rows("companies").first().company_id > 10**9

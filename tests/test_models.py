@@ -117,7 +117,8 @@ def test_predictions_are_null_only_without_any_label(spark, tmp_path, is_labelle
         "products": [product(1, "A", None, category_id=None, name=""), product(2, "B", 10)],
         "product_metrics": [metric(1, "B", rating=4)],
     }
-    data_dir = write_folder(tmp_path, **labels if is_labelled else {"products": labels["products"][:1]})
+    tables = labels if is_labelled else {"products": labels["products"][:1]}
+    data_dir = write_folder(tmp_path, **tables)
     for query, value in [
         (models.predict_category, "Kitchen"),
         (models.predict_price, pytest.approx(10)),

@@ -17,7 +17,7 @@ from aislewise.operators.quantiles import QUARTILES, price_quantiles
 from aislewise.operators.rows import with_new_ids
 from aislewise.sources.readers import read_table, small_table
 from tests.support.compare import assert_matches_sql
-from tests.support.tables import instant, listing, write_folder
+from tests.support.tables import listing, write_folder
 
 
 def test_quartiles_are_exact_within_and_across_bands(spark):
@@ -42,7 +42,14 @@ def test_new_ids_are_distinct_and_independent_of_the_layout(spark):
     assert ids.exceptAll(with_new_ids(keys.repartition(7), "id", ["key"], above=41)).isEmpty()
 
 
-def test_groups_follow_long_chains_large_stars_and_random_links(spark):
+@pytest.mark.parametrize("partition_bytes", ["64MB", "1KB"])
+def test_groups_follow_long_chains_large_stars_and_random_links(spark, configure, partition_bytes):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": partition_bytes,
+        }
+    )
     chance = random.Random(11)
     chain = [(f"c{n + step:04}", f"chain {n}") for n in range(500) for step in (0, 1)]
     star = [(f"s{n}", "hub") for n in range(3_000)]
@@ -66,7 +73,7 @@ def test_price_periods_do_not_depend_on_where_a_product_is_cut(spark, tmp_path,
     chance = random.Random(pieces)
     prices = {"steady": ["$1"], "mostly steady": ["$1"] * 12 + ["$2"], "lively": ["$1", "$2", None]}
     rows = [
-        listing(seq, name, scraped_at=instant(chance.randint(1, 4)), price=chance.choice(prices[name]))
+        listing(seq, name, on=chance.randint(1, 4), price=chance.choice(prices[name]))
         for seq, name in enumerate(chance.choices(list(prices), k=300))
     ]
     data_dir = write_folder(tmp_path, raw_listings=rows + rows[:50])

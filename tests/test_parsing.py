@@ -1,3 +1,5 @@
+"""Prices, review counts and ratings: by example, and against exact arithmetic."""
+
 import random
 from decimal import Decimal
 

@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -12,12 +13,26 @@ from aislewise.plans.load import LoadOptions
 from aislewise.plans.refresh import refresh
 from aislewise.plans.setup import import_tables
 from aislewise.plans.validate import run_validation
-from aislewise.queries.analytics import analytics_report_text
+from aislewise.queries.analytics import (
+    analytics_report_text,
+    company_ranking,
+    run_current_analytics,
+)
+from aislewise.queries.quality import validation_report_text
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_table
+from aislewise.sources.schemas import CATALOG_TABLES
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, records, run_plain_sql
-from tests.support.tables import category, company, instant, metric, product, write_folder
+from tests.support.tables import (
+    category,
+    company,
+    instant,
+    metric,
+    product,
+    read_rows,
+    write_folder,
+)
 
 SOUND = {
     "categories": [category(1, "Kitchen")],
@@ -36,6 +51,10 @@ def checks_of(validation):
     return {name: (n, status) for name, n, status in validation.results.read("checks").collect()}
 
 
+def text_of(lines):
+    return "\n".join(line for _, line in sorted(lines.collect()))
+
+
 @pytest.mark.parametrize(
     ("changes", "status"),
     [
@@ -64,6 +83,21 @@ def test_validation_delivers_statistics_and_a_stamped_report(spark, data_dir, lo
     assert validation.report.endswith("FAIL\n")
 
 
+def test_the_validation_report_shows_every_check(spark, sample_dir):
+    report = text_of(validation_report_text(spark, sample_dir))
+    for check in run_plain_sql("run_validation", sample_dir).to_pylist():
+        if check["check_name"] != "overall":
+            assert re.search("{check_name} +{n:,} +{status}".format(**check), report)
+
+
+def test_the_company_ranking_comes_sorted(spark, data_dir):
+    expected = run_plain_sql("company_ranking", data_dir).sort_by(
+        [("avg_rating", "descending"), ("company_name", "ascending")]
+    )
+    ranked = [row.company_name for row in company_ranking(spark, data_dir).collect()]
+    assert ranked == expected["company_name"].to_pylist()
+
+
 def test_an_unreadable_table_counts_as_empty(spark, tmp_path, location):
     folder = write_folder(tmp_path, **SOUND)
     (tmp_path / "companies.parquet").write_text("made up: not a Parquet file")
@@ -91,15 +125,17 @@ def test_analytics_publishes_every_result_with_chart_data_and_findings(spark, da
         assert_matches_sql(results.read(name), name, data_dir)
 
 
-def test_latest_only_counts_each_product_once(spark, data_dir, location):
-    results = run_analytics(Catalog.from_folder(spark, data_dir), location, latest_only=True).results
-    expected = run_plain_sql("current_category_insights", data_dir).to_pylist()
-    counts = results.read("price_rating_insights").select("category_name", "product_count")
-    assert dict(counts.collect()) == {r["category_name"]: r["product_count"] for r in expected} != {}
+def test_current_analytics_are_those_of_a_catalog_without_history(spark, data_dir, tmp_path):
+    tables = {table: read_rows(data_dir, table) for table in CATALOG_TABLES}
+    for table, order in {"products": "id", "product_metrics": "snapshot_date"}.items():
+        newest = {row["product_id"]: row for row in sorted(tables[table], key=itemgetter(order))}
+        tables[table] = list(newest.values())
+    without_history = write_folder(tmp_path, **tables)
+    assert_matches_sql(run_current_analytics(spark, data_dir), "run_analytics", without_history)
 
 
 def test_report_has_six_sections_with_the_results(spark, sample_dir):
-    report = "\n".join(row.line for row in sorted(analytics_report_text(spark, sample_dir).collect()))
+    report = text_of(analytics_report_text(spark, sample_dir))
     assert re.findall(r"^(\d)\. ", report, re.MULTILINE) == list("123456")
 
     [profile] = run_plain_sql("basic_profile", sample_dir).to_pylist()

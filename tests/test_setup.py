@@ -1,7 +1,10 @@
+"""Creating, importing and describing a catalog, and reading tables against their schemas."""
+
 import pytest
 from pyspark.sql import functions as F
 
 from aislewise.plans.setup import create_catalog, describe_catalog, import_tables
+from aislewise.quality.columns import column_profile
 from aislewise.queries.loading import setup_catalog
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_files, read_table
@@ -40,6 +43,25 @@ def test_an_incomplete_catalog_names_its_missing_tables(spark, location):
         describe_catalog(open_version(spark, location))
 
 
+def test_columns_are_profiled_as_counted_by_hand(spark, any_dir):
+    expected = set()
+    for table, schema in CATALOG_TABLES.items():
+        rows = read_rows(any_dir, table)
+        for field in schema:
+            values = [row[field.name] for row in rows]
+            longest = max((len(text) for text in values if isinstance(text, str)), default=None)
+            counts = len(values), values.count(None), values.count("")
+            expected.add((table, field.name, not field.nullable, *counts, longest, "PASS"))
+    assert set(column_profile(Catalog.from_folder(spark, any_dir)).collect()) == expected
+
+
+def test_a_null_in_a_required_column_fails_its_profile(spark, sample_dir):
+    catalog = Catalog.from_folder(spark, sample_dir)
+    products = catalog.products.withColumn("url", F.when(F.col("id") % 2 == 0, F.col("url")))
+    failed = column_profile(catalog._replace(products=products)).where("status = 'FAIL'")
+    assert failed.select("table_name", "column_name").collect() == [("products", "url")]
+
+
 def test_reading_names_a_missing_table_a_missing_column_and_a_wrong_type(spark, tmp_path):
     with pytest.raises(SchemaError, match="products.parquet: table is missing"):
         read_table(spark, str(tmp_path), "products")

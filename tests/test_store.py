@@ -1,3 +1,5 @@
+"""Publishing tables together, changing them cheaply, and scratch space."""
+
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -5,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from aislewise.sources.readers import small_table
+from aislewise.sources.retention import unused_folders
 from aislewise.sources.schemas import SchemaError
 from aislewise.sources.scratch import Scratch, shared_folder
 from aislewise.sources.store import Run, open_version, publish_table
@@ -68,10 +71,54 @@ def test_replacing_days_keeps_every_append_to_other_days(spark, location):
     assert numbers(draft.read("table")) == [1, 3, 5]
 
 
+@pytest.mark.parametrize("by_day", [False, True])
+def test_many_appends_are_merged_into_few_folders(spark, location, monkeypatch, by_day):
+    monkeypatch.setattr("aislewise.sources.store._MOST_FOLDERS", 2)
+    draft = open_version(spark, location).draft()
+    draft.append("table", dated(spark, (0, 2)), by_day)
+    for number in range(1, 7):
+        draft.append("table", dated(spark, (number, 1)), by_day)
+    assert numbers(draft.read("table")) == list(range(7))
+    assert len(draft.paths("table")) <= 3
+
+
+def test_upserts_rewrite_a_table_only_once_they_add_up(spark, location):
+    expected = dict.fromkeys(range(100), "stored")
+    draft = open_version(spark, location).draft()
+    draft.replace("table", small_table(spark, expected.items(), "n int, state string"))
+    version = draft.publish()
+
+    rewritten = []
+    for changes in [{1: "a", 100: "a"}, {1: None, 2: "b"}, {3: "c", 4: "c", 5: "c"}, {2: "d"}]:
+        draft = version.draft()
+        draft.upsert("table", small_table(spark, changes.items(), "n int, state string"), ["n"])
+        rewritten.append(draft.publish().paths("table") != version.paths("table"))
+        version = open_version(spark, location)
+        expected |= changes
+        assert sorted(version.read("table").collect()) == sorted(expected.items())
+    assert rewritten == [False, False, True, False]
+
+
+def test_unused_folders_are_those_that_no_kept_version_or_running_job_needs(spark, location):
+    draft = open_version(spark, location).draft()
+    draft.replace("daily", dated(spark, (1, 1), (2, 2)), by_day=True)
+    draft.replace("whole", spark.range(1))
+    first = draft.publish()
+
+    failed, draft = first.draft(), first.draft()
+    failed.replace("whole", spark.range(2))
+    draft.replace_days("daily", dated(spark, (3, 2)))
+    draft.publish().draft().replace("whole", spark.range(3))
+
+    _, replaced_day = first.paths("daily")
+    assert unused_folders(spark, location, keep=2) == failed.paths("whole")
+    assert unused_folders(spark, location, keep=1) == [replaced_day, *failed.paths("whole")]
+
+
 def test_finished_runs_are_remembered_across_versions(spark, location):
     open_version(spark, location).draft().publish(Run("stream", 3)).draft().publish()
     version = open_version(spark, location)
-    assert [version.has_finished(Run("stream", batch)) for batch in (2, 3, 4)] == [True, True, False]
+    assert [batch for batch in (2, 3, 4) if version.has_finished(Run("stream", batch))] == [2, 3]
     assert not version.has_finished(Run("other"))
 
 

@@ -122,7 +122,8 @@ def test_category_figures(stored, consume, check):
 
 
 def test_a_category_vanishes_when_its_last_product_moves_away(stored, consume):
-    batches = [[listing(seq, category=name)] for seq, name in [(1, "Café"), (3, "Tools"), (2, "Café")]]
+    arrivals = [(1, "Café"), (3, "Tools"), (2, "Café")]
+    batches = [[listing(seq, category=name)] for seq, name in arrivals]
     published = consume(partial(monitors.watch_categories, categories=stored.categories), batches)
     [figures] = published.read("category_figures").collect()
     assert (figures.category_name, figures.product_count) == ("Tools", 1)

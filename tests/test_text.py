@@ -1,3 +1,5 @@
+"""White space, brands, name matching and labels."""
+
 import unicodedata
 from decimal import Decimal
 
