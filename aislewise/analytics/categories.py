@@ -22,8 +22,8 @@ from aislewise.functions.statistics import (
 )
 from aislewise.operators.names import with_category
 from aislewise.operators.quantiles import MEDIAN, price_quantiles
-from aislewise.operators.rows import with_place
-from aislewise.sources.schemas import PRICE, RATING
+from aislewise.rows import with_place
+from aislewise.schemas import PRICE, RATING
 
 # A category is described only from this many observations on.
 MIN_OBSERVATIONS = 5
@@ -70,8 +70,9 @@ def price_rating_insights(
     totals = group_totals(priced(facts), "category_id", deviation)
     described = with_category(totals.where(F.col("product_count") >= min_observations), categories)
     medians = price_quantiles(priced(products), "category_id", MEDIAN)
-    with_median = described.join(medians, "category_id")
-    return with_place(with_median, F.desc("product_count"), "category_id").select(
+    placed = with_place(described, F.desc("product_count"), "category_id")
+    # Spark drops an outer join whose columns go unused, so only callers of the median pay for it.
+    return placed.join(medians, "category_id", "left").select(
         "category_name",
         "place",
         "product_count",
@@ -90,27 +91,28 @@ def category_summary(insights: DataFrame) -> DataFrame:
 
     Every category weighs the same, and of tied ones the better placed is named.
     """
-    extremes = [
-        column
-        for figure, subject in (("avg_price", "price"), ("avg_rating", "rated"))
-        for end, extreme, sign in (("highest", F.max, 1), ("lowest", F.min, -1))
-        for column in (
-            holder_of_greatest("category_name", F.col(figure) * sign, F.col("place")).alias(
-                f"{end}_{subject}_category"
-            ),
-            extreme(figure).alias(f"{end}_{figure}"),
-        )
-    ]
-    mean_price = rounded_quotient(F.sum("avg_price"), F.count("avg_price"), PRICE)
-    mean_rating = rounded_quotient(F.sum("avg_rating"), F.count("avg_rating"), RATING)
+    price, rating = F.col("avg_price"), F.col("avg_rating")
+    mean_price = rounded_quotient(F.sum(price), F.count(price), PRICE)
+    mean_rating = rounded_quotient(F.sum(rating), F.count(rating), RATING)
     return insights.agg(
         mean_price.alias("overall_avg_price"),
         _cents_to_price(F.median(hundredths(F.col("median_price")))).alias("overall_median_price"),
         mean_rating.alias("overall_avg_rating"),
-        *extremes,
+        _leader(price).alias("highest_price_category"),
+        F.max(price).alias("highest_avg_price"),
+        _leader(-price).alias("lowest_price_category"),
+        F.min(price).alias("lowest_avg_price"),
+        _leader(rating).alias("highest_rated_category"),
+        F.max(rating).alias("highest_avg_rating"),
+        _leader(-rating).alias("lowest_rated_category"),
+        F.min(rating).alias("lowest_avg_rating"),
     )
 
 
+def _leader(figure: Column) -> Column:
+    return holder_of_greatest("category_name", figure, tie_breaker=F.col("place"))
+
+
 def _cents_to_price(cents: Column) -> Column:
     """Round in cents, where a half is exact in floating point, and only then go to dollars."""
     return (F.round(cents).cast("decimal(12,0)") / 100).cast(PRICE)

@@ -1,6 +1,6 @@
 """Size, ratings, reviews and prices per company, over one observation per snapshot."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -21,8 +21,8 @@ from aislewise.functions.statistics import (
 )
 from aislewise.functions.text import shorten
 from aislewise.operators.names import with_company
-from aislewise.operators.rows import top
-from aislewise.sources.schemas import PRICE, RATING
+from aislewise.rows import top
+from aislewise.schemas import PRICE, RATING
 
 # A company is rated only from this many observations on.
 MIN_OBSERVATIONS = 3
@@ -112,24 +112,24 @@ def company_highlights(insights: DataFrame, products: DataFrame) -> DataFrame:
 
     Observations are set against product rows, so with many snapshots that can exceed 100%.
     """
-    records = [
-        column
-        for holder, record, figure in (
-            ("most_prolific_company", "most_products", "product_count"),
-            ("highest_rated_company", "highest_rating", "avg_rating"),
-            ("most_reviewed_company", "most_reviews", "total_reviews"),
-        )
-        for column in (
-            holder_of_greatest("company_name", F.col(figure), F.col("place")).alias(holder),
-            F.max(figure).alias(record),
-        )
-    ]
     leading = F.sum(F.when(F.col("place") <= LEADING_COMPANIES, F.col("product_count")))
-    highlights = insights.agg(*records, F.coalesce(leading, F.lit(0)).alias("top10_products"))
+    highlights = insights.agg(
+        _record_holder("product_count").alias("most_prolific_company"),
+        F.max("product_count").alias("most_products"),
+        _record_holder("avg_rating").alias("highest_rated_company"),
+        F.max("avg_rating").alias("highest_rating"),
+        _record_holder("total_reviews").alias("most_reviewed_company"),
+        F.max("total_reviews").alias("most_reviews"),
+        F.coalesce(leading, F.lit(0)).alias("top10_products"),
+    )
     concentration = quotient(F.col("top10_products") * 100, row_count(products))
     return highlights.withColumn("concentration_pct", concentration)
 
 
+def _record_holder(figure: str) -> Column:
+    return holder_of_greatest("company_name", F.col(figure), tie_breaker=F.col("place"))
+
+
 def _observed_companies(companies: DataFrame, facts: DataFrame, at_least: int) -> DataFrame:
     totals = group_totals(facts.where(F.col("snapshots") > 0), "company_id")
     return with_company(totals.where(F.col("product_count") >= at_least), companies)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from aislewise import rules
 from aislewise.functions.statistics import hundredths
 from aislewise.operators.merge import current_products
-from aislewise.operators.rows import latest, lookup
+from aislewise.rows import latest, lookup
+from aislewise.schemas import PRODUCT_KEY
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.schemas import PRODUCT_KEY
 
 
 def priced(products: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from aislewise.analytics.companies import HIGH_CONCENTRATION_PCT
-from aislewise.operators.rows import union_all
+from aislewise.rows import union_all
 
 # Where findings begin: strength of correlation, a category's percentage, mean number of reviews.
 _NOTABLE_CORRELATION = Decimal("0.1")

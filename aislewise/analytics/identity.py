@@ -8,7 +8,7 @@ from aislewise.functions.labels import is_placeholder_id
 from aislewise.functions.text import name_key
 from aislewise.operators.components import linked_groups
 from aislewise.operators.names import first_spellings, is_storable, same_name
-from aislewise.operators.rows import lookup
+from aislewise.rows import lookup
 from aislewise.sources.scratch import stage
 
 
@@ -42,8 +42,8 @@ def company_families(listings: DataFrame) -> DataFrame:
     )
     families = linked_groups(memberships, "company_name", "product_id")
     members = stage(families.join(product_counts, "company_name", "left"))
-    totals = members.groupBy("group_id").agg(F.sum("products").alias("family_products"))
-    return lookup(members, totals, "group_id").select(
+    totals = stage(members.groupBy("group_id").agg(F.sum("products").alias("family_products")))
+    return members.join(totals, "group_id").select(
         "company_name",
         F.col("group_id").alias("family_name"),
         F.col("group_size").alias("family_size"),

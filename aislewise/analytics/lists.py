@@ -9,7 +9,7 @@ from aislewise.functions.statistics import quotient
 from aislewise.functions.text import name_key
 from aislewise.operators.extract import with_cards
 from aislewise.operators.names import first_spellings
-from aislewise.operators.rows import latest
+from aislewise.rows import latest
 from aislewise.sources.scratch import stage
 
 
@@ -29,11 +29,13 @@ def catalog_churn(listings: DataFrame) -> DataFrame:
         .groupBy("snapshot_date", "last_seen")
         .agg(F.count("*").alias("products"))
     )
+    # Of a day's products, only those that were seen most recently can be from the previous day.
+    nearest = F.max(F.struct("last_seen", "products"))
     newcomers = F.when(F.col("last_seen").isNull(), F.col("products")).otherwise(0)
     days = returns.groupBy("snapshot_date").agg(
         F.sum("products").alias("listed"),
         F.sum(newcomers).alias("first_seen"),
-        F.max(F.struct("last_seen", "products")).alias("nearest"),
+        nearest.alias("nearest"),
     )
     calendar = Window.orderBy("snapshot_date")
     from_previous_day = F.col("nearest.last_seen") == F.lag("snapshot_date").over(calendar)
@@ -60,33 +62,28 @@ def category_overlap(listings: DataFrame) -> DataFrame:
         .agg(F.min("ingest_seq").alias("ingest_seq"))
         .withColumn("name_key", name_key(F.col("category")))
     )
-    sets = (
-        sightings.groupBy("product_id")
-        .agg(F.array_sort(F.collect_set("name_key")).alias("keys"))
-        .groupBy("keys")
-        .agg(F.count("*").alias("products"))
-        .select("*", F.posexplode("keys").alias("position", "name_key"))
-    )
-    sizes = sets.groupBy("name_key").agg(F.sum("products").alias("size"))
-    sides = sizes.join(first_spellings(sightings, "category"), "name_key").select(
+    members = _category_sets(sightings)
+    sizes = members.groupBy("name_key").agg(F.sum("products").alias("size"))
+    categories = sizes.join(first_spellings(sightings, "category"), "name_key").select(
         "name_key", F.struct("spelling", "size")
     )
     later_keys = F.slice("keys", F.col("position") + 2, F.size("keys"))
     pairs = (
-        sets.select("name_key", F.explode(later_keys).alias("other_key"), "products")
+        members.select("name_key", F.explode(later_keys).alias("other_key"), "products")
         .groupBy("name_key", "other_key")
         .agg(F.sum("products").alias("shared_products"))
-        .join(sides.toDF("name_key", "one"), "name_key")
-        .join(sides.toDF("other_key", "other"), "other_key")
+        .join(categories.toDF("name_key", "one"), "name_key")
+        .join(categories.toDF("other_key", "other"), "other_key")
     )
-    a, b, shared = F.least("one", "other"), F.greatest("one", "other"), F.col("shared_products")
+    first, second = F.least("one", "other"), F.greatest("one", "other")
+    shared = F.col("shared_products")
     return pairs.select(
-        a["spelling"].alias("category_a"),
-        b["spelling"].alias("category_b"),
+        first["spelling"].alias("category_a"),
+        second["spelling"].alias("category_b"),
         shared,
-        a["size"].alias("products_a"),
-        b["size"].alias("products_b"),
-        quotient(shared, a["size"] + b["size"] - shared).alias("overlap"),
+        first["size"].alias("products_a"),
+        second["size"].alias("products_b"),
+        quotient(shared, first["size"] + second["size"] - shared).alias("overlap"),
     )
 
 
@@ -124,3 +121,14 @@ def list_rank_moves(pages: DataFrame) -> DataFrame:
         previous_rank.alias("previous_rank"),
         (previous_rank - F.col("list_rank")).alias("places_gained"),
     )
+
+
+def _category_sets(sightings: DataFrame) -> DataFrame:
+    """Each set of category `keys` with its number of `products`, once for each of its members."""
+    return (
+        sightings.groupBy("product_id")
+        .agg(F.sort_array(F.collect_set("name_key")).alias("keys"))
+        .groupBy("keys")
+        .agg(F.count("*").alias("products"))
+        .select("*", F.posexplode("keys").alias("position", "name_key"))
+    )

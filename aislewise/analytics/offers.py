@@ -9,13 +9,9 @@ from aislewise.functions.labels import is_placeholder_id
 from aislewise.functions.statistics import hundredths, quotient, wide
 from aislewise.functions.text import name_key
 from aislewise.operators.clean import with_featured_flag
-from aislewise.operators.merge import (
-    MEASURED_FIELDS,
-    current_products,
-    last_listings,
-    rows_matching,
-)
-from aislewise.sources.schemas import METRIC_KEY, PRODUCT_KEY
+from aislewise.operators.merge import MEASURED_FIELDS, current_products, last_listings
+from aislewise.rows import rows_matching
+from aislewise.schemas import METRIC_KEY, PRODUCT_KEY
 
 _TOTALS = ("product_count", "price_cents", "featured_products", *moments.SUMS)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.operators.clean import once_each
+from aislewise.rows import lookup
 from aislewise.sources.scratch import stage
 
 _PIECE = ["product_id", "piece"]
@@ -23,10 +24,11 @@ def price_periods(listings: DataFrame, pieces: int | None = None) -> DataFrame:
     """
     priced = once_each(listings, "product_id", "scraped_at", "price").dropna(subset=["price"])
     ranges = priced.repartitionByRange(*([pieces] if pieces else []), "product_id", *_TIME_ORDER)
-    # Range bounds come from a sample, so the pieces are written down before they are relied on.
-    runs = _runs_within_pieces(stage(ranges.withColumn("piece", F.spark_partition_id())))
+    # Range bounds come from a sample. Staging ensures that both uses below see the same pieces.
+    runs = stage(_runs_within_pieces(ranges.withColumn("piece", F.spark_partition_id())))
 
     is_first_run = F.col("run_no") == 1
+    # Among all listings of the product, a period starts here and ends where the next one starts.
     start = F.col("rows_before") + F.col("position")
     end = F.coalesce(
         F.col("rows_before") + F.col("next_run.position"),
@@ -34,7 +36,7 @@ def price_periods(listings: DataFrame, pieces: int | None = None) -> DataFrame:
         F.col("product_rows") + 1,
     )
     return (
-        runs.join(_piece_context(runs), _PIECE)
+        lookup(runs, _piece_context(runs), _PIECE, "inner")
         .where(~(is_first_run & F.col("continues")))
         .select(
             "product_id",

@@ -6,7 +6,7 @@ from pyspark.sql.types import DecimalType
 
 from aislewise.analytics.facts import row_count
 from aislewise.functions.statistics import mean, rounded_quotient
-from aislewise.operators.rows import top
+from aislewise.rows import top
 
 
 def basic_profile(products: DataFrame, metrics: DataFrame) -> DataFrame:

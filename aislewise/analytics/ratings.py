@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislewise import rules
 from aislewise.functions.text import shorten
 from aislewise.operators.names import with_category, with_company
-from aislewise.operators.rows import top
+from aislewise.rows import top
 from aislewise.sources.catalog import Catalog
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.statistics import quotient
 from aislewise.operators.merge import current_products
 from aislewise.operators.names import with_category
-from aislewise.operators.rows import top_per_group
+from aislewise.rows import top_per_group
 
 
 def metric_changes(metrics: DataFrame) -> DataFrame:

@@ -19,13 +19,13 @@ from aislewise.models.predictors import PREDICTORS
 from aislewise.operators.extract import DEFAULT_HOST
 from aislewise.plans import analyse, etl, ingest, load, predict, refresh, setup, upkeep, validate
 from aislewise.queries.index import QUERIES
+from aislewise.schemas import LISTING_LINES, LISTING_PAGES, RAW_LISTINGS, SchemaError
 from aislewise.session import build_session
 from aislewise.sources.catalog import Catalog, read_declared
-from aislewise.sources.database import read_database
+from aislewise.sources.database import read_database, write_database
 from aislewise.sources.readers import FORMATS, READ_ERRORS, read_files, stream_files
 from aislewise.sources.retention import unused_folders
-from aislewise.sources.schemas import LISTING_LINES, LISTING_PAGES, RAW_LISTINGS, SchemaError
-from aislewise.sources.store import Draft, Run, open_version
+from aislewise.sources.store import Draft, Run, open_version, publish_table
 from aislewise.streaming import ingest as stream_ingest
 from aislewise.streaming import monitors
 from aislewise.streaming.runner import start_stream
@@ -69,6 +69,7 @@ _ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "--keep": {"type": int, "default": 2, "help": "how many of the newest versions stay readable"},
     "--write-to": {"help": "write all rows to this new Parquet folder instead of showing some"},
+    "--publish-at": {"help": "location at which the result replaces the table of the query's name"},
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -111,8 +112,13 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 @_command("import-database", "url", "catalog", "--properties", "--connections")
 def _import_database(spark: SparkSession, args: Namespace) -> None:
     """Copy the four tables of a relational database into a working catalog."""
-    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    _copy(spark, read_database(spark, args.url, properties, args.connections), args.catalog)
+    _copy(spark, read_database(spark, args.url, _properties(args), args.connections), args.catalog)
+
+
+@_command("export-database", "catalog", "url", "--properties", "--connections")
+def _export_database(spark: SparkSession, args: Namespace) -> None:
+    """Copy the catalog into four new tables of a relational database."""
+    write_database(Catalog.open(spark, args.catalog), args.url, _properties(args), args.connections)
 
 
 @_command("extract", "source", "output", "--format", "--host")
@@ -232,10 +238,13 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-@_command("query", "name", "source", "--write-to")
+@_command("query", "name", "source", "--write-to", "--publish-at")
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over the tables of a data folder."""
-    _deliver(QUERIES[args.name](spark, args.source), args.write_to)
+    """Run a named query over a working catalog or the tables of a data folder."""
+    rows = QUERIES[args.name](spark, args.source)
+    if args.publish_at:
+        rows = publish_table(rows, args.publish_at, args.name)
+    _deliver(rows, args.write_to)
 
 
 @_command("sql", "catalog", "statement", "--write-to")
@@ -250,14 +259,17 @@ def _copy(spark: SparkSession, source: Catalog, location: str) -> None:
     _show(setup.catalog_slices(imported).sort("table_name", "slice_name"))
 
 
+def _properties(args: Namespace) -> dict[str, str]:
+    return json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
+
+
 def _load_options(args: Namespace) -> load.LoadOptions:
     moment = args.load_time or datetime.now(UTC)
     return load.LoadOptions(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
 def _examples(spark: SparkSession, args: Namespace) -> DataFrame:
-    predictor, tables = PREDICTORS[args.field], Catalog.open(spark, args.catalog).tables()
-    return predictor.examples(*(tables[name] for name in predictor.tables))
+    return PREDICTORS[args.field].examples(Catalog.open(spark, args.catalog).tables().get)
 
 
 def _deliver(rows: DataFrame, path: str | None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from aislewise.sources.schemas import PRICE, RATING
+from aislewise.schemas import PRICE, RATING
 
 # Currency signs and the thousands separator, which a price may hold anywhere.
 _PRICE_DECORATION = "$€£,"

@@ -17,6 +17,7 @@ from aislewise import rules
 from aislewise.analytics.current import with_newest_snapshot
 from aislewise.operators.names import with_category
 from aislewise.operators.quantiles import MEDIAN, price_quantiles
+from aislewise.sources.catalog import TableReader
 from aislewise.sources.scratch import stage
 
 # The bounds on the number of hashed features, as powers of two.
@@ -36,15 +37,13 @@ class Predictor(ABC):
     Attributes:
         name: the predicted field.
         measure: the name of the `score`.
-        tables: the catalog tables that `examples` takes.
     """
 
     name: str
     measure: str
-    tables: tuple[str, ...]
 
     @abstractmethod
-    def examples(self, *tables: DataFrame) -> DataFrame:
+    def examples(self, read: TableReader) -> DataFrame:
         """The rows to learn from and to predict for, with just the columns that this takes."""
 
     @abstractmethod
@@ -91,34 +90,38 @@ class Predictor(ABC):
 
 
 class CategoryPredictor(Predictor):
-    """Naive Bayes from the words of `name` to `category_name`."""
+    """Naive Bayes from the words of `name` to `category_name`.
+
+    The complement variant learns each category from the titles of all the others, so that small
+    categories are not drowned by a dominant one.
+    """
 
     name = "category"
     measure = "accuracy"
-    tables = ("categories", "products")
 
-    def examples(self, categories, products):
-        rows = with_category(products, categories, "left")
+    def examples(self, read: TableReader) -> DataFrame:
+        rows = with_category(read("products"), read("categories"), "left")
         return rows.select("id", "product_id", "name", "category_name")
 
-    def label(self):
+    def label(self) -> Column:
         return F.col("category_name")
 
-    def tokens(self):
+    def tokens(self) -> Column:
         return _words()
 
-    def stages(self, training, rows):
+    def stages(self, training: DataFrame, rows: int) -> list[Estimator | Transformer]:
         classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
+        bayes = NaiveBayes(labelCol="class", modelType="complement", smoothing=0.1)
         return [
             classes.setInputCol("target"),
-            NaiveBayes(labelCol="class", smoothing=0.05, probabilityCol="", rawPredictionCol=""),
+            bayes.setProbabilityCol("").setRawPredictionCol(""),
             IndexToString(inputCol="prediction", outputCol="output", labels=classes.labels),
         ]
 
-    def baseline(self, training):
+    def baseline(self, training: DataFrame) -> DataFrame:
         return training.select(F.mode("label", deterministic=True))
 
-    def score(self, predicted):
+    def score(self, predicted: Column) -> Column:
         return F.avg((predicted == F.col("label")).cast("double"))
 
 
@@ -127,30 +130,30 @@ class PricePredictor(Predictor):
 
     name = "price"
     measure = "mean_absolute_log_error"
-    tables = ("products",)
 
-    def examples(self, products):
+    def examples(self, read: TableReader) -> DataFrame:
+        products = read("products")
         return products.select("id", "product_id", "name", "category_id", "company_id", "price")
 
-    def label(self):
+    def label(self) -> Column:
         return F.when(F.col("price") > 0, F.col("price").cast("double"))
 
-    def tokens(self):
+    def tokens(self) -> Column:
         return F.concat(_words(), _owners())
 
-    def target(self):
+    def target(self) -> Column:
         return F.ln("label")
 
-    def prediction(self):
+    def prediction(self) -> Column:
         return _clamp(F.exp("output"), float(rules.MIN_PRICE), rules.MAX_PRICE)
 
-    def stages(self, training, rows):
+    def stages(self, training: DataFrame, rows: int) -> list[Estimator | Transformer]:
         return [_ridge(rows)]
 
-    def baseline(self, training):
+    def baseline(self, training: DataFrame) -> DataFrame:
         return price_quantiles(training, "held_out", MEDIAN).select(*MEDIAN)
 
-    def score(self, predicted):
+    def score(self, predicted: Column) -> Column:
         return F.avg(F.abs(F.ln(predicted / F.col("label"))))
 
 
@@ -159,17 +162,16 @@ class RatingPredictor(Predictor):
 
     name = "rating"
     measure = "root_mean_squared_error"
-    tables = ("products", "product_metrics")
 
-    def examples(self, products, metrics):
-        rows = with_newest_snapshot(products, metrics)
+    def examples(self, read: TableReader) -> DataFrame:
+        rows = with_newest_snapshot(read("products"), read("product_metrics"))
         # Training reads the rows several times, and should not repeat the join each time.
         return stage(rows.select("product_id", "price", "category_id", "company_id", "avg_rating"))
 
-    def label(self):
+    def label(self) -> Column:
         return F.col("avg_rating").cast("double")
 
-    def tokens(self):
+    def tokens(self) -> Column:
         # A token for every step from the middle price to this one, overall and within the category,
         # lets similar prices share what is learned about them.
         doublings = F.round(F.log2(F.col("price") / _MIDDLE_PRICE)).cast("int")
@@ -180,16 +182,16 @@ class RatingPredictor(Predictor):
         )
         return F.concat(F.flatten(steps), _owners())
 
-    def prediction(self):
+    def prediction(self) -> Column:
         return _clamp(F.col("output"), 0, rules.MAX_RATING)
 
-    def stages(self, training, rows):
+    def stages(self, training: DataFrame, rows: int) -> list[Estimator | Transformer]:
         return [_ridge(rows)]
 
-    def baseline(self, training):
+    def baseline(self, training: DataFrame) -> DataFrame:
         return training.select(F.avg("label"))
 
-    def score(self, predicted):
+    def score(self, predicted: Column) -> Column:
         return F.sqrt(F.avg((predicted - F.col("label")) ** 2))
 
 

@@ -12,7 +12,7 @@ from aislewise.functions import parsing
 from aislewise.functions.dates import utc_date
 from aislewise.functions.labels import first_label, is_featured
 from aislewise.functions.text import clean_text, cleans_longer_than, is_blank
-from aislewise.sources.schemas import RECORD_FIELDS
+from aislewise.schemas import RECORD_FIELDS
 
 # Each numeric field with the expressions for its value and for how that was read.
 NUMERIC_FIELDS = {

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.operators.rows import lookup
+from aislewise.rows import lookup
 from aislewise.sources.scratch import Scratch
 
 
@@ -25,12 +25,14 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     Returns one row per node with `group_id`, the least node of its group, and `group_size`.
     `memberships` is read several times, so it should be a written table.
     """
-    nodes = memberships.select(F.col(node).alias("node")).distinct()
-    roots = _roots(_spokes(memberships, node, link), Scratch(memberships.sparkSession))
-    groups = roots.groupBy("root").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    scratch = Scratch(memberships.sparkSession)
+    roots = _roots(_spokes(memberships, node, link), scratch)
+    # Written down, a few giant groups are broadcast, and their nodes never gather in one partition.
+    groups = scratch.stage(
+        roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     )
-    return nodes.join(lookup(roots, groups, "root"), "node", "left").select(
+    nodes = memberships.select(F.col(node).alias("node")).distinct()
+    return nodes.join(roots.join(groups, "root"), "node", "left").select(
         F.col("node").alias(node),
         F.coalesce("group_id", "node").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -13,6 +13,7 @@ from aislewise.functions.dates import utc_date
 from aislewise.functions.text import brand_of, strip_text
 from aislewise.operators import card_markup
 from aislewise.operators.card_markup import CARD_FIELDS, find_cards
+from aislewise.rows import on_every_core
 
 DEFAULT_HOST = "https://shop.example"
 
@@ -48,8 +49,9 @@ def with_cards(
 
     card = StructType([StructField(name, StringType()) for name in fields])
     schema = StructType([pages.schema[name] for name in keep]).add("cards", ArrayType(card))
-    markup = pages.select(*keep, F.when(is_readable(), F.make_valid_utf8("html")).alias("html"))
-    return _on_every_core(markup).mapInArrow(parse, schema.toNullable())
+    html = F.when(is_readable(), F.make_valid_utf8("html")).alias("html")
+    markup = on_every_core(pages, "page_id").select(*keep, html)
+    return markup.mapInArrow(parse, schema.toNullable())
 
 
 def extract_cards(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -95,9 +97,3 @@ def as_raw_listings(records: DataFrame) -> DataFrame:
     """Give extracted records the time and order of arrival that cleaning and loading go by."""
     arrival = F.struct("page_id", "card_index")
     return records.withColumnRenamed("fetched_at", "scraped_at").withColumn("ingest_seq", arrival)
-
-
-def _on_every_core(pages: DataFrame) -> DataFrame:
-    """Spread an input too small to occupy the cluster; a large one is parsed where it is read."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from aislewise import rules
 from aislewise.functions.dates import utc_date
 from aislewise.operators.clean import refusal_reason, with_cleaned
-from aislewise.sources.schemas import RECORD_FIELDS
+from aislewise.rows import on_every_core
+from aislewise.schemas import RECORD_FIELDS
 
 # What a key that is absent stands for. A key that is present with null gets no default.
 _ABSENT_KEY_DEFAULTS = {
@@ -35,7 +36,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     verdict = refusal_reason().otherwise("accepted")
     return (
-        _parse(lines)
+        _parse(on_every_core(lines, "line_id"))
         .withColumn("status", F.when(F.col("well_formed"), verdict).otherwise("malformed"))
         .withColumn("payload", F.when(~_is_accepted(), F.col("payload")))
         .drop("well_formed")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from aislewise.functions.text import name_key
 from aislewise.operators.clean import loadable, once_each, with_cleaned, with_featured_flag
 from aislewise.operators.names import NAME_TABLES, is_storable, with_names
-from aislewise.operators.rows import latest, with_new_ids
-from aislewise.sources.schemas import METRIC_KEY, PRODUCT_KEY
+from aislewise.rows import latest, rows_matching, with_new_ids
+from aislewise.schemas import METRIC_KEY, PRODUCT_KEY
 
 # The listing fields that a load writes to the product, and those it writes to the day's snapshot.
 PRODUCT_FIELDS = ["name", "category", "company", "description", "price", "url"]
@@ -63,11 +63,6 @@ def current_products(products: DataFrame) -> DataFrame:
     return latest(products, PRODUCT_KEY, "id").select(products.columns)
 
 
-def rows_matching(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows that `changes` concern. While those are few, `stored` is not shuffled."""
-    return stored.join(changes, key, "left_semi")
-
-
 def newer_than_stored(changes: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Drop the changes that a stored row has overtaken, going by the `ingest_seq` of both."""
     marks = rows_matching(stored, changes, key).select(*key, F.col("ingest_seq").alias("mark"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aislewise import rules
 from aislewise.functions.text import name_key
-from aislewise.operators.rows import lookup, with_new_ids
+from aislewise.rows import lookup, with_new_ids
 
 
 class NameTable(NamedTuple):

@@ -25,11 +25,9 @@ def price_quantiles(priced: DataFrame, group: str, shares: Mapping[str, Decimal]
     The quantile of share p is interpolated linearly at position p * (n - 1) of the n sorted prices.
     `priced` must hold no null price.
     """
-    counts = (
-        priced.groupBy(group, "price")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", F.floor(F.col("price") / _BAND_DOLLARS))
-    )
+    # A band that cannot be null needs no filter of its own, so both uses of `counts` share a scan.
+    band = F.coalesce(F.floor(F.col("price") / _BAND_DOLLARS).cast("int"), F.lit(0))
+    counts = priced.groupBy(group, "price").agg(F.count("*").alias("copies"), band.alias("band"))
     positions = {name: (F.col("group_size") - 1) * F.lit(share) for name, share in shares.items()}
 
     whole_group = Window.partitionBy(group)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from aislewise.analytics import categories, companies, correlation, prices, profile
 from aislewise.analytics.facts import latest_state, product_facts
 from aislewise.analytics.findings import as_figures, report_findings
-from aislewise.operators.rows import union_all
 from aislewise.reports.analytics import analytics_report, reported_rows
 from aislewise.reports.files import attach_report
+from aislewise.rows import union_all
 from aislewise.session import run_together
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.scratch import Scratch

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aislewise.operators import clean, extract, json_lines
 from aislewise.plans.load import LoadOptions, LoadResult, merge_listings
 from aislewise.session import run_together
+from aislewise.sources.deliveries import append_once
 from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Draft, Run, open_version
 
@@ -62,8 +63,8 @@ def set_aside(pages: DataFrame, records: DataFrame, draft: Draft) -> None:
     refused = clean.refused(records).drop("ingest_seq")
     run_together(
         draft.spark,
-        partial(draft.append, "failed_pages", extract.failed_pages(pages), by_day=True),
-        partial(draft.append, "quarantined_cards", refused, by_day=True),
+        partial(append_once, draft, "failed_pages", extract.failed_pages(pages), ["page_id"]),
+        partial(append_once, draft, "quarantined_cards", refused, ["page_id", "card_index"]),
     )
 
 
@@ -81,7 +82,7 @@ def load_lines(
             quarantined = json_lines.refused_lines(judged)
             run_together(
                 draft.spark,
-                partial(draft.append, "quarantined_lines", quarantined, by_day=True),
+                partial(append_once, draft, "quarantined_lines", quarantined, ["line_id"]),
                 partial(merge_listings, json_lines.as_raw_listings(judged), draft, options),
             )
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from aislewise.operators import clean, merge
 from aislewise.operators.names import NAME_TABLES, NameTable, new_names, resolve_ids
-from aislewise.operators.rows import replace_rows, union_all
+from aislewise.rows import replace_rows, union_all
+from aislewise.schemas import CATALOG_TABLES, METRIC_KEY, PRODUCT_KEY, id_column
 from aislewise.session import run_together
 from aislewise.sources.catalog import for_every_table
 from aislewise.sources.deliveries import append_once
-from aislewise.sources.schemas import CATALOG_TABLES, METRIC_KEY, PRODUCT_KEY, id_column
 from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Draft, Run, Version, days_in, open_version
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.analytics.findings import as_figures
-from aislewise.operators.rows import union_all
 from aislewise.plans.analyse import Analysis, run_analytics
 from aislewise.plans.load import LoadOptions, LoadResult, load_listings
 from aislewise.plans.validate import Validation, run_validation
+from aislewise.rows import union_all
 from aislewise.session import run_together
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.store import Run

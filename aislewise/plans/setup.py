@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.names import NAME_TABLES
-from aislewise.operators.rows import union_all
+from aislewise.rows import union_all
+from aislewise.schemas import CATALOG_TABLES, id_column, require_columns
 from aislewise.session import run_together
 from aislewise.sources.catalog import Catalog, replace_catalog_table
 from aislewise.sources.readers import read_files, small_table
-from aislewise.sources.schemas import CATALOG_TABLES, id_column, require_columns
 from aislewise.sources.store import DAY, Draft, Version, open_version
 
 

@@ -14,10 +14,10 @@ from aislewise.functions.labels import is_placeholder_id
 from aislewise.operators import delete
 from aislewise.operators.merge import current_products
 from aislewise.operators.names import CATEGORY, COMPANY, NameTable, same_name
-from aislewise.operators.rows import union_all
+from aislewise.rows import union_all
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.session import run_together
 from aislewise.sources.catalog import Catalog, for_every_table, replace_catalog_table
-from aislewise.sources.schemas import CATALOG_TABLES
 from aislewise.sources.store import Version, open_version
 
 _PLACEHOLDER_NAMES = {CATEGORY: rules.PLACEHOLDER_CATEGORY, COMPANY: rules.PLACEHOLDER_COMPANY}

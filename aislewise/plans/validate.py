@@ -1,7 +1,6 @@
 """The validation job: check a catalog, and publish the checks, three statistics and a report."""
 
 import logging
-from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -16,6 +15,7 @@ from aislewise.quality.checks import count_faults, open_tables, overall
 from aislewise.reports.files import attach_report
 from aislewise.reports.validation import validation_report
 from aislewise.session import run_together
+from aislewise.sources.catalog import TableReader
 from aislewise.sources.readers import READ_ERRORS, small_table
 from aislewise.sources.store import Draft, Version, open_version
 
@@ -30,9 +30,7 @@ class Validation(NamedTuple):
     results: Version
 
 
-def run_validation(
-    spark: SparkSession, read: Callable[[str], DataFrame], output: str
-) -> Validation:
+def run_validation(spark: SparkSession, read: TableReader, output: str) -> Validation:
     """Validate the catalog whose tables `read` returns by name, and publish results at `output`.
 
     Faults in the catalog, unreadable tables included, are findings and raise no error.

@@ -1,7 +1,6 @@
 """The validation checks: four table counts, four counts of faults, and their overall status."""
 
 import logging
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from aislewise.analytics.facts import lacks_price
 from aislewise.quality.catalog import duplicate_products, orphaned_metrics
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.session import run_together
-from aislewise.sources.catalog import Catalog
+from aislewise.sources.catalog import Catalog, TableReader
 from aislewise.sources.readers import READ_ERRORS, small_table
-from aislewise.sources.schemas import CATALOG_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +28,7 @@ class Check(NamedTuple):
     status: str
 
 
-def open_tables(
-    spark: SparkSession, read: Callable[[str], DataFrame]
-) -> tuple[Catalog, list[Check]]:
+def open_tables(spark: SparkSession, read: TableReader) -> tuple[Catalog, list[Check]]:
     """Read and count the four tables. One that is empty fails, and one unreadable is empty."""
 
     def read_and_count(table: str) -> tuple[DataFrame, Check]:

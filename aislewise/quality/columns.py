@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from aislewise.operators.rows import union_all
+from aislewise.rows import union_all
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.schemas import CATALOG_TABLES
 
 
 def column_profile(catalog: Catalog) -> DataFrame:

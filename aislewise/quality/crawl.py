@@ -22,7 +22,7 @@ from aislewise.operators.clean import (
     with_snapshot_date,
 )
 from aislewise.operators.extract import with_cards
-from aislewise.operators.rows import latest, lookup
+from aislewise.rows import latest, lookup
 from aislewise.sources.scratch import stage
 
 # The card fields whose absence is counted, by the name of the count.

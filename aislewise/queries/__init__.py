@@ -1,6 +1,6 @@
 """Named queries: every operator and job as a function of a session and a data folder.
 
-A data folder holds the input and catalog tables as `<table>.parquet`. Queries never change it. One
-that runs a job does so in a new location under `spark.checkpoint.dir`, and answers from the tables
-that the job published there.
+A data folder holds the input and catalog tables as `<table>.parquet`. The location of a working
+catalog serves as one too. Queries never change it. One that runs a job does so in a new location
+under `spark.checkpoint.dir`, and answers from the tables that the job published there.
 """

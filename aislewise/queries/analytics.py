@@ -13,10 +13,8 @@ from aislewise.analytics import (
 )
 from aislewise.analytics.facts import product_facts
 from aislewise.plans import analyse
-from aislewise.queries.inputs import with_facts
+from aislewise.queries.inputs import stored, stored_catalog, with_facts
 from aislewise.reports.files import read_report
-from aislewise.sources.catalog import Catalog
-from aislewise.sources.readers import read_tables
 from aislewise.sources.scratch import new_location
 from aislewise.sources.store import Version
 
@@ -40,17 +38,17 @@ def analytics_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's size, its price and rating coverage, and its review activity."""
-    return profile.basic_profile(*read_tables(spark, data_dir, "products", "product_metrics"))
+    return profile.basic_profile(*stored(spark, data_dir, "products", "product_metrics"))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest categories and their shares."""
-    return profile.category_distribution(*read_tables(spark, data_dir, "categories", "products"))
+    return profile.category_distribution(*stored(spark, data_dir, "categories", "products"))
 
 
 def category_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, mean, least and greatest price per category."""
-    return categories.category_price_stats(*read_tables(spark, data_dir, "categories", "products"))
+    return categories.category_price_stats(*stored(spark, data_dir, "categories", "products"))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +58,7 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rating_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price level, spread and exact median, with mean rating and reviews, per category."""
-    return _insights(*read_tables(spark, data_dir, *_CATEGORY_TABLES))
+    return _insights(*stored(spark, data_dir, *_CATEGORY_TABLES))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,28 +68,28 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of price for the eight leading categories."""
-    names, products, metrics = read_tables(spark, data_dir, *_CATEGORY_TABLES)
+    names, products, metrics = stored(spark, data_dir, *_CATEGORY_TABLES)
     return prices.category_price_boxes(names, products, _insights(names, products, metrics))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products priced outside their category's box-plot fences."""
-    return prices.price_outliers(*read_tables(spark, data_dir, "categories", "products"))
+    return prices.price_outliers(*stored(spark, data_dir, "categories", "products"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's price quartiles, estimated in a single pass."""
-    return prices.approx_price_quantiles(*read_tables(spark, data_dir, "categories", "products"))
+    return prices.approx_price_quantiles(*stored(spark, data_dir, "categories", "products"))
 
 
 def top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-rated snapshots: at any rating, from 4.0 and from 4.5."""
-    return ratings.top_rated_products(Catalog.from_folder(spark, data_dir))
+    return ratings.top_rated_products(stored_catalog(spark, data_dir))
 
 
 def price_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced and rated observations behind the correlation, with their price segment."""
-    return correlation.price_rating_rows(*read_tables(spark, data_dir, *_CATEGORY_TABLES))
+    return correlation.price_rating_rows(*stored(spark, data_dir, *_CATEGORY_TABLES))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +99,7 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rating_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations counted in a grid of price and rating, for a heat map."""
-    return correlation.price_rating_density(*read_tables(spark, data_dir, *_CATEGORY_TABLES))
+    return correlation.price_rating_density(*stored(spark, data_dir, *_CATEGORY_TABLES))
 
 
 def category_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,12 +149,12 @@ def company_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most prolific, best rated and most reviewed large company, and market concentration."""
-    return _highlights(*read_tables(spark, data_dir, "companies", "products", "product_metrics"))
+    return _highlights(*stored(spark, data_dir, "companies", "products", "product_metrics"))
 
 
 def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on price and quality, category dominance, concentration and engagement."""
-    category_names, company_names, products, metrics = Catalog.from_folder(spark, data_dir)
+    category_names, company_names, products, metrics = stored_catalog(spark, data_dir)
     sums = correlation.category_sums(category_names, product_facts(products, metrics))
     return findings.report_findings(
         profile.basic_profile(products, metrics),
@@ -167,7 +165,7 @@ def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _analysis(spark: SparkSession, data_dir: str, latest_only: bool = False) -> Version:
-    catalog = Catalog.from_folder(spark, data_dir)
+    catalog = stored_catalog(spark, data_dir)
     return analyse.run_analytics(catalog, new_location(spark, "analytics"), latest_only).results
 
 

@@ -4,31 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.analytics import identity, lists, sketches, trends
 from aislewise.analytics.price_history import price_periods
-from aislewise.queries.inputs import accepted_listings, pages
-from aislewise.sources.readers import read_table, read_tables
+from aislewise.queries.inputs import accepted_listings, pages, stored
 from aislewise.sources.scratch import new_location
 from aislewise.sources.store import publish_table
 
 
 def metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's reviews and rating moved from one snapshot to the next."""
-    return trends.metric_changes(read_table(spark, data_dir, "product_metrics"))
+    return trends.metric_changes(*stored(spark, data_dir, "product_metrics"))
 
 
 def featured_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each product stayed featured."""
-    return trends.featured_streaks(read_table(spark, data_dir, "product_metrics"))
+    return trends.featured_streaks(*stored(spark, data_dir, "product_metrics"))
 
 
 def category_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's rating, reviews and featured products by day, with a seven-day mean."""
-    tables = read_tables(spark, data_dir, "categories", "products", "product_metrics")
+    tables = stored(spark, data_dir, "categories", "products", "product_metrics")
     return trends.category_daily_trend(*tables)
 
 
 def review_growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products of each category that gain reviews fastest."""
-    tables = read_tables(spark, data_dir, "categories", "products", "product_metrics")
+    tables = stored(spark, data_dir, "categories", "products", "product_metrics")
     return trends.review_growth_leaders(*tables)
 
 

@@ -1,12 +1,18 @@
 """What the named queries start from, given a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.analytics.facts import product_facts
 from aislewise.operators.clean import accepted
 from aislewise.plans.setup import import_tables
-from aislewise.sources.readers import read_table, read_tables
+from aislewise.schemas import CATALOG_TABLES
+from aislewise.session import run_together
+from aislewise.sources.catalog import Catalog, TableReader, read_declared
+from aislewise.sources.readers import read_table
 from aislewise.sources.scratch import new_location
+from aislewise.sources.store import open_version
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +20,11 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_pages")
 
 
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that were delivered as JSON lines."""
+    return read_table(spark, data_dir, "listing_lines")
+
+
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped records as delivered."""
     return read_table(spark, data_dir, "raw_listings")
@@ -24,13 +35,32 @@ def accepted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(raw_listings(spark, data_dir))
 
 
+def catalog_reader(spark: SparkSession, data_dir: str) -> TableReader:
+    """Reads catalog tables by name: all from one version, if the folder is a working catalog."""
+    version = open_version(spark, data_dir)
+    if version.number:
+        return partial(read_declared, version)
+    return partial(read_table, spark, data_dir)
+
+
+def stored(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Some of the catalog's tables, in the order given."""
+    read = catalog_reader(spark, data_dir)
+    return run_together(spark, *(partial(read, table) for table in tables))
+
+
+def stored_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """All four tables of the catalog."""
+    return Catalog(*stored(spark, data_dir, *CATALOG_TABLES))
+
+
 def with_facts(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, DataFrame]:
     """The stored categories or companies, and the `product_facts` to sum up by them."""
-    names, products, metrics = read_tables(spark, data_dir, table, "products", "product_metrics")
+    names, products, metrics = stored(spark, data_dir, table, "products", "product_metrics")
     return names, product_facts(products, metrics)
 
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """The location of a new catalog that starts with copies of the given stored tables."""
-    copies = dict(zip(tables, read_tables(spark, data_dir, *tables)))
+    copies = dict(zip(tables, stored(spark, data_dir, *tables)))
     return import_tables(spark, copies, new_location(spark, "catalog")).location

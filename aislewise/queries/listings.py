@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.operators import clean, extract, merge
-from aislewise.operators.rows import union_all
 from aislewise.plans import ingest
-from aislewise.queries.inputs import pages, raw_listings
-from aislewise.sources.readers import read_table
-from aislewise.sources.schemas import RECORD_FIELDS
+from aislewise.queries.inputs import lines, pages, raw_listings
+from aislewise.rows import union_all
+from aislewise.schemas import RECORD_FIELDS
 from aislewise.sources.scratch import new_location
 from aislewise.sources.store import publish_table
 
@@ -25,8 +24,7 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_json_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON line's status and, if it is accepted, its cleaned record."""
-    lines = read_table(spark, data_dir, "listing_lines")
-    published = ingest.ingest_lines(lines, new_location(spark, "lines"))
+    published = ingest.ingest_lines(lines(spark, data_dir), new_location(spark, "lines"))
     judged = union_all(map(published.read, ("accepted_lines", "quarantined_lines")))
     return judged.select("line_id", "status", *RECORD_FIELDS)
 

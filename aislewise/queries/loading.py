@@ -14,10 +14,17 @@ from aislewise.plans.etl import load_lines, run_etl
 from aislewise.plans.load import LoadOptions, LoadResult
 from aislewise.plans.refresh import refresh
 from aislewise.plans.restart_drill import rehearse_restart
-from aislewise.queries.inputs import accepted_listings, pages, raw_listings, working_copy
+from aislewise.queries.inputs import (
+    accepted_listings,
+    lines,
+    pages,
+    raw_listings,
+    stored,
+    stored_catalog,
+    working_copy,
+)
+from aislewise.schemas import CATALOG_TABLES, METRIC_KEY
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.readers import read_table, read_tables
-from aislewise.sources.schemas import CATALOG_TABLES, METRIC_KEY
 from aislewise.sources.scratch import new_location
 
 # The queries load at a fixed time, so that their answers are repeatable.
@@ -29,7 +36,7 @@ NAMED_PRODUCT = ("name", "category_name", "company_name", "description", "price"
 def setup_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty catalog that can take the stored tables, and list its columns."""
     # Reading the stored tables fails unless they fit the schemas that are about to be created.
-    Catalog.from_folder(spark, data_dir)
+    stored_catalog(spark, data_dir)
     return setup.describe_catalog(setup.create_catalog(spark, new_location(spark, "catalog")))
 
 
@@ -55,9 +62,8 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_json_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON lines into a copy of the catalog, and count each table's changes."""
-    lines = read_table(spark, data_dir, "listing_lines")
     location = working_copy(spark, data_dir, *CATALOG_TABLES)
-    return load_lines(lines, location, LoadOptions(LOAD_TIME)).summary()
+    return load_lines(lines(spark, data_dir), location, LoadOptions(LOAD_TIME)).summary()
 
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +123,14 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored category and company id of each accepted listing, found by name."""
     listings = once_each(accepted_listings(spark, data_dir), "product_id", "category", "company")
-    resolved = resolve_ids(listings, *read_tables(spark, data_dir, "categories", "companies"))
+    resolved = resolve_ids(listings, *stored(spark, data_dir, "categories", "companies"))
     return resolved.drop("category", "company")
 
 
 def preview_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products a load would add or change, and in which fields."""
-    stored = read_tables(spark, data_dir, "categories", "companies", "products")
-    return merge.preview_changes(raw_listings(spark, data_dir), *stored)
+    tables = stored(spark, data_dir, "categories", "companies", "products")
+    return merge.preview_changes(raw_listings(spark, data_dir), *tables)
 
 
 def purge_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Queries that check the stored catalog and the crawl."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.plans import validate
 from aislewise.quality import catalog, columns, crawl
-from aislewise.queries.inputs import accepted_listings, pages, raw_listings
+from aislewise.queries.inputs import (
+    accepted_listings,
+    catalog_reader,
+    pages,
+    raw_listings,
+    stored,
+    stored_catalog,
+)
 from aislewise.reports.files import read_report
-from aislewise.sources.catalog import Catalog
-from aislewise.sources.readers import read_table, read_tables
 from aislewise.sources.scratch import new_location
 from aislewise.sources.store import Version
 
@@ -26,32 +29,32 @@ def validation_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empty texts and lengths of every stored column, and whether required ones are full."""
-    return columns.column_profile(Catalog.from_folder(spark, data_dir))
+    return columns.column_profile(stored_catalog(spark, data_dir))
 
 
 def duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product ids that stand in several stored rows."""
-    return catalog.duplicate_products(read_table(spark, data_dir, "products"))
+    return catalog.duplicate_products(*stored(spark, data_dir, "products"))
 
 
 def orphaned_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots whose product is not in the catalog."""
-    return catalog.orphaned_metrics(*read_tables(spark, data_dir, "products", "product_metrics"))
+    return catalog.orphaned_metrics(*stored(spark, data_dir, "products", "product_metrics"))
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that break a reference, a length limit or a value rule."""
-    return catalog.constraint_violations(Catalog.from_folder(spark, data_dir))
+    return catalog.constraint_violations(stored_catalog(spark, data_dir))
 
 
 def coverage_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which categories prices, companies, snapshots and ratings are missing."""
-    return catalog.coverage_by_category(Catalog.from_folder(spark, data_dir))
+    return catalog.coverage_by_category(stored_catalog(spark, data_dir))
 
 
 def brand_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored product's brand by its title, and whether its company agrees."""
-    return catalog.brand_agreement(*read_tables(spark, data_dir, "companies", "products"))
+    return catalog.brand_agreement(*stored(spark, data_dir, "companies", "products"))
 
 
 def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +98,5 @@ def company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validation(spark: SparkSession, data_dir: str) -> Version:
-    read = partial(read_table, spark, data_dir)
+    read = catalog_reader(spark, data_dir)
     return validate.run_validation(spark, read, new_location(spark, "validation")).results

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.merge import METRIC_FIELDS
 from aislewise.operators.names import with_names
-from aislewise.operators.rows import union_all
 from aislewise.plans.load import LoadResult
-from aislewise.queries.inputs import working_copy
+from aislewise.queries.inputs import stored, working_copy
 from aislewise.queries.loading import NAMED_PRODUCT
-from aislewise.sources.readers import read_table, stream_table
-from aislewise.sources.schemas import METRIC_KEY, RECORD_FIELDS
+from aislewise.rows import union_all
+from aislewise.schemas import METRIC_KEY, RECORD_FIELDS
+from aislewise.sources.readers import stream_table
 from aislewise.sources.scratch import new_location
 from aislewise.sources.store import Version, open_version
 from aislewise.streaming import ingest, monitors
@@ -60,13 +60,15 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's best arriving offer per day that undercuts its catalog price."""
-    step = partial(monitors.watch_price_drops, products=read_table(spark, data_dir, "products"))
+    [products] = stored(spark, data_dir, "products")
+    step = partial(monitors.watch_price_drops, products=products)
     return _consume_listings(spark, data_dir, step).read("price_drops")
 
 
 def stream_category_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live price, rating and correlation figures per category, from each product's last listing."""
-    step = partial(monitors.watch_categories, categories=read_table(spark, data_dir, "categories"))
+    [categories] = stored(spark, data_dir, "categories")
+    step = partial(monitors.watch_categories, categories=categories)
     return _consume_listings(spark, data_dir, step).read("category_figures")
 
 

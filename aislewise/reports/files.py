@@ -16,7 +16,8 @@ def attach_report(draft: Draft, name: str, text: str, written_at: datetime) -> N
 
 
 def read_report(version: Version, name: str) -> DataFrame:
-    """A published report as one row per line, numbered from 1."""
+    """A published report's sections as numbered lines, without the title and the time above."""
     text = version.spark.read.text(version.paths(name), wholetext=True)
-    lines = text.select(F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+    sections = F.split("value", "\n\n", limit=2)[1]
+    lines = text.select(F.posexplode(F.split(sections, "\n")).alias("line_no", "line"))
     return lines.withColumn("line_no", F.col("line_no") + 1)

@@ -6,8 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# New ids are counted in this many independent lanes.
 _ID_LANES = 1 << 16
 
+# More partitions than any stage has: coalescing to this number moves no row.
+_ANY_PARTITIONS = 10_000_000
+
+# An input of this many file splits per core keeps every core busy as it is.
+_AMPLE_SPLITS_PER_CORE = 4
+
 
 def latest(rows: DataFrame, key: Sequence[str], order: str | Column, *totals: Column) -> DataFrame:
     """For each key, the whole row that is greatest by `order`, plus any aggregates in `totals`.
@@ -19,6 +26,11 @@ def latest(rows: DataFrame, key: Sequence[str], order: str | Column, *totals: Co
     return rows.groupBy(*key).agg(*winner, *totals)
 
 
+def rows_matching(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows that `changes` concern. While those are few, `stored` is not shuffled."""
+    return stored.join(changes, key, "left_semi")
+
+
 def replace_rows(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """The stored rows with those of the same key exchanged for `changes`, and new keys added."""
     return union_all([stored.join(changes, key, "left_anti").select(stored.columns), changes])
@@ -60,10 +72,22 @@ def lookup(
     """Join rows, among which one key may be hot, to a summary that was aggregated by that key.
 
     Spark would reuse the aggregate's partitioning and run it inside the join's tasks, where
-    adaptive execution can no longer split a skewed partition. Rebalancing ends the aggregate's
-    stage, so the summary is broadcast if it proves small and the hot key is split if not.
+    adaptive execution can no longer split a skewed partition. The `coalesce` makes it forget that
+    partitioning, so the summary is broadcast if it proves small and the hot key is split if not.
+    """
+    return rows.join(summary.coalesce(_ANY_PARTITIONS), key, how)
+
+
+def on_every_core(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Spread a modest input before costly work on each row; a large one stays where it is read.
+
+    A few file splits per core do not occupy a cluster, because a row group that spans several
+    splits is read by just one of them.
     """
-    return rows.join(summary.hint("rebalance"), key, how)
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if splits >= _AMPLE_SPLITS_PER_CORE * cores:
+        return rows
+    return rows.repartition(max(cores, splits), unique_key)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

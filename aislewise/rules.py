@@ -12,7 +12,8 @@ DESCRIPTION_LENGTH = 200
 # A brand is at most this many leading words of a title.
 BRAND_WORDS = 3
 
-# Plausible prices in dollars, and the best rating in stars.
+# Plausible prices in dollars, and the best rating in stars. The patterns in `functions.parsing`
+# spell out the same upper bounds.
 MIN_PRICE = Decimal("0.01")
 MAX_PRICE = 1_000_000
 MAX_RATING = 5

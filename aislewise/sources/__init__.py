@@ -1 +1 @@
-"""Where tables come from and go to: schemas, readers, the table store and scratch space."""
+"""Where tables come from and go to: files, databases, published versions and scratch space."""

@@ -1,15 +1,19 @@
 """The four catalog tables as one value, from plain files or from a published version."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.schemas import CATALOG_TABLES, SchemaError, require_columns
 from aislewise.session import run_together
 from aislewise.sources.readers import read_table, small_table
-from aislewise.sources.schemas import CATALOG_TABLES, SchemaError, require_columns
 from aislewise.sources.store import Draft, Version, open_version
 
+# Returns a catalog table by name, for jobs that need only some tables or outlive a missing one.
+TableReader = Callable[[str], DataFrame]
+
 
 class Catalog(NamedTuple):
     """Categories, companies, products and daily product metrics, with their declared columns."""

@@ -1,12 +1,12 @@
-"""Read a catalog that is kept in a relational database, in order to import it."""
+"""Move a catalog out of a relational database, or into one."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.schemas import CATALOG_TABLES, SchemaError, id_column
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.schemas import CATALOG_TABLES, SchemaError, id_column
 
 
 def read_database(
@@ -21,16 +21,35 @@ def read_database(
     return Catalog(*(_read(spark, url, table, settings, connections) for table in CATALOG_TABLES))
 
 
+def write_database(
+    catalog: Catalog, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+) -> None:
+    """Create and fill the four tables over JDBC, each through up to `connections` connections.
+
+    It fails rather than touch a table that exists. The tables appear one by one, so export into a
+    new database and point readers at it afterwards.
+    """
+    for table, rows in catalog.tables().items():
+        writer = rows.write.option("numPartitions", connections)
+        writer.jdbc(url, table, "errorifexists", dict(properties or {}))
+
+
 def _read(
     spark: SparkSession, url: str, table: str, properties: dict[str, str], connections: int
 ) -> DataFrame:
-    row_id, declared = id_column(table), CATALOG_TABLES[table]
-    id_range = f"(SELECT MIN({row_id}) AS first_id, MAX({row_id}) AS last_id FROM {table}) ids"
+    declared = CATALOG_TABLES[table]
+    columns = spark.read.jdbc(url, table, properties=properties).columns
+    spellings = {name.lower(): name for name in columns}
+    if missing := [name for name in declared.names if name not in spellings]:
+        raise SchemaError(f"{table}: missing columns: {', '.join(missing)}")
+
+    # The database finds the range of ids from its index; Spark would fetch them all.
+    row_id = spellings[id_column(table)]
+    quoted = f"`{row_id}`" if url.startswith(("jdbc:mysql", "jdbc:mariadb")) else f'"{row_id}"'
+    id_range = f"(SELECT MIN({quoted}) AS first_id, MAX({quoted}) AS last_id FROM {table}) ids"
     first_id, last_id = spark.read.jdbc(url, id_range, properties=properties).first()
     rows = spark.read.jdbc(
         url, table, row_id, first_id or 0, (last_id or 0) + 1, connections, properties=properties
     )
-    if missing := set(declared.names) - {name.lower() for name in rows.columns}:
-        raise SchemaError(f"{table}: missing columns: {', '.join(sorted(missing))}")
     # Databases have narrower ids, and some keep flags as small integers.
     return rows.select([F.col(each.name).cast(each.dataType).alias(each.name) for each in declared])

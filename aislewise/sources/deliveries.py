@@ -1,23 +1,34 @@
-"""Tables, written by day, that hold each listing once however often it is delivered."""
+"""Tables, written by day, that hold each record once however often it is delivered."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aislewise.sources.store import Draft, days_in
+from aislewise.rows import rows_matching
+from aislewise.sources.scratch import Scratch
+from aislewise.sources.store import DAY, Draft, days_in
 
+_LISTING_KEY = ("ingest_seq",)
 
-def stored_days(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
-    """What a table holds so far for the days on which `rows` fall."""
-    return draft.read(table, days_in(rows) if draft.paths(table) else ())
 
+def append_once(
+    draft: Draft, table: str, rows: DataFrame, key: Sequence[str] = _LISTING_KEY
+) -> None:
+    """Add rows with distinct keys to a table, leaving out those that an earlier batch delivered."""
+    with Scratch(draft.spark) as scratch:
+        draft.append(table, first_deliveries(draft, table, rows, scratch, key), by_day=True)
 
-def first_deliveries(draft: Draft, table: str, listings: DataFrame) -> DataFrame:
-    """The listings that a table does not hold yet. A repeat always falls on its original's day."""
-    if not draft.has(table):
-        return listings
-    new = listings.join(stored_days(draft, table, listings), "ingest_seq", "left_anti")
-    return new.select(listings.columns)
 
+def first_deliveries(
+    draft: Draft, table: str, rows: DataFrame, scratch: Scratch, key: Sequence[str] = _LISTING_KEY
+) -> DataFrame:
+    """The rows that a table does not hold yet.
 
-def append_once(draft: Draft, table: str, listings: DataFrame) -> None:
-    """Add distinct listings to a table, leaving out those that an earlier batch delivered."""
-    draft.append(table, first_deliveries(draft, table, listings), by_day=True)
+    A repeat falls on the day of its original, so only the batch's own days are searched. Staging
+    the batch's keys lets Spark broadcast them when they are few, instead of shuffling those days.
+    """
+    if not draft.has(table):
+        return rows
+    keys = scratch.stage(rows.select(*key, DAY))
+    repeats = rows_matching(draft.read(table, days_in(keys)), keys, list(key))
+    return rows.join(repeats, list(key), "left_anti").select(rows.columns)

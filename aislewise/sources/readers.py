@@ -1,7 +1,6 @@
 """Read tables against their declared schemas, at once or as a stream."""
 
 from collections.abc import Iterable
-from functools import partial
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -10,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aislewise.session import run_together
+from aislewise.schemas import TABLES, SchemaError, require_columns
 from aislewise.sources.files import SharedPath
-from aislewise.sources.schemas import TABLES, SchemaError, require_columns
 
 # Text formats carry no types: they are parsed by the declared schema and fail where they break it.
 _TEXT_FORMATS = {
@@ -28,6 +26,12 @@ _TEXT_FORMATS = {
 }
 FORMATS = ("parquet", "orc", *_TEXT_FORMATS)
 
+# A backlog is consumed in batches of this size, so that a failure loses little work.
+_BATCH_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
+
+# By default, Spark would skip a late file that is stamped a week earlier than the newest one.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # What reading a missing or damaged table can raise.
 READ_ERRORS = (SchemaError, PySparkException, Py4JJavaError)
 
@@ -63,23 +67,22 @@ def read_table(
     return read_files(spark, table_path(folder, table, file_format), TABLES[table], file_format)
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    """Read several of the declared tables from a data folder, in the order given."""
-    return run_together(spark, *(partial(read_table, spark, folder, table) for table in tables))
-
-
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder of arriving Parquet files, or replay a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if SharedPath(spark, path).is_file():
+    """Follow a folder of arriving Parquet files, or replay a single file, as a stream.
+
+    Raises `SchemaError` if the files that have arrived so far do not fit the schema.
+    """
+    source = SharedPath(spark, path)
+    if source.is_file() or source.last_name("*.parquet"):
+        read_files(spark, path, schema)
+    if source.is_file():
         # A file stream takes a folder or a pattern, so the file's name is made a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _BATCH_LIMIT
+    return spark.readStream.schema(schema).options(**limit, **_ANY_FILE_AGE).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

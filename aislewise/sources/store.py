@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.operators.rows import replace_rows
+from aislewise.rows import replace_rows
+from aislewise.schemas import SchemaError
 from aislewise.session import run_together
 from aislewise.sources.files import SharedPath
 from aislewise.sources.readers import small_table
-from aislewise.sources.schemas import SchemaError
 
 log = logging.getLogger(__name__)
 

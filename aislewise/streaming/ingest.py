@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from aislewise.operators import clean, extract
 from aislewise.plans.etl import set_aside
 from aislewise.plans.load import LoadOptions, clean_and_merge, quarantine
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.session import run_together
 from aislewise.sources.deliveries import append_once
-from aislewise.sources.schemas import CATALOG_TABLES
 from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Draft
 

@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from aislewise.analytics import offers
-from aislewise.operators import merge
 from aislewise.operators.clean import accepted
-from aislewise.operators.rows import union_all
+from aislewise.operators.merge import newer_than_stored
 from aislewise.quality.crawl import hourly_quality, listing_faults
+from aislewise.rows import rows_matching, union_all
+from aislewise.schemas import PRODUCT_KEY
 from aislewise.session import run_together
-from aislewise.sources.deliveries import first_deliveries, stored_days
-from aislewise.sources.schemas import PRODUCT_KEY
+from aislewise.sources.deliveries import first_deliveries
 from aislewise.sources.scratch import Scratch
-from aislewise.sources.store import Draft
+from aislewise.sources.store import Draft, days_in
 
 
 def watch_quality(raw: DataFrame, draft: Draft) -> None:
@@ -22,7 +22,8 @@ def watch_quality(raw: DataFrame, draft: Draft) -> None:
     The narrow table `counted_listings` remembers them, so that a repeat is not counted again.
     """
     with Scratch(draft.spark) as scratch:
-        new = scratch.stage(first_deliveries(draft, "counted_listings", listing_faults(raw)))
+        faults = listing_faults(raw)
+        new = scratch.stage(first_deliveries(draft, "counted_listings", faults, scratch))
         hours = hourly_quality(_with_earlier(new, draft, "hourly_quality"))
         run_together(
             draft.spark,
@@ -37,7 +38,7 @@ def watch_price_drops(raw: DataFrame, draft: Draft, products: DataFrame) -> None
         best = scratch.stage(offers.best_offers(accepted(raw)))
         drops = offers.price_drops(best, products)
         draft.declare("price_drops", drops.schema)
-        earlier = stored_days(draft, "price_drops", best)
+        earlier = draft.read("price_drops", days_in(best))
         draft.replace_days("price_drops", offers.deepest_drops(drops.unionByName(earlier)))
 
 
@@ -60,10 +61,10 @@ def _update_standings(listed: DataFrame, draft: Draft, scratch: Scratch) -> Data
     if not draft.has("standings"):
         draft.replace("standings", listed)
         return offers.totals_of(listed)
-    concerned = scratch.stage(merge.rows_matching(draft.read("standings"), listed, PRODUCT_KEY))
-    newer = scratch.stage(merge.newer_than_stored(listed, concerned, PRODUCT_KEY))
+    concerned = scratch.stage(rows_matching(draft.read("standings"), listed, PRODUCT_KEY))
+    newer = scratch.stage(newer_than_stored(listed, concerned, PRODUCT_KEY))
     draft.upsert("standings", newer, PRODUCT_KEY)
-    replaced = merge.rows_matching(concerned, newer, PRODUCT_KEY)
+    replaced = rows_matching(concerned, newer, PRODUCT_KEY)
     return offers.totals_of(newer).unionByName(offers.negated(offers.totals_of(replaced)))
 
 

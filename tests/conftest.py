@@ -7,8 +7,8 @@ import pytest
 
 from aislewise.plans.load import LoadOptions, load_listings
 from aislewise.plans.setup import import_tables
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.session import build_session
-from aislewise.sources.schemas import CATALOG_TABLES
 from tests.support.awkward import awkward_tables
 from tests.support.tables import frame, instant, write_folder
 

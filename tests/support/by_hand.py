@@ -9,7 +9,7 @@ from fractions import Fraction
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, SubElement
 
-from aislewise.sources.schemas import RECORD_FIELDS
+from aislewise.schemas import RECORD_FIELDS
 
 _VOID_TAGS = "area base br col embed hr img input link meta source track wbr".split()
 _TEXT = "#text"

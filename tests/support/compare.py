@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aislewise.queries import plain_sql
+from aislewise.schemas import TABLES
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.schemas import TABLES
 
 
 def run_plain_sql(name: str, data_dir: str) -> pa.Table:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from aislewise.sources.schemas import TABLES
+from aislewise.schemas import TABLES
 
 
 def day(number: int) -> date:

@@ -91,6 +91,17 @@ def test_a_trained_model_predicts_later(run, data_dir, location, tmp_path):
     assert "predicted" in run("predict", "price", location, tmp_path / "model")
 
 
+def test_a_query_follows_a_working_catalog(spark, run, data_dir, location, tmp_path):
+    def published_duplicates():
+        run("query", "duplicate_products", location, "--publish-at", tmp_path / "out")
+        return open_version(spark, str(tmp_path / "out")).read("duplicate_products").count()
+
+    run("import", data_dir, location)
+    assert published_duplicates() == 1
+    run("repair", location)
+    assert published_duplicates() == 0
+
+
 def test_a_query_never_overwrites_its_target(spark, run, data_dir, location):
     run("query", "duplicate_products", data_dir, "--write-to", location)
     run("query", "orphaned_metrics", data_dir, "--write-to", location, exit_code=1)

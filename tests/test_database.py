@@ -1,4 +1,4 @@
-"""Importing over JDBC, from the in-memory Derby that ships with Spark; it needs no server."""
+"""Import and export over JDBC, with the in-memory Derby of Spark, which needs no server."""
 
 from datetime import date
 from decimal import Decimal
@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislewise.cli import main
+from aislewise.schemas import SchemaError
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.database import read_database
-from aislewise.sources.schemas import SchemaError
+from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same_catalog
 
 # The catalog with the narrow ids and the integer flag that a database usually has.
 TABLE_DEFINITIONS = {
@@ -26,15 +28,16 @@ TABLE_DEFINITIONS = {
 
 
 @pytest.fixture
-def url():
+def url(spark, tmp_path):
+    system = spark.sparkContext._jvm.java.lang.System
+    system.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     return f"jdbc:derby:memory:{uuid4().hex};create=true"
 
 
 @pytest.fixture
-def execute(spark, url, tmp_path):
-    java = spark.sparkContext._jvm.java
-    java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    connection = java.sql.DriverManager.getConnection(url)
+def execute(spark, url):
+    """Create the four tables, and return a function that runs further statements."""
+    connection = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
     statement = connection.createStatement()
     for table, columns in TABLE_DEFINITIONS.items():
         statement.execute(f"CREATE TABLE {table} ({columns})")
@@ -67,3 +70,9 @@ def test_a_missing_column_is_named(spark, url, execute):
     execute("ALTER TABLE products DROP COLUMN url")
     with pytest.raises(SchemaError, match="products: missing columns: url"):
         read_database(spark, url)
+
+
+def test_an_export_reads_back_unchanged_and_is_never_overwritten(spark, url, location, store):
+    store(**awkward_tables())
+    assert [main(["export-database", location, url], spark) for _ in range(2)] == [0, 1]
+    assert_same_catalog(read_database(spark, url), Catalog.open(spark, location))

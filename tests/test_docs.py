@@ -6,6 +6,16 @@ from pathlib import Path
 from aislewise.queries.index import QUERIES
 
 ROOT = Path(__file__).parents[1]
+LIBRARY = ROOT / "aislewise"
+
+
+def test_packages_build_only_on_those_that_the_readme_lists_before_them():
+    _, _, development = (ROOT / "README.md").read_text(encoding="utf-8").partition("| Package |")
+    packages = re.findall(r"`(\w+)`", development.partition("\n\n")[0])
+    for position, package in enumerate(packages):
+        for file in [*LIBRARY.glob(f"{package}.py"), *LIBRARY.glob(f"{package}/*.py")]:
+            imported = re.findall(r"from aislewise(?:\.| import )(\w+)", file.read_text("utf-8"))
+            assert set(imported) <= set(packages[: position + 1]), file
 
 
 def test_every_named_query_is_listed_with_its_summary():

@@ -164,6 +164,13 @@ def test_etl_counts_its_stages_and_quarantines_refused_cards(spark, location):
     assert reasons == {"price_overflow", "missing_product_id", "missing_name"}
 
 
+def test_loading_pages_again_sets_nothing_aside_twice(spark, location):
+    pages = frame(spark, "listing_pages", ODD_PAGES)
+    runs = [run_etl(pages, location, LoadOptions(instant(20))).load.after for _ in range(2)]
+    for table in ("failed_pages", "quarantined_cards"):
+        assert_same_rows(*(records(published.read(table)) for published in runs))
+
+
 def test_a_page_that_is_not_valid_utf_8_is_still_read(spark):
     # Made up: a page that was sent in another encoding.
     html = F.lit(card("A", "Café").encode("latin-1")).cast("string")

@@ -9,7 +9,7 @@ from aislewise.plans.ingest import ingest_lines
 from aislewise.plans.load import LoadOptions
 from aislewise.queries.listings import ingest_json_listings
 from aislewise.queries.loading import load_json_listings
-from aislewise.sources.schemas import CATALOG_TABLES
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.sources.store import Run
 from tests.support.by_hand import judge_line, line_record
 from tests.support.compare import assert_matches_sql, assert_same_rows, records

@@ -6,8 +6,8 @@ from aislewise.plans.load import LoadOptions
 from aislewise.plans.restart_drill import rehearse_restart
 from aislewise.plans.setup import create_catalog
 from aislewise.plans.upkeep import purge_placeholders
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.sources.catalog import Catalog
-from aislewise.sources.schemas import CATALOG_TABLES
 from aislewise.sources.store import Run, open_version
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_catalog, assert_same_rows, records

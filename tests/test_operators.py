@@ -14,7 +14,7 @@ from aislewise.functions.statistics import co_moment, rounded_quotient
 from aislewise.operators.clean import accepted
 from aislewise.operators.components import linked_groups
 from aislewise.operators.quantiles import QUARTILES, price_quantiles
-from aislewise.operators.rows import with_new_ids
+from aislewise.rows import with_new_ids
 from aislewise.sources.readers import read_table, small_table
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import listing, write_folder

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from aislewise import rules
 from aislewise.operators.clean import parse_field
 from tests.support import by_hand
 from tests.support.awkward import PRICE_TEXTS, RATING_TEXTS, REVIEW_TEXTS
@@ -68,6 +69,14 @@ def test_ratings(spark):
     assert parse(spark, "avg_rating", list(expected)) == expected
 
 
+def test_the_patterns_agree_with_the_declared_bounds(spark):
+    cent = Decimal("0.01")
+    bounds = {"price": rules.MAX_PRICE - cent, "avg_rating": rules.MAX_RATING}
+    for field, greatest in bounds.items():
+        parsed = parse(spark, field, [str(greatest), str(greatest + cent)])
+        assert {value for value, _ in parsed.values()} == {greatest, None}
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("field", by_hand.READERS)
 def test_random_texts_read_as_in_exact_arithmetic(spark, configure, field, ansi):

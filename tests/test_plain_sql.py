@@ -1,15 +1,38 @@
 """Each query against the plain SQL that defines it: on sample, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from aislewise.queries import plain_sql
 from aislewise.queries.index import QUERIES
+from aislewise.session import run_together
 from tests.support.compare import assert_matches_sql, records
 
 
+@pytest.fixture
+def on_every_folder(spark, data_dirs):
+    """Run a check on all three data folders. Small queries mostly wait, so they run together."""
+
+    def run_one(check, kind, data_dir):
+        try:
+            check(data_dir)
+        except Exception as error:
+            error.add_note(f"on the {kind} tables")
+            raise
+
+    def run_all(check):
+        run_together(spark, *(partial(run_one, check, *folder) for folder in data_dirs.items()))
+
+    return run_all
+
+
 @pytest.mark.parametrize("name", [name for name in plain_sql.names() if name in QUERIES])
-def test_query_returns_what_its_sql_states(spark, any_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_dir), name, any_dir)
+def test_query_returns_what_its_sql_states(spark, on_every_folder, name):
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    on_every_folder(check)
 
 
 @pytest.mark.parametrize(
@@ -21,13 +44,16 @@ def test_query_returns_what_its_sql_states(spark, any_dir, name):
     ],
 )
 def test_merge_keeps_stored_ids_and_puts_new_ones_above(
-    spark, any_dir, name, definition, id_column
+    spark, on_every_folder, name, definition, id_column
 ):
-    merged = QUERIES[name](spark, any_dir)
-    assert_matches_sql(merged.drop(id_column), definition, any_dir)
-
-    stored_ids = {row[id_column]: row["stored_id"] for row in records(merged)}
-    greatest_stored = max(filter(None, stored_ids.values()), default=0)
-    assert len(stored_ids) == merged.count()
-    for row_id, stored_id in stored_ids.items():
-        assert row_id > greatest_stored if stored_id is None else row_id == stored_id
+    def check(data_dir):
+        merged = QUERIES[name](spark, data_dir)
+        assert_matches_sql(merged.drop(id_column), definition, data_dir)
+
+        stored_ids = {row[id_column]: row["stored_id"] for row in records(merged)}
+        greatest_stored = max(filter(None, stored_ids.values()), default=0)
+        assert len(stored_ids) == merged.count()
+        for row_id, stored_id in stored_ids.items():
+            assert row_id > greatest_stored if stored_id is None else row_id == stored_id
+
+    on_every_folder(check)

@@ -19,9 +19,9 @@ from aislewise.queries.analytics import (
     run_current_analytics,
 )
 from aislewise.queries.quality import validation_report_text
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_table
-from aislewise.sources.schemas import CATALOG_TABLES
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, records, run_plain_sql
 from tests.support.tables import (

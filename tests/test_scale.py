@@ -7,12 +7,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from aislewise.analytics.facts import product_facts
 from aislewise.operators import clean, merge
 from aislewise.operators.names import resolve_ids
-from aislewise.operators.rows import replace_rows, top_per_group
 from aislewise.plans.load import LoadOptions, load_listings
 from aislewise.quality.catalog import brand_agreement
 from aislewise.queries.index import QUERIES
+from aislewise.rows import replace_rows, top_per_group
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_table
 from aislewise.sources.scratch import stage
@@ -109,6 +110,16 @@ def test_a_hot_company_is_split_when_joined_by_id(as_if_large, companies, hot_pr
     assert "skew=true" in plan_of(brand_agreement(companies, hot_products))
 
 
+def test_a_repeated_product_id_is_split_when_it_meets_its_snapshots(
+    spark, sample_dir, as_if_large, hot_products, plan_of
+):
+    repeated = hot_products.withColumns(
+        {"product_id": F.col("company"), "category_id": F.col("id"), "price": F.col("id")}
+    )
+    facts = product_facts(repeated, read_table(spark, sample_dir, "product_metrics"))
+    assert "skew=true" in plan_of(facts.groupBy("company_id").sum("snapshots", "price"))
+
+
 def test_hot_names_are_split_when_they_are_resolved(as_if_large, companies, hot_products, plan_of):
     listings = hot_products.select("product_id", "company", F.col("company").alias("category"))
     resolved = resolve_ids(listings, companies.toDF("category_id", "category_name"), companies)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from aislewise.plans.setup import create_catalog, describe_catalog, import_tables
 from aislewise.quality.columns import column_profile
 from aislewise.queries.loading import setup_catalog
+from aislewise.schemas import CATALOG_TABLES, PRODUCTS, SchemaError
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_files, read_table
-from aislewise.sources.schemas import CATALOG_TABLES, PRODUCTS, SchemaError
 from aislewise.sources.store import open_version, publish_table
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, records

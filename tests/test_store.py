@@ -6,9 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from aislewise.schemas import SchemaError
 from aislewise.sources.readers import small_table
 from aislewise.sources.retention import unused_folders
-from aislewise.sources.schemas import SchemaError
 from aislewise.sources.scratch import Scratch, shared_folder
 from aislewise.sources.store import Run, open_version, publish_table
 from tests.support.tables import day

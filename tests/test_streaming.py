@@ -1,5 +1,6 @@
 """Streams give the same tables however they are cut into batches, ordered or interrupted."""
 
+import os
 import random
 from functools import partial
 
@@ -11,16 +12,16 @@ from pyspark.sql import functions as F
 from aislewise.functions.text import name_key
 from aislewise.operators.names import with_names
 from aislewise.plans.setup import import_tables
+from aislewise.schemas import RAW_LISTINGS, TABLES, SchemaError
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import stream_files
-from aislewise.sources.schemas import TABLES
 from aislewise.sources.store import Draft
 from aislewise.streaming import ingest, monitors
 from aislewise.streaming.runner import catch_up
 from tests.support.awkward import awkward_tables
 from tests.support.by_hand import fold
 from tests.support.compare import assert_same_rows, records, run_plain_sql
-from tests.support.tables import arrow_table, card, listing, page, write_folder
+from tests.support.tables import arrow_table, card, instant, listing, page, write_folder
 
 TABLE_ROWS = awkward_tables(seed=2)
 
@@ -73,6 +74,11 @@ def check(data_dir):
     return compare
 
 
+@pytest.fixture(params=[0, 100], ids=["merged at once", "kept beside the table"])
+def either_way_of_upserting(request, monkeypatch):
+    monkeypatch.setattr("aislewise.sources.store._MOST_RECENT_SHARE", request.param)
+
+
 def disordered_batches():
     """Three batches in no order, an empty one, and one made up of repeats."""
     rows = TABLE_ROWS["raw_listings"]
@@ -85,6 +91,7 @@ def test_each_listing_is_routed_once(consume, check):
     check(published.read("quarantined_listings"), "quarantine_listings")
 
 
+@pytest.mark.usefixtures("either_way_of_upserting")
 def test_the_catalog_ends_as_after_one_load(spark, location, data_dir, stored, consume, check):
     import_tables(spark, stored.tables(), location)
     published = consume(ingest.load_catalog)
@@ -116,6 +123,7 @@ def test_price_drops(stored, consume, check):
     check(published.read("price_drops"), "stream_price_drops")
 
 
+@pytest.mark.usefixtures("either_way_of_upserting")
 def test_category_figures(stored, consume, check):
     published = consume(partial(monitors.watch_categories, categories=stored.categories))
     check(published.read("category_figures"), "stream_category_insights")
@@ -140,3 +148,20 @@ def test_each_page_is_extracted_once(consume):
     assert sorted(cards) == [(1, "C"), (2, "A"), (4, "A"), (4, "B")]
     assert [row.page_id for row in published.read("quarantined_cards").collect()] == [1]
     assert [row.page_id for row in published.read("failed_pages").collect()] == [3]
+
+
+def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, tmp_path, location):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    source = stream_files(spark, str(inbox), RAW_LISTINGS)
+    for seq, stamped_on in enumerate([400, 1]):
+        file = inbox / f"{seq}.parquet"
+        pq.write_table(arrow_table("raw_listings", [listing(seq)]), file)
+        os.utime(file, (instant(stamped_on).timestamp(),) * 2)
+        published = catch_up(source, ingest.route_listings, location, "test")
+    assert published.read("clean_listings").count() == 2
+
+
+def test_a_stream_of_other_columns_does_not_start(spark, data_dir):
+    with pytest.raises(SchemaError, match="ingest_seq is missing"):
+        stream_files(spark, f"{data_dir}/products.parquet", RAW_LISTINGS)
