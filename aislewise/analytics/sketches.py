@@ -1,5 +1,7 @@
 """Distinct products and companies over any range of days, from one small summary per day."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,22 +30,18 @@ def daily_summaries(listings: DataFrame) -> DataFrame:
     )
 
 
-def estimates() -> list[Column]:
-    """Aggregates that combine any rows of `daily_summaries` into counts."""
-    return [
-        F.sum("listings").alias("listings"),
-        F.hll_sketch_estimate(F.hll_union_agg("products")).alias("distinct_products"),
-        F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("distinct_companies"),
-    ]
+def distinct_counts_between(summaries: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One row of counts for a range of days, both ends included, from `daily_summaries` alone."""
+    return summaries.where(F.col("snapshot_date").between(first_day, last_day)).agg(*_estimates())
 
 
 def distinct_counts(summaries: DataFrame) -> DataFrame:
-    """The `estimates` for each day, each Monday-to-Sunday week and the whole time."""
+    """The counts for each day, each Monday-to-Sunday week and the whole time."""
     day, monday = F.col("snapshot_date"), F.col("monday")
     periods = (
         summaries.withColumns({"monday": week_start(day), "first_day": day})
         .rollup(monday, day)
-        .agg(F.min("first_day").alias("first_day"), *estimates())
+        .agg(F.min("first_day").alias("first_day"), *_estimates())
     )
     grain = F.when(day.isNotNull(), "day").when(monday.isNotNull(), "week").otherwise("all")
     return periods.select(
@@ -53,3 +51,11 @@ def distinct_counts(summaries: DataFrame) -> DataFrame:
         "distinct_products",
         "distinct_companies",
     )
+
+
+def _estimates() -> list[Column]:
+    return [
+        F.coalesce(F.sum("listings"), F.lit(0)).alias("listings"),
+        F.hll_sketch_estimate(F.hll_union_agg("products")).alias("distinct_products"),
+        F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("distinct_companies"),
+    ]

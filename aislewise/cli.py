@@ -15,9 +15,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.analytics.facts import product_facts
 from aislewise.models.predictors import PREDICTORS
 from aislewise.operators.extract import DEFAULT_HOST
-from aislewise.plans import analyse, etl, ingest, load, predict, refresh, setup, upkeep, validate
+from aislewise.plans import analyse, etl, fit, ingest, load, refresh, setup, upkeep, validate
 from aislewise.queries.index import QUERIES
 from aislewise.schemas import LISTING_LINES, LISTING_PAGES, RAW_LISTINGS, SchemaError
 from aislewise.session import build_session
@@ -208,17 +209,25 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 @_command("train", "field", "catalog", "model")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model that fills in a product field, and show how it does on held-out products."""
-    published = predict.train_predictor(PREDICTORS[args.field], _examples(spark, args), args.model)
+    published = fit.train_predictor(PREDICTORS[args.field], _examples(spark, args), args.model)
     _show(published.read("evaluation"))
 
 
 @_command("predict", "field", "catalog", "model", "--write-to")
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Predict a field of every product with a model that was trained before."""
-    rows = predict.apply_predictor(PREDICTORS[args.field], _examples(spark, args), args.model)
+    rows = fit.apply_predictor(PREDICTORS[args.field], _examples(spark, args), args.model)
     _deliver(rows, args.write_to)
 
 
+@_command("cluster", "catalog", "output")
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Group the companies by rating, reviews and price, and show the centres of the groups."""
+    catalog = Catalog.open(spark, args.catalog)
+    facts = product_facts(catalog.products, catalog.product_metrics)
+    _show(fit.publish_clusters(catalog.companies, facts, args.output).read("centres"))
+
+
 @_command("purge", "catalog")
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Delete stand-in products, companies and categories."""

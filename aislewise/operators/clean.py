@@ -69,8 +69,7 @@ def loadable(raw: DataFrame) -> DataFrame:
 
 def accepted(raw: DataFrame) -> DataFrame:
     """The records fit to load, cleaned. Repeated deliveries stay, so this needs no shuffle."""
-    still_raw = (field for field in RECORD_FIELDS if field != "product_id")
-    return with_featured_flag(with_cleaned(loadable(raw), *still_raw))
+    return _finish_cleaning(loadable(raw))
 
 
 def refused(raw: DataFrame) -> DataFrame:
@@ -86,12 +85,13 @@ def once_each(listings: DataFrame, *columns: str | Column) -> DataFrame:
 
 def clean_listings(raw: DataFrame) -> DataFrame:
     """Every accepted listing once, cleaned and typed."""
-    return once_each(accepted(raw), "scraped_at", "snapshot_date", *RECORD_FIELDS, "is_featured")
+    # After the shuffle that removes repeats, the work is even however uneven the files were.
+    return _finish_cleaning(once_each(loadable(raw), "scraped_at", "snapshot_date", *RECORD_FIELDS))
 
 
 def clean_listing_text(raw: DataFrame) -> DataFrame:
     """Every listing's six text fields with white space and nulls normalised."""
-    return once_each(with_cleaned(raw, *TEXT_FIELDS), *TEXT_FIELDS)
+    return with_cleaned(once_each(raw, *TEXT_FIELDS), *TEXT_FIELDS)
 
 
 def parse_field(raw: DataFrame, field: str) -> DataFrame:
@@ -99,3 +99,8 @@ def parse_field(raw: DataFrame, field: str) -> DataFrame:
     parse, outcome = NUMERIC_FIELDS[field]
     parsed = raw.select("ingest_seq", F.col(field).alias("text"), parse(F.col(field)).alias(field))
     return once_each(parsed, field, outcome(F.col("text"), F.col(field)).alias("outcome"))
+
+
+def _finish_cleaning(loadable_rows: DataFrame) -> DataFrame:
+    still_raw = (field for field in RECORD_FIELDS if field != "product_id")
+    return with_featured_flag(with_cleaned(loadable_rows, *still_raw))

@@ -1,4 +1,4 @@
-"""Train a predictor, judge it on held-out products, and keep it for later batches."""
+"""Fit models to the catalog, and publish them with what is needed to judge and reuse them."""
 
 import logging
 
@@ -6,10 +6,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.analytics.companies import company_performance
+from aislewise.models.clusters import cluster_companies
 from aislewise.models.holdout import with_holdout
 from aislewise.models.predictors import Predictor
 from aislewise.session import run_together
-from aislewise.sources.store import Version, open_version
+from aislewise.sources.store import Version, open_version, publish_tables
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +46,12 @@ def apply_predictor(predictor: Predictor, rows: DataFrame, location: str) -> Dat
     return predictor.predict(PipelineModel.load(path), rows)
 
 
+def publish_clusters(companies: DataFrame, facts: DataFrame, location: str) -> Version:
+    """Cluster the companies, and publish their `members`, the `centres` and the `scaling`."""
+    clustering = cluster_companies(company_performance(companies, facts))
+    return publish_tables(companies.sparkSession, location, **clustering._asdict())
+
+
 def _evaluate(predictor: Predictor, predictions: DataFrame) -> DataFrame:
     training = predictions.where(F.col("label").isNotNull() & ~F.col("held_out"))
     held_out = predictions.where("held_out")

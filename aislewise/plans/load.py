@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators import clean, merge
-from aislewise.operators.names import NAME_TABLES, NameTable, new_names, resolve_ids
+from aislewise.operators.names import NAME_TABLES, NameTable, new_names, resolve_ids, with_names
 from aislewise.rows import replace_rows, union_all
 from aislewise.schemas import CATALOG_TABLES, METRIC_KEY, PRODUCT_KEY, id_column
 from aislewise.session import run_together
@@ -64,6 +64,13 @@ class LoadResult(NamedTuple):
             {"stored_id": F.when(was_stored, row_id), "action": action.otherwise("kept")}
         )
 
+    def named_products(self) -> DataFrame:
+        """The `rows` of the products, one per product id, with their category and company name."""
+        products = self.rows("products")
+        if _may_repeat_ids(products):
+            products = merge.current_products(products)
+        return with_names(products, self.after.read("categories"), self.after.read("companies"))
+
     def summary(self) -> DataFrame:
         """Per table, the rows before and after, and how many were inserted, updated or dropped."""
         action = F.col("action")
@@ -121,6 +128,11 @@ def merge_listings(raw: DataFrame, draft: Draft, options: LoadOptions) -> None:
         _Merge(draft, options, scratch).run(raw)
 
 
+def _may_repeat_ids(products: DataFrame) -> bool:
+    """Only an imported table can repeat a product id; the first load rewrites it without them."""
+    return _LOAD_NO not in products.columns
+
+
 @dataclass
 class _Merge:
     """The steps of `merge_listings`, and what they share."""
@@ -164,8 +176,7 @@ class _Merge:
 
     def _merge_products(self, listed: DataFrame) -> None:
         stored = self.draft.read("products")
-        # Only an imported table can repeat a product id. The first load rewrites it without them.
-        is_first_load = _LOAD_NO not in stored.columns
+        is_first_load = _may_repeat_ids(stored)
         if is_first_load:
             stored = merge.current_products(stored)
 

@@ -108,8 +108,7 @@ def upsert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products after the listings are merged in, each with what the load did to it."""
     result = _load_into_copy(spark, data_dir, "categories", "companies", "products")
-    names = map(result.after.read, ("categories", "companies"))
-    return with_names(result.rows("products"), *names).select(
+    return result.named_products().select(
         "product_id", "id", "stored_id", *NAMED_PRODUCT, "created_at", "updated_at", "action"
     )
 

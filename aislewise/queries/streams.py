@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.operators.merge import METRIC_FIELDS
-from aislewise.operators.names import with_names
 from aislewise.plans.load import LoadResult
 from aislewise.queries.inputs import stored, working_copy
 from aislewise.queries.loading import NAMED_PRODUCT
@@ -42,9 +41,7 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of a copy of the catalog that the arriving listings keep up to date."""
     result = _stream_into_copy(spark, data_dir, "categories", "companies", "products")
-    names = map(result.after.read, ("categories", "companies"))
-    products = with_names(result.rows("products"), *names)
-    return products.select("product_id", "stored_id", *NAMED_PRODUCT)
+    return result.named_products().select("product_id", "stored_id", *NAMED_PRODUCT)
 
 
 def stream_upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from aislewise.cli import main
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.store import open_version
+from tests.support.awkward import awkward_tables
 from tests.support.compare import records
 from tests.support.tables import card, instant, line, listing, metric, page, product, write_folder
 
@@ -91,6 +92,15 @@ def test_a_trained_model_predicts_later(run, data_dir, location, tmp_path):
     assert "predicted" in run("predict", "price", location, tmp_path / "model")
 
 
+def test_clusters_are_published_with_centres_and_scaling(spark, run, location, store, tmp_path):
+    store(**awkward_tables())
+    run("cluster", location, tmp_path / "out")
+    published = open_version(spark, str(tmp_path / "out"))
+    sizes = [centre.companies for centre in published.read("centres").collect()]
+    assert (len(sizes), sum(sizes)) == (4, published.read("members").count())
+    assert published.read("scaling").count() == 3
+
+
 def test_a_query_follows_a_working_catalog(spark, run, data_dir, location, tmp_path):
     def published_duplicates():
         run("query", "duplicate_products", location, "--publish-at", tmp_path / "out")

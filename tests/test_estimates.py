@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from aislewise.analytics import correlation
+from aislewise.analytics import correlation, sketches
+from aislewise.operators.clean import accepted
 from aislewise.queries.analytics import approx_price_quantiles, price_rating_rows, scatter_sample
 from aislewise.queries.history import approx_distinct_counts
 from tests.support.compare import assert_same_rows, records, run_plain_sql
+from tests.support.tables import day, frame, listing
 
 
 def test_distinct_counts_are_close_and_listings_exact(spark, any_dir):
@@ -21,6 +23,18 @@ def test_distinct_counts_are_close_and_listings_exact(spark, any_dir):
             assert estimate[count] == pytest.approx(row[count], rel=0.05, abs=2)
 
 
+def test_any_range_of_days_is_counted_from_the_summaries(spark):
+    rows = [
+        listing(1, "A", on=1, company="Early"),
+        listing(2, "B", on=2),
+        listing(3, "B", on=3, company="VÉLORA"),
+        listing(4, "C", on=3, company=""),
+    ]
+    summaries = sketches.daily_summaries(accepted(frame(spark, "raw_listings", rows + rows)))
+    assert sketches.distinct_counts_between(summaries, day(2), day(3)).first() == (3, 2, 1)
+    assert sketches.distinct_counts_between(summaries, day(4), day(9)).first() == (0, 0, 0)
+
+
 def test_estimated_quartiles_are_prices_of_nearly_the_right_rank(spark, any_dir):
     prices_in = defaultdict(list)
     for row in run_plain_sql("priced_products", any_dir).to_pylist():

@@ -62,6 +62,7 @@ def test_a_batch_without_an_accepted_listing_only_fills_the_quarantine(store, lo
     result = load([listing(1, name=" ")])
     for table in CATALOG_TABLES:
         assert result.after.paths(table) == result.before.paths(table)
+    assert [row.id for row in result.named_products().collect()] == [2]
     [refused] = result.after.read("quarantined_listings").collect()
     assert (refused.reason, refused.name, refused.price) == ("missing_name", " ", "$10.00")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aislewise.models.clusters import cluster_companies
 from aislewise.models.holdout import with_holdout
 from aislewise.models.predictors import CategoryPredictor, PricePredictor
-from aislewise.plans.predict import apply_predictor, train_predictor
+from aislewise.plans.fit import apply_predictor, train_predictor
 from aislewise.queries import models
 from aislewise.sources.readers import read_table, small_table
 from tests.support.compare import run_plain_sql
