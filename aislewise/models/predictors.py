@@ -151,7 +151,8 @@ class PricePredictor(Predictor):
         return [_ridge(rows)]
 
     def baseline(self, training: DataFrame) -> DataFrame:
-        return price_quantiles(training, "held_out", MEDIAN).select(*MEDIAN)
+        as_one_group = training.withColumn("group", F.lit("all"))
+        return price_quantiles(as_one_group, "group", MEDIAN).select(*MEDIAN)
 
     def score(self, predicted: Column) -> Column:
         return F.avg(F.abs(F.ln(predicted / F.col("label"))))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from aislewise.analytics import categories, companies, correlation, prices, profile
 from aislewise.analytics.facts import latest_state, product_facts
 from aislewise.analytics.findings import as_figures, report_findings
-from aislewise.reports.analytics import analytics_report, reported_rows
+from aislewise.reports.analytics import FIGURE_TABLES, analytics_report, reported_rows
 from aislewise.reports.files import attach_report
 from aislewise.rows import union_all
 from aislewise.session import run_together
@@ -17,18 +17,6 @@ from aislewise.sources.catalog import Catalog
 from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Draft, Version, open_version
 
-# The results that the report draws its figures from, each with the column that names its rows.
-_SECTIONS = {
-    "basic_profile": None,
-    "category_distribution": "category_name",
-    "price_rating_insights": "category_name",
-    "category_summary": None,
-    "correlation_summary": None,
-    "segment_stats": "price_segment",
-    "company_insights": "company_name",
-    "company_highlights": None,
-}
-
 
 class Analysis(NamedTuple):
     """The report, and the published tables: one per analysis, and all numbers as `figures`."""
@@ -122,5 +110,5 @@ def _written(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
 def _figures(results: Version) -> DataFrame:
     return union_all(
         as_figures(reported_rows(results.read(section)), section, item)
-        for section, item in _SECTIONS.items()
+        for section, item in FIGURE_TABLES.items()
     )

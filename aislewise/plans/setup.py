@@ -18,8 +18,10 @@ from aislewise.sources.store import DAY, Draft, Version, open_version
 def create_catalog(spark: SparkSession, location: str) -> Version:
     """Publish four empty tables at `location`, in place of whatever was published there."""
     draft = open_version(spark, location).blank_draft()
-    draft.replace_all({name: small_table(spark, [], s) for name, s in CATALOG_TABLES.items()})
+    empty = {table: small_table(spark, [], schema) for table, schema in CATALOG_TABLES.items()}
+    draft.replace_all(empty)
     for table, schema in CATALOG_TABLES.items():
+        # Reading a table back fails, naming the fault, unless it is there as declared.
         read_files(spark, *draft.paths(table), schema)
     return draft.publish()
 

@@ -20,6 +20,19 @@ from aislewise.reports.layout import (
 from aislewise.session import run_together
 from aislewise.sources.store import Version
 
+# The results that the report draws its figures from, each with the column that names its rows.
+FIGURE_TABLES = {
+    "basic_profile": None,
+    "category_distribution": "category_name",
+    "price_rating_insights": "category_name",
+    "category_summary": None,
+    "correlation_summary": None,
+    "segment_stats": "price_segment",
+    "company_insights": "company_name",
+    "company_highlights": None,
+}
+_SHOWN_TABLES = (*FIGURE_TABLES, "report_findings")
+
 _REPORTED_PLACES = 10
 _COEFFICIENT = "{:+.3f}"
 
@@ -42,23 +55,20 @@ def reported_rows(result: DataFrame) -> DataFrame:
 
 def analytics_report(results: Version, written_at: datetime) -> str:
     """Lay out the tables of an analytics run. It reads at most ten rows of each."""
+    fetches = (reported_rows(results.read(name)).collect for name in _SHOWN_TABLES)
+    rows = dict(zip(_SHOWN_TABLES, run_together(results.spark, *fetches)))
     sections = {
-        "Profile": (_profile, "basic_profile"),
-        "Largest categories": (_distribution, "category_distribution"),
-        "Prices and ratings by category": (_prices, "price_rating_insights", "category_summary"),
-        "Correlation of price and rating": (_correlation, "correlation_summary", "segment_stats"),
-        "Largest companies": (_companies, "company_insights", "company_highlights"),
-        "Findings": (_findings, "report_findings"),
+        "Profile": _profile(*rows["basic_profile"]),
+        "Largest categories": _distribution(rows["category_distribution"]),
+        "Prices and ratings": _prices(rows["price_rating_insights"], *rows["category_summary"]),
+        "Correlation": _correlation(*rows["correlation_summary"], rows["segment_stats"]),
+        "Largest companies": _companies(rows["company_insights"], *rows["company_highlights"]),
+        "Findings": _findings(rows["report_findings"]),
     }
-    names = [name for _, *tables in sections.values() for name in tables]
-    fetches = (reported_rows(results.read(name)).collect for name in names)
-    rows = dict(zip(names, run_together(results.spark, *fetches)))
-    content = {title: lay_out(*map(rows.get, used)) for title, (lay_out, *used) in sections.items()}
-    return document("Catalog analytics", written_at, content)
+    return document("Catalog analytics", written_at, sections)
 
 
-def _profile(profiles: list[Row]) -> list[str]:
-    [profile] = profiles
+def _profile(profile: Row) -> list[str]:
     price_share = show(profile.price_coverage_pct, PERCENT)
     rating_share = show(profile.rating_coverage_pct, PERCENT)
     return figures(
@@ -82,8 +92,7 @@ def _distribution(categories: list[Row]) -> list[str]:
     return table(by_place(categories), columns)
 
 
-def _prices(categories: list[Row], summaries: list[Row]) -> list[str]:
-    [summary] = summaries
+def _prices(categories: list[Row], summary: Row) -> list[str]:
     columns = {
         "Category": ("category_name", TEXT),
         "Observations": ("product_count", COUNT),
@@ -105,8 +114,7 @@ def _prices(categories: list[Row], summaries: list[Row]) -> list[str]:
     return [*table(by_place(categories), columns), "", *figures(across)]
 
 
-def _correlation(summaries: list[Row], segments: list[Row]) -> list[str]:
-    [summary] = summaries
+def _correlation(summary: Row, segments: list[Row]) -> list[str]:
     overall = {
         "Overall coefficient": show(summary.overall_correlation, _COEFFICIENT),
         "Reading": show(summary.interpretation, TEXT),
@@ -127,8 +135,7 @@ def _correlation(summaries: list[Row], segments: list[Row]) -> list[str]:
     return [*figures(overall), "", *table(in_order, columns)]
 
 
-def _companies(companies: list[Row], highlights: list[Row]) -> list[str]:
-    [best] = highlights
+def _companies(companies: list[Row], best: Row) -> list[str]:
     columns = {
         "Company": ("company_name", TEXT),
         "Observations": ("product_count", COUNT),

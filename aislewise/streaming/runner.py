@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from aislewise.sources.files import SharedPath
 from aislewise.sources.store import Draft, Run, Version, open_version
 
 BatchStep = Callable[[DataFrame, Draft], None]
@@ -25,6 +26,8 @@ def start_stream(
     With an interval such as `every="5 minutes"` the query keeps running; without one it stops when
     it has caught up. Started again under the same `name`, it resumes where it stopped.
     """
+    checkpoint = f"{location}/checkpoints/{name}"
+    _require_in_step(open_version(source.sparkSession, location), name, checkpoint)
 
     def publish_batch(batch: DataFrame, batch_no: int) -> None:
         version = open_version(batch.sparkSession, location)
@@ -32,7 +35,7 @@ def start_stream(
 
     return (
         source.writeStream.foreachBatch(publish_batch)
-        .option("checkpointLocation", f"{location}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
@@ -42,3 +45,16 @@ def catch_up(source: DataFrame, step: BatchStep, location: str, name: str) -> Ve
     """Consume all that has arrived so far, and return the tables as they then stand."""
     start_stream(source, step, location, name).awaitTermination()
     return open_version(source.sparkSession, location)
+
+
+def _require_in_step(version: Version, name: str, checkpoint: str) -> None:
+    """Refuse to go on if the checkpoint or the tables were reset alone: rows would be skipped."""
+
+    def has_logged(log: str) -> bool:
+        return SharedPath(version.spark, f"{checkpoint}/{log}").last_name("[0-9]*") is not None
+
+    has_published = version.has_finished(Run(name))
+    if has_published and not has_logged("offsets"):
+        raise ValueError(f"{checkpoint} is gone, but the stream has published batches")
+    if has_logged("commits") and not has_published:
+        raise ValueError(f"the tables were reset; remove {checkpoint} to stream into them again")

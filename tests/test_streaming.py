@@ -3,6 +3,7 @@
 import os
 import random
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.text import name_key
 from aislewise.operators.names import with_names
-from aislewise.plans.setup import import_tables
+from aislewise.plans.setup import create_catalog, import_tables
 from aislewise.schemas import RAW_LISTINGS, TABLES, SchemaError
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import stream_files
@@ -162,6 +163,19 @@ def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, tmp_path
     assert published.read("clean_listings").count() == 2
 
 
+@pytest.mark.parametrize("reset", ["checkpoint", "tables"])
+def test_a_stream_stops_if_half_of_its_state_was_reset(spark, tmp_path, location, reset):
+    data_dir = write_folder(tmp_path / "data", raw_listings=[listing(1)])
+    source = stream_files(spark, f"{data_dir}/raw_listings.parquet", RAW_LISTINGS)
+    catch_up(source, ingest.route_listings, location, "test")
+    if reset == "tables":
+        create_catalog(spark, location)
+    else:
+        Path(location, "checkpoints").rename(tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="checkpoints/test"):
+        catch_up(source, ingest.route_listings, location, "test")
+
+
 def test_a_stream_of_other_columns_does_not_start(spark, data_dir):
     with pytest.raises(SchemaError, match="ingest_seq is missing"):
         stream_files(spark, f"{data_dir}/products.parquet", RAW_LISTINGS)
