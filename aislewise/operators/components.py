@@ -1,22 +1,27 @@
 """Connected components by repeated contraction.
 
-In each step the edges are cut into partitions of bounded size. Every node merges into the node of
-least hash that it can reach within any one of them, and only the edges that still join different
+In each step the edges are read in Arrow batches of bounded size. Every node merges into the node
+of least hash that it can reach within any one of them, and only the edges that still join different
 nodes go on. At worst a node sees just its direct neighbours, which already shortens a chain by
 about half, so the steps are logarithmic in number whatever the shape of the graph. See Bögeholz,
 Brand and Todor, "In-database connected component analysis", 2020.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.rows import lookup
-from aislewise.sources.scratch import Scratch
+from aislewise.sources.scratch import Scratch, stage
+
+# The batch functions travel inside the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
@@ -25,10 +30,9 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     Returns one row per node with `group_id`, the least node of its group, and `group_size`.
     `memberships` is read several times, so it should be a written table.
     """
-    scratch = Scratch(memberships.sparkSession)
-    roots = _roots(_spokes(memberships, node, link), scratch)
+    roots = component_roots(_spokes(memberships, node, link))
     # Written down, a few giant groups are broadcast, and their nodes never gather in one partition.
-    groups = scratch.stage(
+    groups = stage(
         roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     )
     nodes = memberships.select(F.col(node).alias("node")).distinct()
@@ -39,6 +43,36 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     )
 
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """For every `node` on an edge from `a` to another node `b`, a `root` that names its component.
+
+    The result is a written table; the tables of the steps are removed.
+    """
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.stage(_without_loops(edges))
+        steps = []
+        while not steps or not edges.isEmpty():
+            steps.append(scratch.stage(_choose_roots(edges, seed=len(steps))))
+            spent, edges = edges, scratch.stage(_contract(edges, steps[-1]))
+            scratch.release(spent)
+
+        roots = steps.pop()
+        for earlier in reversed(steps):
+            onward = earlier.join(roots.toDF("root", "final"), "root", "left")
+            roots = onward.select("node", F.coalesce("final", "root").alias("root"))
+        return stage(roots)
+
+
+def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the least one that the edges `a[i]` to `b[i]` lead to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _spokes(memberships: DataFrame, node: str, link: str) -> DataFrame:
     """Edges from each link's least node to its others: as many as there are nodes, not pairs."""
     hubs = (
@@ -46,59 +80,33 @@ def _spokes(memberships: DataFrame, node: str, link: str) -> DataFrame:
         .agg(F.min(node).alias("a"), F.max(node).alias("greatest"))
         .where(F.col("a") != F.col("greatest"))
     )
-    spokes = lookup(memberships, hubs, link, "inner").select("a", F.col(node).alias("b"))
-    return _without_loops(spokes)
-
-
-def _roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """For every node that has an edge, a `root` that it shares with exactly its component."""
-    edges = scratch.stage(edges)
-    steps = []
-    while not steps or not edges.isEmpty():
-        steps.append(scratch.stage(_choose_roots(edges, seed=len(steps))))
-        edges = scratch.stage(_contract(edges, steps[-1]))
-
-    roots = steps.pop()
-    for earlier in reversed(steps):
-        onward = earlier.join(roots.toDF("root", "final"), "root", "left")
-        roots = scratch.stage(onward.select("node", F.coalesce("final", "root").alias("root")))
-    return roots
+    return lookup(memberships, hubs, link, "inner").select("a", F.col(node).alias("b"))
 
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's `root`: the node of least hash that some partition connects it with."""
+    """Each node's `root`: the node of least hash that some batch connects it with."""
 
     def hashed(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column).alias(f"{column}_hash")
 
-    # Defined here, so that it travels inside the task and executors need not import this package.
-    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
-        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks)
-        by_hash = np.argsort(np.concatenate([table["a_hash"], table["b_hash"]]))
+    node_type = edges.schema["a"].dataType
+    offers = edges.select("a", "b", hashed("a"), hashed("b")).mapInArrow(
+        _merge_batches, StructType().add("node", node_type).add("root", node_type)
+    )
+    return offers.groupBy("node").agg(F.min(F.struct(hashed("root"), "root"))["root"].alias("root"))
+
+
+def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in batches:
+        ends = pa.concat_arrays([edges["a"], edges["b"]])
+        by_hash = np.argsort(np.concatenate([edges["a_hash"], edges["b_hash"]]))
         # Encoding in this order numbers the nodes by rising hash.
         encoded = ends.take(by_hash).dictionary_encode()
         numbers = np.empty(len(ends), dtype=np.int64)
         numbers[by_hash] = encoded.indices
-        a, b = np.split(numbers, 2)
-
-        root = np.arange(len(encoded.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = least_reachable(*np.split(numbers, 2), len(encoded.dictionary))
         yield pa.record_batch({"node": encoded.dictionary, "root": encoded.dictionary.take(root)})
 
-    node_type = edges.schema["a"].dataType
-    offers = (
-        edges.hint("rebalance", "a")
-        .select("a", "b", hashed("a"), hashed("b"))
-        .mapInArrow(merge_partition, StructType().add("node", node_type).add("root", node_type))
-    )
-    return offers.groupBy("node").agg(F.min(F.struct(hashed("root"), "root"))["root"].alias("root"))
-
 
 def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
     for end in "ab":

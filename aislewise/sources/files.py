@@ -39,10 +39,14 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a UTF-8 file that readers see whole or not at all; never replace one."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
+        """Create a file that readers see whole or not at all; never replace one."""
         unfinished = self._path.suffix(f".{uuid4().hex}.part")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(unfinished, self._path):
@@ -66,3 +70,7 @@ class TemporaryFolder(SharedPath):
         """Remove the folder and all that was put in it."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one file or folder that was put in this folder."""
+        self._files.delete(self._path.suffix(f"/{name}"), True)

@@ -4,7 +4,6 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and t
 its true size, so that Spark broadcasts it exactly when it is small enough.
 """
 
-import tempfile
 from typing import Self
 from uuid import uuid4
 
@@ -14,31 +13,30 @@ from aislewise.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="aislewise-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, if it has none, its warehouse."""
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+    return folder.rstrip("/")
 
 
 def new_location(spark: SparkSession, purpose: str) -> str:
-    """An unused place in the shared folder, for the output of a job that was given no other."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """A shared place for output that was given no other; it lasts as long as the application."""
+    return f"{TemporaryFolder(spark, shared_folder(spark)).location}/{purpose}"
 
 
 class Scratch:
     """Holds a job's intermediate tables.
 
-    They are removed at the end of a `with` block, or else when the application ends.
+    They are removed when released, at the end of a `with` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self._names: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -48,9 +46,17 @@ class Scratch:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as read back from shared storage."""
-        path = f"{self._folder.location}/{uuid4().hex}"
+        name = uuid4().hex
+        path = f"{self._folder.location}/{name}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._names[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `stage` returned and that nothing will read again."""
+        for table in tables:
+            self._folder.remove_entry(self._names.pop(table))
 
 
 def stage(rows: DataFrame) -> DataFrame:
