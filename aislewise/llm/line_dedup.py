@@ -31,15 +31,34 @@ def dedup_lines(
     compared whole. Missing ids come last, rows that repeat both id and text get the same result,
     and all other columns pass through. No rows give no rows.
     """
+    shortened = _shortened(docs, max_edits, min_chars, bucket_size)
+    row = F.col("row").withField(removed_column, F.col("removed")) if removed_column else F.col("row")
+    return shortened.select(row.alias("row")).select("row.*")
+
+
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, bucket_size: int = 2048
+) -> DataFrame:
+    """As `dedup_lines`, but without the rows that lose all of their lines that are not blank."""
+    emptied = (F.size("removed") > 0) & (F.ltrim("row.text", F.lit(_BLANKS + "\n")) == "")
+    return _shortened(docs, max_edits, min_chars, bucket_size).where(~emptied).select("row.*")
+
+
+def _shortened(docs: DataFrame, max_edits: int, min_chars: int, bucket_size: int) -> DataFrame:
+    """Each `row` without the lines that were `removed`."""
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MOST_EDITS}")
     removals = _removals(docs, max_edits, min_chars, bucket_size)
     removed, text = F.col("removed"), F.col("row.text")
     shortened = F.when(removed.isNull(), text).otherwise(_without_lines(text, removed))
-    row = F.col("row").withField("text", shortened)
-    if removed_column:
-        row = row.withField(removed_column, F.coalesce(removed, F.array()))
-    return keyed(docs).join(removals, KEY, "left").select(row.alias("row")).select("row.*")
+    return (
+        keyed(docs)
+        .join(removals, KEY, "left")
+        .select(
+            F.col("row").withField("text", shortened).alias("row"),
+            F.coalesce(removed, F.array()).alias("removed"),
+        )
+    )
 
 
 def _removals(docs: DataFrame, max_edits: int, min_chars: int, bucket_size: int) -> DataFrame:

@@ -3,11 +3,47 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.llm.bpe import compile_lexicon, encode
 from aislewise.llm.decontamination import find_contamination
 from aislewise.llm.line_dedup import dedup_lines
+from aislewise.llm.main_text import extract_main_text, fit_block_labeller
+from aislewise.llm.quality_classifier import fit_quality, score_quality
 from aislewise.llm.quality_rules import judge_quality
 from aislewise.llm.simhash import near_duplicate_groups
-from aislewise.llm.tables import read_corpus_table
+from aislewise.llm.substring_dedup import remove_repeated_passages
+from aislewise.llm.tables import read_corpus_table, tokenizer_file
+from aislewise.llm.toxicity import fit_toxicity, score_toxicity
+from aislewise.llm.url_filter import RULE_SCHEMA, judge_urls
+from aislewise.llm.url_templates import fit_templates, host_and_path
+from aislewise.rows import lookup
+from aislewise.sources.readers import small_table
+
+# The crawl's standing rules: verdict, host and path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+QUALITY_FOLDS = 5
+QUALITY_THRESHOLD = 0.3
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by the standing rules or by its path template.
+
+    A page takes the quality label of the document whose id is the last number in its path.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    _, path = host_and_path(F.col("url"))
+    numbers = F.regexp_extract_all(path, F.lit("[0-9]+"), 0)
+    doc_id = F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
+    quality = labels.groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    tree = fit_templates(lookup(pages.select("url", doc_id), quality, "doc_id", "inner"))
+    return judge_urls(pages, small_table(spark, URL_RULES, RULE_SCHEMA), tree)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +69,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a block labeller trained on a sample of the same pages."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_block_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text counts and whether the calibrated quality rules keep it."""
     verdicts = judge_quality(
@@ -49,5 +92,52 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "text", F.size("removed").cast("long").alias("n_removed"))
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the 100-byte strings that also start earlier."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity from 0 to 3, and whether it is toxic."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a model that has not seen the held-out fifth."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS).eqNullSafe(0)
+    model = fit_quality(docs.where(~held_out), labels.where(~held_out & (F.col("quality") == 1)))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of their decoding."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode(docs, compile_lexicon(docs, tokenizer_file()), with_decoded=True)
+    return encoded.select("doc_id", *digests_of_tokens())
+
+
+def digests_of_tokens() -> list[Column]:
+    """The count and the checksums by which two encodings of a text can be compared."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
+    ]
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)

@@ -1,4 +1,6 @@
-"""The Parquet tables of a corpus folder."""
+"""The inputs of the corpus queries: a folder of Parquet tables, and a tokenizer file."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,3 +10,8 @@ from aislewise.sources.readers import table_path
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `documents`, `pages`, `labels` or `benchmark`, with whatever other columns it has."""
     return spark.read.parquet(table_path(folder, table))
+
+
+def tokenizer_file(folder: str | None = None) -> str:
+    """The word-end BPE vocabulary in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -32,12 +32,14 @@ class HashedWords:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes]) -> Self:
-        """Find and hash the words of UTF-8 texts."""
+    def of(cls, texts: list[bytes], stem_bytes: int | None = None) -> Self:
+        """Find the words of UTF-8 texts and hash them, or their stems of `stem_bytes` bytes."""
         data = b" ".join([b"", *texts, b""]).translate(_FOLDED)
         inside = np.frombuffer(data, np.uint8) != _SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, lengths = edges[::2], edges[1::2] - edges[::2]
+        if stem_bytes:
+            lengths = np.minimum(lengths, stem_bytes)
 
         pieces = eight_bytes(data)
         hashes = scramble(pieces[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
