@@ -24,11 +24,11 @@ _STEM_BYTES = 5
 # In a text of this many words, a term that occurs once has half its greatest value.
 _USUAL_WORDS = 400
 
-# A term gets a weight if a G-test ties it to toxic texts at the 0.1% level.
-_MIN_EVIDENCE = 10.83
+# A term gets a weight if a G-test ties it to toxic texts at the 0.5% level.
+_MIN_EVIDENCE = 7.88
 
 _STEPS = 400
-_PENALTY = 0.5
+_PENALTY = 0.1
 
 _SCORES = "doc_id long, severity double, grade long, p_toxic double"
 
@@ -81,17 +81,19 @@ def fit_sample(sample: pa.Table, flag_grades: int) -> OrdinalModel:
     return OrdinalModel(weights, thresholds)
 
 
-def score_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: OrdinalModel, cutoff: float = 0.2) -> DataFrame:
     """For each row its `doc_id`, expected `severity`, median `grade`, `p_toxic` and `toxic`.
 
-    `p_toxic` is the probability of any grade above 0, and `toxic` says that it exceeds a half.
+    `p_toxic` is the probability of any grade above 0, and `toxic` says that it exceeds `cutoff`.
+    The default weighs a toxic text that slips through like four harmless ones that are lost.
+
     Null and empty texts score as texts without telling words, and long ones are read whole.
     Repeated rows are each returned, other columns are ignored, and no rows give no rows.
     """
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         .mapInArrow(partial(_score, model), _SCORES)
-        .withColumn("toxic", F.col("grade") > 0)
+        .withColumn("toxic", F.col("p_toxic") > cutoff)
     )
 
 
