@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.models.convergence import ConvergenceError
 from aislewise.session import run_together
 from aislewise.sources.scratch import Scratch
 
@@ -22,10 +23,13 @@ class Clustering(NamedTuple):
     scaling: DataFrame
 
 
-def cluster_companies(performance: DataFrame, clusters: int = 4, starts: int = 4) -> Clustering:
+def cluster_companies(
+    performance: DataFrame, clusters: int = 4, starts: int = 4, max_steps: int = 500
+) -> Clustering:
     """Cluster the rows of `company_performance` that have a rating, a price and a review count.
 
     All axes are standardised. K-means finds only a local optimum, so the best of `starts` is kept.
+    Raises `ConvergenceError` if its centres still move after `max_steps` steps.
     """
     scratch = Scratch(performance.sparkSession)
     rating, reviews, price = map(F.col, ("avg_rating", "total_reviews", "avg_price"))
@@ -37,7 +41,10 @@ def cluster_companies(performance: DataFrame, clusters: int = 4, starts: int = 4
     scales = {row.axis: _standardised(*row) for row in scaling.collect()}
     points = companies.withColumns(scales).withColumn("features", array_to_vector(F.array(*_AXES)))
     if scales:
-        members = _best_fit(points, clusters, starts).transform(points)
+        model = _best_fit(points, clusters, starts, max_steps)
+        if model.summary.numIter >= max_steps:
+            raise ConvergenceError("k-means", max_steps)
+        members = model.transform(points)
     else:
         members = points.withColumn("cluster_id", F.lit(0))
 
@@ -62,11 +69,11 @@ def _standardised(axis: str, mean: float, deviation: float) -> Column:
     return (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
 
 
-def _best_fit(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
+def _best_fit(points: DataFrame, clusters: int, starts: int, max_steps: int) -> KMeansModel:
     """The fit that uses the most clusters, and of those the one with the least squared distance."""
     # With a seeding step per cluster, even very unevenly spaced points yield enough centres.
     k_means = partial(KMeans, k=clusters, initSteps=clusters, tol=0.01, predictionCol="cluster_id")
-    fits = (partial(k_means(seed=seed).fit, points) for seed in range(starts))
+    fits = (partial(k_means(seed=seed, maxIter=max_steps).fit, points) for seed in range(starts))
     return min(
         run_together(points.sparkSession, *fits),
         key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost),

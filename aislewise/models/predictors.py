@@ -1,34 +1,69 @@
 """Predictors that fill the catalog's gaps: category, price and rating.
 
-Each describes a product as a bag of tokens and hashes them into a fixed number of features. The
-models' size is therefore bounded, and words, companies and categories never seen need no care.
+The features are laid out alike at every size. Title words are hashed into `WORD_SLOTS` columns, and
+every category and price step has a column of its own. Companies grow with the catalog, so their
+effects are a table that is joined. Words, companies and categories never seen need no care.
 """
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple, Self
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import (
+    CountVectorizer,
+    HashingTF,
+    IndexToString,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise import rules
 from aislewise.analytics.current import with_newest_snapshot
+from aislewise.models.convergence import ConvergenceError
 from aislewise.operators.names import with_category
 from aislewise.operators.quantiles import MEDIAN, price_quantiles
 from aislewise.sources.catalog import TableReader
+from aislewise.sources.files import SharedPath
 from aislewise.sources.scratch import stage
 
-# The bounds on the number of hashed features, as powers of two.
-_FEATURE_BITS = (12, 18)
+WORD_SLOTS = 1 << 17
 
-# A token's effect is shrunk as if this many more products had it and were average.
+# An effect is shrunk as if this many more products had it and were average.
 _PRIOR_PRODUCTS = 3
 
-# Prices are described by how many times they double or halve this one, up to a limit.
+# Prices are described by how many times they double or halve this one.
 _MIDDLE_PRICE = 50
-_PRICE_STEPS = 6
+
+# Within these logarithms, a price is a positive and finite double.
+_LOG_PRICE_LIMIT = 700
+
+_ANY_VOCABULARY = 2**31 - 1
+
+
+class Model(NamedTuple):
+    """A fitted pipeline and, for regressions, the `effect` that each `company_id` adds to it."""
+
+    pipeline: PipelineModel
+    company_effects: DataFrame | None = None
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.pipeline.save(f"{folder}/pipeline")
+        if self.company_effects is not None:
+            self.company_effects.write.parquet(f"{folder}/companies")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a model that was saved."""
+        effects = f"{folder}/companies"
+        return cls(
+            PipelineModel.load(f"{folder}/pipeline"),
+            spark.read.parquet(effects) if SharedPath(spark, effects).exists() else None,
+        )
 
 
 class Predictor(ABC):
@@ -51,12 +86,12 @@ class Predictor(ABC):
         """The known value, or null for a row to be filled in."""
 
     @abstractmethod
-    def tokens(self) -> Column:
-        """All that the model may know about a row."""
+    def fit(self, training: DataFrame, rows: int) -> Model:
+        """Fit a model to `rows` rows that have a `label`."""
 
     @abstractmethod
-    def stages(self, training: DataFrame, rows: int) -> list[Estimator | Transformer]:
-        """The pipeline stages that lead from `features` and `target` to `output`."""
+    def predict(self, model: Model, rows: DataFrame) -> DataFrame:
+        """Add the column `predicted` to rows that have the predictor's inputs."""
 
     @abstractmethod
     def baseline(self, training: DataFrame) -> DataFrame:
@@ -66,28 +101,6 @@ class Predictor(ABC):
     def score(self, predicted: Column) -> Column:
         """Aggregate: the `measure` of predictions against `label`."""
 
-    def target(self) -> Column:
-        """The label on the scale on which it is learned."""
-        return F.col("label")
-
-    def prediction(self) -> Column:
-        """The model's output on the scale of the label."""
-        return F.col("output")
-
-    def fit(self, training: DataFrame, rows: int) -> PipelineModel:
-        """Fit a model to `rows` labelled rows."""
-        fewest, most = _FEATURE_BITS
-        features = 1 << min(max(rows.bit_length() + 1, fewest), most)
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
-        pipeline = Pipeline(stages=[hashing.setBinary(True), *self.stages(training, rows)])
-        inputs = {"tokens": self.tokens(), "target": self.target()}
-        return pipeline.fit(training.withColumns(inputs))
-
-    def predict(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
-        """Add the column `predicted` to rows that have the predictor's inputs."""
-        scored = model.transform(rows.withColumn("tokens", self.tokens()))
-        return scored.select(*rows.columns, self.prediction().alias("predicted"))
-
 
 class CategoryPredictor(Predictor):
     """Naive Bayes from the words of `name` to `category_name`.
@@ -106,17 +119,21 @@ class CategoryPredictor(Predictor):
     def label(self) -> Column:
         return F.col("category_name")
 
-    def tokens(self) -> Column:
-        return _words()
-
-    def stages(self, training: DataFrame, rows: int) -> list[Estimator | Transformer]:
+    def fit(self, training: DataFrame, rows: int) -> Model:
         classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
-        bayes = NaiveBayes(labelCol="class", modelType="complement", smoothing=0.1)
-        return [
+        bayes = NaiveBayes(featuresCol="title", labelCol="class", modelType="complement")
+        stages = [
+            _title_hashing(),
             classes.setInputCol("target"),
-            bayes.setProbabilityCol("").setRawPredictionCol(""),
+            bayes.setSmoothing(0.1).setProbabilityCol("").setRawPredictionCol(""),
             IndexToString(inputCol="prediction", outputCol="output", labels=classes.labels),
         ]
+        inputs = {"words": _words(), "target": F.col("label")}
+        return Model(Pipeline(stages=stages).fit(training.withColumns(inputs)))
+
+    def predict(self, model: Model, rows: DataFrame) -> DataFrame:
+        scored = model.pipeline.transform(rows.withColumn("words", _words()))
+        return scored.select(*rows.columns, F.col("output").alias("predicted"))
 
     def baseline(self, training: DataFrame) -> DataFrame:
         return training.select(F.mode("label", deterministic=True))
@@ -125,8 +142,68 @@ class CategoryPredictor(Predictor):
         return F.avg((predicted == F.col("label")).cast("double"))
 
 
-class PricePredictor(Predictor):
-    """Ridge regression from the words of `name`, `category_id` and `company_id` to log `price`."""
+class RidgePredictor(Predictor):
+    """Ridge regression on hashed words and named levels; each company then explains the rest.
+
+    Fitting raises `ConvergenceError` if the regression takes `max_steps` steps.
+    """
+
+    def __init__(self, max_steps: int = 1_000):
+        self._max_steps = max_steps
+
+    def words(self) -> Column | None:
+        """The words that describe a row, if the predictor uses any."""
+        return None
+
+    @abstractmethod
+    def levels(self) -> Column:
+        """The tokens of a row that each get a column of their own."""
+
+    @abstractmethod
+    def target(self) -> Column:
+        """The label on the scale on which it is learned."""
+
+    @abstractmethod
+    def prediction(self, output: Column) -> Column:
+        """The model's output on the scale of the label."""
+
+    def fit(self, training: DataFrame, rows: int) -> Model:
+        encoders = [CountVectorizer(inputCol="levels", outputCol="own", vocabSize=_ANY_VOCABULARY)]
+        if self.words() is not None:
+            encoders.append(_title_hashing())
+        ridge = LinearRegression(
+            labelCol="target",
+            predictionCol="output",
+            regParam=_PRIOR_PRODUCTS / rows,
+            standardization=False,
+            solver="l-bfgs",
+            tol=1e-3,
+            maxIter=self._max_steps,
+        )
+        blocks = [encoder.getOutputCol() for encoder in encoders]
+        stages = [*encoders, VectorAssembler(inputCols=blocks, outputCol="features"), ridge]
+        described = self._described(training).withColumn("target", self.target())
+        pipeline = Pipeline(stages=stages).fit(described)
+        if pipeline.stages[-1].summary.totalIterations >= self._max_steps:
+            raise ConvergenceError(f"the {self.name} regression", self._max_steps)
+
+        effect = F.sum(F.col("target") - F.col("output")) / (F.count("*") + _PRIOR_PRODUCTS)
+        by_company = pipeline.transform(described).groupBy("company_id")
+        return Model(pipeline, stage(by_company.agg(effect.alias("effect"))))
+
+    def predict(self, model: Model, rows: DataFrame) -> DataFrame:
+        with_effects = rows.join(model.company_effects, "company_id", "left")
+        output = F.col("output") + F.coalesce("effect", F.lit(0.0))
+        scored = model.pipeline.transform(self._described(with_effects))
+        return scored.select(*rows.columns, self.prediction(output).alias("predicted"))
+
+    def _described(self, rows: DataFrame) -> DataFrame:
+        inputs = {"levels": self.levels(), "words": self.words()}
+        return rows.withColumns({name: each for name, each in inputs.items() if each is not None})
+
+
+class PricePredictor(RidgePredictor):
+    """From the words of `name`, `category_id` and `company_id` to the logarithm of `price`."""
 
     name = "price"
     measure = "mean_absolute_log_error"
@@ -138,17 +215,17 @@ class PricePredictor(Predictor):
     def label(self) -> Column:
         return F.when(F.col("price") > 0, F.col("price").cast("double"))
 
-    def tokens(self) -> Column:
-        return F.concat(_words(), _owners())
+    def words(self) -> Column:
+        return _words()
+
+    def levels(self) -> Column:
+        return F.array(_token("category", "category_id"))
 
     def target(self) -> Column:
         return F.ln("label")
 
-    def prediction(self) -> Column:
-        return _clamp(F.exp("output"), float(rules.MIN_PRICE), rules.MAX_PRICE)
-
-    def stages(self, training: DataFrame, rows: int) -> list[Estimator | Transformer]:
-        return [_ridge(rows)]
+    def prediction(self, output: Column) -> Column:
+        return F.exp(_clamp(output, -_LOG_PRICE_LIMIT, _LOG_PRICE_LIMIT))
 
     def baseline(self, training: DataFrame) -> DataFrame:
         as_one_group = training.withColumn("group", F.lit("all"))
@@ -158,8 +235,8 @@ class PricePredictor(Predictor):
         return F.avg(F.abs(F.ln(predicted / F.col("label"))))
 
 
-class RatingPredictor(Predictor):
-    """Ridge regression from `price`, `category_id` and `company_id` to `avg_rating`."""
+class RatingPredictor(RidgePredictor):
+    """From `price`, `category_id` and `company_id` to `avg_rating`."""
 
     name = "rating"
     measure = "root_mean_squared_error"
@@ -172,22 +249,21 @@ class RatingPredictor(Predictor):
     def label(self) -> Column:
         return F.col("avg_rating").cast("double")
 
-    def tokens(self) -> Column:
+    def levels(self) -> Column:
         # A token for every step from the middle price to this one, overall and within the category,
         # lets similar prices share what is learned about them.
         doublings = F.round(F.log2(F.col("price") / _MIDDLE_PRICE)).cast("int")
-        last_step = _clamp(F.coalesce(doublings, F.lit(0)), -_PRICE_STEPS, _PRICE_STEPS)
         steps = F.transform(
-            F.sequence(F.lit(0), last_step),
-            lambda step: F.array(_token("price", step), _token("price", step, "category_id")),
+            F.sequence(F.lit(0), F.coalesce(doublings, F.lit(0))),
+            lambda step: F.array(_token("price", step), _token("price in", step, "category_id")),
         )
-        return F.concat(F.flatten(steps), _owners())
+        return F.array_append(F.flatten(steps), _token("category", "category_id"))
 
-    def prediction(self) -> Column:
-        return _clamp(F.col("output"), 0, rules.MAX_RATING)
+    def target(self) -> Column:
+        return F.col("label")
 
-    def stages(self, training: DataFrame, rows: int) -> list[Estimator | Transformer]:
-        return [_ridge(rows)]
+    def prediction(self, output: Column) -> Column:
+        return _clamp(output, 0, rules.MAX_RATING)
 
     def baseline(self, training: DataFrame) -> DataFrame:
         return training.select(F.avg("label"))
@@ -203,12 +279,12 @@ PREDICTORS: dict[str, Predictor] = {
 
 
 def _words() -> Column:
-    """The title's words of two letters or more. Upper case also makes 'ß' and 'SS' the same."""
-    return F.regexp_extract_all(F.upper("name"), F.lit(r"\p{L}{2,}"), 0)
+    """The title's runs of letters, marks and digits. Upper case also equates 'ß' and 'SS'."""
+    return F.regexp_extract_all(F.upper("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _owners() -> Column:
-    return F.array(_token("category", "category_id"), _token("company", "company_id"))
+def _title_hashing() -> HashingTF:
+    return HashingTF(inputCol="words", outputCol="title", numFeatures=WORD_SLOTS, binary=True)
 
 
 def _token(kind: str, *values: str | Column) -> Column:
@@ -217,14 +293,3 @@ def _token(kind: str, *values: str | Column) -> Column:
 
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
-def _ridge(rows: int) -> LinearRegression:
-    return LinearRegression(
-        labelCol="target",
-        predictionCol="output",
-        regParam=_PRIOR_PRODUCTS / rows,
-        standardization=False,
-        solver="l-bfgs",
-        tol=1e-3,
-    )

@@ -2,14 +2,13 @@
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.analytics.companies import company_performance
 from aislewise.models.clusters import cluster_companies
 from aislewise.models.holdout import with_holdout
-from aislewise.models.predictors import Predictor
+from aislewise.models.predictors import Model, Predictor
 from aislewise.session import run_together
 from aislewise.sources.store import Version, open_version, publish_tables
 
@@ -43,7 +42,7 @@ def train_predictor(predictor: Predictor, rows: DataFrame, location: str) -> Ver
 def apply_predictor(predictor: Predictor, rows: DataFrame, location: str) -> DataFrame:
     """Add `predicted` to a later batch of rows, with the model last published at `location`."""
     [path] = open_version(rows.sparkSession, location).paths("model")
-    return predictor.predict(PipelineModel.load(path), rows)
+    return predictor.predict(Model.load(rows.sparkSession, path), rows)
 
 
 def publish_clusters(companies: DataFrame, facts: DataFrame, location: str) -> Version:

@@ -5,11 +5,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.analytics.companies import company_performance
+from aislewise.analytics.facts import product_facts
 from aislewise.models.clusters import cluster_companies
+from aislewise.models.convergence import ConvergenceError
 from aislewise.models.holdout import with_holdout
-from aislewise.models.predictors import CategoryPredictor, PricePredictor
+from aislewise.models.predictors import (
+    WORD_SLOTS,
+    CategoryPredictor,
+    PricePredictor,
+    RatingPredictor,
+)
+from aislewise.models.robust_trend import robust_trends
 from aislewise.plans.fit import apply_predictor, train_predictor
 from aislewise.queries import models
+from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_table, small_table
 from tests.support.compare import run_plain_sql
 from tests.support.tables import category, metric, product, read_rows, write_folder
@@ -161,6 +171,38 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, location):
     assert after == pytest.approx(before)
 
 
+def test_titles_that_differ_only_in_digits_are_told_apart_in_the_same_layout(spark, tmp_path):
+    titles = {"Old": "PS4", "New": "PS5", "Screens": "4K"}
+    for copies in (3, 3_000):
+        rows = [(f"P{n}", title, name) for n in range(copies) for name, title in titles.items()]
+        examples = small_table(spark, rows, "product_id string, name string, label string")
+        model = CategoryPredictor().fit(examples, len(rows))
+        assert model.pipeline.stages[0].getNumFeatures() == WORD_SLOTS
+        assert CategoryPredictor().predict(model, examples).where("predicted <> label").isEmpty()
+
+
+def test_extreme_prices_are_neither_merged_nor_capped(spark):
+    rows = [("Yacht", 1, None, 3e6, 5.0), ("Dinghy", 1, None, 3_200.0, 2.0)] * 100
+    schema = "name string, category_id long, company_id long, price double, avg_rating double"
+    examples = small_table(spark, rows, schema)
+    for predictor in (PricePredictor(), RatingPredictor()):
+        labelled = examples.withColumn("label", predictor.label())
+        for row in predictor.predict(predictor.fit(labelled, len(rows)), labelled).collect():
+            assert row.predicted == pytest.approx(row.label, rel=0.15)
+
+
+def test_a_fit_that_does_not_converge_raises(spark, sample_dir, location):
+    categories, companies, products, metrics = Catalog.from_folder(spark, sample_dir)
+    performance = company_performance(companies, product_facts(products, metrics))
+    for fit in (
+        lambda: robust_trends(categories, products, metrics, max_steps=1),
+        lambda: cluster_companies(performance, starts=1, max_steps=1),
+        lambda: train_predictor(PricePredictor(max_steps=1), products, location),
+    ):
+        with pytest.raises(ConvergenceError):
+            fit()
+
+
 def nearest(points, centres):
     return ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
 
