@@ -68,8 +68,10 @@ def category_overlap(listings: DataFrame) -> DataFrame:
         "name_key", F.struct("spelling", "size")
     )
     later_keys = F.slice("keys", F.col("position") + 2, F.size("keys"))
+    # Dealing out the members first spreads the pairs of one large set over many tasks.
     pairs = (
-        members.select("name_key", F.explode(later_keys).alias("other_key"), "products")
+        members.repartition("keys", "position")
+        .select("name_key", F.explode(later_keys).alias("other_key"), "products")
         .groupBy("name_key", "other_key")
         .agg(F.sum("products").alias("shared_products"))
         .join(categories.toDF("name_key", "one"), "name_key")

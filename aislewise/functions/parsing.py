@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from aislewise.functions.text import WHITE_SPACE
 from aislewise.schemas import PRICE, RATING
 
 # Currency signs and the thousands separator, which a price may hold anywhere.
@@ -63,8 +64,10 @@ def review_count_outcome(text: Column, parsed: Column) -> Column:
 
 def has_stray_multiplier(text: Column) -> Column:
     """Whether `review_count` multiplies for a 'k' or 'm' that is not the number's own suffix."""
-    suffix = F.when(_has_letter(text, "k"), "[kK]").when(_has_letter(text, "m"), "[mM](illion)?")
-    return ~F.rlike(text, F.concat(F.lit(r"\A[^\d.]*+[\d.,]++ ?"), suffix, F.lit(r"(?!\p{L})")))
+    number = rf"(?i)\A[^\d.]*+[\d.,]++[{WHITE_SPACE}+]*+"
+    is_thousands = text.rlike(number + r"k(?!\p{L})")
+    is_millions = text.rlike(number + r"m(illions?)?(?!\p{L})")
+    return ~F.when(_has_letter(text, "k"), is_thousands).when(_has_letter(text, "m"), is_millions)
 
 
 def rating(text: Column) -> Column:

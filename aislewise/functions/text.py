@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from aislewise import rules
 
 # Unicode white space plus the four ASCII separators, as the inside of a regex character class.
-_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # A text whose only white space is the plain space. Printable ASCII is passed over in one run.
-_ONLY_PLAIN_SPACES = rf"\A(?:[ -~]++|[^{_WHITE_SPACE}])*+\z"
+_ONLY_PLAIN_SPACES = rf"\A(?:[ -~]++|[^{WHITE_SPACE}])*+\z"
 
 # What counts as an accent: the combining diacritical marks and the two kana voicing marks.
 _ACCENTS = "".join(map(chr, [*range(0x0300, 0x0370), 0x3099, 0x309A]))
@@ -30,7 +30,7 @@ def clean_text(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """Whether `clean_text` would give '', decided at the first visible character."""
     starts_with_visible_ascii = text.between("!", "~")
-    return text.isNull() | ~(starts_with_visible_ascii | text.rlike(f"[^{_WHITE_SPACE}]"))
+    return text.isNull() | ~(starts_with_visible_ascii | text.rlike(f"[^{WHITE_SPACE}]"))
 
 
 def cleans_longer_than(text: Column, limit: int) -> Column:
@@ -40,7 +40,7 @@ def cleans_longer_than(text: Column, limit: int) -> Column:
 
 def strip_text(text: Column) -> Column:
     """Remove outer white space and leave the inside as it is; null stays null."""
-    space = f"[{_WHITE_SPACE}]"
+    space = f"[{WHITE_SPACE}]"
     return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
 
 
@@ -69,7 +69,7 @@ def shorten(text: Column, longest: int, keep: int) -> Column:
 
 
 def _respaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
 @cache

@@ -13,7 +13,6 @@ from aislewise.functions.dates import utc_date
 from aislewise.functions.text import brand_of, strip_text
 from aislewise.operators import card_markup
 from aislewise.operators.card_markup import CARD_FIELDS, find_cards
-from aislewise.rows import on_every_core
 
 DEFAULT_HOST = "https://shop.example"
 
@@ -50,8 +49,7 @@ def with_cards(
     card = StructType([StructField(name, StringType()) for name in fields])
     schema = StructType([pages.schema[name] for name in keep]).add("cards", ArrayType(card))
     html = F.when(is_readable(), F.make_valid_utf8("html")).alias("html")
-    markup = on_every_core(pages, "page_id").select(*keep, html)
-    return markup.mapInArrow(parse, schema.toNullable())
+    return pages.select(*keep, html).mapInArrow(parse, schema.toNullable())
 
 
 def extract_cards(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:

@@ -3,15 +3,21 @@
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise import rules
+from aislewise.functions.binding import let
 from aislewise.functions.dates import utc_date
+from aislewise.operators import flat_json
 from aislewise.operators.clean import refusal_reason, with_cleaned
-from aislewise.rows import on_every_core
 from aislewise.schemas import RECORD_FIELDS
 
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(flat_json)
+
 # What a key that is absent stands for. A key that is present with null gets no default.
 _ABSENT_KEY_DEFAULTS = {
     "name": rules.PLACEHOLDER_NAME,
@@ -36,7 +42,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     verdict = refusal_reason().otherwise("accepted")
     return (
-        _parse(on_every_core(lines, "line_id"))
+        _parse(lines)
         .withColumn("status", F.when(F.col("well_formed"), verdict).otherwise("malformed"))
         .withColumn("payload", F.when(~_is_accepted(), F.col("payload")))
         .drop("well_formed")
@@ -68,22 +74,46 @@ def _parse(lines: DataFrame) -> DataFrame:
     """Add the raw fields of each `payload`, and whether the line is `well_formed`.
 
     A well-formed line is one JSON object whose known keys are each absent, null or a string.
+    Spark's parser also rejects valid JSON that is very deep, holds a huge number or repeats a
+    nested key, so the lines that it rejects, and only those, are read again in Python.
     """
-    parsed = lines.withColumn("record", F.from_json("payload", _RECORD, _STRICT_JSON))
-    record = F.col("record")
-    conditions = [
-        record.isNotNull(),
-        record["broken"].isNull(),
-        _is_one_value(F.col("payload")),
-        *(_is_text_or_nothing(record[name]) for name in RECORD_FIELDS),
-    ]
-    return parsed.select(
-        *lines.columns,
-        reduce(and_, conditions).alias("well_formed"),
-        *(_text_of(record[name], name).alias(name) for name in RECORD_FIELDS),
+    first = lines.withColumn("fields", _fields(F.col("payload")))
+    second_try = _within_limits(F.when(F.col("fields").isNull(), F.make_valid_utf8("payload")))
+    return (
+        first.withColumn("second_try", second_try)
+        .withColumn("fields", F.coalesce("fields", _fields(F.col("second_try"))))
+        .select(*lines.columns, F.col("fields").isNotNull().alias("well_formed"), "fields.*")
     )
 
 
+def _fields(json: Column) -> Column:
+    """A struct of the nine raw fields, or null if Spark's parser finds the text malformed."""
+
+    def checked(record: Column) -> Column:
+        conditions = [
+            record.isNotNull(),
+            record["broken"].isNull(),
+            _is_one_value(json),
+            *(_is_text_or_nothing(record[name]) for name in RECORD_FIELDS),
+        ]
+        texts = (_text_of(record[name], name).alias(name) for name in RECORD_FIELDS)
+        return F.when(reduce(and_, conditions), F.struct(*texts))
+
+    return let(F.from_json(json, _RECORD, _STRICT_JSON), checked)
+
+
+def _within_limits(json: Column) -> Column:
+    """The known members of a valid JSON object, in a form that no limit of Spark's parser hits."""
+
+    @F.arrow_udf("string")
+    def simplified(texts: pa.Array) -> pa.Array:
+        lines = texts.to_pylist()
+        objects = (line and flat_json.known_members(line, RECORD_FIELDS) for line in lines)
+        return pa.array(objects, pa.string())
+
+    return simplified(json)
+
+
 def _is_one_value(json: Column) -> Column:
     """Whether nothing follows the first JSON value, at whose end Spark's parser stops reading.
 

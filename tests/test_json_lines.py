@@ -55,6 +55,24 @@ def test_lines_are_judged_as_a_strict_parser_would(spark, sample_dir, tmp_path,
     assert_same_rows(records(ingest_json_listings(spark, data_dir)), expected)
 
 
+def test_valid_lines_beyond_the_limits_of_a_parser_are_accepted(spark, tmp_path):
+    members = {
+        '"name": {"a": 1, "a": 2}': "accepted",
+        f'"other": {"9" * 1_500}': "accepted",
+        f'"other": {"9" * 9_000}.5': "accepted",
+        f'"other": {"[" * 1_200}{"]" * 1_200}': "accepted",
+        f'"other": {"[" * 50_000}"]\\""{"]" * 50_000}': "accepted",
+        f'"other": {"[" * 1_200}{"]" * 1_199}': "malformed",
+        f'"other": {"[" * 1_200}1 2{"]" * 1_200}': "malformed",
+        f'"price": {"9" * 1_500}': "malformed",
+    }
+    lines = [line(n, f'{{{member}, {KEYS}, "name": "n"}}') for n, member in enumerate(members)]
+    judged = ingest_json_listings(spark, write_folder(tmp_path, listing_lines=lines)).collect()
+    assert [(row.status, row.name) for row in sorted(judged)] == [
+        (status, "n" if status == "accepted" else None) for status in members.values()
+    ]
+
+
 def test_only_absent_keys_get_defaults_and_bad_lines_keep_their_payload(spark, location):
     payloads = [f'{{{KEYS}, "company": null}}', f'{{{KEYS}, "name": null}}', GOOD[:-1]]
     lines = frame(spark, "listing_lines", [line(*numbered) for numbered in enumerate(payloads)])
