@@ -1,5 +1,8 @@
 """Price, rating and review figures per category."""
 
+from collections.abc import Mapping
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from aislewise.functions.statistics import (
     whole_quotient,
 )
 from aislewise.operators.names import with_category
-from aislewise.operators.quantiles import MEDIAN, price_quantiles
+from aislewise.operators.quantiles import QUARTILES, price_quantiles
 from aislewise.rows import with_place
 from aislewise.schemas import PRICE, RATING
 
@@ -56,23 +59,28 @@ def category_performance(categories: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def category_quartiles(products: DataFrame, shares: Mapping[str, Decimal] = QUARTILES) -> DataFrame:
+    """Each category's exact price quartiles, or other quantiles, over its priced rows."""
+    return price_quantiles(priced(products), "category_id", shares)
+
+
 def price_rating_insights(
     categories: DataFrame,
-    products: DataFrame,
+    quartiles: DataFrame,
     facts: DataFrame,
     min_observations: int = MIN_OBSERVATIONS,
 ) -> DataFrame:
     """Price level and spread, mean rating and mean reviews per category, placed by size.
 
-    Every snapshot of a priced product is an observation. The median alone counts each product once.
+    Every snapshot of a priced product is an observation. The median, from `category_quartiles`,
+    counts each product once.
     """
     deviation = price_deviation_cents(observations()).alias("deviation_cents")
     totals = group_totals(priced(facts), "category_id", deviation)
     described = with_category(totals.where(F.col("product_count") >= min_observations), categories)
-    medians = price_quantiles(priced(products), "category_id", MEDIAN)
     placed = with_place(described, F.desc("product_count"), "category_id")
     # Spark drops an outer join whose columns go unused, so only callers of the median pay for it.
-    return placed.join(medians, "category_id", "left").select(
+    return placed.join(quartiles, "category_id", "left").select(
         "category_name",
         "place",
         "product_count",

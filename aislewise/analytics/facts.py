@@ -33,9 +33,20 @@ def row_count(rows: DataFrame) -> Column:
 
 def product_facts(products: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row per products row with its snapshot totals, which are null if it has no snapshot."""
+    return with_totals(products, snapshot_totals(metrics))
+
+
+def with_totals(products: DataFrame, totals: DataFrame, *more_columns: str) -> DataFrame:
+    """The `product_facts` for `snapshot_totals` that are at hand."""
+    attributes = ["category_id", "company_id", "price", *more_columns]
+    return lookup(products, totals, "product_id").select(*attributes, *totals.columns[1:])
+
+
+def snapshot_totals(metrics: DataFrame, *more: Column) -> DataFrame:
+    """The sums and counts over each product id's snapshots, those of orphans included."""
     rating = F.col("avg_rating")
     rated_reviews = F.when(rating.isNotNull(), F.col("reviews_count"))
-    totals = metrics.groupBy("product_id").agg(
+    return metrics.groupBy("product_id").agg(
         F.count("*").alias("snapshots"),
         F.count(rating).alias("ratings"),
         F.sum(rating).alias("rating_sum"),
@@ -46,9 +57,8 @@ def product_facts(products: DataFrame, metrics: DataFrame) -> DataFrame:
         F.sum(rated_reviews).alias("rated_reviews"),
         F.count_if(rating >= rules.HIGH_RATING).alias("highly_rated"),
         F.count_if("is_featured").alias("featured"),
+        *more,
     )
-    attributes = products.select("product_id", "category_id", "company_id", "price")
-    return lookup(attributes, totals, "product_id").drop("product_id")
 
 
 def group_totals(facts: DataFrame, group: str, *more: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """What listings say before they are loaded: offers below the catalog price, and live figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.analytics import moments
@@ -8,7 +8,7 @@ from aislewise.analytics.facts import priced
 from aislewise.functions.labels import is_placeholder_id
 from aislewise.functions.statistics import hundredths, quotient, wide
 from aislewise.functions.text import name_key
-from aislewise.operators.clean import with_featured_flag
+from aislewise.operators.clean import loadable, with_featured_flag
 from aislewise.operators.merge import MEASURED_FIELDS, current_products, last_listings
 from aislewise.rows import rows_matching
 from aislewise.schemas import METRIC_KEY, PRODUCT_KEY
@@ -41,16 +41,15 @@ def price_drops(offers: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def deepest_drops(drops: DataFrame) -> DataFrame:
-    """Of several `price_drops` of one product and day, the lowest, and of those the earliest."""
-    drop = F.struct("lowest_price", "ingest_seq", "stored_price", "drop_pct")
-    deepest = drops.groupBy(METRIC_KEY).agg(F.min(drop).alias("drop"))
-    return deepest.select(*METRIC_KEY, "drop.*").select(drops.columns)
+def beats_stored_drop() -> Column:
+    """Whether a drop is lower than the `stored` one of its key, or as low and earlier."""
+    offer = F.struct("lowest_price", "ingest_seq")
+    return F.col("stored").isNull() | (offer < F.struct("stored.lowest_price", "stored.ingest_seq"))
 
 
 def standings(raw: DataFrame) -> DataFrame:
     """Each product's category, price and rating according to its last accepted listing."""
-    last = last_listings(raw, PRODUCT_KEY, ["category", "price", *MEASURED_FIELDS])
+    last = last_listings(loadable(raw), PRODUCT_KEY, ["category", "price", *MEASURED_FIELDS])
     return with_featured_flag(last).drop("reviews_count")
 
 

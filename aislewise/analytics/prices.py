@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from aislewise.analytics.facts import priced
 from aislewise.operators.names import with_category
-from aislewise.operators.quantiles import QUARTILES, price_quantiles
-from aislewise.sources.scratch import stage
+from aislewise.operators.quantiles import QUARTILES
 
 # The fences of a box plot lie this many interquartile ranges outside the box.
 _FENCE_REACH = Decimal("1.5")
 
 
 def category_price_boxes(
-    categories: DataFrame, products: DataFrame, insights: DataFrame, count: int = 8
+    categories: DataFrame,
+    products: DataFrame,
+    quartiles: DataFrame,
+    insights: DataFrame,
+    count: int = 8,
 ) -> DataFrame:
     """Exact box-plot figures for the first `count` categories of `price_rating_insights`."""
     leading = categories.join(insights.where(F.col("place") <= count), "category_name", "left_semi")
@@ -27,7 +30,7 @@ def category_price_boxes(
         "whisker_high": F.greatest(F.max(inside), F.min("q3")),
     }
     return (
-        _with_fences(leading, products)
+        _with_fences(leading, products, quartiles)
         .groupBy("category_name")
         .agg(
             F.count("*").alias("product_count"),
@@ -37,12 +40,12 @@ def category_price_boxes(
     )
 
 
-def price_outliers(categories: DataFrame, products: DataFrame) -> DataFrame:
+def price_outliers(categories: DataFrame, products: DataFrame, quartiles: DataFrame) -> DataFrame:
     """The products priced outside their category's fences: likely scraping or pricing errors."""
     is_low = F.col("price") < F.col("low_fence")
     fence = F.when(is_low, F.col("low_fence")).otherwise(F.col("high_fence"))
     return (
-        _with_fences(categories, products)
+        _with_fences(categories, products, quartiles)
         .where(is_low | (F.col("price") > F.col("high_fence")))
         .select(
             "id",
@@ -79,11 +82,13 @@ def approx_price_quantiles(
     )
 
 
-def _with_fences(categories: DataFrame, products: DataFrame) -> DataFrame:
-    """The priced products of the given categories, with their category's quartiles and fences."""
+def _with_fences(categories: DataFrame, products: DataFrame, quartiles: DataFrame) -> DataFrame:
+    """The priced products of the given categories, with their category's quartiles and fences.
+
+    If the `category_quartiles` are a written table, they are known to be small, and the products
+    are not shuffled to meet them.
+    """
     reach = (F.col("q3") - F.col("q1")) * F.lit(_FENCE_REACH)
-    fences = price_quantiles(priced(products), "category_id", QUARTILES).withColumns(
-        {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
-    )
-    # Once written, the fences are known to be small, so the products are not shuffled to meet them.
-    return priced(products).join(stage(with_category(fences, categories)), "category_id")
+    fences = {"low_fence": F.col("q1") - reach, "high_fence": F.col("q3") + reach}
+    fenced = priced(products).join(quartiles.withColumns(fences), "category_id")
+    return with_category(fenced, categories)

@@ -1,11 +1,11 @@
 """The size of the catalog, and how its products spread over the categories."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from aislewise.analytics.facts import row_count
-from aislewise.functions.statistics import mean, rounded_quotient
+from aislewise.functions.statistics import mean, quotient, rounded_quotient
 from aislewise.rows import top
 
 
@@ -14,9 +14,17 @@ def basic_profile(products: DataFrame, metrics: DataFrame) -> DataFrame:
 
     Ratings are counted per snapshot, so their coverage can exceed 100%.
     """
-    activity = metrics.select(
-        F.struct(F.count("avg_rating").alias("rated"), mean("reviews_count").alias("reviews"))
-    )
+    return _profile(products, metrics, F.count("avg_rating"), mean("reviews_count"))
+
+
+def profile_from_totals(products: DataFrame, totals: DataFrame) -> DataFrame:
+    """The `basic_profile`, from the `snapshot_totals` instead of the snapshots."""
+    reviews = quotient(F.sum("total_reviews"), F.sum("review_counts"))
+    return _profile(products, totals, F.coalesce(F.sum("ratings"), F.lit(0)), reviews)
+
+
+def _profile(products: DataFrame, metrics: DataFrame, rated: Column, reviews: Column) -> DataFrame:
+    activity = metrics.select(F.struct(rated.alias("rated"), reviews.alias("reviews")))
     by_owner = products.groupBy("company_id", "category_id").agg(
         F.count("*").alias("products"), F.count_if(F.col("price") > 0).alias("priced")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise import rules
+from aislewise.functions.statistics import hundredths
 from aislewise.functions.text import shorten
 from aislewise.operators.names import with_category, with_company
 from aislewise.rows import top
@@ -41,6 +42,29 @@ def best_first() -> list[Column]:
     return [F.desc("avg_rating"), F.desc_nulls_last("reviews_count")]
 
 
+def best_snapshot() -> Column:
+    """Aggregate: a number that sorts like the best of the snapshots, null if none is rated."""
+    reviews = F.coalesce(F.col("reviews_count").cast("bigint"), F.lit(-(1 << 32)))
+    return F.max(hundredths(F.col("avg_rating")) * (1 << 33) + reviews).alias("best_snapshot")
+
+
+def contenders(
+    catalog: Catalog, facts: DataFrame, lists: Sequence[RatingList] = USUAL_LISTS
+) -> DataFrame:
+    """The rows of the only products that can be on the lists: those whose best snapshots lead.
+
+    `facts` has the `id`, `product_id`, references and `best_snapshot` of each products row.
+    """
+    leaders = (
+        with_company(with_category(facts, catalog.categories), catalog.companies)
+        .groupBy("product_id", "best_snapshot")
+        .agg(F.min("id").alias("id"))
+        .orderBy(F.desc_nulls_last("best_snapshot"), "id")
+        .limit(max(rating_list.length for rating_list in lists))
+    )
+    return catalog.products.join(F.broadcast(leaders), "product_id", "left_semi")
+
+
 def top_rated_products(catalog: Catalog, lists: Sequence[RatingList] = USUAL_LISTS) -> DataFrame:
     """The best snapshots of products with a known company and category; a product may recur.
 

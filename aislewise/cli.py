@@ -1,7 +1,7 @@
 """The command line: one sub-command for each job.
 
-The exit code is 0 if the job ran and 1 if it could not. Faults that validation finds in the data
-leave it at 0, unless `--strict` is given.
+The exit code is 0 if the job ran, and 1 if it or a part of it could not, or if a load accepted no
+record. Faults that validation finds in the data leave it at 0, unless `--strict` is given.
 """
 
 import argparse
@@ -16,6 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.analytics.facts import product_facts
+from aislewise.models.convergence import ConvergenceError
 from aislewise.models.predictors import PREDICTORS
 from aislewise.operators.extract import DEFAULT_HOST
 from aislewise.plans import analyse, etl, fit, ingest, load, refresh, setup, upkeep, validate
@@ -25,7 +26,6 @@ from aislewise.session import build_session
 from aislewise.sources.catalog import Catalog, read_declared
 from aislewise.sources.database import read_database, write_database
 from aislewise.sources.readers import FORMATS, READ_ERRORS, read_files, stream_files
-from aislewise.sources.retention import unused_folders
 from aislewise.sources.store import Draft, Run, open_version, publish_table
 from aislewise.streaming import ingest as stream_ingest
 from aislewise.streaming import monitors
@@ -35,14 +35,14 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
-# Each streaming job's input schema, its batch step, and the catalog tables that the step looks up.
+# Each streaming job's input schema, its batch step, and whether the step looks into a catalog.
 _STREAMS = {
-    "extract": (LISTING_PAGES, stream_ingest.extract_records, ()),
-    "clean": (RAW_LISTINGS, stream_ingest.route_listings, ()),
-    "load": (RAW_LISTINGS, stream_ingest.load_catalog, ()),
-    "quality": (RAW_LISTINGS, monitors.watch_quality, ()),
-    "price-drops": (RAW_LISTINGS, monitors.watch_price_drops, ("products",)),
-    "categories": (RAW_LISTINGS, monitors.watch_categories, ("categories",)),
+    "extract": (LISTING_PAGES, stream_ingest.extract_records, False),
+    "clean": (RAW_LISTINGS, stream_ingest.route_listings, False),
+    "load": (RAW_LISTINGS, stream_ingest.load_catalog, False),
+    "quality": (RAW_LISTINGS, monitors.watch_quality, False),
+    "price-drops": (RAW_LISTINGS, monitors.watch_price_drops, True),
+    "categories": (RAW_LISTINGS, monitors.watch_categories, True),
 }
 
 # Every argument that some command takes, with its options for `argparse`.
@@ -50,7 +50,6 @@ _ARGUMENTS = {
     "source": {"help": "file or folder to read"},
     "catalog": {"help": "location of the working catalog"},
     "output": {"help": "location at which to publish"},
-    "location": {"help": "a catalog, or the output of any job"},
     "model": {"help": "location of the model"},
     "url": {"help": "JDBC address of the database"},
     "job": {"choices": _STREAMS},
@@ -68,7 +67,8 @@ _ARGUMENTS = {
     "--against": {"help": "catalog in which to look up products or categories"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most files in one micro-batch"},
-    "--keep": {"type": int, "default": 2, "help": "how many of the newest versions stay readable"},
+    "--buckets": {"type": int, "default": 16, "help": "parts by product id of a new location"},
+    "--scatter": {"action": "store_true", "help": "also draw the sample for the scatter chart"},
     "--write-to": {"help": "write all rows to this new Parquet folder instead of showing some"},
     "--publish-at": {"help": "location at which the result replaces the table of the query's name"},
 }
@@ -83,7 +83,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(args.master), args) or 0
-    except (*READ_ERRORS, OSError, ValueError) as error:
+    except (*READ_ERRORS, ConvergenceError, OSError, ValueError) as error:
         log.error("%s", error)
         return 1
 
@@ -98,22 +98,22 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("setup", "catalog")
+@_command("setup", "catalog", "--buckets")
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the four catalog tables empty, in place of any earlier ones."""
-    _show(setup.describe_catalog(setup.create_catalog(spark, args.catalog)))
+    _show(setup.describe_catalog(setup.create_catalog(spark, args.catalog, args.buckets)))
 
 
-@_command("import", "source", "catalog", "--format")
+@_command("import", "source", "catalog", "--format", "--buckets")
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Copy the four tables of a data folder into a working catalog."""
-    _copy(spark, Catalog.from_folder(spark, args.source, args.format), args.catalog)
+    _copy(spark, Catalog.from_folder(spark, args.source, args.format), args)
 
 
-@_command("import-database", "url", "catalog", "--properties", "--connections")
+@_command("import-database", "url", "catalog", "--properties", "--connections", "--buckets")
 def _import_database(spark: SparkSession, args: Namespace) -> None:
     """Copy the four tables of a relational database into a working catalog."""
-    _copy(spark, read_database(spark, args.url, _properties(args), args.connections), args.catalog)
+    _copy(spark, read_database(spark, args.url, _properties(args), args.connections), args)
 
 
 @_command("export-database", "catalog", "url", "--properties", "--connections")
@@ -142,24 +142,25 @@ def _clean_lines(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("etl", "source", "catalog", "--format", "--host", "--load-time", "--run")
-def _etl(spark: SparkSession, args: Namespace) -> None:
+def _etl(spark: SparkSession, args: Namespace) -> int:
     """Extract, clean and load fetched list pages."""
     pages = read_files(spark, args.source, LISTING_PAGES, args.format)
-    _show(etl.run_etl(pages, args.catalog, _load_options(args), args.host, args.run).load.summary())
+    result = etl.run_etl(pages, args.catalog, _load_options(args), args.host, args.run)
+    return _conclude_load(result.load)
 
 
 @_command("load", "source", "catalog", "--format", "--load-time", "--run")
-def _load(spark: SparkSession, args: Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> int:
     """Clean a batch of scraped records and merge it into the catalog."""
     raw = read_files(spark, args.source, RAW_LISTINGS, args.format)
-    _show(load.load_listings(raw, args.catalog, _load_options(args), args.run).summary())
+    return _conclude_load(load.load_listings(raw, args.catalog, _load_options(args), args.run))
 
 
 @_command("load-lines", "source", "catalog", "--format", "--load-time", "--run")
-def _load_lines(spark: SparkSession, args: Namespace) -> None:
+def _load_lines(spark: SparkSession, args: Namespace) -> int:
     """Clean a delivery of JSON lines and merge it into the catalog."""
     lines = read_files(spark, args.source, LISTING_LINES, args.format)
-    _show(etl.load_lines(lines, args.catalog, _load_options(args), args.run).summary())
+    return _conclude_load(etl.load_lines(lines, args.catalog, _load_options(args), args.run))
 
 
 @_command("validate", "catalog", "output", "--strict")
@@ -170,39 +171,44 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
         raise SchemaError(f"{args.catalog}: no catalog has been published here")
     result = validate.run_validation(spark, partial(read_declared, version), args.output)
     print(result.report)
-    return int(args.strict and result.status == "FAIL")
+    return int(bool(result.failed_steps) or args.strict and result.status == "FAIL")
 
 
-@_command("analyse", "catalog", "output", "--latest-only")
+@_command("analyse", "catalog", "output", "--latest-only", "--scatter")
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Run every analysis, and write results, chart data and the analytics report."""
     catalog = Catalog.open(spark, args.catalog)
-    print(analyse.run_analytics(catalog, args.output, args.latest_only).report)
+    print(analyse.run_analytics(catalog, args.output, args.latest_only, args.scatter).report)
 
 
 @_command("refresh", "source", "catalog", "output", "--format", "--load-time", "--run")
-def _refresh(spark: SparkSession, args: Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load a batch, then validate and analyse the resulting catalog."""
     raw = read_files(spark, args.source, RAW_LISTINGS, args.format)
     result = refresh.refresh(raw, args.catalog, args.output, _load_options(args), args.run)
-    _show(result.load.summary())
+    exit_code = _conclude_load(result.load)
     print(result.validation.report, result.analysis.report, sep="\n")
+    return exit_code or int(bool(result.validation.failed_steps))
 
 
 @_command(
-    "stream", "job", "source", "output", "--against", "--host", "--every", "--files-per-batch"
+    "stream",
+    *("job", "source", "output"),
+    *("--against", "--host", "--every", "--files-per-batch", "--buckets"),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of arriving Parquet files with one of the streaming jobs."""
-    schema, step, looked_up = _STREAMS[args.job]
+    schema, step, looks_up = _STREAMS[args.job]
     settings = {"host": args.host} if schema is LISTING_PAGES else {}
 
     def step_with_lookups(batch: DataFrame, draft: Draft) -> None:
         # The catalog is opened for each batch, so that a long-running stream sees later loads.
         catalog = open_version(spark, args.against) if args.against else draft
-        step(batch, draft, **settings, **{name: read_declared(catalog, name) for name in looked_up})
+        step(batch, draft, **settings, **({"catalog": catalog} if looks_up else {}))
 
     source = stream_files(spark, args.source, schema, args.files_per_batch)
+    if not (published := open_version(spark, args.output)).number:
+        published.blank_draft(args.buckets).publish()
     start_stream(source, step_with_lookups, args.output, args.job, args.every).awaitTermination()
 
 
@@ -240,13 +246,6 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     _show(upkeep.repair_catalog(spark, args.catalog))
 
 
-@_command("unused", "location", "--keep")
-def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that the newest versions no longer need. Nothing is deleted."""
-    for folder in unused_folders(spark, args.location, args.keep):
-        print(folder)
-
-
 @_command("query", "name", "source", "--write-to", "--publish-at")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a working catalog or the tables of a data folder."""
@@ -263,9 +262,15 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args.write_to)
 
 
-def _copy(spark: SparkSession, source: Catalog, location: str) -> None:
-    imported = Catalog.from_version(setup.import_tables(spark, source.tables(), location))
-    _show(setup.catalog_slices(imported).sort("table_name", "slice_name"))
+def _copy(spark: SparkSession, source: Catalog, args: Namespace) -> None:
+    imported = setup.import_tables(spark, source.tables(), args.catalog, args.buckets)
+    _show(setup.catalog_slices(Catalog.from_version(imported)).sort("table_name", "slice_name"))
+
+
+def _conclude_load(result: load.LoadResult) -> int:
+    _show(result.summary())
+    print(f"Outcome: {result.outcome}")
+    return int(result.outcome == "aborted")
 
 
 def _properties(args: Namespace) -> dict[str, str]:

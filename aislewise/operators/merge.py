@@ -3,45 +3,70 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.text import name_key
-from aislewise.operators.clean import loadable, once_each, with_cleaned, with_featured_flag
+from aislewise.operators.clean import (
+    cleaned,
+    loadable,
+    once_each,
+    refusal_reason,
+    with_cleaned,
+    with_featured_flag,
+    with_snapshot_date,
+)
 from aislewise.operators.names import NAME_TABLES, is_storable, with_names
-from aislewise.rows import latest, rows_matching, with_new_ids
+from aislewise.rows import latest, with_new_ids
 from aislewise.schemas import METRIC_KEY, PRODUCT_KEY
 
 # The listing fields that a load writes to the product, and those it writes to the day's snapshot.
 PRODUCT_FIELDS = ["name", "category", "company", "description", "price", "url"]
 MEASURED_FIELDS = ["reviews_count", "avg_rating"]
 METRIC_FIELDS = [*MEASURED_FIELDS, "is_featured"]
+_NAME_FIELDS = [names.field for names in NAME_TABLES]
 
 
-def last_listings(raw: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Per key, the cleaned `fields` and `ingest_seq` of the accepted listing that arrived last.
+def judged_once(raw: DataFrame) -> DataFrame:
+    """All that a load needs of a batch, from a single pass that judges each record once.
+
+    Each refused record stays, raw and with its `reason`. Accepted ones that agree in product, day,
+    category and company are reduced to their last, as a `loadable` row with the `first_seq` of all.
+    """
+    is_refused = F.col("reason").isNotNull()
+    keys = {
+        "product_id": F.when(is_refused, F.col("product_id")).otherwise(cleaned("product_id")),
+        "refusal": F.when(is_refused, F.col("ingest_seq")),
+    }
+    judged = with_snapshot_date(raw).withColumn("reason", refusal_reason())
+    key = [*METRIC_KEY, *_NAME_FIELDS, "refusal"]
+    first_seq = F.min("ingest_seq").alias("first_seq")
+    reduced = latest(judged.withColumns(keys), key, "ingest_seq", first_seq)
+    return reduced.select(*judged.columns, "first_seq")
+
+
+def last_listings(listings: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Per key, the cleaned `fields` and `ingest_seq` of the `loadable` listing that arrived last.
 
     Its nulls and empty texts count too: nothing is filled in from earlier listings.
     """
-    winners = latest(loadable(raw).select(*key, "ingest_seq", *fields), key, "ingest_seq")
+    winners = latest(listings.select(*key, "ingest_seq", *fields), key, "ingest_seq")
     return with_cleaned(winners, *fields)
 
 
-def listed_products(raw: DataFrame) -> DataFrame:
-    """What a batch says about each of its products."""
-    return last_listings(raw, PRODUCT_KEY, PRODUCT_FIELDS)
+def listed_products(listings: DataFrame) -> DataFrame:
+    """What `loadable` listings say about each of their products."""
+    return last_listings(listings, PRODUCT_KEY, PRODUCT_FIELDS)
 
 
-def listed_metrics(raw: DataFrame) -> DataFrame:
-    """What a batch says about each product's reviews and rating on each day."""
-    return with_featured_flag(last_listings(raw, METRIC_KEY, MEASURED_FIELDS))
+def listed_metrics(listings: DataFrame) -> DataFrame:
+    """What `loadable` listings say about each product's reviews and rating on each day."""
+    return with_featured_flag(last_listings(listings, METRIC_KEY, MEASURED_FIELDS))
 
 
-def listed_names(raw: DataFrame) -> DataFrame:
-    """The categories and companies of a batch, with the `ingest_seq` at which they first came."""
-    fields = [names.field for names in NAME_TABLES]
-    first_seen = loadable(raw).groupBy(fields).agg(F.min("ingest_seq").alias("ingest_seq"))
-    return with_cleaned(first_seen, *fields)
+def listed_names(judged: DataFrame, field: str) -> DataFrame:
+    """The cleaned categories or companies of accepted `judged_once` rows, as they first came."""
+    return judged.select(cleaned(field).alias(field), F.col("first_seq").alias("ingest_seq"))
 
 
 def daily_listings(raw: DataFrame) -> DataFrame:
@@ -55,7 +80,7 @@ def daily_listings(raw: DataFrame) -> DataFrame:
         .groupBy(METRIC_KEY)
         .agg(F.count("*").alias("listings"))
     )
-    return last_listings(raw, METRIC_KEY, fields).join(counts, METRIC_KEY)
+    return last_listings(loadable(raw), METRIC_KEY, fields).join(counts, METRIC_KEY)
 
 
 def current_products(products: DataFrame) -> DataFrame:
@@ -63,31 +88,29 @@ def current_products(products: DataFrame) -> DataFrame:
     return latest(products, PRODUCT_KEY, "id").select(products.columns)
 
 
-def newer_than_stored(changes: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the changes that a stored row has overtaken, going by the `ingest_seq` of both."""
-    marks = rows_matching(stored, changes, key).select(*key, F.col("ingest_seq").alias("mark"))
-    is_newer = F.col("mark").isNull() | (F.col("ingest_seq") > F.col("mark"))
-    return changes.join(marks, key, "left").where(is_newer).drop("mark")
+def with_stored(changes: DataFrame, stored: DataFrame, key: list[str], *columns: str) -> DataFrame:
+    """Add `stored`: the given columns of the stored row that each change concerns, or null."""
+    concerned = stored.select(*key, F.struct(*columns).alias("stored"))
+    return changes.join(concerned, key, "left")
+
+
+def is_newer_than_stored() -> Column:
+    """Whether no stored row has overtaken or equalled a change, going by their `ingest_seq`."""
+    return F.coalesce(F.col("ingest_seq") > F.col("stored.ingest_seq"), F.lit(True))
 
 
 def with_identity(
-    changes: DataFrame,
-    stored: DataFrame,
-    key: list[str],
-    id_column: str,
-    last_id: int,
-    load_time: datetime,
+    changes: DataFrame, key: list[str], id_column: str, last_id: int, load_time: datetime
 ) -> DataFrame:
-    """Complete changes with a row id and `created_at`; both inputs must be unique in `key`.
+    """Complete changes that are unique in `key` with a row id and `created_at`.
 
-    A change takes those of the stored row that it replaces. Without one, it gets an id above
-    `last_id` and the load time.
+    A change takes those of its `stored` row. Without one, it gets the next id after `last_id` and
+    the load time.
     """
-    identities = rows_matching(stored, changes, key).select(*key, id_column, "created_at")
-    matched = changes.join(identities, key, "left")
-    is_new = F.col(id_column).isNull()
-    inserted = with_new_ids(matched.where(is_new), id_column, key, last_id)
-    return matched.where(~is_new).unionByName(inserted.withColumn("created_at", F.lit(load_time)))
+    is_new = F.col("stored").isNull()
+    updated = changes.where(~is_new).select("*", f"stored.{id_column}", "stored.created_at")
+    inserted = with_new_ids(changes.where(is_new), id_column, key, last_id)
+    return updated.unionByName(inserted.withColumn("created_at", F.lit(load_time))).drop("stored")
 
 
 def preview_changes(
@@ -98,7 +121,7 @@ def preview_changes(
     stored = current_products(products).select(
         "product_id", "category_id", "company_id", F.struct(*compared).alias("old")
     )
-    offered = listed_products(raw).join(stored, "product_id", "left")
+    offered = listed_products(loadable(raw)).join(stored, "product_id", "left")
 
     differences = {field: ~F.col(field).eqNullSafe(F.col("old")[field]) for field in compared}
     for names in NAME_TABLES:

@@ -43,13 +43,17 @@ def first_spellings(listings: DataFrame, field: str) -> DataFrame:
     )
 
 
-def new_names(
-    listings: DataFrame, stored: DataFrame, names: NameTable, last_id: int, load_time: datetime
-) -> DataFrame:
-    """The rows to add to a name table so that it covers the listings, with ids above `last_id`."""
+def unknown_names(listings: DataFrame, stored: DataFrame, names: NameTable) -> DataFrame:
+    """The `first_spellings` of the listings' names that a name table lacks."""
     listed = first_spellings(listings.where(is_storable(F.col(names.field))), names.field)
     known = stored.select(name_key(F.col(names.name)).alias("name_key"))
-    unknown = listed.join(known, "name_key", "left_anti")
+    return listed.join(known, "name_key", "left_anti")
+
+
+def name_rows(
+    unknown: DataFrame, stored: DataFrame, names: NameTable, last_id: int, load_time: datetime
+) -> DataFrame:
+    """The rows that add `unknown_names` to a name table, with the next ids after `last_id`."""
     added = with_new_ids(unknown, names.id, ["name_key"], last_id).select(
         names.id, F.col("spelling").alias(names.name), F.lit(load_time).alias("created_at")
     )

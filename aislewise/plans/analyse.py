@@ -7,10 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from aislewise.analytics import categories, companies, correlation, prices, profile
-from aislewise.analytics.facts import latest_state, product_facts
+from aislewise.analytics.facts import latest_state, snapshot_totals, with_totals
 from aislewise.analytics.findings import as_figures, report_findings
 from aislewise.reports.analytics import FIGURE_TABLES, analytics_report, reported_rows
-from aislewise.reports.files import attach_report
+from aislewise.reports.files import attach_report, report_text
 from aislewise.rows import union_all
 from aislewise.session import run_together
 from aislewise.sources.catalog import Catalog
@@ -19,61 +19,69 @@ from aislewise.sources.store import Draft, Version, open_version
 
 
 class Analysis(NamedTuple):
-    """The report, and the published tables: one per analysis, and all numbers as `figures`."""
+    """The published tables: one per analysis, and all numbers as `figures`."""
 
-    report: str
     results: Version
 
+    @property
+    def report(self) -> str:
+        """The text of the published report."""
+        return report_text(self.results, "analytics_report")
 
-def run_analytics(catalog: Catalog, output: str, latest_only: bool = False) -> Analysis:
+
+def run_analytics(
+    catalog: Catalog,
+    output: str,
+    latest_only: bool = False,
+    with_scatter: bool = False,
+    written_at: datetime | None = None,
+) -> Analysis:
     """Analyse a catalog and publish all results at `output` together.
 
     By default a product counts once per snapshot; with `latest_only`, once by its newest. Products
-    and metrics are joined once for all sections, and summaries build on the written results.
+    and metrics are each read once for all sections, and summaries build on the written results.
+    `with_scatter` adds a sample of single snapshots, which costs another join of the two.
     """
-    spark, started = catalog.products.sparkSession, datetime.now(UTC)
+    spark, written_at = catalog.products.sparkSession, written_at or datetime.now(UTC)
+    catalog = latest_state(catalog) if latest_only else catalog
     draft = open_version(spark, output).draft()
+    draft.withdraw("scatter_sample")
     with Scratch(spark) as scratch:
-        if latest_only:
-            catalog = _staged_latest_state(catalog, scratch)
-        facts = scratch.stage(product_facts(catalog.products, catalog.product_metrics))
-        topics = (_profile, _categories, _correlation, _companies)
-        run_together(spark, *(partial(topic, draft, catalog, facts) for topic in topics))
+        totals = scratch.stage(snapshot_totals(catalog.product_metrics))
+        facts = scratch.stage(with_totals(catalog.products, totals))
+        topics = [partial(_profile, totals), _categories, _correlation, _companies]
+        steps = [partial(topic, draft, catalog, facts) for topic in topics]
+        run_together(spark, *steps, *([partial(_scatter, draft, catalog)] if with_scatter else []))
 
     bases = ("basic_profile", "category_distribution", "correlation_summary", "company_highlights")
     findings = report_findings(*map(draft.read, bases))
     draft.replace_all({"report_findings": findings, "figures": _figures(draft)})
-    report = analytics_report(draft, started)
-    attach_report(draft, "analytics_report", report, started)
-    return Analysis(report, draft.publish())
-
-
-def _staged_latest_state(catalog: Catalog, scratch: Scratch) -> Catalog:
-    numbers = catalog.products.select("id", "product_id", "category_id", "company_id", "price")
-    state = latest_state(catalog._replace(products=numbers))
-    return state._replace(
-        products=scratch.stage(state.products), product_metrics=scratch.stage(state.product_metrics)
-    )
+    attach_report(draft, "analytics_report", analytics_report(draft, written_at), written_at)
+    return Analysis(draft.publish())
 
 
-def _profile(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
+def _scatter(draft: Draft, catalog: Catalog) -> None:
     observations = correlation.price_rating_rows(
         catalog.categories, catalog.products, catalog.product_metrics
     )
+    draft.replace("scatter_sample", correlation.scatter_sample(observations))
+
+
+def _profile(totals: DataFrame, draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
     draft.replace_all(
         {
-            "basic_profile": profile.basic_profile(catalog.products, catalog.product_metrics),
+            "basic_profile": profile.profile_from_totals(facts, totals),
             "category_distribution": profile.category_distribution(catalog.categories, facts),
             "segment_stats": correlation.segment_stats(catalog.categories, facts),
-            "scatter_sample": correlation.scatter_sample(observations),
         }
     )
 
 
 def _categories(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
-    insights = categories.price_rating_insights(catalog.categories, catalog.products, facts)
+    quartiles = _written(draft, "category_quartiles", categories.category_quartiles(facts))
+    insights = categories.price_rating_insights(catalog.categories, quartiles, facts)
     insights = _written(draft, "price_rating_insights", insights)
-    boxes = prices.category_price_boxes(catalog.categories, catalog.products, insights)
+    boxes = prices.category_price_boxes(catalog.categories, facts, quartiles, insights)
     draft.replace_all(
         {"category_summary": categories.category_summary(insights), "category_price_boxes": boxes}
     )

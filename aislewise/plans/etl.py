@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators import clean, extract, json_lines
-from aislewise.plans.load import LoadOptions, LoadResult, merge_listings
+from aislewise.plans.load import LoadOptions, LoadResult, merge_listings, publish_load
 from aislewise.session import run_together
 from aislewise.sources.deliveries import append_once
 from aislewise.sources.scratch import Scratch
@@ -36,35 +36,34 @@ def run_etl(
     """Extract, clean and load the cards of fetched pages, in the order of pages and cards.
 
     Failed fetches and refused records are published together with the catalog. Without an accepted
-    record the catalog's tables stay as they are, and a `run` that has finished does nothing at all.
+    record the load is aborted: the catalog's tables stay as they are, and `run` can be tried again.
+    A `run` that has finished does nothing at all.
     """
-    spark = pages.sparkSession
-    before = open_version(spark, location)
-    if run and before.has_finished(run):
-        return EtlResult(0, 0, 0, LoadResult(before, before))
-
-    draft = before.draft()
-    with Scratch(spark) as scratch:
-        records = extract.as_raw_listings(scratch.stage(extract.extract_listings(pages, host)))
-        (extracted, cleaned), *_ = run_together(
-            spark,
-            records.select(F.count("*"), F.count_if(clean.refusal_reason().isNull())).first,
-            partial(set_aside, pages, records, draft),
-            partial(merge_listings, records, draft, options),
-        )
-    load = LoadResult(before, draft.publish(run))
+    counts = [0, 0]
+
+    def extract_and_merge(draft: Draft) -> bool:
+        with Scratch(draft.spark) as scratch:
+            cards, counts[:] = scratch.stage_measured(
+                extract.extract_listings(pages, host),
+                F.count("*"),
+                F.count_if(clean.refusal_reason().isNull()),
+            )
+            records = extract.as_raw_listings(cards)
+            return merge_listings(records, draft, options, partial(set_aside, draft, pages))
+
+    load = publish_load(open_version(pages.sparkSession, location), extract_and_merge, run)
     loaded = load.rows("products").where(F.col("action") != "kept").count()
-    log.info("%d records extracted, %d cleaned, %d products loaded", extracted, cleaned, loaded)
-    return EtlResult(extracted, cleaned, loaded, load)
+    log.info("%d records extracted, %d cleaned, %d products loaded", *counts, loaded)
+    return EtlResult(*counts, loaded, load)
 
 
-def set_aside(pages: DataFrame, records: DataFrame, draft: Draft) -> None:
+def set_aside(draft: Draft, pages: DataFrame, refused: DataFrame) -> None:
     """Add the failed fetches to `failed_pages`, and the refused records to `quarantined_cards`."""
-    refused = clean.refused(records).drop("ingest_seq")
+    cards = refused.drop("ingest_seq")
     run_together(
         draft.spark,
         partial(append_once, draft, "failed_pages", extract.failed_pages(pages), ["page_id"]),
-        partial(append_once, draft, "quarantined_cards", refused, ["page_id", "card_index"]),
+        partial(append_once, draft, "quarantined_cards", cards, ["page_id", "card_index"]),
     )
 
 
@@ -76,15 +75,15 @@ def load_lines(
     Malformed and refused lines go to `quarantined_lines`, published together with the catalog.
     """
 
-    def parse_and_merge(draft: Draft) -> None:
+    def parse_and_merge(draft: Draft) -> bool:
         with Scratch(draft.spark) as scratch:
             judged = scratch.stage(json_lines.judge_lines(lines))
-            quarantined = json_lines.refused_lines(judged)
-            run_together(
-                draft.spark,
-                partial(append_once, draft, "quarantined_lines", quarantined, ["line_id"]),
-                partial(merge_listings, json_lines.as_raw_listings(judged), draft, options),
-            )
 
-    before = open_version(lines.sparkSession, location)
-    return LoadResult(before, before.advance(parse_and_merge, run))
+            def quarantine_lines(_: DataFrame) -> None:
+                refused = json_lines.refused_lines(judged)
+                append_once(draft, "quarantined_lines", refused, ["line_id"])
+
+            records = json_lines.as_raw_listings(judged)
+            return merge_listings(records, draft, options, quarantine_lines)
+
+    return publish_load(open_version(lines.sparkSession, location), parse_and_merge, run)

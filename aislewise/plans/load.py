@@ -5,26 +5,35 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators import clean, merge
-from aislewise.operators.names import NAME_TABLES, NameTable, new_names, resolve_ids, with_names
-from aislewise.rows import replace_rows, union_all
+from aislewise.operators import merge
+from aislewise.operators.names import (
+    NAME_TABLES,
+    NameTable,
+    name_rows,
+    resolve_ids,
+    unknown_names,
+    with_names,
+)
+from aislewise.rows import union_all
 from aislewise.schemas import CATALOG_TABLES, METRIC_KEY, PRODUCT_KEY, id_column
 from aislewise.session import run_together
-from aislewise.sources.catalog import for_every_table
+from aislewise.sources.catalog import LAYOUTS, for_every_table, replace_catalog_table
 from aislewise.sources.deliveries import append_once
 from aislewise.sources.scratch import Scratch
-from aislewise.sources.store import Draft, Run, Version, days_in, open_version
+from aislewise.sources.store import Draft, Run, Version, open_version
 
 log = logging.getLogger(__name__)
 
 # An audit column beside the declared ones: the catalog version whose load last set the row.
 _LOAD_NO = "load_no"
 
+_KEYS = {"products": PRODUCT_KEY, "product_metrics": METRIC_KEY}
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -45,10 +54,14 @@ class LoadOptions:
 
 
 class LoadResult(NamedTuple):
-    """The catalog before and after a load."""
+    """The catalog before and after a load, and its outcome.
+
+    A load is 'aborted' if it accepts no record, and 'skipped' if its run has finished before.
+    """
 
     before: Version
     after: Version
+    outcome: Literal["loaded", "aborted", "skipped"] = "loaded"
 
     def rows(self, table: str) -> DataFrame:
         """A table after the load, with each row's `stored_id` from before and the load's `action`.
@@ -100,32 +113,56 @@ def load_listings(
     raw: DataFrame, location: str, options: LoadOptions, run: Run | None = None
 ) -> LoadResult:
     """Clean scraped records, quarantine those refused, and merge the rest into the catalog."""
-    before = open_version(raw.sparkSession, location)
-    return LoadResult(before, before.advance(partial(clean_and_merge, raw, options=options), run))
+    change = partial(clean_and_merge, raw, options=options)
+    return publish_load(open_version(raw.sparkSession, location), change, run)
+
+
+def publish_load(before: Version, change: Callable[[Draft], bool], run: Run | None) -> LoadResult:
+    """Publish a load, whose `change` to a draft tells whether it accepted any record.
+
+    If it accepted none, only what it set aside is published, and `run` stays open for a retry.
+    """
+    if run and before.has_finished(run):
+        log.info("run %r has finished before and is skipped", run.name)
+        return LoadResult(before, before, "skipped")
+    draft = before.draft()
+    if change(draft):
+        return LoadResult(before, draft.publish(run))
+    log.error("no record was accepted, so the load is aborted")
+    return LoadResult(before, draft.publish(), "aborted")
 
 
-def clean_and_merge(raw: DataFrame, draft: Draft, options: LoadOptions) -> None:
-    """Add a batch's refused records to the draft's quarantine and the others to its catalog."""
-    run_together(
-        draft.spark, partial(quarantine, raw, draft), partial(merge_listings, raw, draft, options)
-    )
+def clean_and_merge(raw: DataFrame, draft: Draft, options: LoadOptions) -> bool:
+    """As `merge_listings`, with the refused records added to the draft's quarantine."""
+    return merge_listings(raw, draft, options, partial(quarantine, draft))
 
 
-def quarantine(raw: DataFrame, draft: Draft) -> None:
-    """Add the refused records to `quarantined_listings`, unless they are there already."""
-    append_once(draft, "quarantined_listings", clean.refused(raw))
+def quarantine(draft: Draft, refused: DataFrame) -> None:
+    """Add refused records to `quarantined_listings`, unless they are there already."""
+    append_once(draft, "quarantined_listings", refused)
 
 
-def merge_listings(raw: DataFrame, draft: Draft, options: LoadOptions) -> None:
-    """Merge a batch's accepted records: categories and companies, then products, then metrics.
+def merge_listings(
+    raw: DataFrame, draft: Draft, options: LoadOptions, set_aside: Callable[[DataFrame], None]
+) -> bool:
+    """Merge a batch: categories and companies, then products, then metrics.
 
-    The batch is first reduced to one row per key and written down. Spark then knows how large the
-    changes are, and leaves the stored tables unshuffled whenever it can broadcast them.
+    The refused records are handed to `set_aside`. Returns whether any record was accepted; if none
+    was, no catalog table is touched. `raw` is read once, and only changed partitions are written.
     """
     for table, schema in CATALOG_TABLES.items():
         draft.declare(table, schema)
+    is_accepted = F.col("reason").isNull()
     with Scratch(draft.spark) as scratch:
-        _Merge(draft, options, scratch).run(raw)
+        judged, touched = scratch.stage_measured(
+            merge.judged_once(raw), *(draft.partitions(by, is_accepted) for by in LAYOUTS.values())
+        )
+        steps = [partial(set_aside, judged.where(~is_accepted).drop("first_seq"))]
+        if any(touched):
+            listings, partitions = judged.where(is_accepted), dict(zip(LAYOUTS, touched))
+            steps.append(_Merge(draft, options, scratch, listings, partitions).run)
+        run_together(draft.spark, *steps)
+    return any(touched)
 
 
 def _may_repeat_ids(products: DataFrame) -> bool:
@@ -133,92 +170,98 @@ def _may_repeat_ids(products: DataFrame) -> bool:
     return _LOAD_NO not in products.columns
 
 
+class _Changes(NamedTuple):
+    """The `rows` that go into a table, how many are `inserted`, and the partitions they fall in."""
+
+    table: str
+    rows: DataFrame
+    keys: DataFrame
+    inserted: int
+    partitions: list[str]
+
+
 @dataclass
 class _Merge:
-    """The steps of `merge_listings`, and what they share."""
+    """The steps of `merge_listings`, given accepted `listings` and the partitions they `touch`."""
 
     draft: Draft
     options: LoadOptions
     scratch: Scratch
-
-    def run(self, raw: DataFrame) -> None:
-        names, products, metrics = run_together(
-            self.draft.spark,
-            partial(self._reduce, raw, merge.listed_names, "categories", "companies"),
-            partial(self._reduce, raw, merge.listed_products, "products"),
-            partial(self._reduce, raw, merge.listed_metrics, "product_metrics"),
+    listings: DataFrame
+    touch: dict[str, list[str]]
+
+    def run(self) -> None:
+        # Snapshots need no names, so their changes are worked out meanwhile; they are written last.
+        _, metrics = run_together(self.draft.spark, self._merge_products, self._metric_changes)
+        if metrics:
+            self._write(metrics)
+
+    def _merge_products(self) -> None:
+        wanted = (names for names in NAME_TABLES if names.table in self.options.tables)
+        run_together(self.draft.spark, *(partial(self._add_names, names) for names in wanted))
+        if "products" not in self.options.tables:
+            return
+        names = self.draft.read("categories"), self.draft.read("companies")
+        listed = (
+            resolve_ids(merge.listed_products(self.listings), *names)
+            .drop("category", "company")
+            .withColumn("updated_at", F.lit(self.options.load_time))
         )
-        if names is not None:
-            wanted = (each for each in NAME_TABLES if each.table in self.options.tables)
-            run_together(self.draft.spark, *(partial(self._add_names, n, names) for n in wanted))
-        if products is not None:
-            self._merge_products(products)
-        if metrics is not None:
-            self._merge_metrics(metrics)
-
-    def _reduce(
-        self, raw: DataFrame, reduction: Callable[[DataFrame], DataFrame], *tables: str
-    ) -> DataFrame | None:
-        """Stage what the batch says about some tables; None if there is nothing to merge."""
-        if not any(table in self.options.tables for table in tables):
-            return None
-        listed = self.scratch.stage(reduction(raw))
-        if listed.isEmpty():
-            log.warning("no listing was accepted, so nothing is loaded into %s", ", ".join(tables))
+        self._write(self._changes("products", listed))
+
+    def _metric_changes(self) -> _Changes | None:
+        if "product_metrics" not in self.options.tables:
             return None
-        return listed
+        return self._changes("product_metrics", merge.listed_metrics(self.listings))
 
-    def _add_names(self, names: NameTable, listed: DataFrame) -> None:
+    def _add_names(self, names: NameTable) -> None:
         stored, last_id = self.draft.read(names.table), self.draft.last_id(names.table)
-        added = new_names(listed, stored, names, last_id, self.options.load_time)
-        self.draft.append(names.table, added)
-        self._finish(names.table, self.draft.read(names.table))
-
-    def _merge_products(self, listed: DataFrame) -> None:
-        stored = self.draft.read("products")
-        is_first_load = _may_repeat_ids(stored)
-        if is_first_load:
-            stored = merge.current_products(stored)
-
-        changes = self._changes(listed, stored, PRODUCT_KEY)
-        identified = self._with_identity("products", changes, stored, PRODUCT_KEY)
-        rows = self.scratch.stage(
-            resolve_ids(identified, self.draft.read("categories"), self.draft.read("companies"))
-            .drop("category", "company")
-            .withColumn("updated_at", F.lit(self.options.load_time))
+        listed = merge.listed_names(self.listings, names.field)
+        unknown, [count] = self.scratch.stage_measured(
+            unknown_names(listed, stored, names), F.count("*")
         )
-        if is_first_load:
-            self.draft.replace("products", replace_rows(stored, rows, PRODUCT_KEY))
-        else:
-            self.draft.upsert("products", rows, PRODUCT_KEY)
-        self._finish("products", rows)
-
-    def _merge_metrics(self, listed: DataFrame) -> None:
-        table, days = "product_metrics", days_in(listed)
-        stored = self.draft.read(table, days)
-        changes = self._changes(listed, stored, METRIC_KEY)
-        kept = stored.join(changes, METRIC_KEY, "left_anti").select(stored.columns)
-        identified = self._with_identity(table, changes, stored, METRIC_KEY)
-        self.draft.replace_days(table, union_all([kept, identified]))
-        self._finish(table, self.draft.read(table, days))
-
-    def _finish(self, table: str, written: DataFrame) -> None:
-        """Reserve the ids of the `written` rows, and report the table as done."""
-        [greatest_id] = written.select(F.max(id_column(table))).first()
-        self.draft.reserve_ids(table, greatest_id)
-        self.options.on_written(table)
-
-    def _changes(self, listed: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-        """The listed rows that are to replace the stored ones of their key."""
+        if count:
+            rows = name_rows(unknown, stored, names, last_id, self.options.load_time)
+            self.draft.append(names.table, rows)
+        self._finish(names.table, count)
+
+    def _changes(self, table: str, listed: DataFrame) -> _Changes:
+        """Stage the listed rows that are to replace stored ones, so that their size is known."""
+        key, row_id = _KEYS[table], id_column(table)
+        stored = self._stored(table, self.touch[table])
         if not self.options.out_of_order:
-            return listed.drop("ingest_seq")
-        if "ingest_seq" not in stored.columns:
-            return listed
-        return self.scratch.stage(merge.newer_than_stored(listed, stored, key))
-
-    def _with_identity(
-        self, table: str, changes: DataFrame, stored: DataFrame, key: list[str]
-    ) -> DataFrame:
+            listed = listed.drop("ingest_seq")
+        marks = {"ingest_seq"}.intersection(listed.columns, stored.columns)
+        matched = merge.with_stored(listed, stored, key, row_id, "created_at", *marks)
+        changes, measures = self.scratch.stage_measured(
+            matched.where(merge.is_newer_than_stored()) if marks else matched,
+            F.count_if(F.col("stored").isNull()),
+            self.draft.partitions(LAYOUTS[table]),
+        )
         last_id, load_time = self.draft.last_id(table), self.options.load_time
-        rows = merge.with_identity(changes, stored, key, id_column(table), last_id, load_time)
-        return rows.withColumn(_LOAD_NO, F.lit(self.draft.number))
+        rows = merge.with_identity(changes, key, row_id, last_id, load_time)
+        rows = rows.withColumn(_LOAD_NO, F.lit(self.draft.number))
+        return _Changes(table, rows, changes.select(key), *measures)
+
+    def _write(self, changes: _Changes) -> None:
+        table = changes.table
+        is_whole = self._is_imported(table)
+        stored = self._stored(table, None if is_whole else changes.partitions)
+        kept = stored.join(changes.keys, _KEYS[table], "left_anti").select(stored.columns)
+        rows = union_all([kept, changes.rows])
+        if is_whole:
+            replace_catalog_table(self.draft, table, rows)
+        else:
+            self.draft.replace_partitions(table, rows, LAYOUTS[table], changes.partitions)
+        self._finish(table, changes.inserted)
+
+    def _is_imported(self, table: str) -> bool:
+        return table == "products" and _may_repeat_ids(self.draft.read(table, partitions=()))
+
+    def _stored(self, table: str, partitions: list[str] | None) -> DataFrame:
+        rows = self.draft.read(table, partitions)
+        return merge.current_products(rows) if self._is_imported(table) else rows
+
+    def _finish(self, table: str, inserted: int) -> None:
+        self.draft.reserve_ids(table, self.draft.last_id(table) + inserted)
+        self.options.on_written(table)

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.operators.names import NAME_TABLES
 from aislewise.rows import union_all
 from aislewise.schemas import CATALOG_TABLES, id_column, require_columns
 from aislewise.session import run_together
@@ -15,9 +14,12 @@ from aislewise.sources.readers import read_files, small_table
 from aislewise.sources.store import DAY, Draft, Version, open_version
 
 
-def create_catalog(spark: SparkSession, location: str) -> Version:
-    """Publish four empty tables at `location`, in place of whatever was published there."""
-    draft = open_version(spark, location).blank_draft()
+def create_catalog(spark: SparkSession, location: str, buckets: int = 1) -> Version:
+    """Publish four empty tables at `location`, in place of whatever was published there.
+
+    Products, and each day's snapshots, are kept in `buckets` parts that are rewritten separately.
+    """
+    draft = open_version(spark, location).blank_draft(buckets)
     empty = {table: small_table(spark, [], schema) for table, schema in CATALOG_TABLES.items()}
     draft.replace_all(empty)
     for table, schema in CATALOG_TABLES.items():
@@ -35,18 +37,19 @@ def describe_catalog(version: Version) -> DataFrame:
     return union_all(_describe(name, rows) for name, rows in catalog.tables().items())
 
 
-def import_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> Version:
-    """Publish exact copies of catalog tables as the catalog at `location`.
+def import_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], location: str, buckets: int = 1
+) -> Version:
+    """Publish exact copies of catalog tables as the catalog at `location`, in `buckets` parts.
 
     Faults such as repeated ids and orphans are copied too. Tables that are not given start empty.
     """
-    draft = open_version(spark, location).blank_draft()
+    draft = open_version(spark, location).blank_draft(buckets)
     for table, schema in CATALOG_TABLES.items():
         draft.declare(table, schema)
-    greatest = run_together(spark, *(partial(_copy, draft, *item) for item in tables.items()))
-    for ids in greatest:
-        for table, last_id in ids.items():
-            draft.reserve_ids(table, last_id)
+    run_together(spark, *(partial(_copy, draft, *item) for item in tables.items()))
+    if tables:
+        _verify_and_reserve_ids(draft, tables)
     return draft.publish()
 
 
@@ -84,19 +87,27 @@ def _describe(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _copy(draft: Draft, table: str, rows: DataFrame) -> dict[str, int | None]:
-    """Write a table, check that no row was lost, and return the greatest id it uses per table.
+def _copy(draft: Draft, table: str, rows: DataFrame) -> None:
+    schema = CATALOG_TABLES[table]
+    require_columns(table, rows.schema, schema)
+    replace_catalog_table(draft, table, rows.select(schema.names))
+
+
+def _verify_and_reserve_ids(draft: Draft, sources: Mapping[str, DataFrame]) -> None:
+    """Check in one pass that no row was lost, and reserve the greatest id in use for each table.
 
     References count as use: a new company must not get an id that some product already points to.
     """
-    schema = CATALOG_TABLES[table]
-    require_columns(table, rows.schema, schema)
-    write = partial(replace_catalog_table, draft, table, rows.select(schema.names))
-    _, expected = run_together(draft.spark, write, rows.count)
-
-    ids = {names.table: names.id for names in NAME_TABLES if names.id in schema.names}
-    ids[table] = id_column(table)
-    written, *greatest = draft.read(table).select(F.count("*"), *map(F.max, ids.values())).first()
-    if written != expected:
-        raise RuntimeError(f"{table}: wrote {written} rows, but the source has {expected}")
-    return dict(zip(ids, greatest))
+    owners = {id_column(table): table for table in CATALOG_TABLES}
+    parts = []
+    for table, source in sources.items():
+        ids = owners.keys() & CATALOG_TABLES[table].names
+        parts.append(source.select(F.lit(1).alias(table)))
+        parts.append(draft.read(table).select(F.lit(-1).alias(table), *ids))
+    rows = union_all(parts)
+    totals = (F.max(name) if name in owners else F.sum(name) for name in rows.columns)
+    for name, total in zip(rows.columns, rows.select(*totals).first()):
+        if name in owners:
+            draft.reserve_ids(owners[name], total)
+        elif total:
+            raise RuntimeError(f"{name}: the source has {total} rows more than were written")

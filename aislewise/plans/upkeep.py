@@ -17,8 +17,8 @@ from aislewise.operators.names import CATEGORY, COMPANY, NameTable, same_name
 from aislewise.rows import union_all
 from aislewise.schemas import CATALOG_TABLES
 from aislewise.session import run_together
-from aislewise.sources.catalog import Catalog, for_every_table, replace_catalog_table
-from aislewise.sources.store import Version, open_version
+from aislewise.sources.catalog import LAYOUTS, Catalog, for_every_table, replace_catalog_table
+from aislewise.sources.store import Draft, Version, open_version
 
 _PLACEHOLDER_NAMES = {CATEGORY: rules.PLACEHOLDER_CATEGORY, COMPANY: rules.PLACEHOLDER_COMPANY}
 
@@ -33,7 +33,7 @@ def purge_placeholders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def repair_catalog(spark: SparkSession, location: str) -> DataFrame:
-    """Remove the faults that fail validation; the previous version still holds what is deleted.
+    """Remove the faults that fail validation.
 
     Of rows that share a product id the newest stays, snapshots without a product go, and
     references that point to no row become null.
@@ -53,13 +53,26 @@ def _is_placeholder(names: NameTable) -> Column:
     return same_name(F.col(names.name), _PLACEHOLDER_NAMES[names])
 
 
+def _keep_metrics(draft: Draft, remaining: DataFrame) -> None:
+    """Keep the `remaining` snapshots, rewriting only the partitions that lose any."""
+    table, layout = "product_metrics", LAYOUTS["product_metrics"]
+    partition = draft.partition(layout)
+    before, after = run_together(
+        draft.spark,
+        *(rows.groupBy(partition).count().collect for rows in (draft.read(table), remaining)),
+    )
+    shrunk = [name for name, _ in set(before) - set(after)]
+    draft.replace_partitions(table, remaining.where(partition.isin(shrunk)), layout, shrunk)
+
+
 def _publish(before: Version, catalog: Catalog) -> DataFrame:
     draft = before.draft()
     writes = (
         partial(replace_catalog_table, draft, table, rows.drop(delete.LOST_REFERENCE))
         for table, rows in catalog.tables().items()
+        if table != "product_metrics"
     )
-    run_together(draft.spark, *writes)
+    run_together(draft.spark, *writes, partial(_keep_metrics, draft, catalog.product_metrics))
 
     counted = {
         "rows_before": _whole_tables(before).tables(),

@@ -1,6 +1,7 @@
 """The validation job: check a catalog, and publish the checks, three statistics and a report."""
 
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -9,59 +10,102 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.analytics.categories import category_price_stats
 from aislewise.analytics.companies import top_companies
-from aislewise.analytics.facts import product_facts
-from aislewise.analytics.ratings import top_rated_products
-from aislewise.quality.checks import count_faults, open_tables, overall
-from aislewise.reports.files import attach_report
+from aislewise.analytics.facts import snapshot_totals, with_totals
+from aislewise.analytics.ratings import best_snapshot, contenders, top_rated_products
+from aislewise.quality.checks import Check, check_together, count_faults, open_tables, overall
+from aislewise.reports.files import attach_report, report_text
 from aislewise.reports.validation import validation_report
+from aislewise.schemas import CATALOG_TABLES
 from aislewise.session import run_together
-from aislewise.sources.catalog import TableReader
+from aislewise.sources.catalog import Catalog, TableReader
 from aislewise.sources.readers import READ_ERRORS, small_table
+from aislewise.sources.scratch import Scratch
 from aislewise.sources.store import Draft, Version, open_version
 
 log = logging.getLogger(__name__)
 
+_CHECKS = "check_name string, n long, status string"
+
 
 class Validation(NamedTuple):
-    """The overall status, the report, and the published tables, among them `checks`."""
+    """The overall status, the checks and statistics that could not run, and what was published."""
 
     status: str
-    report: str
+    failed_steps: list[str]
     results: Version
 
+    @property
+    def report(self) -> str:
+        """The text of the published report."""
+        return report_text(self.results, "validation_report")
+
+
+class _Inspection(NamedTuple):
+    """The checks, and the readable tables and product facts that the statistics go on from."""
+
+    catalog: Catalog
+    facts: DataFrame
+    counts: list[Check]
+    faults: list[Check]
+
 
-def run_validation(spark: SparkSession, read: TableReader, output: str) -> Validation:
+def run_validation(
+    spark: SparkSession, read: TableReader, output: str, written_at: datetime | None = None
+) -> Validation:
     """Validate the catalog whose tables `read` returns by name, and publish results at `output`.
 
-    Faults in the catalog, unreadable tables included, are findings and raise no error.
+    Faults in the catalog, unreadable tables included, are findings and raise no error. A check or
+    statistic that cannot run stops no other; it is named in the result and in the report, and no
+    table stands in for it.
     """
-    started = datetime.now(UTC)
-    catalog, counts = open_tables(spark, read)
-    facts = product_facts(catalog.products, catalog.product_metrics)
-    statistics = {
-        "category_price_stats": category_price_stats(catalog.categories, catalog.products),
-        "top_rated_products": top_rated_products(catalog),
-        "top_companies": top_companies(catalog.companies, facts),
-    }
+    written_at = written_at or datetime.now(UTC)
     draft = open_version(spark, output).draft()
-    faults, *_ = run_together(
-        spark,
-        partial(count_faults, catalog),
-        *(partial(_deliver, draft, *item) for item in statistics.items()),
-    )
-
-    verdict = overall(counts + faults)
-    checks = [*counts, *faults, verdict]
-    draft.replace("checks", small_table(spark, checks, "check_name string, n long, status string"))
-    report = validation_report(counts, faults, verdict.status, draft, started)
-    attach_report(draft, "validation_report", report, started)
-    return Validation(verdict.status, report, draft.publish())
-
-
-def _deliver(draft: Draft, name: str, statistic: DataFrame) -> None:
-    """Write a statistic; one that cannot be computed is left empty instead of stale."""
+    with Scratch(spark) as scratch:
+        catalog, facts, counts, faults = _inspect(spark, read, scratch)
+        statistics = {
+            "category_price_stats": partial(category_price_stats, catalog.categories, facts),
+            "top_rated_products": partial(_top_rated, catalog, facts, scratch),
+            "top_companies": partial(top_companies, catalog.companies, facts),
+        }
+        verdict = overall(counts + faults)
+        checks = small_table(spark, [*counts, *faults, verdict], _CHECKS)
+        deliveries = (partial(_deliver, draft, *item) for item in statistics.items())
+        run_together(spark, partial(draft.replace, "checks", checks), *deliveries)
+
+    failed = [check.check_name for check in faults if check.n is None]
+    failed += [name for name in statistics if not draft.has(name)]
+    report = validation_report(counts, faults, verdict.status, failed, draft, written_at)
+    attach_report(draft, "validation_report", report, written_at)
+    return Validation(verdict.status, failed, draft.publish())
+
+
+def _inspect(spark: SparkSession, read: TableReader, scratch: Scratch) -> _Inspection:
+    """Read products and metrics once for all checks. Only if that fails, run each check alone."""
+
+    def summarise(catalog: Catalog, keep: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        totals = keep(snapshot_totals(catalog.product_metrics, best_snapshot()))
+        return [keep(with_totals(catalog.products, totals, "id", "product_id")), totals]
+
+    try:
+        catalog = Catalog(*run_together(spark, *(partial(read, table) for table in CATALOG_TABLES)))
+        facts, totals = summarise(catalog, scratch.stage)
+        return _Inspection(catalog, facts, *check_together(catalog, facts, totals))
+    except READ_ERRORS as error:
+        log.warning("the checks could not run together and are run one by one: %s", error)
+    catalog, counts = open_tables(spark, read)
+    facts, _ = summarise(catalog, lambda rows: rows)
+    return _Inspection(catalog, facts, counts, count_faults(catalog))
+
+
+def _top_rated(catalog: Catalog, facts: DataFrame, scratch: Scratch) -> DataFrame:
+    """With the few contenders written down, the snapshots are searched without a shuffle."""
+    return top_rated_products(catalog._replace(products=scratch.stage(contenders(catalog, facts))))
+
+
+def _deliver(draft: Draft, name: str, statistic: Callable[[], DataFrame]) -> None:
+    """Write a statistic; one that cannot be computed is withdrawn instead of left stale."""
     try:
-        draft.replace(name, statistic)
+        draft.replace(name, statistic())
     except READ_ERRORS as error:
         log.error("statistic %s could not be computed: %s", name, error)
-        draft.replace(name, statistic.limit(0))
+        draft.withdraw(name)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.analytics.facts import lacks_price
+from aislewise.operators.names import NAME_TABLES
 from aislewise.quality.catalog import duplicate_products, orphaned_metrics
+from aislewise.rows import union_all
 from aislewise.schemas import CATALOG_TABLES
 from aislewise.session import run_together
 from aislewise.sources.catalog import Catalog, TableReader
@@ -19,6 +21,14 @@ log = logging.getLogger(__name__)
 # Statuses from best to worst.
 STATUSES = ("PASS", "WARNING", "FAIL")
 
+# Each kind of fault, with the status that finding any gives.
+_FAULTS = {
+    "products_without_price": "WARNING",
+    "products_without_rating": "WARNING",
+    "duplicate_products": "FAIL",
+    "orphaned_metrics": "FAIL",
+}
+
 
 class Check(NamedTuple):
     """A check's count and status. The count is None overall, and if the check could not run."""
@@ -38,7 +48,7 @@ def open_tables(spark: SparkSession, read: TableReader) -> tuple[Catalog, list[C
         except READ_ERRORS as error:
             log.error("table %s is unreadable and counts as empty: %s", table, error)
             rows, count = small_table(spark, [], CATALOG_TABLES[table]), 0
-        return rows, Check(table, count, "PASS" if count else "FAIL")
+        return rows, _size_check(table, count)
 
     opened = run_together(spark, *(partial(read_and_count, table) for table in CATALOG_TABLES))
     return Catalog(*(rows for rows, _ in opened)), [check for _, check in opened]
@@ -50,13 +60,43 @@ def count_faults(catalog: Catalog) -> list[Check]:
     Each count is a job of its own, so one that cannot run fails without stopping the others.
     """
     products, metrics = catalog.products, catalog.product_metrics
-    faults = [
-        ("products_without_price", "WARNING", products.where(lacks_price())),
-        ("products_without_rating", "WARNING", metrics.where(F.col("avg_rating").isNull())),
-        ("duplicate_products", "FAIL", duplicate_products(products)),
-        ("orphaned_metrics", "FAIL", orphaned_metrics(products, metrics)),
-    ]
-    return run_together(products.sparkSession, *(partial(_count, *fault) for fault in faults))
+    faults = {
+        "products_without_price": products.where(lacks_price()),
+        "products_without_rating": metrics.where(F.col("avg_rating").isNull()),
+        "duplicate_products": duplicate_products(products),
+        "orphaned_metrics": orphaned_metrics(products, metrics),
+    }
+    return run_together(products.sparkSession, *(partial(_count, *item) for item in faults.items()))
+
+
+def check_together(
+    catalog: Catalog, facts: DataFrame, totals: DataFrame
+) -> tuple[list[Check], list[Check]]:
+    """The results of `open_tables` and `count_faults`, in one pass over per-product summaries.
+
+    `facts` has the id and price of each products row, and `totals` are the `snapshot_totals`.
+    """
+    rows = facts.select("product_id", lacks_price().alias("unpriced"))
+    by_product = (
+        union_all([rows, totals.select("product_id", "snapshots", "ratings")])
+        .groupBy("product_id")
+        .agg(
+            F.count("unpriced").alias("products"),
+            F.sum("snapshots").alias("product_metrics"),
+            F.count_if("unpriced").alias("products_without_price"),
+            F.sum(F.col("snapshots") - F.col("ratings")).alias("products_without_rating"),
+            F.when(F.count("unpriced") > 1, 1).alias("duplicate_products"),
+            F.when(F.count("unpriced") == 0, F.sum("snapshots")).alias("orphaned_metrics"),
+        )
+    )
+    tables = catalog.tables()
+    names = (tables[each.table].select(F.lit(1).alias(each.table)) for each in NAME_TABLES)
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*CATALOG_TABLES, *_FAULTS))
+    counts = union_all([by_product, *names]).select(*sums).first()
+    return (
+        [_size_check(table, counts[table]) for table in CATALOG_TABLES],
+        [_fault_check(name, counts[name]) for name in _FAULTS],
+    )
 
 
 def overall(checks: list[Check]) -> Check:
@@ -64,10 +104,18 @@ def overall(checks: list[Check]) -> Check:
     return Check("overall", None, max((check.status for check in checks), key=STATUSES.index))
 
 
-def _count(name: str, status_if_found: str, faults: DataFrame) -> Check:
+def _count(name: str, faults: DataFrame) -> Check:
     try:
         count = faults.count()
     except READ_ERRORS as error:
         log.error("check %s could not run: %s", name, error)
         return Check(name, None, "FAIL")
-    return Check(name, count, status_if_found if count else "PASS")
+    return _fault_check(name, count)
+
+
+def _size_check(table: str, count: int) -> Check:
+    return Check(table, count, "PASS" if count else "FAIL")
+
+
+def _fault_check(name: str, count: int) -> Check:
+    return Check(name, count, _FAULTS[name] if count else "PASS")

@@ -11,11 +11,12 @@ from aislewise.analytics import (
     profile,
     ratings,
 )
-from aislewise.analytics.facts import product_facts
+from aislewise.analytics.facts import product_facts, snapshot_totals, with_totals
+from aislewise.operators.quantiles import MEDIAN
 from aislewise.plans import analyse
-from aislewise.queries.inputs import stored, stored_catalog, with_facts
+from aislewise.queries.inputs import RUN_TIME, stored, stored_catalog, with_facts
 from aislewise.reports.files import read_report
-from aislewise.sources.scratch import new_location
+from aislewise.sources.scratch import new_location, stage
 from aislewise.sources.store import Version
 
 _CATEGORY_TABLES = ("categories", "products", "product_metrics")
@@ -58,7 +59,9 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rating_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price level, spread and exact median, with mean rating and reviews, per category."""
-    return _insights(*stored(spark, data_dir, *_CATEGORY_TABLES))
+    names, products, metrics = stored(spark, data_dir, *_CATEGORY_TABLES)
+    medians = categories.category_quartiles(products, MEDIAN)
+    return categories.price_rating_insights(names, medians, product_facts(products, metrics))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +72,15 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box-plot figures of price for the eight leading categories."""
     names, products, metrics = stored(spark, data_dir, *_CATEGORY_TABLES)
-    return prices.category_price_boxes(names, products, _insights(names, products, metrics))
+    quartiles = stage(categories.category_quartiles(products))
+    insights = categories.price_rating_insights(names, quartiles, product_facts(products, metrics))
+    return prices.category_price_boxes(names, products, quartiles, insights)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products priced outside their category's box-plot fences."""
-    return prices.price_outliers(*stored(spark, data_dir, "categories", "products"))
+    names, products = stored(spark, data_dir, "categories", "products")
+    return prices.price_outliers(names, products, stage(categories.category_quartiles(products)))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,33 +155,27 @@ def company_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most prolific, best rated and most reviewed large company, and market concentration."""
-    return _highlights(*stored(spark, data_dir, "companies", "products", "product_metrics"))
+    names, products, metrics = stored(spark, data_dir, "companies", "products", "product_metrics")
+    insights = companies.company_insights(names, product_facts(products, metrics))
+    return companies.company_highlights(insights, products)
 
 
 def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdicts on price and quality, category dominance, concentration and engagement."""
     category_names, company_names, products, metrics = stored_catalog(spark, data_dir)
-    sums = correlation.category_sums(category_names, product_facts(products, metrics))
+    totals = stage(snapshot_totals(metrics))
+    facts = stage(with_totals(products, totals))
     return findings.report_findings(
-        profile.basic_profile(products, metrics),
-        profile.category_distribution(category_names, products),
-        correlation.correlation_summary(sums),
-        _highlights(company_names, products, metrics),
+        profile.profile_from_totals(facts, totals),
+        profile.category_distribution(category_names, facts),
+        correlation.correlation_summary(correlation.category_sums(category_names, facts)),
+        companies.company_highlights(companies.company_insights(company_names, facts), facts),
     )
 
 
 def _analysis(spark: SparkSession, data_dir: str, latest_only: bool = False) -> Version:
-    catalog = stored_catalog(spark, data_dir)
-    return analyse.run_analytics(catalog, new_location(spark, "analytics"), latest_only).results
-
-
-def _insights(names: DataFrame, products: DataFrame, metrics: DataFrame) -> DataFrame:
-    return categories.price_rating_insights(names, products, product_facts(products, metrics))
-
-
-def _highlights(names: DataFrame, products: DataFrame, metrics: DataFrame) -> DataFrame:
-    insights = companies.company_insights(names, product_facts(products, metrics))
-    return companies.company_highlights(insights, products)
+    catalog, output = stored_catalog(spark, data_dir), new_location(spark, "analytics")
+    return analyse.run_analytics(catalog, output, latest_only, written_at=RUN_TIME).results
 
 
 def _category_sums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the named queries start from, given a data folder."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from aislewise.sources.readers import read_table
 from aislewise.sources.scratch import new_location
 from aislewise.sources.store import open_version
 
+# The queries load and report at a fixed time, so that their answers are repeatable.
+RUN_TIME = datetime(2025, 3, 21, tzinfo=UTC)
+
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched list pages."""
@@ -60,7 +64,7 @@ def with_facts(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFram
     return names, product_facts(products, metrics)
 
 
-def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> str:
+def working_copy(spark: SparkSession, data_dir: str, *tables: str, buckets: int = 1) -> str:
     """The location of a new catalog that starts with copies of the given stored tables."""
     copies = dict(zip(tables, stored(spark, data_dir, *tables)))
-    return import_tables(spark, copies, new_location(spark, "catalog")).location
+    return import_tables(spark, copies, new_location(spark, "catalog"), buckets).location

@@ -1,7 +1,5 @@
 """Queries that set up a catalog, load it or preview a load."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from aislewise.plans.load import LoadOptions, LoadResult
 from aislewise.plans.refresh import refresh
 from aislewise.plans.restart_drill import rehearse_restart
 from aislewise.queries.inputs import (
+    RUN_TIME,
     accepted_listings,
     lines,
     pages,
@@ -27,9 +26,6 @@ from aislewise.schemas import CATALOG_TABLES, METRIC_KEY
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.scratch import new_location
 
-# The queries load at a fixed time, so that their answers are repeatable.
-LOAD_TIME = datetime(2025, 3, 21, tzinfo=UTC)
-
 NAMED_PRODUCT = ("name", "category_name", "company_name", "description", "price", "url")
 
 
@@ -47,7 +43,7 @@ def import_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_pages_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a catalog from the fetched pages, and return each snapshot with its product."""
-    etl = run_etl(pages(spark, data_dir), new_location(spark, "catalog"), LoadOptions(LOAD_TIME))
+    etl = run_etl(pages(spark, data_dir), new_location(spark, "catalog"), LoadOptions(RUN_TIME))
     catalog = Catalog.from_version(etl.load.after)
     products = with_names(catalog.products, catalog.categories, catalog.companies)
     return catalog.product_metrics.join(products, "product_id").select(
@@ -63,13 +59,13 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_json_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON lines into a copy of the catalog, and count each table's changes."""
     location = working_copy(spark, data_dir, *CATALOG_TABLES)
-    return load_lines(lines(spark, data_dir), location, LoadOptions(LOAD_TIME)).summary()
+    return load_lines(lines(spark, data_dir), location, LoadOptions(RUN_TIME)).summary()
 
 
 def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products after an interrupted and restarted load, and which were visible in between."""
     location = new_location(spark, "catalog")
-    drill = rehearse_restart(raw_listings(spark, data_dir), location, LoadOptions(LOAD_TIME))
+    drill = rehearse_restart(raw_listings(spark, data_dir), location, LoadOptions(RUN_TIME))
     seen = drill.after_stop.products.select("product_id", F.lit(True).alias("seen"))
     final = drill.final
     products = with_newest_snapshot(final.products, final.product_metrics)
@@ -90,7 +86,7 @@ def load_validate_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listings into a copy of the catalog, validate and analyse it: all figures."""
     location = working_copy(spark, data_dir, *CATALOG_TABLES)
     raw, output = raw_listings(spark, data_dir), new_location(spark, "refresh")
-    return refresh(raw, location, output, LoadOptions(LOAD_TIME)).figures()
+    return refresh(raw, location, output, LoadOptions(RUN_TIME)).figures()
 
 
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +140,4 @@ def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_into_copy(spark: SparkSession, data_dir: str, *tables: str) -> LoadResult:
     raw, location = raw_listings(spark, data_dir), working_copy(spark, data_dir, *tables)
-    return load.load_listings(raw, location, LoadOptions(LOAD_TIME, tables))
+    return load.load_listings(raw, location, LoadOptions(RUN_TIME, tables))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.plans import validate
 from aislewise.quality import catalog, columns, crawl
 from aislewise.queries.inputs import (
+    RUN_TIME,
     accepted_listings,
     catalog_reader,
     pages,
@@ -99,4 +100,4 @@ def company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _validation(spark: SparkSession, data_dir: str) -> Version:
     read = catalog_reader(spark, data_dir)
-    return validate.run_validation(spark, read, new_location(spark, "validation")).results
+    return validate.run_validation(spark, read, new_location(spark, "validation"), RUN_TIME).results

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.merge import METRIC_FIELDS
 from aislewise.plans.load import LoadResult
-from aislewise.queries.inputs import stored, working_copy
+from aislewise.queries.inputs import working_copy
 from aislewise.queries.loading import NAMED_PRODUCT
 from aislewise.rows import union_all
 from aislewise.schemas import METRIC_KEY, RECORD_FIELDS
@@ -17,6 +17,9 @@ from aislewise.sources.store import Version, open_version
 from aislewise.streaming import ingest, monitors
 from aislewise.streaming.runner import BatchStep, catch_up
 
+# Into how many buckets the streams hash product ids; a batch rewrites only those that it changes.
+_BUCKETS = 4
+
 
 def stream_extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned record of every accepted card on the arriving pages."""
@@ -57,25 +60,28 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's best arriving offer per day that undercuts its catalog price."""
-    [products] = stored(spark, data_dir, "products")
-    step = partial(monitors.watch_price_drops, products=products)
+    step = partial(monitors.watch_price_drops, catalog=_bucketed_copy(spark, data_dir, "products"))
     return _consume_listings(spark, data_dir, step).read("price_drops")
 
 
 def stream_category_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live price, rating and correlation figures per category, from each product's last listing."""
-    [categories] = stored(spark, data_dir, "categories")
-    step = partial(monitors.watch_categories, categories=categories)
+    step = partial(monitors.watch_categories, catalog=_bucketed_copy(spark, data_dir, "categories"))
     return _consume_listings(spark, data_dir, step).read("category_figures")
 
 
 def _consume_listings(spark: SparkSession, data_dir: str, step: BatchStep) -> Version:
     source = stream_table(spark, data_dir, "raw_listings")
-    return catch_up(source, step, new_location(spark, "stream"), "listings")
+    empty = open_version(spark, new_location(spark, "stream")).blank_draft(_BUCKETS).publish()
+    return catch_up(source, step, empty.location, "listings")
+
+
+def _bucketed_copy(spark: SparkSession, data_dir: str, *tables: str) -> Version:
+    return open_version(spark, working_copy(spark, data_dir, *tables, buckets=_BUCKETS))
 
 
 def _stream_into_copy(spark: SparkSession, data_dir: str, *tables: str) -> LoadResult:
-    before = open_version(spark, working_copy(spark, data_dir, *tables))
+    before = _bucketed_copy(spark, data_dir, *tables)
     source = stream_table(spark, data_dir, "raw_listings")
     step = partial(ingest.load_catalog, tables=tables)
     return LoadResult(before, catch_up(source, step, before.location, "listings"))

@@ -1,5 +1,6 @@
 """The analytics report: profile, categories, prices, correlation, companies and findings."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -53,7 +54,7 @@ def reported_rows(result: DataFrame) -> DataFrame:
     return result.where(F.col("place") <= _REPORTED_PLACES) if "place" in result.columns else result
 
 
-def analytics_report(results: Version, written_at: datetime) -> str:
+def analytics_report(results: Version, written_at: datetime) -> Iterator[str]:
     """Lay out the tables of an analytics run. It reads at most ten rows of each."""
     fetches = (reported_rows(results.read(name)).collect for name in _SHOWN_TABLES)
     rows = dict(zip(_SHOWN_TABLES, run_together(results.spark, *fetches)))

@@ -1,6 +1,8 @@
 """Keep a report as a text file beside the tables that it describes."""
 
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +10,29 @@ from pyspark.sql import functions as F
 from aislewise.sources.files import SharedPath
 from aislewise.sources.store import Draft, Version
 
+_LINES_PER_WRITE = 10_000
+
+
+def attach_report(draft: Draft, name: str, lines: Iterator[str], written_at: datetime) -> None:
+    """Write lines, as they come, to a file of the draft whose name carries the time."""
+
+    def next_piece() -> bytes:
+        return "".join(f"{line}\n" for line in islice(lines, _LINES_PER_WRITE)).encode()
 
-def attach_report(draft: Draft, name: str, text: str, written_at: datetime) -> None:
-    """Add a report to a draft, in a file whose name carries the time."""
     path = f"{draft.attach(name)}/{name}_{written_at:%Y%m%d_%H%M%S}.txt"
-    SharedPath(draft.spark, path).create_text(text)
+    SharedPath(draft.spark, path).create(iter(next_piece, b""))
+
+
+def report_text(version: Version, name: str) -> str:
+    """A published report as one text, for display."""
+    [folder] = version.paths(name)
+    file = SharedPath(version.spark, folder).last_name("*.txt")
+    return SharedPath(version.spark, f"{folder}/{file}").read_text()
 
 
 def read_report(version: Version, name: str) -> DataFrame:
-    """A published report's sections as numbered lines, without the title and the time above."""
+    """The lines of a published report's file, numbered from 1."""
     text = version.spark.read.text(version.paths(name), wholetext=True)
-    sections = F.split("value", "\n\n", limit=2)[1]
-    lines = text.select(F.posexplode(F.split(sections, "\n")).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no") + 1)
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    numbered = text.select(F.posexplode(lines).alias("line_no", "line"))
+    return numbered.withColumn("line_no", F.col("line_no") + 1)

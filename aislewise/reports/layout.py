@@ -1,6 +1,6 @@
 """Headings, tables and lists of figures as lines of text."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 
 COUNT = "{:,}"
@@ -20,13 +20,15 @@ def by_place(rows: Iterable[Mapping]) -> list[Mapping]:
     return sorted(rows, key=lambda row: row["place"])
 
 
-def document(title: str, written_at: datetime, sections: Mapping[str, Iterable[str]]) -> str:
-    """A titled, time-stamped report of numbered sections."""
-    lines = [title, "=" * len(title), f"Written {written_at:%Y-%m-%d %H:%M:%S %Z}"]
+def document(
+    title: str, written_at: datetime, sections: Mapping[str, Iterable[str]]
+) -> Iterator[str]:
+    """The lines of a titled, time-stamped report of numbered sections."""
+    yield from (title, "=" * len(title), f"Written {written_at:%Y-%m-%d %H:%M:%S %Z}")
     for number, (name, content) in enumerate(sections.items(), start=1):
         heading = f"{number}. {name}"
-        lines += ["", heading, "-" * len(heading), *content]
-    return "\n".join(lines) + "\n"
+        yield from ("", heading, "-" * len(heading))
+        yield from content
 
 
 def table(rows: Iterable[Mapping], columns: Mapping[str, tuple[str, str]]) -> list[str]:

@@ -1,25 +1,23 @@
 """The validation report: counts, checks, statistics and the overall status."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.quality.checks import Check
-from aislewise.reports.layout import COUNT, DOLLARS, STARS, TEXT, by_place, document, table
+from aislewise.reports.layout import COUNT, STARS, TEXT, by_place, document, table
 from aislewise.session import run_together
 from aislewise.sources.store import Version
 
-_CATEGORIES_SHOWN = 25
+# Wide enough for the greatest price, so that category lines can be laid out independently.
+_CATEGORY_LINE = "%15s  %14s  %14s  %14s  %s"
+_UNAVAILABLE = ["(could not be computed)"]
 
 _CHECK_COLUMNS = {"Check": ("check_name", TEXT), "Count": ("n", COUNT), "Status": ("status", TEXT)}
-_CATEGORY_COLUMNS = {
-    "Category": ("category_name", TEXT),
-    "Products": ("product_count", COUNT),
-    "Mean": ("avg_price", DOLLARS),
-    "Least": ("min_price", DOLLARS),
-    "Greatest": ("max_price", DOLLARS),
-}
 _PRODUCT_COLUMNS = {
     "Product": ("name_label", TEXT),
     "Company": ("company_label", TEXT),
@@ -38,24 +36,49 @@ def validation_report(
     counts: Sequence[Check],
     faults: Sequence[Check],
     status: str,
+    failed_steps: Sequence[str],
     statistics: Version,
     written_at: datetime,
-) -> str:
-    """Lay out the checks, and the leading rows of the three statistics in `statistics`."""
-    by_size = statistics.read("category_price_stats").sort(F.desc("product_count"), "category_name")
-    best_rated = statistics.read("top_rated_products").where(F.col("list_name") == "any_rating")
+) -> Iterator[str]:
+    """Lay out the checks, the three tables in `statistics`, and the steps that could not run."""
+
+    def section(name: str, lay_out: Callable[[DataFrame], Iterable[str]]) -> Iterable[str]:
+        return lay_out(statistics.read(name)) if statistics.has(name) else _UNAVAILABLE
+
     categories, products, companies = run_together(
         statistics.spark,
-        by_size.limit(_CATEGORIES_SHOWN).collect,
-        best_rated.collect,
-        statistics.read("top_companies").collect,
+        partial(section, "category_price_stats", _categories),
+        partial(section, "top_rated_products", _products),
+        partial(section, "top_companies", _companies),
     )
     sections = {
         "Rows per table": table(map(Check._asdict, counts), _CHECK_COLUMNS),
         "Quality checks": table(map(Check._asdict, faults), _CHECK_COLUMNS),
-        "Prices in the largest categories": table(categories, _CATEGORY_COLUMNS),
-        "Best-rated products": table(by_place(products), _PRODUCT_COLUMNS),
-        "Best-rated companies": table(by_place(companies), _COMPANY_COLUMNS),
-        "Overall status": [status],
+        "Prices by category": categories,
+        "Best-rated products": products,
+        "Best-rated companies": companies,
+        "Overall status": [*(f"INCOMPLETE: {step} could not run" for step in failed_steps), status],
     }
     return document("Catalog validation", written_at, sections)
+
+
+def _categories(stats: DataFrame) -> Iterator[str]:
+    """A line for every category. Spark formats and sorts them, and they are fetched in parts."""
+    dollars = (
+        F.concat(F.lit("$"), F.format_number(name, 2))
+        for name in ("avg_price", "min_price", "max_price")
+    )
+    count = F.format_number("product_count", 0)
+    line = F.format_string(_CATEGORY_LINE, count, *dollars, "category_name")
+    lines = stats.sort(F.desc("product_count"), "category_name").select(line)
+    heading = _CATEGORY_LINE % ("Products", "Mean", "Least", "Greatest", "Category")
+    return chain([heading], (text for (text,) in lines.toLocalIterator()))
+
+
+def _products(lists: DataFrame) -> list[str]:
+    best = lists.where(F.col("list_name") == "any_rating")
+    return table(by_place(best.collect()), _PRODUCT_COLUMNS)
+
+
+def _companies(best: DataFrame) -> list[str]:
+    return table(by_place(best.collect()), _COMPANY_COLUMNS)

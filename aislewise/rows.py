@@ -1,20 +1,19 @@
 """Choosing, ranking, numbering and joining rows in ways that hold up under a hot key."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # New ids are counted in this many independent lanes.
-_ID_LANES = 1 << 16
+_ID_LANES = 1 << 12
 
 # More partitions than any stage has: coalescing to this number moves no row.
 _ANY_PARTITIONS = 10_000_000
 
-# An input of this many file splits per core keeps every core busy as it is.
-_AMPLE_SPLITS_PER_CORE = 4
-
 
 def latest(rows: DataFrame, key: Sequence[str], order: str | Column, *totals: Column) -> DataFrame:
     """For each key, the whole row that is greatest by `order`, plus any aggregates in `totals`.
@@ -56,14 +55,17 @@ def top_per_group(rows: DataFrame, group: str, count: int, *order: str | Column)
 
 
 def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], above: int) -> DataFrame:
-    """Give rows that differ in `key` distinct ids greater than `above`, without a global sort.
+    """Number rows that differ in `key` consecutively from `above + 1`, without a global sort.
 
-    Keys hash into lanes, and each lane counts up through its own residue class. The ids depend on
-    the keys alone, so a task that is run again assigns the same ones.
+    Keys hash into lanes, and each lane counts on from the size of those before it. The ids depend
+    on the keys alone, so a task that is run again assigns the same ones. `rows` are read twice.
     """
-    laned = rows.withColumn("lane", F.pmod(F.xxhash64(*key), F.lit(_ID_LANES)))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*key)).cast("bigint") - 1
-    return laned.withColumn(name, turn * _ID_LANES + F.col("lane") + above + 1).drop("lane")
+    laned = rows.withColumn("lane", F.pmod(F.hash(*key), F.lit(_ID_LANES)))
+    sizes = dict(laned.groupBy("lane").count().collect())
+    before = accumulate((sizes.get(lane, 0) for lane in range(_ID_LANES)), initial=above)
+    offsets = F.from_json(F.lit(json.dumps(list(before))), "array<bigint>")
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy(*key))
+    return laned.withColumn(name, offsets[F.col("lane")] + turn).drop("lane")
 
 
 def lookup(
@@ -78,18 +80,6 @@ def lookup(
     return rows.join(summary.coalesce(_ANY_PARTITIONS), key, how)
 
 
-def on_every_core(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread a modest input before costly work on each row; a large one stays where it is read.
-
-    A few file splits per core do not occupy a cluster, because a row group that spans several
-    splits is read by just one of them.
-    """
-    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    if splits >= _AMPLE_SPLITS_PER_CORE * cores:
-        return rows
-    return rows.repartition(max(cores, splits), unique_key)
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.schemas import CATALOG_TABLES, SchemaError, require_columns
 from aislewise.session import run_together
 from aislewise.sources.readers import read_table, small_table
-from aislewise.sources.store import Draft, Version, open_version
+from aislewise.sources.store import BY_BUCKET, BY_DAY_AND_BUCKET, Draft, Version, open_version
 
 # Returns a catalog table by name, for jobs that need only some tables or outlive a missing one.
 TableReader = Callable[[str], DataFrame]
 
+# How the two large tables are partitioned, so that a change rewrites only its own part.
+LAYOUTS = {"products": BY_BUCKET, "product_metrics": BY_DAY_AND_BUCKET}
+
 
 class Catalog(NamedTuple):
     """Categories, companies, products and daily product metrics, with their declared columns."""
@@ -65,5 +68,5 @@ def for_every_table(counts: DataFrame) -> DataFrame:
 
 
 def replace_catalog_table(draft: Draft, table: str, rows: DataFrame) -> None:
-    """Write a whole catalog table; metrics go by day, so that a load rewrites only its own days."""
-    draft.replace(table, rows, by_day=table == "product_metrics")
+    """Write a whole catalog table in its layout."""
+    draft.replace(table, rows, LAYOUTS.get(table, ()))

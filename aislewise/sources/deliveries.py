@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from aislewise.rows import rows_matching
 from aislewise.sources.scratch import Scratch
-from aislewise.sources.store import DAY, Draft, days_in
+from aislewise.sources.store import BY_DAY, DAY, Draft
 
 _LISTING_KEY = ("ingest_seq",)
 
@@ -16,7 +16,7 @@ def append_once(
 ) -> None:
     """Add rows with distinct keys to a table, leaving out those that an earlier batch delivered."""
     with Scratch(draft.spark) as scratch:
-        draft.append(table, first_deliveries(draft, table, rows, scratch, key), by_day=True)
+        draft.append(table, first_deliveries(draft, table, rows, scratch, key), BY_DAY)
 
 
 def first_deliveries(
@@ -29,6 +29,6 @@ def first_deliveries(
     """
     if not draft.has(table):
         return rows
-    keys = scratch.stage(rows.select(*key, DAY))
-    repeats = rows_matching(draft.read(table, days_in(keys)), keys, list(key))
+    keys, [days] = scratch.stage_measured(rows.select(*key, DAY), draft.partitions(BY_DAY))
+    repeats = rows_matching(draft.read(table, days), keys, list(key))
     return rows.join(repeats, list(key), "left_anti").select(rows.columns)

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that the cluster can reach."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,8 +22,10 @@ class SharedPath:
         return self._files.isFile(self._path)
 
     def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
+        """The relative paths in this folder that match a glob pattern, in order."""
+        depth = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
         """The last of `names`, without fetching the others."""
@@ -37,16 +40,13 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a UTF-8 file that readers see whole or not at all; never replace one."""
-        self.create(text.encode())
-
-    def create(self, content: bytes) -> None:
+    def create(self, pieces: Iterable[bytes]) -> None:
         """Create a file that readers see whole or not at all; never replace one."""
         unfinished = self._path.suffix(f".{uuid4().hex}.part")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(content)
+            for piece in pieces:
+                stream.write(piece)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(unfinished, self._path):

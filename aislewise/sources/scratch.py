@@ -7,7 +7,7 @@ its true size, so that Spark broadcasts it exactly when it is small enough.
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from aislewise.sources.files import TemporaryFolder
 
@@ -53,6 +53,14 @@ class Scratch:
         self._names[table] = name
         return table
 
+    def stage_measured(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+        """Stage `rows`, and take aggregates over them as they are written, in the same job."""
+        names, observation = [f"measure_{n}" for n in range(len(measures))], Observation()
+        named = (measure.alias(name) for measure, name in zip(measures, names))
+        table = self.stage(rows.observe(observation, *named))
+        observed = observation.get
+        return table, [observed[name] for name in names]
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that `stage` returned and that nothing will read again."""
         for table in tables:

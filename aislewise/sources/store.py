@@ -1,20 +1,20 @@
 """Publish several Parquet tables together, or not at all.
 
-Spark commits one write at a time, but a load changes four tables. So a job writes each table to a
-new folder and then creates one small manifest that names the folders in force::
+Spark commits one write at a time, but a load changes four tables. So a job writes each table, or
+the partitions of it that change, to a new folder, and then creates one small manifest that names
+the folders in force::
 
-    <location>/products/write=v2-1f0c9a7e/
-    <location>/product_metrics/write=v1-b44d02c1/snapshot_date=2025-03-01/
-    <location>/product_metrics/write=v2-9e71d3aa/snapshot_date=2025-03-02/
+    <location>/companies/write=v2-1f0c9a7e/
+    <location>/product_metrics/write=v1-b44d02c1/snapshot_date=2025-03-01/bucket=0/
+    <location>/product_metrics/write=v2-9e71d3aa/snapshot_date=2025-03-02/bucket=0/
     <location>/versions/0000000002.json
 
-Readers follow the newest manifest. Nothing is overwritten or deleted, so a job that stops halfway
-leaves no visible trace, and a reader keeps its version while later ones are published.
+A read is a plain Parquet scan of the folders in the newest manifest. Nothing is overwritten, so a
+job that stops halfway leaves no visible trace.
 """
 
 import json
 import logging
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
@@ -22,11 +22,10 @@ from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.rows import replace_rows
 from aislewise.schemas import SchemaError
 from aislewise.session import run_together
 from aislewise.sources.files import SharedPath
@@ -34,13 +33,10 @@ from aislewise.sources.readers import small_table
 
 log = logging.getLogger(__name__)
 
-DAY = "snapshot_date"
-
-# A table or day is rewritten in one piece when appends have spread it over more folders than this.
-_MOST_FOLDERS = 32
-
-# Upserted rows are kept beside their table until they exceed this share of it.
-_MOST_RECENT_SHARE = 0.05
+# Tables are partitioned by their day, by a hash bucket of their product id, by both or not at all.
+DAY, BUCKET = "snapshot_date", "bucket"
+Layout = tuple[str, ...]
+BY_DAY, BY_BUCKET, BY_DAY_AND_BUCKET = (DAY,), (BUCKET,), (DAY, BUCKET)
 
 
 class Run(NamedTuple):
@@ -55,16 +51,16 @@ class Manifest:
     """What a version consists of.
 
     Attributes:
+        buckets: into how many buckets product ids are hashed; fixed when a location is set up.
         schemas: each table's columns.
         folders: each table's or attachment's folders.
-        upsert_keys: the key of each table whose recently upserted rows are kept beside it.
         last_ids: the greatest row id that each table has ever used.
         finished: each run's last finished batch.
     """
 
+    buckets: int = 1
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
-    upsert_keys: dict[str, list[str]] = field(default_factory=dict)
     last_ids: dict[str, int] = field(default_factory=dict)
     finished: dict[str, int] = field(default_factory=dict)
 
@@ -90,28 +86,47 @@ class Version:
         """The greatest row id that the table has ever used; deleting rows frees no ids."""
         return self.manifest.last_ids.get(table, 0)
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that make up a table or an attachment."""
+    def paths(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that make up a table or an attachment, or some of a table's partitions."""
         if not self.has(table):
             raise SchemaError(f"{self.location}: table {table} is missing")
-        return [f"{self.location}/{table}/{folder}" for folder in self.manifest.folders[table]]
+        return [
+            f"{self.location}/{table}/{folder}"
+            for folder in self.manifest.folders[table]
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Read a table, or only the given partitions of it."""
+        paths = self.paths(table, None if partitions is None else set(partitions))
+        schema = StructType.fromJson(self.manifest.schemas[table])
+        if not paths:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
+        return reader.parquet(*paths).select(schema.names)
+
+    def partition(self, layout: Layout) -> Column:
+        """The name of each row's partition, such as `snapshot_date=2025-03-01/bucket=0`."""
+        values = self._partition_values(layout)
+        parts = (F.concat_ws("=", F.lit(name), value) for name, value in values.items())
+        return F.concat_ws("/", *parts)
 
-    def read(self, table: str, days: Collection[str] | None = None) -> DataFrame:
-        """Read a table, or only the given days of one that was written by day."""
-        rows = self._read_folders(table, days)
-        if key := self.manifest.upsert_keys.get(table):
-            return replace_rows(rows, self._read_folders(_recent(table)), key)
-        return rows
+    def partitions(self, layout: Layout, where: Column | None = None) -> Column:
+        """Aggregate: the partitions in which the rows fall, or those that meet a condition."""
+        partition = self.partition(layout)
+        return F.collect_set(partition if where is None else F.when(where, partition))
 
     def draft(self) -> "Draft":
         """Begin the next version with all that this one holds."""
         return Draft(self.spark, self.location, self.number + 1, deepcopy(self.manifest))
 
-    def blank_draft(self) -> "Draft":
+    def blank_draft(self, buckets: int = 1) -> "Draft":
         """Begin the next version from nothing: publishing it drops this one's tables and runs."""
-        return Draft(self.spark, self.location, self.number + 1, Manifest())
+        if buckets < 1:
+            raise ValueError("a location needs at least one bucket")
+        return Draft(self.spark, self.location, self.number + 1, Manifest(buckets))
 
-    def advance(self, change: Callable[["Draft"], None], run: Run | None = None) -> "Version":
+    def advance(self, change: Callable[["Draft"], object], run: Run | None = None) -> "Version":
         """Publish what `change` does to a draft, unless `run` has finished before.
 
         A scheduler or a stream can therefore simply start a run again after any failure.
@@ -123,13 +138,9 @@ class Version:
         change(draft)
         return draft.publish(run)
 
-    def _read_folders(self, table: str, days: Collection[str] | None = None) -> DataFrame:
-        paths = [path for path in self.paths(table) if days is None or _day_of(path) in days]
-        schema = StructType.fromJson(self.manifest.schemas[table])
-        if not paths:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
-        return reader.parquet(*paths).select(schema.names)
+    def _partition_values(self, layout: Layout) -> dict[str, Column]:
+        bucket = F.pmod(F.xxhash64("product_id"), F.lit(self.manifest.buckets))
+        return {name: bucket if name == BUCKET else F.col(name) for name in layout}
 
 
 class Draft(Version):
@@ -143,51 +154,35 @@ class Draft(Version):
         self.manifest.folders.setdefault(table, [])
         self.manifest.schemas.setdefault(table, schema.toNullable().jsonValue())
 
-    def replace(self, table: str, rows: DataFrame, by_day: bool = False) -> None:
+    def withdraw(self, table: str) -> None:
+        """Leave a table out of this version."""
+        self.manifest.folders.pop(table, None)
+        self.manifest.schemas.pop(table, None)
+
+    def replace(self, table: str, rows: DataFrame, layout: Layout = ()) -> None:
         """Make `rows` the whole table."""
-        self.manifest.folders[table] = self._write(table, rows, by_day)
-        if self.manifest.upsert_keys.pop(table, None):
-            del self.manifest.folders[_recent(table)], self.manifest.schemas[_recent(table)]
+        self.manifest.folders[table] = self._write(table, rows, layout)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         run_together(self.spark, *(partial(self.replace, *item) for item in tables.items()))
 
-    def replace_days(self, table: str, rows: DataFrame) -> None:
-        """Replace the days that `rows` holds; all other days keep their files.
-
-        The table must be empty or written by day.
-        """
-        written = self._write(table, rows, by_day=True)
-        # The folder without a day is that of a table which was created empty.
-        replaced = {None, *map(_day_of, written)}
-        kept = [old for old in self.manifest.folders.get(table, []) if _day_of(old) not in replaced]
-        self.manifest.folders[table] = kept + written
-
-    def append(self, table: str, rows: DataFrame, by_day: bool = False) -> None:
-        """Add `rows` to the table, and merge its small files once there are many."""
-        folders = self.manifest.folders.get(table, []) + self._write(table, rows, by_day)
-        self.manifest.folders[table] = folders
-        crowded = {day for day, n in Counter(map(_day_of, folders)).items() if n > _MOST_FOLDERS}
-        if crowded and by_day:
-            self.replace_days(table, self.read(table, crowded))
-        elif crowded:
-            self.replace(table, self.read(table))
-
-    def upsert(self, table: str, rows: DataFrame, key: list[str]) -> None:
-        """Put `rows` in place of the table's rows of the same key. They are read several times.
-
-        A small batch should not cost a rewrite of a large table. Its rows therefore go to a side
-        table that readers lay over the main one, until enough have gathered to merge the two.
-        """
-        recent = rows
-        if self.has(_recent(table)):
-            recent = replace_rows(self.read(_recent(table)), rows, key)
-        if recent.count() > _MOST_RECENT_SHARE * self._read_folders(table).count():
-            self.replace(table, replace_rows(self.read(table), rows, key))
-        else:
-            self.replace(_recent(table), recent)
-            self.manifest.upsert_keys[table] = key
+    def replace_partitions(
+        self, table: str, rows: DataFrame, layout: Layout, partitions: Collection[str]
+    ) -> None:
+        """Make `rows` the content of the given partitions; all others keep their files."""
+        if not partitions:
+            return
+        # The folder without a partition is that of a table which was created empty.
+        replaced = {"", *partitions}
+        folders = self.manifest.folders.get(table, [])
+        kept = [folder for folder in folders if _partition_of(folder) not in replaced]
+        self.manifest.folders[table] = kept + self._write(table, rows, layout)
+
+    def append(self, table: str, rows: DataFrame, layout: Layout = ()) -> None:
+        """Add `rows` to the table."""
+        written = self._write(table, rows, layout)
+        self.manifest.folders[table] = self.manifest.folders.get(table, []) + written
 
     def reserve_ids(self, table: str, up_to: int | None) -> None:
         """Note that the table's ids up to this one are taken."""
@@ -207,7 +202,7 @@ class Draft(Version):
             self.manifest.finished[run.name] = run.batch
         text = json.dumps(asdict(self.manifest))
         try:
-            _manifest_file(self.spark, self.location, self.number).create_text(text)
+            _manifest_file(self.spark, self.location, self.number).create([text.encode()])
         except FileExistsError as error:
             raise FileExistsError(f"{self.location}: another job has published first") from error
         return Version(self.spark, self.location, self.number, self.manifest)
@@ -215,13 +210,15 @@ class Draft(Version):
     def _new_folder(self) -> str:
         return f"write=v{self.number}-{uuid4().hex[:8]}"
 
-    def _write(self, table: str, rows: DataFrame, by_day: bool) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
         folder = self._new_folder()
         path = f"{self.location}/{table}/{folder}"
-        if by_day:
-            # Rebalancing spreads a large day over many tasks and gives a small one a single file.
-            rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(path)
-            written = [f"{folder}/{day}" for day in SharedPath(self.spark, path).names(f"{DAY}=*")]
+        if layout:
+            # Rebalancing spreads a large partition over many tasks and gives a small one one file.
+            placed = rows.withColumns(self._partition_values(layout)).hint("rebalance", *layout)
+            placed.write.partitionBy(*layout).parquet(path)
+            pattern = "/".join(f"{name}=*" for name in layout)
+            written = [f"{folder}/{name}" for name in SharedPath(self.spark, path).names(pattern)]
         else:
             rows.write.parquet(path)
             written = [folder]
@@ -229,11 +226,10 @@ class Draft(Version):
         return written
 
 
-def open_version(spark: SparkSession, location: str, number: int | None = None) -> Version:
-    """The newest published version at `location`, or the one with the given number."""
-    if number is None:
-        newest = SharedPath(spark, f"{location}/versions").last_name("*.json")
-        number = int(newest.removesuffix(".json")) if newest else 0
+def open_version(spark: SparkSession, location: str) -> Version:
+    """The newest published version at `location`."""
+    newest = SharedPath(spark, f"{location}/versions").last_name("*.json")
+    number = int(newest.removesuffix(".json")) if newest else 0
     content = json.loads(_manifest_file(spark, location, number).read_text()) if number else {}
     return Version(spark, location, number, Manifest(**content))
 
@@ -248,25 +244,8 @@ def publish_table(rows: DataFrame, location: str, table: str) -> DataFrame:
     return publish_tables(rows.sparkSession, location, **{table: rows}).read(table)
 
 
-def days_in(rows: DataFrame) -> set[str]:
-    """The days on which `rows` fall, as `Version.read` takes them."""
-    days = rows.select(DAY).distinct().select(F.col(DAY).cast("string"))
-    return {day for (day,) in days.collect()}
-
-
-def version_of(folder: str) -> int:
-    """The number of the version for which a table's folder was written."""
-    return int(folder.removeprefix("write=v").partition("-")[0])
-
-
-def _day_of(folder: str) -> str | None:
-    """The day that a folder holds, or None if it was not written by day."""
-    column, _, value = folder.rpartition("/")[2].partition("=")
-    return value if column == DAY else None
-
-
-def _recent(table: str) -> str:
-    return f"{table}_recent"
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
 def _manifest_file(spark: SparkSession, location: str, number: int) -> SharedPath:

@@ -13,7 +13,7 @@ from aislewise.schemas import CATALOG_TABLES
 from aislewise.session import run_together
 from aislewise.sources.deliveries import append_once
 from aislewise.sources.scratch import Scratch
-from aislewise.sources.store import Draft
+from aislewise.sources.store import BY_DAY, Draft
 
 
 def extract_records(pages: DataFrame, draft: Draft, host: str = extract.DEFAULT_HOST) -> None:
@@ -23,8 +23,8 @@ def extract_records(pages: DataFrame, draft: Draft, host: str = extract.DEFAULT_
         cards = clean.accepted(records).drop("ingest_seq")
         run_together(
             draft.spark,
-            partial(draft.append, "clean_cards", cards, by_day=True),
-            partial(set_aside, pages, records, draft),
+            partial(draft.append, "clean_cards", cards, BY_DAY),
+            partial(set_aside, draft, pages, clean.refused(records)),
         )
 
 
@@ -33,7 +33,7 @@ def route_listings(raw: DataFrame, draft: Draft) -> None:
     run_together(
         draft.spark,
         partial(append_once, draft, "clean_listings", clean.clean_listings(raw)),
-        partial(quarantine, raw, draft),
+        partial(quarantine, draft, clean.refused(raw)),
     )
 
 

@@ -1,19 +1,48 @@
 """Batch steps that keep live figures: crawl quality, price drops and category statistics."""
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from aislewise.analytics import offers
 from aislewise.operators.clean import accepted
-from aislewise.operators.merge import newer_than_stored
+from aislewise.operators.merge import is_newer_than_stored, with_stored
 from aislewise.quality.crawl import hourly_quality, listing_faults
-from aislewise.rows import rows_matching, union_all
-from aislewise.schemas import PRODUCT_KEY
+from aislewise.rows import replace_rows, union_all
+from aislewise.schemas import METRIC_KEY, PRODUCT_KEY
 from aislewise.session import run_together
 from aislewise.sources.deliveries import first_deliveries
 from aislewise.sources.scratch import Scratch
-from aislewise.sources.store import Draft, days_in
+from aislewise.sources.store import BY_BUCKET, BY_DAY, BY_DAY_AND_BUCKET, Draft, Layout, Version
+
+
+class _Winners(NamedTuple):
+    """A table that holds the best row so far for each key."""
+
+    table: str
+    key: list[str]
+    layout: Layout
+
+    def improve(
+        self, draft: Draft, rows: DataFrame, touched: list[str], wins: Column, scratch: Scratch
+    ) -> tuple[DataFrame, bool]:
+        """Store the `rows` that win against their `stored` ones; return them, and if there are any.
+
+        Only the `touched` partitions are read, and only those with a winner are written.
+        """
+        draft.declare(self.table, rows.schema)
+        matched = with_stored(rows, draft.read(self.table, touched), self.key, *rows.columns)
+        winners, [changed] = scratch.stage_measured(
+            matched.where(wins), draft.partitions(self.layout)
+        )
+        merged = replace_rows(draft.read(self.table, changed), winners.drop("stored"), self.key)
+        draft.replace_partitions(self.table, merged, self.layout, changed)
+        return winners, bool(changed)
+
+
+_PRICE_DROPS = _Winners("price_drops", METRIC_KEY, BY_DAY_AND_BUCKET)
+_STANDINGS = _Winners("standings", PRODUCT_KEY, BY_BUCKET)
 
 
 def watch_quality(raw: DataFrame, draft: Draft) -> None:
@@ -27,47 +56,45 @@ def watch_quality(raw: DataFrame, draft: Draft) -> None:
         hours = hourly_quality(_with_earlier(new, draft, "hourly_quality"))
         run_together(
             draft.spark,
-            partial(draft.append, "counted_listings", new, by_day=True),
+            partial(draft.append, "counted_listings", new, BY_DAY),
             partial(draft.replace, "hourly_quality", hours),
         )
 
 
-def watch_price_drops(raw: DataFrame, draft: Draft, products: DataFrame) -> None:
-    """Keep in `price_drops` each product's best offer of each day below its price in `products`."""
+def watch_price_drops(raw: DataFrame, draft: Draft, catalog: Version) -> None:
+    """Keep in `price_drops` each product's best offer of each day below its price in `catalog`."""
     with Scratch(draft.spark) as scratch:
-        best = scratch.stage(offers.best_offers(accepted(raw)))
-        drops = offers.price_drops(best, products)
-        draft.declare("price_drops", drops.schema)
-        earlier = draft.read("price_drops", days_in(best))
-        draft.replace_days("price_drops", offers.deepest_drops(drops.unionByName(earlier)))
+        best, (buckets, touched) = scratch.stage_measured(
+            offers.best_offers(accepted(raw)),
+            catalog.partitions(BY_BUCKET),
+            draft.partitions(_PRICE_DROPS.layout),
+        )
+        drops = offers.price_drops(best, catalog.read("products", buckets))
+        _PRICE_DROPS.improve(draft, drops, touched, offers.beats_stored_drop(), scratch)
 
 
-def watch_categories(raw: DataFrame, draft: Draft, categories: DataFrame) -> None:
+def watch_categories(raw: DataFrame, draft: Draft, catalog: Version) -> None:
     """Keep `category_figures` true to each product's last listing, which `standings` remembers.
 
     The figures follow from the running sums in `category_totals`. A batch adds its products' new
     standings to them and takes out the ones that those replace.
     """
     with Scratch(draft.spark) as scratch:
-        moves = _update_standings(scratch.stage(offers.standings(raw)), draft, scratch)
-        totals = offers.added_up(_with_earlier(moves, draft, "category_totals"))
-        draft.replace("category_totals", totals)
-    figures = offers.category_figures(draft.read("category_totals"), categories)
+        listed, [touched] = scratch.stage_measured(
+            offers.standings(raw), draft.partitions(_STANDINGS.layout)
+        )
+        newer, has_changed = _STANDINGS.improve(
+            draft, listed, touched, is_newer_than_stored(), scratch
+        )
+        if has_changed or not draft.has("category_totals"):
+            replaced = offers.negated(offers.totals_of(newer.select("stored.*")))
+            moves = offers.totals_of(newer).unionByName(replaced)
+            moves = _with_earlier(moves, draft, "category_totals")
+            draft.replace("category_totals", offers.added_up(moves))
+    figures = offers.category_figures(draft.read("category_totals"), catalog.read("categories"))
     draft.replace("category_figures", figures)
 
 
-def _update_standings(listed: DataFrame, draft: Draft, scratch: Scratch) -> DataFrame:
-    """Store the standings that no later listing has overtaken; return how they move the totals."""
-    if not draft.has("standings"):
-        draft.replace("standings", listed)
-        return offers.totals_of(listed)
-    concerned = scratch.stage(rows_matching(draft.read("standings"), listed, PRODUCT_KEY))
-    newer = scratch.stage(newer_than_stored(listed, concerned, PRODUCT_KEY))
-    draft.upsert("standings", newer, PRODUCT_KEY)
-    replaced = rows_matching(concerned, newer, PRODUCT_KEY)
-    return offers.totals_of(newer).unionByName(offers.negated(offers.totals_of(replaced)))
-
-
 def _with_earlier(rows: DataFrame, draft: Draft, table: str) -> DataFrame:
     """A batch's rows together with those that earlier batches left in a table."""
     return union_all([rows, draft.read(table)]) if draft.has(table) else rows

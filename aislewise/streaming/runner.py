@@ -1,9 +1,10 @@
 """Apply each micro-batch of a stream to published tables exactly once.
 
 Listings may arrive any number of days late and must still count, so no watermark can bound Spark's
-state store. The jobs keep their state in tables instead, split by day where a batch needs only its
-own days. A batch's changes and its number are published in one step: if Spark repeats the batch
-after a failure, it has either left no trace or is skipped.
+state store. The jobs keep their state in tables instead, partitioned by day and by a bucket of the
+product id. A batch reads the partitions that it touches and rewrites those that it changes. Its
+changes and its number are published in one step: if Spark repeats the batch after a failure, it has
+either left no trace or is skipped.
 """
 
 from collections.abc import Callable

@@ -1,6 +1,7 @@
 """The jobs as an operator runs them, from the command line."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aislewise.cli import main
 from aislewise.sources.catalog import Catalog
@@ -77,12 +78,18 @@ def test_a_stage_publishes_its_table(spark, run, data_dir, location, command, so
     assert open_version(spark, location).read(table).count() == rows
 
 
-def test_a_repair_leaves_folders_that_can_be_freed(spark, run, data_dir, location):
+def test_an_aborted_load_exits_with_an_error(run, location, tmp_path):
+    blocked = write_folder(tmp_path / "blocked", listing_pages=[page(1, "<p>Are you a robot?")])
+    assert "aborted" in run("etl", f"{blocked}/listing_pages.parquet", location, exit_code=1)
+
+
+def test_a_failed_statistic_exits_with_an_error(run, data_dir, location, tmp_path, monkeypatch):
+    def failing(companies, facts):
+        return facts.select(F.raise_error("made-up failure").cast("string").alias("never"))
+
+    monkeypatch.setattr("aislewise.plans.validate.top_companies", failing)
     run("import", data_dir, location)
-    run("repair", location)
-    assert Catalog.open(spark, location).products.count() == 1
-    assert run("unused", location) == ""
-    assert f"{location}/products/write=v1-" in run("unused", location, "--keep", 1)
+    assert "top_companies could not run" in run("validate", location, tmp_path / "out", exit_code=1)
 
 
 def test_a_trained_model_predicts_later(run, data_dir, location, tmp_path):

@@ -2,7 +2,8 @@
 
 import pytest
 
-from aislewise.plans.load import LoadOptions
+from aislewise.plans.etl import load_lines, run_etl
+from aislewise.plans.load import LoadOptions, load_listings
 from aislewise.plans.restart_drill import rehearse_restart
 from aislewise.plans.setup import create_catalog
 from aislewise.plans.upkeep import purge_placeholders
@@ -11,7 +12,14 @@ from aislewise.sources.catalog import Catalog
 from aislewise.sources.store import Run, open_version
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_catalog, assert_same_rows, records
-from tests.support.tables import company, frame, instant, listing, metric, product
+from tests.support.tables import card, company, frame, instant, line, listing, metric, page, product
+
+GOOD_LINE = '{"product_id": "A", "url": "u"}'
+
+
+def rewritten(result, table):
+    new = set(result.after.manifest.folders[table]) - set(result.before.manifest.folders[table])
+    return sorted(folder.partition("/")[2] for folder in new)
 
 
 def test_a_replay_changes_nothing_but_the_update_time(store, load):
@@ -21,7 +29,7 @@ def test_a_replay_changes_nothing_but_the_update_time(store, load):
     again = load(tables["raw_listings"], on=21)
 
     assert {(row.inserted, row.dropped) for row in again.summary().collect()} == {(0, 0)}
-    assert_same_catalog(*map(Catalog.from_version, again), "updated_at")
+    assert_same_catalog(*map(Catalog.from_version, (again.before, again.after)), "updated_at")
     quarantines = (result.after.read("quarantined_listings") for result in (first, again))
     assert_same_rows(*map(records, quarantines))
 
@@ -39,16 +47,17 @@ def test_only_the_days_of_the_batch_are_rewritten(store, load):
     store(product_metrics=[metric(1, "A", on=1), metric(2, "A", on=2), metric(3, "B", on=2)])
     result = load([listing(1, "A", on=2, reviews_count="77")])
 
-    files_before, files_after = (v.read("product_metrics", {"2025-03-01"}) for v in result)
-    assert files_before.inputFiles() == files_after.inputFiles()
+    assert rewritten(result, "product_metrics") == ["snapshot_date=2025-03-02/bucket=0"]
     reviews = result.rows("product_metrics").select("metric_id", "reviews_count").collect()
     assert dict(reviews) == {1: 5, 2: 77, 3: 5}
 
 
 def test_a_small_load_leaves_the_files_of_many_products_alone(spark, location, load):
+    create_catalog(spark, location, buckets=8)
     load([listing(number, f"P{number}") for number in range(100)])
     result = load([listing(1, "P7", name="Changed"), listing(2, "UNKNOWN_Kitchen_0")], on=21)
-    assert result.after.paths("products") == result.before.paths("products")
+    assert len(rewritten(result, "products")) <= 2 and len(result.after.paths("products")) == 8
+    assert rewritten(result, "companies") == rewritten(result, "categories") == []
     counts = result.summary().where("table_name = 'products'").first()
     assert (counts.inserted, counts.updated, counts.rows_after) == (1, 1, 101)
 
@@ -57,6 +66,38 @@ def test_a_small_load_leaves_the_files_of_many_products_alone(spark, location, l
     assert names == {f"P{n}": f"Kettle {n}" for n in range(100)} | {"P7": "Changed"}
 
 
+def test_ids_are_consecutive_across_loads(spark, location, load):
+    for seq, names in enumerate(["AB", "BC", "D"]):
+        load([listing(10 * seq + n, name, company=name) for n, name in enumerate(names)])
+    _, *tables = Catalog.open(spark, location)
+    assert [sorted(row[0] for row in rows.collect()) for rows in tables] == [[1, 2, 3, 4]] * 3
+
+
+@pytest.mark.parametrize(
+    ("table", "bad", "good", "set_aside"),
+    [
+        ("raw_listings", [], listing(2), "quarantined_listings"),
+        ("raw_listings", [listing(1, name="")], listing(2), "quarantined_listings"),
+        ("listing_pages", [page(1, card(""))], page(2, card("A")), "quarantined_cards"),
+        ("listing_pages", [page(1, None)], page(2, card("A")), "failed_pages"),
+        ("listing_lines", [line(1, "{")], line(2, GOOD_LINE), "quarantined_lines"),
+    ],
+)
+def test_a_run_that_accepts_nothing_is_aborted_and_can_be_retried(
+    spark, location, table, bad, good, set_aside
+):
+    def attempt(rows):
+        arguments = frame(spark, table, rows), location, LoadOptions(instant(20))
+        if table == "listing_pages":
+            return run_etl(*arguments, run=Run("monday")).load
+        return (load_listings if table == "raw_listings" else load_lines)(*arguments, Run("monday"))
+
+    aborted, retried, repeated = attempt(bad), attempt([good]), attempt([good])
+    assert [r.outcome for r in (aborted, retried, repeated)] == ["aborted", "loaded", "skipped"]
+    assert aborted.after.read(set_aside).count() == len(bad)
+    assert [r.after.read("products").count() for r in (aborted, retried)] == [0, 1]
+
+
 def test_a_batch_without_an_accepted_listing_only_fills_the_quarantine(store, load):
     store(products=[product(1, "A"), product(2, "A")])
     result = load([listing(1, name=" ")])

@@ -4,6 +4,8 @@ import random
 import statistics
 from decimal import Decimal
 from fractions import Fraction
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from aislewise.operators.components import linked_groups
 from aislewise.operators.quantiles import QUARTILES, price_quantiles
 from aislewise.rows import with_new_ids
 from aislewise.sources.readers import read_table, small_table
+from aislewise.sources.scratch import shared_folder
 from tests.support.compare import assert_matches_sql
 from tests.support.tables import listing, write_folder
 
@@ -34,22 +37,26 @@ def test_quartiles_are_exact_within_and_across_bands(spark):
     assert found == {g: statistics.quantiles(p, method="inclusive") for g, p in groups.items()}
 
 
-def test_new_ids_are_distinct_and_independent_of_the_layout(spark):
+def test_new_ids_are_consecutive_and_independent_of_the_layout(spark):
     keys = spark.range(200_000).toDF("key")
     ids = with_new_ids(keys, "id", ["key"], above=41)
-    least, different = ids.select(F.min("id"), F.count_distinct("id")).first()
-    assert least > 41 and different == 200_000
+    summary = ids.select(F.min("id"), F.max("id"), F.count_distinct("id")).first()
+    assert summary == (42, 200_041, 200_000)
     assert ids.exceptAll(with_new_ids(keys.repartition(7), "id", ["key"], above=41)).isEmpty()
 
 
-@pytest.mark.parametrize("partition_bytes", ["64MB", "1KB"])
-def test_groups_follow_long_chains_large_stars_and_random_links(spark, configure, partition_bytes):
+@pytest.mark.parametrize(("adaptive", "batch_rows"), [("true", "10000"), ("false", "40")])
+def test_groups_follow_long_chains_large_stars_and_random_links(
+    spark, configure, adaptive, batch_rows
+):
     configure(
         {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": partition_bytes,
+            "spark.sql.adaptive.enabled": adaptive,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows,
         }
     )
+    shared = Path(urlparse(shared_folder(spark)).path)
+    files_before = set(shared.rglob("*.parquet"))
     chance = random.Random(11)
     chain = [(f"c{n + step:04}", f"chain {n}") for n in range(500) for step in (0, 1)]
     star = [(f"s{n}", "hub") for n in range(3_000)]
@@ -66,6 +73,8 @@ def test_groups_follow_long_chains_large_stars_and_random_links(spark, configure
 
     found = linked_groups(small_table(spark, memberships, "name string, via string"), "name", "via")
     assert sorted(found.collect()) == sorted((n, min(g), len(g)) for n, g in groups.items())
+    still_read = {Path(urlparse(file).path) for file in found.inputFiles()}
+    assert set(shared.rglob("*.parquet")) - files_before == still_read
 
 
 @pytest.mark.parametrize("pieces", [1, 7, 60])

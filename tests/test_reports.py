@@ -19,6 +19,7 @@ from aislewise.queries.analytics import (
     run_current_analytics,
 )
 from aislewise.queries.quality import validation_report_text
+from aislewise.reports.files import read_report
 from aislewise.schemas import CATALOG_TABLES
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.readers import read_table
@@ -90,6 +91,33 @@ def test_the_validation_report_shows_every_check(spark, sample_dir):
             assert re.search("{check_name} +{n:,} +{status}".format(**check), report)
 
 
+def test_the_report_lists_every_category_and_is_returned_as_written(spark, tmp_path, location):
+    tables = {
+        "categories": [category(n, f"Aisle {n}") for n in range(30)],
+        "products": [product(n, f"P{n}", 1000 + n, category_id=n) for n in range(30)],
+    }
+    read = partial(read_table, spark, write_folder(tmp_path, **SOUND | tables))
+    validation = run_validation(spark, read, location, instant(9))
+    for n in range(30):
+        assert re.search(rf" 1 +(\$1,{n:03}\.00 +){{3}}Aisle {n}\n", validation.report)
+    assert text_of(read_report(validation.results, "validation_report")) + "\n" == validation.report
+    assert validation.report.splitlines()[2] == "Written 2025-03-09 12:00:00 UTC"
+
+
+def test_a_failed_statistic_is_named_and_has_no_stand_in(spark, tmp_path, location):
+    snapshots = {"product_metrics": [metric(n, "A", on=n) for n in (1, 2, 3)]}
+    tables = Catalog.from_folder(spark, write_folder(tmp_path, **SOUND | snapshots)).tables()
+    assert run_validation(spark, tables.get, location).failed_steps == []
+
+    damaged = F.col("company_name").cast("int").cast("string")
+    tables["companies"] = tables["companies"].withColumn("company_name", damaged)
+    validation = run_validation(spark, tables.get, location)
+    assert validation.failed_steps == ["top_rated_products", "top_companies"]
+    assert len(checks_of(validation)) == 9 and validation.results.has("category_price_stats")
+    for name in validation.failed_steps:
+        assert f"{name} could not run" in validation.report and not validation.results.has(name)
+
+
 def test_the_company_ranking_comes_sorted(spark, data_dir):
     expected = run_plain_sql("company_ranking", data_dir).sort_by(
         [("avg_rating", "descending"), ("company_name", "ascending")]
@@ -115,7 +143,9 @@ def test_a_check_that_cannot_run_stops_no_other(spark, tmp_path, location):
 
 
 def test_analytics_publishes_every_result_with_chart_data_and_findings(spark, data_dir, location):
-    results = run_analytics(Catalog.from_folder(spark, data_dir), location).results
+    catalog = Catalog.from_folder(spark, data_dir)
+    results = run_analytics(catalog, location, with_scatter=True).results
+    assert not results.read("scatter_sample").isEmpty()
     for name in (
         *("basic_profile", "category_distribution", "price_rating_insights", "category_summary"),
         *("correlation_summary", "segment_stats", "company_insights", "company_highlights"),

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from aislewise.analytics.facts import product_facts
 from aislewise.operators import clean, merge
 from aislewise.operators.names import resolve_ids
+from aislewise.plans.analyse import run_analytics
 from aislewise.plans.load import LoadOptions, load_listings
+from aislewise.plans.validate import run_validation
 from aislewise.quality.catalog import brand_agreement
 from aislewise.queries.index import QUERIES
 from aislewise.rows import replace_rows, top_per_group
@@ -95,7 +97,7 @@ def test_cleaning_compiles_to_methods_short_enough_for_the_jit(
 
 
 def test_a_product_is_reduced_to_one_listing_before_the_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(merge.listed_products(read_table(spark, sample_dir, "raw_listings")))
+    plan = plan_of(merge.judged_once(read_table(spark, sample_dir, "raw_listings")))
     _, below_the_shuffle = plan.split("Exchange")
     assert "partial_max_by" in below_the_shuffle
 
@@ -132,6 +134,41 @@ def test_a_few_changes_do_not_shuffle_the_stored_rows(hot_products, plan_of):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def counting_reads(rows):
+    """The rows, and a function that tells how many times they have been read since."""
+    read, size = rows.sparkSession.sparkContext.accumulator(0), rows.count()
+
+    def passed_on(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(passed_on, rows.schema), lambda: read.value / size
+
+
+def test_a_load_reads_its_listings_once(spark, data_dirs, location):
+    raw, reads = counting_reads(read_table(spark, data_dirs["awkward"], "raw_listings"))
+    load_listings(raw, location, LoadOptions(instant(20)))
+    assert reads() == 1
+
+
+@pytest.mark.parametrize(("job", "most"), [("analyse", 1), ("findings", 1), ("validate", 2)])
+def test_jobs_share_their_reads_of_the_large_tables(
+    spark, sample_dir, location, monkeypatch, job, most
+):
+    catalog = Catalog.from_folder(spark, sample_dir)
+    (products, product_reads), (metrics, metric_reads) = map(counting_reads, catalog[2:])
+    catalog = catalog._replace(products=products, product_metrics=metrics)
+    monkeypatch.setattr("aislewise.queries.analytics.stored_catalog", lambda *_: catalog)
+    jobs = {
+        "analyse": lambda: run_analytics(catalog, location),
+        "findings": lambda: QUERIES["report_findings"](spark, sample_dir).collect(),
+        "validate": lambda: run_validation(spark, catalog.tables().get, location),
+    }
+    jobs[job]()
+    assert 1 <= product_reads() <= most and 1 <= metric_reads() <= most
+
+
 def test_a_load_whose_tasks_fail_once_gives_the_same_catalog(spark, data_dirs, tmp_path):
     @F.pandas_udf("bigint")
     def only_on_retry(values: pd.Series) -> pd.Series:

@@ -1,4 +1,4 @@
-"""Publishing tables together, changing them cheaply, and scratch space."""
+"""Publishing tables together, changing parts of them, and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,9 +8,8 @@ import pytest
 
 from aislewise.schemas import SchemaError
 from aislewise.sources.readers import small_table
-from aislewise.sources.retention import unused_folders
 from aislewise.sources.scratch import Scratch, shared_folder
-from aislewise.sources.store import Run, open_version, publish_table
+from aislewise.sources.store import BY_DAY, Run, open_version, publish_table
 from tests.support.tables import day
 
 
@@ -37,10 +36,10 @@ def test_a_draft_is_invisible_until_it_is_published(spark, location):
     assert numbers(open_version(spark, location).read("second")) == [0, 1, 2]
 
 
-def test_earlier_versions_stay_readable(spark, location):
-    for size in (1, 2):
-        publish_table(spark.range(size), location, "table")
-    assert numbers(open_version(spark, location, number=1).read("table")) == [0]
+def test_a_reader_keeps_its_version_while_another_is_published(spark, location):
+    first = publish_table(spark.range(1), location, "table")
+    publish_table(spark.range(2), location, "table")
+    assert numbers(first) == [0]
 
 
 def test_the_slower_of_two_writers_is_refused(spark, location):
@@ -53,66 +52,26 @@ def test_the_slower_of_two_writers_is_refused(spark, location):
     assert numbers(open_version(spark, location).read("table")) == [0]
 
 
-def test_replacing_days_keeps_the_files_of_other_days(spark, location):
-    draft = open_version(spark, location).draft()
-    draft.replace("table", dated(spark, (1, 1), (2, 2), (3, 2)), by_day=True)
-    first_day_files = draft.read("table", {"2025-03-01"}).inputFiles()
-
-    draft.replace_days("table", dated(spark, (4, 2), (5, 3)))
-    assert numbers(draft.read("table")) == [1, 4, 5]
-    assert draft.read("table", {"2025-03-01"}).inputFiles() == first_day_files
+def days(*numbers):
+    return {f"snapshot_date={day(number)}" for number in numbers}
 
 
-def test_replacing_days_keeps_every_append_to_other_days(spark, location):
+def test_replacing_partitions_keeps_the_files_of_the_others(spark, location):
     draft = open_version(spark, location).draft()
-    draft.append("table", dated(spark, (1, 1), (2, 2)), by_day=True)
-    draft.append("table", dated(spark, (3, 1), (4, 2)), by_day=True)
-    draft.replace_days("table", dated(spark, (5, 2)))
-    assert numbers(draft.read("table")) == [1, 3, 5]
-
+    draft.replace("table", dated(spark, (1, 1), (2, 2), (3, 2), (6, 4)), BY_DAY)
+    first_day_files = draft.read("table", days(1)).inputFiles()
 
-@pytest.mark.parametrize("by_day", [False, True])
-def test_many_appends_are_merged_into_few_folders(spark, location, monkeypatch, by_day):
-    monkeypatch.setattr("aislewise.sources.store._MOST_FOLDERS", 2)
-    draft = open_version(spark, location).draft()
-    draft.append("table", dated(spark, (0, 2)), by_day)
-    for number in range(1, 7):
-        draft.append("table", dated(spark, (number, 1)), by_day)
-    assert numbers(draft.read("table")) == list(range(7))
-    assert len(draft.paths("table")) <= 3
-
-
-def test_upserts_rewrite_a_table_only_once_they_add_up(spark, location):
-    expected = dict.fromkeys(range(100), "stored")
-    draft = open_version(spark, location).draft()
-    draft.replace("table", small_table(spark, expected.items(), "n int, state string"))
-    version = draft.publish()
-
-    rewritten = []
-    for changes in [{1: "a", 100: "a"}, {1: None, 2: "b"}, {3: "c", 4: "c", 5: "c"}, {2: "d"}]:
-        draft = version.draft()
-        draft.upsert("table", small_table(spark, changes.items(), "n int, state string"), ["n"])
-        rewritten.append(draft.publish().paths("table") != version.paths("table"))
-        version = open_version(spark, location)
-        expected |= changes
-        assert sorted(version.read("table").collect()) == sorted(expected.items())
-    assert rewritten == [False, False, True, False]
+    draft.replace_partitions("table", dated(spark, (4, 2), (5, 3)), BY_DAY, days(2, 3, 4))
+    assert numbers(draft.read("table")) == [1, 4, 5]
+    assert draft.read("table", days(1)).inputFiles() == first_day_files != []
 
 
-def test_unused_folders_are_those_that_no_kept_version_or_running_job_needs(spark, location):
+def test_replacing_partitions_keeps_every_append_to_the_others(spark, location):
     draft = open_version(spark, location).draft()
-    draft.replace("daily", dated(spark, (1, 1), (2, 2)), by_day=True)
-    draft.replace("whole", spark.range(1))
-    first = draft.publish()
-
-    failed, draft = first.draft(), first.draft()
-    failed.replace("whole", spark.range(2))
-    draft.replace_days("daily", dated(spark, (3, 2)))
-    draft.publish().draft().replace("whole", spark.range(3))
-
-    _, replaced_day = first.paths("daily")
-    assert unused_folders(spark, location, keep=2) == failed.paths("whole")
-    assert unused_folders(spark, location, keep=1) == [replaced_day, *failed.paths("whole")]
+    draft.append("table", dated(spark, (1, 1), (2, 2)), BY_DAY)
+    draft.append("table", dated(spark, (3, 1), (4, 2)), BY_DAY)
+    draft.replace_partitions("table", dated(spark, (5, 2)), BY_DAY, days(2))
+    assert numbers(draft.read("table")) == [1, 3, 5]
 
 
 def test_finished_runs_are_remembered_across_versions(spark, location):
@@ -131,8 +90,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own_tables(spark
     assert other.count() == 2
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_a_released_table_goes_at_once(spark):
+    with Scratch(spark) as scratch:
+        released, kept = scratch.stage(spark.range(3)), scratch.stage(spark.range(2))
+        scratch.release(released)
+        assert not Path(urlparse(released.inputFiles()[0]).path).exists()
+        assert kept.count() == 2
+
+
+def test_without_a_checkpoint_folder_scratch_goes_to_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    session = SimpleNamespace(sparkContext=context, conf=settings)
+    assert shared_folder(session) == "hdfs:///warehouse"

@@ -22,7 +22,16 @@ from aislewise.streaming.runner import catch_up
 from tests.support.awkward import awkward_tables
 from tests.support.by_hand import fold
 from tests.support.compare import assert_same_rows, records, run_plain_sql
-from tests.support.tables import arrow_table, card, instant, listing, page, write_folder
+from tests.support.tables import (
+    arrow_table,
+    card,
+    frame,
+    instant,
+    listing,
+    page,
+    product,
+    write_folder,
+)
 
 TABLE_ROWS = awkward_tables(seed=2)
 
@@ -37,6 +46,11 @@ def stored(spark, data_dir):
     return Catalog.from_folder(spark, data_dir)
 
 
+@pytest.fixture(scope="module")
+def catalog(spark, stored, tmp_path_factory):
+    return import_tables(spark, stored.tables(), str(tmp_path_factory.mktemp("catalog")), buckets=3)
+
+
 @pytest.fixture
 def consume(spark, tmp_path, location, monkeypatch):
     """Run a step over one file per batch, dying once before and once after a batch is published."""
@@ -75,11 +89,6 @@ def check(data_dir):
     return compare
 
 
-@pytest.fixture(params=[0, 100], ids=["merged at once", "kept beside the table"])
-def either_way_of_upserting(request, monkeypatch):
-    monkeypatch.setattr("aislewise.sources.store._MOST_RECENT_SHARE", request.param)
-
-
 def disordered_batches():
     """Three batches in no order, an empty one, and one made up of repeats."""
     rows = TABLE_ROWS["raw_listings"]
@@ -92,9 +101,8 @@ def test_each_listing_is_routed_once(consume, check):
     check(published.read("quarantined_listings"), "quarantine_listings")
 
 
-@pytest.mark.usefixtures("either_way_of_upserting")
 def test_the_catalog_ends_as_after_one_load(spark, location, data_dir, stored, consume, check):
-    import_tables(spark, stored.tables(), location)
+    import_tables(spark, stored.tables(), location, buckets=2)
     published = consume(ingest.load_catalog)
     catalog = Catalog.from_version(published)
     check(catalog.product_metrics, "stream_upsert_metrics")
@@ -119,25 +127,47 @@ def test_hourly_quality(consume, check):
     check(consume(monitors.watch_quality).read("hourly_quality"), "stream_quality_monitor")
 
 
-def test_price_drops(stored, consume, check):
-    published = consume(partial(monitors.watch_price_drops, products=stored.products))
+def test_price_drops(catalog, consume, check):
+    published = consume(partial(monitors.watch_price_drops, catalog=catalog))
     check(published.read("price_drops"), "stream_price_drops")
 
 
-@pytest.mark.usefixtures("either_way_of_upserting")
-def test_category_figures(stored, consume, check):
-    published = consume(partial(monitors.watch_categories, categories=stored.categories))
+def test_category_figures(catalog, consume, check):
+    published = consume(partial(monitors.watch_categories, catalog=catalog))
     check(published.read("category_figures"), "stream_category_insights")
 
 
-def test_a_category_vanishes_when_its_last_product_moves_away(stored, consume):
+def test_a_category_vanishes_when_its_last_product_moves_away(catalog, consume):
     arrivals = [(1, "Café"), (3, "Tools"), (2, "Café")]
     batches = [[listing(seq, category=name)] for seq, name in arrivals]
-    published = consume(partial(monitors.watch_categories, categories=stored.categories), batches)
+    published = consume(partial(monitors.watch_categories, catalog=catalog), batches)
     [figures] = published.read("category_figures").collect()
     assert (figures.category_name, figures.product_count) == ("Tools", 1)
 
 
+@pytest.mark.parametrize(
+    ("step", "tables"),
+    [
+        (ingest.load_catalog, ["products", "product_metrics"]),
+        (monitors.watch_price_drops, ["price_drops"]),
+        (monitors.watch_categories, ["standings"]),
+    ],
+)
+def test_a_batch_rewrites_only_the_buckets_that_it_changes(spark, location, step, tables):
+    products = frame(spark, "products", [product(n, f"P{n}", 99) for n in range(1, 41)])
+    version = import_tables(spark, {"products": products}, location, buckets=4)
+    step = step if step is ingest.load_catalog else partial(step, catalog=version)
+    timely = [listing(n, f"P{n % 40 + 1}", on=n // 40 + 1) for n in range(80)]
+    late = [listing(80, "P7", on=1, price="$5")]
+
+    written = []
+    for batch in (timely, timely + late, timely + late):
+        before = {folder for t in tables for folder in version.manifest.folders.get(t, [])}
+        version = version.advance(partial(step, frame(spark, "raw_listings", batch)))
+        written.append({len(set(version.manifest.folders[table]) - before) for table in tables})
+    assert min(written[0]) >= 4 and written[1:] == [{1}, {0}]
+
+
 def test_each_page_is_extracted_once(consume):
     batches = [
         [page(4, card("A") + card("B"))],

@@ -4,6 +4,7 @@ from aislewise.plans.upkeep import purge_placeholders, repair_catalog
 from aislewise.quality.catalog import constraint_violations
 from aislewise.quality.checks import count_faults
 from aislewise.sources.catalog import Catalog
+from aislewise.sources.store import open_version
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_catalog
 from tests.support.tables import company, listing, metric, product
@@ -42,3 +43,12 @@ def test_a_repaired_catalog_has_no_broken_key_or_reference(spark, location, stor
     repair_catalog(spark, location)
     assert len(faults(Catalog.from_version(before))) == 4
     assert faults(Catalog.open(spark, location)) == set()
+
+
+def test_only_days_that_lose_snapshots_are_rewritten(spark, location, store):
+    snapshots = [metric(1, "A"), metric(2, "A", on=2), metric(3, "B", on=2), metric(4, "B", on=3)]
+    before = store(products=[product(1, "A")], product_metrics=snapshots)
+    repair_catalog(spark, location)
+    after = open_version(spark, location)
+    assert len(set(after.paths("product_metrics")) & set(before.paths("product_metrics"))) == 1
+    assert {row.metric_id for row in after.read("product_metrics").collect()} == {1, 2}
