@@ -39,7 +39,8 @@ def anchor_runs(texts: list[bytes], window: int, anchor: int) -> Iterator[Runs]:
     offsets = offsets_of([len(text) for text in texts])
     borders = np.concatenate([offsets, offsets - window + 1])
     for begin in range(0, len(words) - window + 1, _CHUNK):
-        hashes = _substring_hashes(words[begin : min(begin + _CHUNK + window, len(words) + 1) - 8], anchor)
+        end = min(begin + _CHUNK + window - 1, len(words))
+        hashes = _substring_hashes(words[begin : end - 7], anchor)
         least = _sliding_argmin(hashes, window - anchor + 1)
         opens = np.concatenate([[True], least[1:] != least[:-1]])
         opens[borders[(borders >= begin) & (borders < begin + len(least))] - begin] = True
@@ -84,7 +85,11 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _echoes(
-    words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, owners: np.ndarray, hashes: np.ndarray
+    words: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    owners: np.ndarray,
+    hashes: np.ndarray,
 ) -> np.ndarray:
     """The runs whose bytes also stand at the run before. Periodic text has one run per period."""
     same = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])) + 1

@@ -68,7 +68,7 @@ def compile_lexicon(docs: DataFrame, tokenizer_file: str, words: int = 200_000)
     np.save(compiled, compile_transducer(dict(zip(*frequent.to_pydict().values()))))
     file = f"lexicon-{uuid4().hex}.npy"
     location = new_location(spark, file)
-    SharedPath(spark, location).create(compiled.getvalue())
+    SharedPath(spark, location).create([compiled.getvalue()])
     spark.sparkContext.addFile(location)
     return Lexicon(definition, file)
 

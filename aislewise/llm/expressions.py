@@ -1,21 +1,11 @@
 """Column expressions that several operators share."""
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it.
-
-    Spark shares no subexpression with a lambda, so a plain reference in one would be evaluated
-    again for each element of the array.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

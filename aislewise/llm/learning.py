@@ -33,7 +33,7 @@ def sample_texts(docs: DataFrame, bound: SampleBound, labels: DataFrame | None =
 
     Given `labels` (`doc_id`, `label`), only labelled texts are drawn, each with its greatest label.
     """
-    texts = docs.select("doc_id", F.xxhash64(whole_text()).alias("draw"), whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
     if labels is None:
         sizes = sizes.withColumn("label", F.lit(None).cast("int"))
@@ -72,7 +72,7 @@ class SparseRows:
     def stack(cls, parts: Iterable[Self]) -> Self:
         """The rows of one or more matrices below each other, in compact types."""
         compact = [
-            (p.count, p.rows.astype(np.int32), p.columns.astype(np.int32), p.values.astype(np.float32))
+            (part.count, np.int32(part.rows), np.int32(part.columns), np.float32(part.values))
             for p in parts
         ]
         counts, rows, columns, values = zip(*compact)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.binding import let
 from aislewise.llm.documents import KEY, key_columns, keyed
 from aislewise.llm.edit_distance import MOST_EDITS
 from aislewise.llm.edit_join import lines_sharing_a_segment, with_earlier_neighbour
-from aislewise.llm.expressions import let
 from aislewise.llm.staging import workspace
 from aislewise.sources.scratch import stage
 
@@ -32,7 +32,9 @@ def dedup_lines(
     and all other columns pass through. No rows give no rows.
     """
     shortened = _shortened(docs, max_edits, min_chars, bucket_size)
-    row = F.col("row").withField(removed_column, F.col("removed")) if removed_column else F.col("row")
+    row = F.col("row")
+    if removed_column:
+        row = row.withField(removed_column, F.col("removed"))
     return shortened.select(row.alias("row")).select("row.*")
 
 

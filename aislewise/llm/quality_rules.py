@@ -62,7 +62,8 @@ def drop_low_quality(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns. No text is shuffled."""
-    return _judge(docs, F.struct("*"), labels, stratum, guarantee).rows.where("kept").select("row.*")
+    judged = _judge(docs, F.struct("*"), labels, stratum, guarantee)
+    return judged.rows.where("kept").select("row.*")
 
 
 def _judge(
@@ -91,7 +92,8 @@ def _judge(
     slacks = certificates.select(F.col("stratum").alias("certified"), "slack")
     rejected = F.coalesce(excess(F.col("signals"), cutoffs) > F.col("slack"), F.lit(False))
     rows = measured.join(slacks, F.col("stratum").eqNullSafe(F.col("certified")), "left")
-    return Verdicts(rows.withColumn("kept", ~F.col("base_failed") & ~rejected), cutoffs, certificates)
+    kept = ~F.col("base_failed") & ~rejected
+    return Verdicts(rows.withColumn("kept", kept), cutoffs, certificates)
 
 
 def _labelled_texts(measured: DataFrame, labels: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row, with all its columns, of the first document of each `near_duplicate_groups` group."""
+    """One whole row of the first document of each of the `near_duplicate_groups`."""
     leads = F.struct(*KEY, "doc_id") == F.col("leader")
     leaders = _with_leaders(docs, settings).where(leads).select(*KEY).distinct()
     return keyed(docs).dropDuplicates(KEY).join(leaders, KEY).select("row.*")

@@ -33,6 +33,7 @@ from aislewise.sources.scratch import Scratch, stage
 _RUNS = (
     "doc_order long, doc_hash long, start long, count long, offset long, bucket long, echo boolean"
 )
+_FIRSTS = "doc_order long, doc_hash long, ends array<long>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -62,17 +63,18 @@ def remove_repeated_passages(
         firsts = (
             _earliest_copies(sortable.repartition("bucket"))
             .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_first_windows, window), "doc_order long, doc_hash long, ends array<long>")
+            .mapInArrow(partial(_first_windows, window), _FIRSTS)
             .groupBy(KEY)
             .agg(F.flatten(F.collect_list("ends")).alias("first_ends"))
         )
-        # The first windows are among the suspects, so the sorted ends of both enclose the repeats.
         ends = F.transform("runs", lambda run: F.array(run["start"], run["start"] + run["count"]))
-        both = F.sort_array(F.concat(F.flatten(ends), F.coalesce("first_ends", F.array())))
-        repeats = stage(suspects.join(firsts, KEY, "left").select(*KEY, both.alias("ends")))
+        judged = stage(
+            suspects.select(*KEY, F.flatten(ends).alias("suspect_ends")).join(firsts, KEY, "left")
+        )
+    both = (F.coalesce(name, F.array()).alias(name) for name in ("suspect_ends", "first_ends"))
     return (
-        texts.join(repeats, KEY, "left")
-        .select("doc_id", "text", F.coalesce("ends", F.array()).alias("ends"))
+        texts.join(judged, KEY, "left")
+        .select("doc_id", "text", *both)
         .mapInArrow(partial(_cut, window), _RESULT)
     )
 
@@ -94,7 +96,7 @@ def _suspect_runs(
         runs.join(shared, "bucket", "left")
         .where(F.col("echo") | F.col("crowded").isNotNull())
         .groupBy(KEY)
-        .agg(F.collect_list(run).alias("runs"))
+        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
     )
 
 
@@ -148,7 +150,9 @@ def _grow_anchors(fragments: DataFrame, window: int, anchor: int, growth: int) -
     def half(skip: Column, count: Column, new_offset: Column) -> Column:
         return F.struct(skip.alias("skip"), count.alias("count"), new_offset.alias("offset"))
 
-    halves = F.array(half(F.lit(0), left, offset - growth), half(left, windows - left, offset - left))
+    halves = F.array(
+        half(F.lit(0), left, offset - growth), half(left, windows - left, offset - left)
+    )
     skip, count, offset = F.col("half.skip"), F.col("half.count"), F.col("half.offset")
     return (
         fragments.select("*", F.posexplode(halves).alias("side", "half"))
@@ -198,7 +202,10 @@ def _first_windows(window: int, batches: Batches) -> Batches:
 def _cut(window: int, batches: Batches) -> Batches:
     for docs in slices(batches, "text"):
         texts = utf8(docs["text"])
-        spans = [_covered(ends.values.to_numpy(), window) for ends in docs["ends"]]
+        spans = [
+            _covered(suspects.values.to_numpy(), firsts.values.to_numpy(), window)
+            for suspects, firsts in zip(docs["suspect_ends"], docs["first_ends"])
+        ]
         fields = pa.StructArray.from_arrays(list(np.concatenate(spans, axis=1)), ["start", "end"])
         yield pa.record_batch(
             {
@@ -210,10 +217,16 @@ def _cut(window: int, batches: Batches) -> Batches:
         )
 
 
-def _covered(ends: np.ndarray, window: int) -> np.ndarray:
-    """Two rows with the starts and ends of the maximal spans that runs of windows cover."""
-    filled = ends[::2] < ends[1::2]
-    starts, stops = ends[::2][filled], ends[1::2][filled] + window - 1
+def _covered(suspect_ends: np.ndarray, first_ends: np.ndarray, window: int) -> np.ndarray:
+    """The starts and ends of the maximal spans under suspect windows that are not first ones."""
+    ends = np.sort(np.concatenate([suspect_ends, first_ends]))
+
+    def in_some_run(run_ends: np.ndarray) -> np.ndarray:
+        begun, ended = (np.searchsorted(np.sort(run_ends[n::2]), ends, "right") for n in (0, 1))
+        return begun > ended
+
+    repeats = np.flatnonzero(in_some_run(suspect_ends) & ~in_some_run(first_ends))
+    starts, stops = ends[repeats], ends[repeats + 1] + window - 1
     touching = np.flatnonzero(starts[1:] <= stops[:-1])
     return np.stack([np.delete(starts, touching + 1), np.delete(stops, touching)])
 

@@ -31,7 +31,12 @@ def sort_suffixes(
 
 
 def _quicksort(
-    data: bytes, order: np.ndarray, opens: np.ndarray, first: np.ndarray, size: np.ndarray, depth: int
+    data: bytes,
+    order: np.ndarray,
+    opens: np.ndarray,
+    first: np.ndarray,
+    size: np.ndarray,
+    depth: int,
 ) -> np.ndarray:
     """Sort stretches of `order` in place, eight bytes a key; return those still tied at `depth`."""
     words = eight_bytes(data, ">")

@@ -154,7 +154,8 @@ def _maximise_likelihood(
         # A grade's likelihood is up_to * (1 - below) * (1 - exp(-its width)).
         widening = 1 / np.expm1(np.diff(edges))[grades]
         by_threshold = (
-            np.bincount(grades, up_to - 1 - widening)[:-1] + np.bincount(grades, below + widening)[1:]
+            np.bincount(grades, up_to - 1 - widening)[:-1]
+            + np.bincount(grades, below + widening)[1:]
         )
         from_there_on = np.cumsum(by_threshold[::-1])[::-1]
         by_weight = features.column_sums(1 - up_to - below, len(penalties))

@@ -55,7 +55,7 @@ class TemplateTree(NamedTuple):
 
 
 def host_and_path(url: Column) -> list[Column]:
-    """The `host` after the first `://`, with A to Z lower-cased, and the `path`; else both empty."""
+    """The `host` after the first `://`, with A to Z lower-cased, and the `path`; or both empty."""
     url = F.coalesce(url.cast("string"), F.lit(""))
     return [
         ascii_lower(F.regexp_extract(url, _ADDRESS, 1)).alias("host"),
@@ -121,7 +121,8 @@ def _padded_node(length: Column) -> Column:
 
 
 def _template() -> Column:
-    return F.concat(F.lit("/"), F.concat_ws("/", _padded_node(F.size("segments")))).alias("template")
+    segments = _padded_node(F.size("segments"))
+    return F.concat(F.lit("/"), F.concat_ws("/", segments)).alias("template")
 
 
 def _descend(rows: DataFrame, level: Level) -> DataFrame:

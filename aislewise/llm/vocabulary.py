@@ -66,7 +66,8 @@ class Vocabulary:
         symbols = [*map(self._inner.__getitem__, inner), self._final[last], None]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
         rule = self._merges.get
-        queue = [(found, at) for at, found in enumerate(map(rule, zip(symbols, symbols[1:]))) if found]
+        rules = map(rule, zip(symbols, symbols[1:]))
+        queue = [(found, at) for at, found in enumerate(rules) if found]
         heapq.heapify(queue)
         while queue:
             queued, at = heapq.heappop(queue)

@@ -27,7 +27,7 @@ def test_the_mapped_transducer_knows_exactly_its_words(tmp_path):
     lexicon = {word: draw.choices(range(3), k=draw.randint(1, 4)) for word in words[::2]}
     np.save(tmp_path / "lexicon.npy", compile_transducer(lexicon))
     known, offsets, ids = Transducer.memory_map(str(tmp_path / "lexicon.npy")).look_up(words)
-    found = {word: list(ids[offsets[n] : offsets[n + 1]]) for n, word in enumerate(words) if known[n]}
+    found = {words[n]: list(ids[offsets[n] : offsets[n + 1]]) for n in np.flatnonzero(known)}
     assert found == lexicon
 
 
@@ -55,10 +55,11 @@ def test_ids_and_decoding_are_those_of_the_library(spark, library, lexicon_words
         *odd_documents(),
     ]
     docs = documents(spark, rows)
-    encoded = encode(docs, compile_lexicon(docs, tokenizer_file(), lexicon_words), with_decoded=True)
-    ids = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
-    expected = [(n, tuple(each), library.decode(each, skip_special_tokens=False)) for n, each in ids]
-    assert Counter((n, tuple(each), text) for n, each, text in encoded.collect()) == Counter(expected)
+    lexicon = compile_lexicon(docs, tokenizer_file(), lexicon_words)
+    encoded = encode(docs, lexicon, with_decoded=True)
+    wanted = [(n, library.encode(text or "", add_special_tokens=False).ids) for n, text in rows]
+    expected = [(n, (*ids,), library.decode(ids, skip_special_tokens=False)) for n, ids in wanted]
+    assert Counter((n, (*ids,), text) for n, ids, text in encoded.collect()) == Counter(expected)
     assert tally(decode(encoded, tokenizer_file())) == Counter((n, text) for n, _, text in expected)
 
 

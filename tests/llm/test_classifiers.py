@@ -63,7 +63,8 @@ def test_without_examples_the_models_are_neutral(spark):
     undecided = fit_quality(docs, nothing)
     assert tally(score_toxicity(docs, harmless)) == {(1, 0.0, 0, 0.0, False): 1}
     assert tally(score_quality(docs, undecided)) == {(1, 0.5): 1}
-    assert score_toxicity(nothing, harmless).isEmpty() and score_quality(nothing, undecided).isEmpty()
+    assert score_toxicity(nothing, harmless).isEmpty()
+    assert score_quality(nothing, undecided).isEmpty()
 
 
 def test_the_sample_keeps_both_of_its_bounds(spark):

@@ -52,9 +52,10 @@ def test_every_line_near_an_earlier_one_goes(spark, edits, min_chars, bucket_siz
 
 def test_documents_that_lose_every_line_are_dropped(spark):
     notice = "All rights reserved by the publisher."
-    rows = [(1, notice), (2, f"{notice[:-1]}!\n\n"), (3, f"Own words.\n\n{notice}"), (4, ""), (5, None)]
+    untouched = {(1, notice), (4, ""), (5, None)}
+    rows = [*untouched, (2, f"{notice[:-1]}!\n\n"), (3, f"Own words.\n\n{notice}")]
     kept = drop_repeated_lines(documents(spark, rows))
-    assert set(tally(kept, "doc_id", "text")) == {(1, notice), (3, "Own words.\n"), (4, ""), (5, None)}
+    assert set(tally(kept, "doc_id", "text")) == {*untouched, (3, "Own words.\n")}
 
 
 def test_no_documents_give_no_rows(spark):

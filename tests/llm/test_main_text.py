@@ -42,7 +42,7 @@ def page(number: int) -> tuple[str, str]:
     [
         ("<p> a\n <b>b</b><i>c</i>&nbsp;&amp;lt; &#233;<br>d<p>e", ["a bc &lt; é d", "e"]),
         ("<title>t</title><script>s='</p>'</script><style>p{}</style><!-- c -->x", ["x"]),
-        ("<div>a<p>b</p>c</div><svg><title>t</title></svg><noscript><p>n</noscript>d", list("abcd")),
+        ("<div>a<p>b</p>c</div><svg><title>t</title></svg><noscript><p>n</noscript>d", [*"abcd"]),
         ("<b><p>a</b>b</p><![if x]><![odd]>1 < 2 <a href='", ["ab", "1 < 2"]),
         ("</p></div> ", []),
     ],
@@ -81,7 +81,7 @@ def test_context_reaches_both_ends_of_a_sequence_and_no_other():
     parameters, offsets = bilstm.initial_parameters(4, 3, draw), np.array([0, 5, 8])
     inputs = draw.normal(size=(8, 4))
     changed = inputs + (np.arange(8) == 2)[:, None]
-    differs = bilstm.logits(parameters, inputs, offsets) != bilstm.logits(parameters, changed, offsets)
+    differs = np.not_equal(*(bilstm.logits(parameters, x, offsets) for x in (inputs, changed)))
     assert list(differs) == [True] * 5 + [False] * 3
 
 

@@ -29,8 +29,8 @@ def bare_tree(spark):
 def test_the_longest_fitting_rule_decides(spark, bare_tree):
     long_path = "/en/" + "x/" * 50_000
     cases = {
-        "https://Blog.EXAMPLE.com/en/1?a=/b#c": ("blog.example.com", "/en/1", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "https://B.EXAMPLE.com/en/1?a=/b#c": ("b.example.com", "/en/1", "example.com/en/", "block"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com?to=http://a.net/es/": ("example.com", "", None, "allow"),
