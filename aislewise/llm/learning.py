@@ -73,11 +73,11 @@ class SparseRows:
         """The rows of one or more matrices below each other, in compact types."""
         compact = [
             (part.count, np.int32(part.rows), np.int32(part.columns), np.float32(part.values))
-            for p in parts
+            for part in parts
         ]
         counts, rows, columns, values = zip(*compact)
-        for part, first in zip(rows, offsets_of(counts).tolist()):
-            part += first
+        for numbers, first in zip(rows, offsets_of(counts).tolist()):
+            numbers += first
         return cls(sum(counts), *map(np.concatenate, (rows, columns, values)))
 
     def only_columns(self, kept: np.ndarray) -> Self:
