@@ -9,7 +9,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -20,6 +20,8 @@ from aislewise.models.convergence import ConvergenceError
 from aislewise.models.predictors import PREDICTORS
 from aislewise.operators.extract import DEFAULT_HOST
 from aislewise.plans import analyse, etl, fit, ingest, load, refresh, setup, upkeep, validate
+from aislewise.plans.archive import archive_snapshots
+from aislewise.plans.relisting import merge_relisted
 from aislewise.queries.index import QUERIES
 from aislewise.schemas import LISTING_LINES, LISTING_PAGES, RAW_LISTINGS, SchemaError
 from aislewise.session import build_session
@@ -52,6 +54,7 @@ _ARGUMENTS = {
     "output": {"help": "location at which to publish"},
     "model": {"help": "location of the model"},
     "url": {"help": "JDBC address of the database"},
+    "cutoff": {"type": date.fromisoformat, "help": "ISO date of the first day to keep whole"},
     "job": {"choices": _STREAMS},
     "field": {"choices": PREDICTORS, "help": "what to predict"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
@@ -246,6 +249,19 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     _show(upkeep.repair_catalog(spark, args.catalog))
 
 
+@_command("archive", "catalog", "cutoff")
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Replace the snapshots before a date with weekly summaries, except each product's newest."""
+    archive_snapshots(spark, args.catalog, args.cutoff)
+
+
+@_command("merge-relisted", "source", "catalog", "--format")
+def _merge_relisted(spark: SparkSession, args: Namespace) -> None:
+    """Fold the products that scraped records show to be relisted into one entry each."""
+    raw = read_files(spark, args.source, RAW_LISTINGS, args.format)
+    _show(merge_relisted(raw, args.catalog).read("retired_ids"))
+
+
 @_command("query", "name", "source", "--write-to", "--publish-at")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a working catalog or the tables of a data folder."""

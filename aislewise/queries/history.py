@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.analytics import identity, lists, sketches, trends
+from aislewise.analytics import identity, lists, price_index, sketches, trends
+from aislewise.analytics.placeholders import resolve_placeholders
 from aislewise.analytics.price_history import price_periods
 from aislewise.queries.inputs import accepted_listings, pages, stored
 from aislewise.sources.scratch import new_location
@@ -37,6 +38,11 @@ def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(periods, new_location(spark, "history"), "price_history")
 
 
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's price level by day, with every product compared only with itself."""
+    return price_index.category_price_index(accepted_listings(spark, data_dir))
+
+
 def catalog_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that entered, stayed on, returned to and left the lists each crawl day."""
     return lists.catalog_churn(accepted_listings(spark, data_dir))
@@ -67,3 +73,8 @@ def relisted_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of company names, linked by products that were listed under several."""
     return identity.company_families(accepted_listings(spark, data_dir))
+
+
+def resolve_placeholder_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real product id of each listing without one, from the nearest listing like it."""
+    return resolve_placeholders(accepted_listings(spark, data_dir))

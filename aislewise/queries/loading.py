@@ -1,5 +1,7 @@
 """Queries that set up a catalog, load it or preview a load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from aislewise.analytics.current import with_newest_snapshot
 from aislewise.operators import merge
 from aislewise.operators.clean import once_each
 from aislewise.operators.names import resolve_ids, with_names
-from aislewise.plans import load, setup, upkeep
+from aislewise.plans import archive, load, setup, upkeep
 from aislewise.plans.etl import load_lines, run_etl
 from aislewise.plans.load import LoadOptions, LoadResult
 from aislewise.plans.refresh import refresh
+from aislewise.plans.relisting import merge_relisted
 from aislewise.plans.restart_drill import rehearse_restart
 from aislewise.queries.inputs import (
     RUN_TIME,
@@ -26,6 +29,8 @@ from aislewise.schemas import CATALOG_TABLES, METRIC_KEY
 from aislewise.sources.catalog import Catalog
 from aislewise.sources.scratch import new_location
 
+ARCHIVE_CUTOFF = date(2025, 2, 1)
+
 NAMED_PRODUCT = ("name", "category_name", "company_name", "description", "price", "url")
 
 
@@ -138,6 +143,27 @@ def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.repair_catalog(spark, working_copy(spark, data_dir, *CATALOG_TABLES))
 
 
+def archive_old_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric history of a copy of the catalog once its old days are summed up by week."""
+    location = working_copy(spark, data_dir, "product_metrics")
+    return archive.metric_history(archive.archive_snapshots(spark, location, ARCHIVE_CUTOFF))
+
+
+def merge_relisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots of a copy of the catalog once each relisted product is one entry."""
+    location = working_copy(spark, data_dir, "products", "product_metrics")
+    before = Catalog.open(spark, location).product_metrics
+    after = Catalog.from_version(merge_relisted(raw_listings(spark, data_dir), location))
+    old_ids = before.select("metric_id", F.col("product_id").alias("old_product_id"))
+    survivors = after.products.select("product_id", F.col("id").alias("surviving_id"))
+    identity = ("metric_id", "product_id", "old_product_id", "surviving_id")
+    return (
+        after.product_metrics.join(old_ids, "metric_id")
+        .join(survivors, "product_id", "left")
+        .select(*identity, "snapshot_date", *merge.METRIC_FIELDS)
+    )
+
+
 def _load_into_copy(spark: SparkSession, data_dir: str, *tables: str) -> LoadResult:
     raw, location = raw_listings(spark, data_dir), working_copy(spark, data_dir, *tables)
     return load.load_listings(raw, location, LoadOptions(RUN_TIME, tables))

@@ -1,5 +1,7 @@
 """Purging stand-ins from a catalog, and repairing its keys."""
 
+from aislewise.plans.archive import archive_snapshots, metric_history
+from aislewise.plans.relisting import merge_relisted
 from aislewise.plans.upkeep import purge_placeholders, repair_catalog
 from aislewise.quality.catalog import constraint_violations
 from aislewise.quality.checks import count_faults
@@ -7,7 +9,7 @@ from aislewise.sources.catalog import Catalog
 from aislewise.sources.store import open_version
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_catalog
-from tests.support.tables import company, listing, metric, product
+from tests.support.tables import company, day, frame, listing, metric, product
 
 
 def test_a_second_purge_changes_nothing(spark, location, store):
@@ -52,3 +54,29 @@ def test_only_days_that_lose_snapshots_are_rewritten(spark, location, store):
     after = open_version(spark, location)
     assert len(set(after.paths("product_metrics")) & set(before.paths("product_metrics"))) == 1
     assert {row.metric_id for row in after.read("product_metrics").collect()} == {1, 2}
+
+
+def test_archiving_in_steps_or_twice_equals_archiving_once(spark, location, store):
+    snapshots = [metric(on, "A", on, rating=on % 5, reviews=on % 3 or None) for on in range(1, 15)]
+    store(product_metrics=[*snapshots, metric(99, "B", on=2)])
+    for cutoff in (5, 11, 11):
+        history = metric_history(archive_snapshots(spark, location, day(cutoff)))
+    assert sorted(history.where("grain = 'week' or product_id = 'B'").collect()) == [
+        ("day", "B", day(2), 1, 0, 4, 5),
+        ("week", "A", day(-4), 2, 0, 1.5, 2),
+        ("week", "A", day(3), 7, 0, 17 / 7, 2),
+        ("week", "A", day(10), 1, 0, 0, 1),
+    ]
+
+
+def test_relisted_ids_fold_into_the_newest_entry_once(spark, location, store):
+    store(
+        products=[product(1, "old"), product(2, "new"), product(3, "other")],
+        product_metrics=[metric(1, "new"), metric(2, "old"), metric(3, "unstored", on=2)],
+    )
+    listings = [listing(n, name, url=f"u?{n}") for n, name in enumerate(["old", "new", "unstored"])]
+    once, twice = (merge_relisted(frame(spark, "raw_listings", listings), location) for _ in "12")
+    assert {row.id for row in once.read("products").collect()} == {2, 3}
+    assert {row[:2] for row in once.read("product_metrics").collect()} == {(2, "new"), (3, "new")}
+    assert sorted(twice.read("retired_ids").collect()) == [("old", "new"), ("unstored", "new")]
+    assert all(once.paths(table) == twice.paths(table) for table in ("products", "product_metrics"))
