@@ -8,7 +8,7 @@ from html.parser import HTMLParser
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements that start a new block, that have no end tag, and that show no text.
-_BLOCKS = HEADINGS | frozenset(
+BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body button caption center dd details dialog div dl dt
     fieldset figcaption figure footer form head header hgroup hr html legend li main menu nav ol
     option p pre section select summary table tbody td textarea tfoot th thead tr ul""".split()
@@ -69,7 +69,7 @@ class _BlockReader(HTMLParser):
         self._holder, self._holder_depth, self._least_depth = 0, 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._unseen:
+        if tag in BLOCK_TAGS and not self._unseen:
             self.end_block()
             while self._innermost_block() in ("p", *_ENDED_BY.get(tag, ())):
                 self._close(self._block_depths[-1])
@@ -81,14 +81,14 @@ class _BlockReader(HTMLParser):
         self.page.attributes.append(attrs)
         self.page.parents.append(self._open[-1])
         self._depths[tag].append(len(self._open))
-        if tag in _BLOCKS and not self._unseen:
+        if tag in BLOCK_TAGS and not self._unseen:
             self._block_depths.append(len(self._open))
         self._unseen += tag in _UNSEEN
         self._open.append(len(self.page.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         depths = self._depths[tag]
-        if depths and (tag in _BLOCKS or depths[-1] > self._block_depths[-1]):
+        if depths and (tag in BLOCK_TAGS or depths[-1] > self._block_depths[-1]):
             self._close(depths[-1])
 
     def handle_data(self, data: str) -> None:

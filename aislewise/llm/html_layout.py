@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from aislewise.llm.html_blocks import HEADINGS, Page
+from aislewise.llm.html_blocks import BLOCK_TAGS, HEADINGS, Page
 from aislewise.llm.words import HashedWords
 
 # The parts that an element can play, one bit each.
@@ -44,12 +44,17 @@ _PATH_SLOTS, _OWN_SLOTS, _WORD_SLOTS = 96, 32, 64
 # The columns of a block's vector.
 ROLES = slice(0, 8)
 NAMES = slice(ROLES.stop, ROLES.stop + _PATH_SLOTS + _OWN_SLOTS)
-MEASURES = slice(NAMES.stop, NAMES.stop + 4)
+MEASURES = slice(NAMES.stop, NAMES.stop + 6)
 WORDS = slice(MEASURES.stop, MEASURES.stop + _WORD_SLOTS)
 WIDTH = WORDS.stop
 
-# On a page that marks no article, the main text is taken to hold this share of the plain text.
-_MAIN_SHARE = 0.7
+# On a page that marks no article, the first block of this length after the title is taken for its
+# opening, and the elements around it count this many times.
+_OPENING_CHARS = 50
+_OPENING_WEIGHT = 4
+
+# A like-named sibling with this share of an element's text makes both sections of one article.
+_SECTION_SHARE = 0.2
 _MENU_LINK_SHARE = 0.6
 
 
@@ -58,7 +63,8 @@ class Layout:
     """For each element of a page: its own `roles`, those `above` it or on it, and those `within`.
 
     `paths` hold, as bits, the hashed tag, class, id and role words from the root down to it.
-    `plain` counts the characters within an element that are in neither links nor chrome.
+    `plain` counts the characters within it that are in neither links nor chrome, and `direct` those
+    of the blocks whose container it is. `containers` and `sizes` give both for each block.
     """
 
     page: Page
@@ -67,6 +73,9 @@ class Layout:
     within: list[int]
     paths: list[int]
     plain: list[float]
+    direct: list[float]
+    containers: list[int]
+    sizes: list[float]
 
 
 def lay_out(page: Page) -> Layout:
@@ -76,18 +85,23 @@ def lay_out(page: Page) -> Layout:
     for element in range(len(roles) - 1, 0, -1):
         within[page.parents[element]] |= within[element]
     unlinked = [len(text) * (1 - linked) for text, linked in zip(page.texts, page.link_shares)]
-    sizes = _totals(page, unlinked)
+    text_within = _totals(page, unlinked)
 
     above, paths = list(roles), list(names)
     for element, parent in enumerate(page.parents):
-        held = within[element]
-        if held & MAIN or held & TITLE and (held & ARTICLE or 2 * sizes[element] > sizes[0]):
+        held, has_most_text = within[element], 2 * text_within[element] > text_within[0]
+        if held & MAIN or held & TITLE and (held & ARTICLE or has_most_text):
             # Whatever it is called, an element around the article is no chrome.
             roles[element] &= ~CHROME
         above[element] = roles[element] | above[parent]
         paths[element] |= paths[parent]
-    plain = [0 if above[at] & (CHROME | HEADER) else n for at, n in zip(page.holders, unlinked)]
-    return Layout(page, roles, above, within, paths, _totals(page, plain))
+
+    sizes = [0 if above[at] & (CHROME | HEADER) else n for at, n in zip(page.holders, unlinked)]
+    containers, direct = _containers(page), [0] * len(roles)
+    for container, size in zip(containers, sizes):
+        direct[container] += size
+    plain = _totals(page, sizes)
+    return Layout(page, roles, above, within, paths, plain, direct, containers, sizes)
 
 
 def block_vectors(layouts: list[Layout]) -> np.ndarray:
@@ -95,13 +109,23 @@ def block_vectors(layouts: list[Layout]) -> np.ndarray:
     bits, measures, texts = [], [], []
     for layout in layouts:
         page, total = layout.page, layout.plain[0] or 1
-        for text, at, linked in zip(page.texts, page.holders, page.link_shares):
+        greatest, before = max(layout.direct) or 1, None
+        blocks = zip(page.texts, page.holders, layout.containers, page.link_shares)
+        for text, at, container, linked in blocks:
             own = 1 << zlib.crc32(page.tags[at].encode()) % _OWN_SLOTS
             path = layout.above[at] | (layout.paths[at] | own << _PATH_SLOTS) << NAMES.start
             bits.append(path.to_bytes(NAMES.stop // 8, "little"))
-            parent = page.parents[at]
-            around = layout.plain[parent] / total, layout.plain[page.parents[parent]] / total
-            measures.append((len(text) / (len(text) + 80), linked, *around))
+            measures.append(
+                (
+                    len(text) / (len(text) + _OPENING_CHARS),
+                    linked,
+                    layout.direct[container] / greatest,
+                    layout.plain[page.parents[container]] / total,
+                    bool(layout.within[container] & TITLE),
+                    container != before,
+                )
+            )
+            before = container
             texts.append(text.encode())
 
     vectors = np.empty((len(texts), WIDTH), np.float32)
@@ -137,14 +161,44 @@ def weak_labels(layout: Layout) -> list[bool]:
 
 
 def _main_container(layout: Layout) -> int:
-    """The chief article or main element, or else the innermost element with most of the text."""
+    """The chief article or main element, or else the one that holds paragraphs most closely."""
     free = [element for element, roles in enumerate(layout.above) if not roles & CHROME]
     for role in (ARTICLE, MAIN):
         if marked := [element for element in free if layout.roles[element] & role]:
             return max(marked, key=lambda at: (layout.within[at] & TITLE, layout.plain[at]))
-    blocks = _totals(layout.page, [1] * len(layout.page.texts))
-    large = (at for at in free if layout.plain[at] > _MAIN_SHARE * layout.plain[0])
-    return max((at for at in large if blocks[at] > 1 or layout.roles[at] & CONTENT), default=0)
+
+    page, direct = layout.page, layout.direct
+    scores = list(direct)
+    for element in range(1, len(scores)):
+        scores[page.parents[element]] += direct[element] / 2
+    around_opening = _opening(layout)
+    while around_opening:
+        scores[around_opening] *= _OPENING_WEIGHT
+        around_opening = page.parents[around_opening]
+    best = max(free, key=scores.__getitem__)
+
+    kind = page.parents[best], layout.paths[best]
+    sections = (at for at in free if at != best and (page.parents[at], layout.paths[at]) == kind)
+    is_section = any(direct[at] > _SECTION_SHARE * direct[best] for at in sections)
+    return page.parents[best] if is_section and not layout.within[best] & TITLE else best
+
+
+def _opening(layout: Layout) -> int:
+    """The container of the first sizeable block after the title, or else the root."""
+    holders = layout.page.holders
+    titles = [n for n, at in enumerate(holders) if layout.above[at] & TITLE and layout.sizes[n]]
+    following = range(titles[-1] + 1, len(holders)) if titles else ()
+    return next((layout.containers[n] for n in following if layout.sizes[n] >= _OPENING_CHARS), 0)
+
+
+def _containers(page: Page) -> list[int]:
+    """For each block, the element in which it stands as one paragraph."""
+    nearest = [0] * len(page.tags)
+    for element, (tag, parent) in enumerate(zip(page.tags, page.parents)):
+        nearest[element] = element if tag in BLOCK_TAGS else nearest[parent]
+    blocks = _totals(page, [1] * len(page.texts))
+    elements = (nearest[holder] for holder in page.holders)
+    return [page.parents[element] if blocks[element] == 1 else element for element in elements]
 
 
 def _describe(tag: str, attributes: list[tuple[str, str | None]]) -> tuple[int, int]:

@@ -21,16 +21,23 @@ LAYOUTS = [
     <div class="page has-sidebar"><div class="post"><h1>{title}</h1>{body}</div>
     <div class="sidebar"><p>{other}</div></div><form><label>{other}</label></form>""",
     """<table><tr><td>{menu}<td><h2>{title}</h2>{body}<tr><td><small>Fine print</small></table>""",
+    """<div class="{n[0]}">{menu}</div><div class="{n[1]}"><p>{other}</div><div class="{n[2]}">
+    <div class="{n[3]}"><h1>{title}</h1>{body}</div><div class="{n[4]}">{replies}</div></div>
+    <div class="{n[5]}"><h3>More</h3><p>{other}</p>{menu}</div><div>{other}</div>""",
+    """<div>{menu}</div><div><h1>{title}</h1><div>{sections}</div></div><div>Fine print</div>""",
 ]
 
 
 def page(number: int) -> tuple[str, str]:
     """A page's markup and its main text."""
     draw = random.Random(number)
-    title, *body = (prose(draw.randint(8, 60), draw.random()) for _ in range(draw.randint(3, 9)))
-    html = LAYOUTS[number % 3].format(
+    title, *body = (prose(draw.randint(15, 60), draw.random()) for _ in range(draw.randint(3, 9)))
+    html = LAYOUTS[number % len(LAYOUTS)].format(
         title=title,
         body="".join(f"<p>{line}</p>" for line in body),
+        sections="".join(f"<section><p>{line}</section>" for line in body),
+        replies=f"<div><a href=/>Name</a><p>{prose(40, draw.random())}</div>" * draw.randint(0, 6),
+        n=["".join(draw.choices("bcdfghjk", k=5)) for _ in range(6)],
         other=prose(25, draw.random()),
         menu="<ul>" + "".join(f"<li><a href=/>{w}</a>" for w in prose(5, number).split()) + "</ul>",
     )
@@ -51,7 +58,7 @@ def test_pages_are_read_as_blocks(html, blocks):
     assert read_page(html).texts == blocks
 
 
-@pytest.mark.parametrize("number", range(3))
+@pytest.mark.parametrize("number", range(len(LAYOUTS)))
 def test_markup_suggests_the_main_text(number):
     html, main = page(number)
     blocks = read_page(html)
