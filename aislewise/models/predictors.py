@@ -10,13 +10,7 @@ from typing import NamedTuple, Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizer,
-    HashingTF,
-    IndexToString,
-    StringIndexer,
-    VectorAssembler,
-)
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +35,7 @@ _MIDDLE_PRICE = 50
 # Within these logarithms, a price is a positive and finite double.
 _LOG_PRICE_LIMIT = 700
 
-_ANY_VOCABULARY = 2**31 - 1
+_ALL_TOKENS = 2**31 - 1
 
 
 class Model(NamedTuple):
@@ -121,11 +115,11 @@ class CategoryPredictor(Predictor):
 
     def fit(self, training: DataFrame, rows: int) -> Model:
         classes = StringIndexer(inputCol="label", outputCol="class").fit(training)
-        bayes = NaiveBayes(featuresCol="title", labelCol="class", modelType="complement")
+        bayes = NaiveBayes(labelCol="class", modelType="complement", smoothing=0.1)
         stages = [
-            _title_hashing(),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True),
             classes.setInputCol("target"),
-            bayes.setSmoothing(0.1).setProbabilityCol("").setRawPredictionCol(""),
+            bayes.setProbabilityCol("").setRawPredictionCol(""),
             IndexToString(inputCol="prediction", outputCol="output", labels=classes.labels),
         ]
         inputs = {"words": _words(), "target": F.col("label")}
@@ -143,7 +137,7 @@ class CategoryPredictor(Predictor):
 
 
 class RidgePredictor(Predictor):
-    """Ridge regression on hashed words and named levels; each company then explains the rest.
+    """Ridge regression on a bounded set of tokens; each company then explains the rest.
 
     Fitting raises `ConvergenceError` if the regression takes `max_steps` steps.
     """
@@ -151,13 +145,9 @@ class RidgePredictor(Predictor):
     def __init__(self, max_steps: int = 1_000):
         self._max_steps = max_steps
 
-    def words(self) -> Column | None:
-        """The words that describe a row, if the predictor uses any."""
-        return None
-
     @abstractmethod
-    def levels(self) -> Column:
-        """The tokens of a row that each get a column of their own."""
+    def tokens(self) -> Column:
+        """What describes a row besides its company. Each token gets a column of its own."""
 
     @abstractmethod
     def target(self) -> Column:
@@ -168,9 +158,7 @@ class RidgePredictor(Predictor):
         """The model's output on the scale of the label."""
 
     def fit(self, training: DataFrame, rows: int) -> Model:
-        encoders = [CountVectorizer(inputCol="levels", outputCol="own", vocabSize=_ANY_VOCABULARY)]
-        if self.words() is not None:
-            encoders.append(_title_hashing())
+        columns = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_ALL_TOKENS)
         ridge = LinearRegression(
             labelCol="target",
             predictionCol="output",
@@ -180,10 +168,8 @@ class RidgePredictor(Predictor):
             tol=1e-3,
             maxIter=self._max_steps,
         )
-        blocks = [encoder.getOutputCol() for encoder in encoders]
-        stages = [*encoders, VectorAssembler(inputCols=blocks, outputCol="features"), ridge]
-        described = self._described(training).withColumn("target", self.target())
-        pipeline = Pipeline(stages=stages).fit(described)
+        described = training.withColumns({"tokens": self.tokens(), "target": self.target()})
+        pipeline = Pipeline(stages=[columns.setBinary(True), ridge]).fit(described)
         if pipeline.stages[-1].summary.totalIterations >= self._max_steps:
             raise ConvergenceError(f"the {self.name} regression", self._max_steps)
 
@@ -194,13 +180,9 @@ class RidgePredictor(Predictor):
     def predict(self, model: Model, rows: DataFrame) -> DataFrame:
         with_effects = rows.join(model.company_effects, "company_id", "left")
         output = F.col("output") + F.coalesce("effect", F.lit(0.0))
-        scored = model.pipeline.transform(self._described(with_effects))
+        scored = model.pipeline.transform(with_effects.withColumn("tokens", self.tokens()))
         return scored.select(*rows.columns, self.prediction(output).alias("predicted"))
 
-    def _described(self, rows: DataFrame) -> DataFrame:
-        inputs = {"levels": self.levels(), "words": self.words()}
-        return rows.withColumns({name: each for name, each in inputs.items() if each is not None})
-
 
 class PricePredictor(RidgePredictor):
     """From the words of `name`, `category_id` and `company_id` to the logarithm of `price`."""
@@ -215,11 +197,9 @@ class PricePredictor(RidgePredictor):
     def label(self) -> Column:
         return F.when(F.col("price") > 0, F.col("price").cast("double"))
 
-    def words(self) -> Column:
-        return _words()
-
-    def levels(self) -> Column:
-        return F.array(_token("category", "category_id"))
+    def tokens(self) -> Column:
+        slots = F.transform(_words(), lambda word: _token("word", F.pmod(F.hash(word), WORD_SLOTS)))
+        return F.array_append(slots, _token("category", "category_id"))
 
     def target(self) -> Column:
         return F.ln("label")
@@ -249,7 +229,7 @@ class RatingPredictor(RidgePredictor):
     def label(self) -> Column:
         return F.col("avg_rating").cast("double")
 
-    def levels(self) -> Column:
+    def tokens(self) -> Column:
         # A token for every step from the middle price to this one, overall and within the category,
         # lets similar prices share what is learned about them.
         doublings = F.round(F.log2(F.col("price") / _MIDDLE_PRICE)).cast("int")
@@ -283,10 +263,6 @@ def _words() -> Column:
     return F.regexp_extract_all(F.upper("name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _title_hashing() -> HashingTF:
-    return HashingTF(inputCol="words", outputCol="title", numFeatures=WORD_SLOTS, binary=True)
-
-
 def _token(kind: str, *values: str | Column) -> Column:
     return F.concat_ws(":", F.lit(kind), *values)
 

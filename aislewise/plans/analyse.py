@@ -104,7 +104,7 @@ def _companies(draft: Draft, catalog: Catalog, facts: DataFrame) -> None:
     draft.replace_all(
         {
             "company_matrix": companies.company_matrix(insights),
-            "company_highlights": companies.company_highlights(insights, catalog.products),
+            "company_highlights": companies.company_highlights(insights, facts),
         }
     )
 
