@@ -40,6 +40,19 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def packed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts that are not null, end to end, and the length of each."""
+    [joined] = pc.binary_join(lists([0, len(texts)], texts.cast(pa.binary())), b"")
+    lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
+    return np.frombuffer(joined.as_py(), np.uint8), lengths
+
+
+def interleaved(chosen: np.ndarray, ones: pa.Array, others: pa.Array) -> pa.Array:
+    """One column from the values for the `chosen` rows and those for all other rows."""
+    sources = np.where(chosen, np.cumsum(chosen), len(ones) + np.cumsum(~chosen)) - 1
+    return pa.concat_arrays([ones, others]).take(sources)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows begins."""
     opens = np.ones(len(columns[0]), dtype=bool)

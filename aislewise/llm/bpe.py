@@ -6,21 +6,18 @@ met, so the lexicon changes the speed and never the ids.
 """
 
 import io
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
-from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.llm.batches import Batches, lists, offsets_of, slices
+from aislewise.llm.batches import Batches, interleaved, slices, utf8
 from aislewise.llm.documents import whole_text
 from aislewise.llm.transducer import Transducer, compile_transducer
 from aislewise.llm.vocabulary import Vocabulary
@@ -28,49 +25,43 @@ from aislewise.sources.files import SharedPath
 from aislewise.sources.scratch import new_location
 
 # Larger slices repeat more of their words, and each distinct word is looked up once per slice.
-_SLICE_BYTES = 6 << 20
+_ENCODED_AT_ONCE = 8 << 20
+_COUNTED_AT_ONCE = 32 << 20
 
 # Longer words stay out of the lexicon, which bounds its size.
 _LONGEST_LEXICON_WORD = 48
 
-# A task hands on its word counts when it holds this many.
-_MOST_COUNTERS = 400_000
-
-# Loading the vocabulary pays off for a task that merges about this many words.
-_WORDS_PER_TASK = 30_000
-
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A vocabulary's broadcast `definition`, and the name of the executors' transducer `file`."""
+    """A `vocabulary`, and the name of the transducer `file` that the executors hold."""
 
-    definition: Broadcast
+    vocabulary: Vocabulary
     file: str
 
 
 def compile_lexicon(docs: DataFrame, tokenizer_file: str, words: int = 200_000) -> Lexicon:
     """Compile the `words` most frequent words of `docs`, and send the result to the executors."""
-    spark = docs.sparkSession
-    definition = _broadcast_definition(spark, tokenizer_file)
+    spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_file)
     frequent = (
         docs.select(_valid_text())
-        .mapInArrow(partial(_count_words, definition), "word string, count long")
+        .mapInArrow(partial(_count_words, vocabulary), "word string, count long")
         .where(F.octet_length("word") <= _LONGEST_LEXICON_WORD)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
         .orderBy(F.desc("count"), "word")
         .limit(words)
-        .repartition(words // _WORDS_PER_TASK + 1)
-        .mapInArrow(partial(_merge_words, definition), "word binary, ids array<int>")
-        .toArrow()
+        .toArrow()["word"]
+        .combine_chunks()
     )
+    entries = dict(zip(utf8(frequent), vocabulary.merge(frequent).to_pylist()))
     compiled = io.BytesIO()
-    np.save(compiled, compile_transducer(dict(zip(*frequent.to_pydict().values()))))
+    np.save(compiled, compile_transducer(entries))
     file = f"lexicon-{uuid4().hex}.npy"
     location = new_location(spark, file)
     SharedPath(spark, location).create([compiled.getvalue()])
     spark.sparkContext.addFile(location)
-    return Lexicon(definition, file)
+    return Lexicon(vocabulary, file)
 
 
 def encode(docs: DataFrame, lexicon: Lexicon, with_decoded: bool = False) -> DataFrame:
@@ -91,83 +82,48 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Special tokens and word-end marks stay. Null ids decode to null, and unknown ones are an error.
     """
-    definition = _broadcast_definition(encoded.sparkSession, tokenizer_file)
+    vocabulary = Vocabulary(tokenizer_file)
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
-    return rows.mapInArrow(partial(_decode, definition), "doc_id long, decoded string")
+    return rows.mapInArrow(partial(_decode, vocabulary), "doc_id long, decoded string")
 
 
 def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
-def _broadcast_definition(spark: SparkSession, tokenizer_file: str) -> Broadcast:
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    # An unsupported file should fail here, before any task starts.
-    Vocabulary(definition)
-    return spark.sparkContext.broadcast(definition)
-
-
-def _count_words(definition: Broadcast, batches: Batches) -> Batches:
-    vocabulary, counts = Vocabulary(definition.value), Counter()
-
-    def handed_on() -> pa.RecordBatch:
-        batch = pa.record_batch({"word": list(counts), "count": list(counts.values())})
-        counts.clear()
-        return batch
-
-    for docs in slices(batches, "text", _SLICE_BYTES):
-        chunks = pc.ascii_split_whitespace(docs["text"]).flatten().value_counts()
-        for chunk, count in zip(*(field.to_pylist() for field in chunks.flatten())):
-            for word in vocabulary.words(chunk):
-                counts[word] += count
-        if len(counts) > _MOST_COUNTERS:
-            yield handed_on()
-    if counts:
-        yield handed_on()
-
-
-def _merge_words(definition: Broadcast, batches: Batches) -> Batches:
-    vocabulary = Vocabulary(definition.value)
-    for batch in batches:
-        ids = pa.array(map(vocabulary.merge, batch["word"].to_pylist()), pa.list_(pa.int32()))
-        yield pa.record_batch({"word": batch["word"].cast(pa.binary()), "ids": ids})
+def _count_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    for docs in slices(batches, "text", _COUNTED_AT_ONCE):
+        chunks, counts = pc.ascii_split_whitespace(docs["text"]).flatten().value_counts().flatten()
+        words = vocabulary.words(chunks)
+        distinct = words.flatten().dictionary_encode()
+        totals = np.bincount(distinct.indices, counts.take(words.value_parent_indices()))
+        yield pa.record_batch({"word": distinct.dictionary, "count": totals.astype(np.int64)})
 
 
 def _encode(lexicon: Lexicon, with_decoded: bool, batches: Batches) -> Batches:
-    vocabulary = Vocabulary(lexicon.definition.value)
+    vocabulary = lexicon.vocabulary
     transducer = Transducer.memory_map(SparkFiles.get(lexicon.file))
-    for docs in slices(batches, "text", _SLICE_BYTES):
+    for docs in slices(batches, "text", _ENCODED_AT_ONCE):
         chunks = pc.ascii_split_whitespace(docs["text"])
         distinct_chunks = chunks.flatten().dictionary_encode()
-        words = pa.array(
-            map(vocabulary.words, distinct_chunks.dictionary.to_pylist()), pa.list_(pa.string())
-        )
+        words = vocabulary.words(distinct_chunks.dictionary)
         distinct_words = words.flatten().dictionary_encode()
-        word_ids = _word_ids(distinct_words.dictionary.to_pylist(), transducer, vocabulary)
+
+        known, listed_ids = transducer.look_up(distinct_words.dictionary)
+        merged_ids = vocabulary.merge(distinct_words.dictionary.filter(~known))
+        word_ids = interleaved(known, listed_ids, merged_ids)
+
         chunk_ids = _concatenated(word_ids.take(distinct_words.indices), words)
         ids = _concatenated(chunk_ids.take(distinct_chunks.indices), chunks)
         decoded = {"decoded": vocabulary.decode(ids)} if with_decoded else {}
         yield pa.record_batch({"doc_id": docs["doc_id"], "ids": ids, **decoded})
 
 
-def _word_ids(words: list[str], transducer: Transducer, vocabulary: Vocabulary) -> pa.ListArray:
-    """Each word's ids: from the transducer if it knows the word, else by merging."""
-    known, offsets, ids = transducer.look_up([word.encode() for word in words])
-    unseen = np.flatnonzero(~known)
-    merged = [vocabulary.merge(words[at]) for at in unseen]
-    counts = np.diff(offsets)
-    counts[unseen] = [len(word_ids) for word_ids in merged]
-    places = np.repeat(offsets[unseen], counts[unseen])
-    together = np.insert(ids, places, np.fromiter(chain.from_iterable(merged), np.int64))
-    return lists(offsets_of(counts), together.astype(np.int32))
-
-
 def _concatenated(pieces: pa.ListArray, groups: pa.ListArray) -> pa.ListArray:
     """Join `pieces`, one for each element of `groups`, into one list for each group."""
     return pa.ListArray.from_arrays(pieces.offsets.take(groups.offsets), pieces.values)
 
 
-def _decode(definition: Broadcast, batches: Batches) -> Batches:
-    vocabulary = Vocabulary(definition.value)
+def _decode(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for rows in batches:
         yield pa.record_batch({"doc_id": rows["doc_id"], "decoded": vocabulary.decode(rows["ids"])})

@@ -11,8 +11,9 @@ from os.path import commonprefix
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 
-from aislewise.llm.batches import offsets_of, ranges
+from aislewise.llm.batches import lists, offsets_of, packed, ranges
 
 # Every word ends with this byte, which UTF-8 never uses, so no word is a prefix of another.
 _END = b"\xff"
@@ -62,10 +63,11 @@ class Transducer:
         """The number of states; the start is the last."""
         return int(self._start) + 1
 
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Walk all words at once: which are known, the offsets of their ids, and those ids."""
-        labels = np.frombuffer(_END.join([*words, b""]), np.uint8)
-        starts = offsets_of([len(word) + 1 for word in words])
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Walk all words at once: which of them are known, and the ids of those."""
+        data, lengths = packed(words)
+        labels = np.insert(data, offsets_of(lengths)[1:], ord(_END))
+        starts = offsets_of(lengths + 1)
         taken = np.full(len(labels), -1)
         at = starts[:-1] if len(self._keys) else starts[:0]
         states = np.full(len(at), self._start)
@@ -78,8 +80,8 @@ class Transducer:
             at, states = at[walking] + 1, self._targets[arcs[walking]]
 
         known = taken[starts[1:] - 1] >= 0
-        steps = np.diff(starts) * known
-        arcs = taken[ranges(starts[:-1], steps)]
+        steps = lengths[known] + 1
+        arcs = taken[ranges(starts[:-1][known], steps)]
         emitted = self._offsets[arcs + 1] - self._offsets[arcs]
         ids = self._ids[ranges(self._offsets[arcs], emitted)]
-        return known, offsets_of(emitted)[offsets_of(steps)], ids
+        return known, lists(offsets_of(emitted)[offsets_of(steps)], ids.astype(np.int32))

@@ -1,13 +1,18 @@
 """A lower-casing BPE vocabulary with word ends, read from a `tokenizers` JSON file."""
 
-import heapq
 import json
+import re
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from aislewise.llm.batches import interleaved, lists, offsets_of, packed
+from aislewise.llm.merges import Merges
+
 # The normaliser of the supported files: compose, collapse white space, lower-case.
 _NORMALISERS = [
     {"type": "NFC"},
@@ -15,78 +20,72 @@ _NORMALISERS = [
     {"type": "Lowercase"},
 ]
 
-# Below this code point, text is composed already and all Unicode versions agree on its classes.
-_END_OF_LATIN = "ɐ"
+# Latin text is composed already, and all Unicode versions agree on its classes. The library's own
+# tables decide for any other character.
+_BEYOND_LATIN = "[^\x00-\u024f]"
 
 
 class Vocabulary:
-    """Splits text into words, merges a word into ids and turns ids back into tokens."""
+    """Splits text into words, merges words into ids and turns ids back into tokens."""
 
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
+    def __init__(self, tokenizer_file: str):
+        spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
         model = spec["model"]
-        self._word = regex.compile(_word_pattern(spec))
+        self._word_or_space = regex.compile(f" |{_word_pattern(spec)}")
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        specials = list(map(re.escape, sorted(self._specials, key=len, reverse=True)))
+        self._special = re.compile(f"({'|'.join(specials) or '(?!)'})")
+        self._unusual = "|".join([_BEYOND_LATIN, *specials])
         without_model = {**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
         self._unicode = Tokenizer.from_str(json.dumps(without_model))
 
-        ids = model["vocab"]
-        self._inner = [ids[symbol] for symbol in _byte_symbols()]
-        self._final = [ids[symbol + model["end_of_word_suffix"]] for symbol in _byte_symbols()]
-        self._merges = {
-            (ids[left], ids[right]): (rank, ids[left + right])
-            for rank, (left, right) in enumerate(model["merges"])
-        }
+        ids, ending = model["vocab"], model["end_of_word_suffix"]
+        self._inner = np.array([ids[symbol] for symbol in _byte_symbols()])
+        self._final = np.array([ids[symbol + ending] for symbol in _byte_symbols()])
+        self._merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
         tokens = {number: token for token, number in (ids | self._specials).items()}
         self._tokens = pa.array([tokens[number] for number in range(len(tokens))])
 
-    def words(self, chunk: str) -> list[str]:
-        """The normalised words and special tokens of a text without ASCII white space."""
-        if chunk.isascii() and chunk.isalpha():
-            return [chunk.lower()]
+    def words(self, chunks: pa.Array) -> pa.ListArray:
+        """The normalised words and special tokens of texts without ASCII white space."""
+        is_unusual = np.asarray(pc.match_substring_regex(chunks, self._unusual))
+        usual = chunks.filter(~is_unusual).cast(pa.string())
+        spaced, _ = packed(pc.binary_join_element_wise(usual, "", " "))
+        text = spaced.tobytes().decode().lower()
+        found = pa.array(self._word_or_space.findall(text), pa.string())
+        is_word = np.asarray(pc.not_equal(found, " "))
+        ends = np.flatnonzero(~is_word) - np.arange(len(usual))
+        usual_words = lists(np.append(0, ends), found.filter(is_word))
+        others = map(self._unusual_words, chunks.filter(is_unusual).to_pylist())
+        return interleaved(is_unusual, pa.array(others, usual_words.type), usual_words)
+
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word or special token."""
+        special = pc.index_in(words, pa.array(self._specials, words.type))
+        data, lengths = packed(words.filter(special.is_null()))
+        symbols, last = self._inner[data], offsets_of(lengths)[1:] - 1
+        symbols[last] = self._final[data[last]]
+        ids = self._merges.apply(symbols, lengths)
+        special_ids = pa.array(zip(self._specials.values()), ids.type).take(special.drop_null())
+        return interleaved(np.asarray(special.is_valid()), special_ids, ids)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Each list's tokens, joined by spaces. Null stays null, and an unknown id is an error."""
+        tokens = self._tokens.take(ids.flatten())
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), " ")
+
+    def _unusual_words(self, chunk: str) -> list[str]:
         words = []
         for part in self._special.split(chunk):
             if part in self._specials:
                 words.append(part)
-            elif max(part, default="") < _END_OF_LATIN:
-                words += self._word.findall(part.lower())
             else:
                 normal = self._unicode.normalizer.normalize_str(part)
                 spans = self._unicode.pre_tokenizer.pre_tokenize_str(normal)
                 words += [normal[start:end] for _, (start, end) in spans]
         return words
 
-    def merge(self, word: str) -> list[int]:
-        """A word's ids: the pair of least rank merges first, the leftmost on a tie."""
-        if word in self._specials:
-            return [self._specials[word]]
-        *inner, last = word.encode()
-        symbols = [*map(self._inner.__getitem__, inner), self._final[last], None]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        rule = self._merges.get
-        rules = map(rule, zip(symbols, symbols[1:]))
-        queue = [(found, at) for at, found in enumerate(rules) if found]
-        heapq.heapify(queue)
-        while queue:
-            queued, at = heapq.heappop(queue)
-            right = after[at]
-            if rule((symbols[at], symbols[right])) != queued:
-                continue
-            symbols[at], symbols[right] = queued[1], None
-            after[at], before[after[right]] = after[right], at
-            for left in (before[at], at):
-                if left >= 0 and (found := rule((symbols[left], symbols[after[left]]))):
-                    heapq.heappush(queue, (found, left))
-        return [symbol for symbol in symbols if symbol is not None]
-
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Each list's tokens, joined by spaces. Null stays null, and an unknown id is an error."""
-        tokens = self._tokens.take(ids.flatten())
-        offsets = pc.subtract(ids.offsets, ids.offsets[0])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), " ")
-
 
 def _word_pattern(spec: dict) -> str:
     match spec:

@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import compress, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -26,9 +28,8 @@ def test_the_mapped_transducer_knows_exactly_its_words(tmp_path):
     words = list({bytes(draw.choices(b"ab\0\xc3", k=draw.randint(1, 7))) for _ in range(3000)})
     lexicon = {word: draw.choices(range(3), k=draw.randint(1, 4)) for word in words[::2]}
     np.save(tmp_path / "lexicon.npy", compile_transducer(lexicon))
-    known, offsets, ids = Transducer.memory_map(str(tmp_path / "lexicon.npy")).look_up(words)
-    found = {words[n]: list(ids[offsets[n] : offsets[n + 1]]) for n in np.flatnonzero(known)}
-    assert found == lexicon
+    known, ids = Transducer.memory_map(str(tmp_path / "lexicon.npy")).look_up(pa.array(words))
+    assert dict(zip(compress(words, known), ids.to_pylist(), strict=True)) == lexicon
 
 
 def test_words_share_the_states_of_their_endings():
@@ -38,12 +39,15 @@ def test_words_share_the_states_of_their_endings():
 
 
 def test_characters_are_normalised_and_split_as_the_library_does(library):
-    vocabulary = Vocabulary(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    vocabulary = Vocabulary(tokenizer_file())
     points = [*range(0x3100), *range(0x3100, 0xD800, 17), *range(0xE000, 0x110000, 257)]
-    for character in (c for c in map(chr, points) if c not in " \t\n\r\x0b\x0c"):
-        chunk = f"A{character}'S{character}{character}1{character}.Σ{character}"
-        ids = [token for word in vocabulary.words(chunk) for token in vocabulary.merge(word)]
-        assert ids == library.encode(chunk, add_special_tokens=False).ids, ascii(character)
+    characters = [c for c in map(chr, points) if c not in " \t\n\r\x0b\x0c"]
+    chunks = [f"A{c}'S{c}{c}1{c}.{last}{c}" for c in characters for last in "Σe"]
+    words = vocabulary.words(pa.array(chunks))
+    word_ids = iter(vocabulary.merge(words.flatten()).to_pylist())
+    for chunk, count in zip(chunks, words.value_lengths().to_pylist()):
+        ids = [token for word in islice(word_ids, count) for token in word]
+        assert ids == library.encode(chunk, add_special_tokens=False).ids, ascii(chunk)
 
 
 @pytest.mark.parametrize("lexicon_words", [0, 300])
@@ -71,7 +75,7 @@ def test_null_ids_decode_to_null(spark):
 def test_another_kind_of_tokenizer_is_refused():
     other = Path(tokenizer_file()).with_name("byte_bpe_50k.json")
     with pytest.raises(ValueError, match="supported"):
-        Vocabulary(other.read_text(encoding="utf-8"))
+        Vocabulary(str(other))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
