@@ -48,33 +48,28 @@ def best_snapshot() -> Column:
     return F.max(hundredths(F.col("avg_rating")) * (1 << 33) + reviews).alias("best_snapshot")
 
 
-def contenders(
-    catalog: Catalog, facts: DataFrame, lists: Sequence[RatingList] = USUAL_LISTS
+def top_rated_products(
+    catalog: Catalog, lists: Sequence[RatingList] = USUAL_LISTS, facts: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of the only products that can be on the lists: those whose best snapshots lead.
-
-    `facts` has the `id`, `product_id`, references and `best_snapshot` of each products row.
-    """
-    leaders = (
-        with_company(with_category(facts, catalog.categories), catalog.companies)
-        .groupBy("product_id", "best_snapshot")
-        .agg(F.min("id").alias("id"))
-        .orderBy(F.desc_nulls_last("best_snapshot"), "id")
-        .limit(max(rating_list.length for rating_list in lists))
-    )
-    return catalog.products.join(F.broadcast(leaders), "product_id", "left_semi")
-
-
-def top_rated_products(catalog: Catalog, lists: Sequence[RatingList] = USUAL_LISTS) -> DataFrame:
     """The best snapshots of products with a known company and category; a product may recur.
 
     All lists are beginnings of one ranking, which is computed once. Its snapshots are chosen on ids
-    and numbers alone, so that titles are fetched for the winners only.
+    and numbers alone, so that titles are fetched for the winners only. If `facts` with the ids and
+    the `best_snapshot` of each products row are at hand, they name the few products that can be on
+    the lists, and the snapshots are not shuffled.
     """
     length = max(rating_list.length for rating_list in lists)
     order = [*best_first(), "id", "metric_id"]
-    eligible = with_company(with_category(catalog.products, catalog.categories), catalog.companies)
-    first_rows = eligible.groupBy("product_id").agg(F.min("id").alias("id"))
+
+    def eligible(products: DataFrame, *columns: str) -> DataFrame:
+        known = with_company(with_category(products, catalog.categories), catalog.companies)
+        return known.groupBy("product_id", *columns).agg(F.min("id").alias("id"))
+
+    if facts is None:
+        first_rows = eligible(catalog.products)
+    else:
+        by_best = eligible(facts, "best_snapshot").orderBy(F.desc_nulls_last("best_snapshot"), "id")
+        first_rows = F.broadcast(by_best.limit(length))
     winners = (
         catalog.product_metrics.where(F.col("avg_rating").isNotNull())
         .join(first_rows, "product_id")

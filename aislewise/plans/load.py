@@ -191,28 +191,21 @@ class _Merge:
     touch: dict[str, list[str]]
 
     def run(self) -> None:
-        # Snapshots need no names, so their changes are worked out meanwhile; they are written last.
-        _, metrics = run_together(self.draft.spark, self._merge_products, self._metric_changes)
-        if metrics:
-            self._write(metrics)
-
-    def _merge_products(self) -> None:
+        """Work out all changes side by side; write each table after those that it refers to."""
         wanted = (names for names in NAME_TABLES if names.table in self.options.tables)
-        run_together(self.draft.spark, *(partial(self._add_names, names) for names in wanted))
-        if "products" not in self.options.tables:
-            return
-        names = self.draft.read("categories"), self.draft.read("companies")
-        listed = (
-            resolve_ids(merge.listed_products(self.listings), *names)
-            .drop("category", "company")
-            .withColumn("updated_at", F.lit(self.options.load_time))
+        products, metrics, *_ = run_together(
+            self.draft.spark,
+            partial(self._changes, "products", merge.listed_products),
+            partial(self._changes, "product_metrics", merge.listed_metrics),
+            *(partial(self._add_names, names) for names in wanted),
         )
-        self._write(self._changes("products", listed))
-
-    def _metric_changes(self) -> _Changes | None:
-        if "product_metrics" not in self.options.tables:
-            return None
-        return self._changes("product_metrics", merge.listed_metrics(self.listings))
+        if products:
+            names = self.draft.read("categories"), self.draft.read("companies")
+            rows = resolve_ids(products.rows, *names).drop("category", "company")
+            updated = rows.withColumn("updated_at", F.lit(self.options.load_time))
+            self._write(products._replace(rows=updated))
+        if metrics:
+            self._write(metrics)
 
     def _add_names(self, names: NameTable) -> None:
         stored, last_id = self.draft.read(names.table), self.draft.last_id(names.table)
@@ -225,10 +218,12 @@ class _Merge:
             self.draft.append(names.table, rows)
         self._finish(names.table, count)
 
-    def _changes(self, table: str, listed: DataFrame) -> _Changes:
+    def _changes(self, table: str, reduction: Callable[[DataFrame], DataFrame]) -> _Changes | None:
         """Stage the listed rows that are to replace stored ones, so that their size is known."""
+        if table not in self.options.tables:
+            return None
         key, row_id = _KEYS[table], id_column(table)
-        stored = self._stored(table, self.touch[table])
+        listed, stored = reduction(self.listings), self._stored(table, self.touch[table])
         if not self.options.out_of_order:
             listed = listed.drop("ingest_seq")
         marks = {"ingest_seq"}.intersection(listed.columns, stored.columns)

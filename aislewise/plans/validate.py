@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.analytics.categories import category_price_stats
 from aislewise.analytics.companies import top_companies
 from aislewise.analytics.facts import snapshot_totals, with_totals
-from aislewise.analytics.ratings import best_snapshot, contenders, top_rated_products
+from aislewise.analytics.ratings import best_snapshot, top_rated_products
 from aislewise.quality.checks import Check, check_together, count_faults, open_tables, overall
 from aislewise.reports.files import attach_report, report_text
 from aislewise.reports.validation import validation_report
@@ -41,12 +41,11 @@ class Validation(NamedTuple):
 
 
 class _Inspection(NamedTuple):
-    """The checks, and the readable tables and product facts that the statistics go on from."""
+    """The readable tables, their product facts, and a way to get their counts and their faults."""
 
     catalog: Catalog
     facts: DataFrame
-    counts: list[Check]
-    faults: list[Check]
+    check: Callable[[], tuple[list[Check], list[Check]]]
 
 
 def run_validation(
@@ -61,21 +60,24 @@ def run_validation(
     written_at = written_at or datetime.now(UTC)
     draft = open_version(spark, output).draft()
     with Scratch(spark) as scratch:
-        catalog, facts, counts, faults = _inspect(spark, read, scratch)
+        catalog, facts, check = _inspect(spark, read, scratch)
         statistics = {
             "category_price_stats": partial(category_price_stats, catalog.categories, facts),
-            "top_rated_products": partial(_top_rated, catalog, facts, scratch),
+            "top_rated_products": partial(top_rated_products, catalog, facts=facts),
             "top_companies": partial(top_companies, catalog.companies, facts),
         }
-        verdict = overall(counts + faults)
-        checks = small_table(spark, [*counts, *faults, verdict], _CHECKS)
         deliveries = (partial(_deliver, draft, *item) for item in statistics.items())
-        run_together(spark, partial(draft.replace, "checks", checks), *deliveries)
+        (counts, faults), *_ = run_together(spark, check, *deliveries)
 
-    failed = [check.check_name for check in faults if check.n is None]
+    verdict = overall(counts + faults)
+    failed = [fault.check_name for fault in faults if fault.n is None]
     failed += [name for name in statistics if not draft.has(name)]
     report = validation_report(counts, faults, verdict.status, failed, draft, written_at)
-    attach_report(draft, "validation_report", report, written_at)
+    run_together(
+        spark,
+        partial(draft.replace, "checks", small_table(spark, [*counts, *faults, verdict], _CHECKS)),
+        partial(attach_report, draft, "validation_report", report, written_at),
+    )
     return Validation(verdict.status, failed, draft.publish())
 
 
@@ -88,18 +90,18 @@ def _inspect(spark: SparkSession, read: TableReader, scratch: Scratch) -> _Inspe
 
     try:
         catalog = Catalog(*run_together(spark, *(partial(read, table) for table in CATALOG_TABLES)))
-        facts, totals = summarise(catalog, scratch.stage)
-        return _Inspection(catalog, facts, *check_together(catalog, facts, totals))
+        (facts, totals), *names = run_together(
+            spark,
+            partial(summarise, catalog, scratch.stage),
+            catalog.categories.count,
+            catalog.companies.count,
+        )
+        return _Inspection(catalog, facts, partial(check_together, *names, facts, totals))
     except READ_ERRORS as error:
         log.warning("the checks could not run together and are run one by one: %s", error)
     catalog, counts = open_tables(spark, read)
     facts, _ = summarise(catalog, lambda rows: rows)
-    return _Inspection(catalog, facts, counts, count_faults(catalog))
-
-
-def _top_rated(catalog: Catalog, facts: DataFrame, scratch: Scratch) -> DataFrame:
-    """With the few contenders written down, the snapshots are searched without a shuffle."""
-    return top_rated_products(catalog._replace(products=scratch.stage(contenders(catalog, facts))))
+    return _Inspection(catalog, facts, lambda: (counts, count_faults(catalog)))
 
 
 def _deliver(draft: Draft, name: str, statistic: Callable[[], DataFrame]) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.analytics.facts import lacks_price
-from aislewise.operators.names import NAME_TABLES
 from aislewise.quality.catalog import duplicate_products, orphaned_metrics
 from aislewise.rows import union_all
 from aislewise.schemas import CATALOG_TABLES
@@ -70,11 +69,12 @@ def count_faults(catalog: Catalog) -> list[Check]:
 
 
 def check_together(
-    catalog: Catalog, facts: DataFrame, totals: DataFrame
+    categories: int, companies: int, facts: DataFrame, totals: DataFrame
 ) -> tuple[list[Check], list[Check]]:
     """The results of `open_tables` and `count_faults`, in one pass over per-product summaries.
 
-    `facts` has the id and price of each products row, and `totals` are the `snapshot_totals`.
+    The two name tables are given by their sizes. `facts` has the id and price of each products row,
+    and `totals` are the `snapshot_totals`.
     """
     rows = facts.select("product_id", lacks_price().alias("unpriced"))
     by_product = (
@@ -89,10 +89,8 @@ def check_together(
             F.when(F.count("unpriced") == 0, F.sum("snapshots")).alias("orphaned_metrics"),
         )
     )
-    tables = catalog.tables()
-    names = (tables[each.table].select(F.lit(1).alias(each.table)) for each in NAME_TABLES)
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*CATALOG_TABLES, *_FAULTS))
-    counts = union_all([by_product, *names]).select(*sums).first()
+    sums = by_product.select(*(F.zeroifnull(F.sum(n)).alias(n) for n in by_product.columns[1:]))
+    counts = {"categories": categories, "companies": companies, **sums.first().asDict()}
     return (
         [_size_check(table, counts[table]) for table in CATALOG_TABLES],
         [_fault_check(name, counts[name]) for name in _FAULTS],
