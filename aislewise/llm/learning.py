@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from aislewise.llm.batches import offsets_of, slices, utf8
 from aislewise.llm.documents import whole_text
 from aislewise.rows import lookup
+from aislewise.sources.scratch import Scratch
 
 T = TypeVar("T")
 Parameters = dict[str, np.ndarray]
 
+_SPARE_DRAWS = 100
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -40,17 +43,22 @@ def sample_texts(docs: DataFrame, bound: SampleBound, labels: DataFrame | None =
     else:
         known = labels.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
         sizes = lookup(sizes, known, "doc_id", "inner")
-    drawn = (
-        sizes.where(F.col("size") <= bound.size // 8)
-        .groupBy("draw", "size")
-        .agg(F.max("label").alias("label"))
-        .orderBy("draw")
-        .limit(bound.texts)
-        .withColumn("size", F.sum("size").over(Window.orderBy("draw")))
-        .where(F.col("size") <= bound.size)
-    )
-    sample = texts.join(F.broadcast(drawn), "draw").select("draw", "text", "label").distinct()
-    return sample.toArrow().sort_by("draw")
+    usable = sizes.where(F.col("size") <= bound.size // 8)
+    with Scratch(docs.sparkSession) as scratch:
+        distinct, [count] = scratch.stage_measured(
+            usable.groupBy("draw", "size").agg(F.max("label").alias("label")), F.count("*")
+        )
+        # Hashes are uniform, so only about twice the wanted texts need to meet in the final sort.
+        share = (2 * bound.texts + _SPARE_DRAWS) / max(count, 1)
+        drawn = (
+            distinct.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+            .orderBy("draw")
+            .limit(bound.texts)
+            .withColumn("size", F.sum("size").over(Window.orderBy("draw")))
+            .where(F.col("size") <= bound.size)
+        )
+        sample = texts.join(F.broadcast(drawn), "draw").select("draw", "text", "label").distinct()
+        return sample.toArrow().sort_by("draw")
 
 
 @dataclass(frozen=True)
