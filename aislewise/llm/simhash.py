@@ -2,23 +2,30 @@
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from aislewise.llm.batches import Batches, slices, utf8
+from aislewise.llm.batches import Batches, offsets_of, ranges, slices, utf8
 from aislewise.llm.documents import KEY, key_columns, keyed, whole_text
 from aislewise.llm.hamming_join import BITS, hamming_links
+from aislewise.llm.hashing import xxh64
 from aislewise.llm.staging import workspace
 from aislewise.operators.components import component_roots
 from aislewise.rows import lookup
 from aislewise.sources.scratch import stage
 
 _SEED = 42
+_SPACE = ord(" ")
+_FOLDED = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ").lower()
+
+# Slices of this size keep their arrays in the processor's cache.
+_SLICE_BYTES = 1 << 18
+
+# So many votes fit the 16-bit counters that are fastest to add.
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -35,21 +42,29 @@ class SimHash:
     bucket_size: int = 1024
 
 
-def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The unsigned fingerprint: each bit that is set in over half of the shingles' XXH64 hashes.
+def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    """Each text's unsigned fingerprint: the bits that over half of its shingles' XXH64 hashes set.
 
     Words are separated by ASCII white space, with A to Z lower-cased. Fewer words than a shingle
     takes are one shingle, and no words give zero.
     """
-    words = text.lower().split()
-    size = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), ">u8")
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes())
+    raw = np.frombuffer(b" ".join([*texts, b""]).translate(_FOLDED), np.uint8)
+    in_word = raw != _SPACE
+    follows_word = np.roll(in_word, 1)
+    spaced = raw[in_word | follows_word]
+    ends = np.flatnonzero(spaced == _SPACE)
+    starts = np.append(0, ends + 1)
+    text_starts = offsets_of([len(text) + 1 for text in texts])
+    first_words = np.searchsorted(np.flatnonzero(follows_word & ~in_word), text_starts)
+
+    words = np.diff(first_words)
+    sizes = np.clip(words, 1, shingle_words)
+    counts = words - sizes + 1
+    firsts = ranges(first_words[:-1], counts)
+    lasts = firsts + np.repeat(sizes - 1, counts)
+    hashes = xxh64(spaced.tobytes(), starts[firsts], ends[lasts], _SEED)
+    votes = np.array([_votes(hashes[a:b]) for a, b in pairwise(offsets_of(counts))])
+    return np.packbits(2 * votes > counts[:, None]).view(np.uint64)
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -76,7 +91,7 @@ def _with_leaders(docs: DataFrame, settings: SimHash) -> DataFrame:
     texts = docs.select(*key_columns(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     prints = stage(
         texts.mapInArrow(
-            partial(_fingerprints, settings.shingle_words),
+            partial(_with_fingerprints, settings.shingle_words),
             "doc_order long, doc_hash long, doc_id long, fingerprint long",
         )
     )
@@ -100,8 +115,16 @@ def _with_leaders(docs: DataFrame, settings: SimHash) -> DataFrame:
     return prints.join(leaders, "fingerprint")
 
 
-def _fingerprints(shingle_words: int, batches: Batches) -> Batches:
-    for docs in slices(batches, "text"):
-        prints = [fingerprint(text, shingle_words) for text in utf8(docs["text"])]
-        signed = pa.array(np.array(prints, np.uint64).view(np.int64))
-        yield docs.drop_columns("text").append_column("fingerprint", signed)
+def _with_fingerprints(shingle_words: int, batches: Batches) -> Batches:
+    for docs in slices(batches, "text", _SLICE_BYTES):
+        signed = fingerprints(utf8(docs["text"]), shingle_words).view(np.int64)
+        yield docs.drop_columns("text").append_column("fingerprint", pa.array(signed))
+
+
+def _votes(hashes: np.ndarray) -> np.ndarray:
+    """How many of the hashes set each bit."""
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return votes

@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import xxhash
 
 from aislewise.llm.hamming_join import close_pairs, hamming_links
+from aislewise.llm.hashing import xxh64
 from aislewise.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from aislewise.sources.readers import small_table
 from aislewise.sources.scratch import Scratch
@@ -24,6 +26,13 @@ def cloud(centres: int, each: int, seed: int) -> np.ndarray:
     return np.array(sorted(prints), np.uint64)
 
 
+def test_substrings_of_every_length_hash_as_in_the_library():
+    data = random.Random(0).randbytes(70)
+    starts, ends = np.triu_indices(len(data) + 1)
+    expected = [xxhash.xxh64_intdigest(data[a:b], 42) for a, b in zip(starts, ends)]
+    assert xxh64(data, starts, ends, 42).tolist() == expected
+
+
 def test_pivots_discard_no_close_pair():
     prints = cloud(centres=3, each=150, seed=1)
     found = close_pairs(np.zeros(len(prints), int), prints, cloud(32, 1, seed=2), 3)
