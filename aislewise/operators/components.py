@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aislewise.rows import lookup
-from aislewise.sources.scratch import Scratch, stage
+from aislewise.sources.scratch import Scratch
 
 # The batch functions travel inside the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,9 +30,10 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     Returns one row per node with `group_id`, the least node of its group, and `group_size`.
     `memberships` is read several times, so it should be a written table.
     """
-    roots = component_roots(_spokes(memberships, node, link))
+    results = Scratch(memberships.sparkSession)
+    roots = component_roots(_spokes(memberships, node, link), results)
     # Written down, a few giant groups are broadcast, and their nodes never gather in one partition.
-    groups = stage(
+    groups = results.stage(
         roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     )
     nodes = memberships.select(F.col(node).alias("node")).distinct()
@@ -43,10 +44,10 @@ def linked_groups(memberships: DataFrame, node: str, link: str) -> DataFrame:
     )
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, results: Scratch) -> DataFrame:
     """For every `node` on an edge from `a` to another node `b`, a `root` that names its component.
 
-    The result is a written table; the tables of the steps are removed.
+    The result is staged in `results`; the tables of the steps are removed.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(_without_loops(edges))
@@ -60,7 +61,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         for earlier in reversed(steps):
             onward = earlier.join(roots.toDF("root", "final"), "root", "left")
             roots = onward.select("node", F.coalesce("final", "root").alias("root"))
-        return stage(roots)
+        return results.stage(roots)
 
 
 def least_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:

@@ -13,12 +13,16 @@ from aislewise.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, if it has none, its warehouse."""
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The session's checkpoint folder or, if it has none, its warehouse.
+
+    Raises `RuntimeError` on a cluster whose only choice is a warehouse on a local disk.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+        if folder.startswith("file:") and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return folder.rstrip("/")
 
 

@@ -103,3 +103,11 @@ def test_without_a_checkpoint_folder_scratch_goes_to_the_warehouse():
     settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
     session = SimpleNamespace(sparkContext=context, conf=settings)
     assert shared_folder(session) == "hdfs:///warehouse"
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_disk(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/home/spark-warehouse"}
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf=settings))
