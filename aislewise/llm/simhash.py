@@ -106,7 +106,7 @@ def _with_leaders(docs: DataFrame, settings: SimHash) -> DataFrame:
             settings.bucket_size,
             scratch,
         )
-        roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+        roots = component_roots(links, scratch).withColumnRenamed("node", "fingerprint")
         rooted = distinct.join(roots, "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")
         )
