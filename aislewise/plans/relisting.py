@@ -36,7 +36,7 @@ def merge_relisted(raw: DataFrame, location: str) -> Version:
 
         retired = heirs.where("product_id != survivor").select("product_id", "survivor")
         draft.declare("retired_ids", retired.schema)
-        draft.append("retired_ids", retired.subtract(draft.read("retired_ids")))
+        draft.replace("retired_ids", retired.union(draft.read("retired_ids")).distinct())
     return draft.publish()
 
 
