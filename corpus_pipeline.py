@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the stage before it kept. Its result is written to shared
 storage and read back, so the loss of an executor never repeats an earlier stage.
+
+Every stage reads texts of any length whole, accepts nulls in any column, and gives no rows for no
+rows. All but the last pass further columns through, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,42 @@ from aislewise.sources.scratch import Scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Repeated rows stay or go together, and a signal exactly at its cutoff passes.
+    """
     return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones, and the documents that had no other lines."""
+    """Remove lines that repeat earlier ones, and the documents that had no other lines.
+
+    Null and empty texts stay, repeated rows get the same result, and `n_chars` is counted anew.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the first document of each group of near duplicates."""
+    """Keep one row of the first document of each group of near duplicates.
+
+    The least id is first and missing ids are last. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=3))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token `ids`, with digests of them and of their decoding."""
+    """Give each document's token `ids`, with digests of them and of their decoding.
+
+    Null and empty texts have no ids, and repeated rows are each encoded.
+    """
     encoded = encode(docs, compile_lexicon(docs, tokenizer_file()), with_decoded=True)
     return encoded.select("doc_id", *digests_of_tokens(), "ids")
 
