@@ -49,7 +49,9 @@ def with_cards(
     card = StructType([StructField(name, StringType()) for name in fields])
     schema = StructType([pages.schema[name] for name in keep]).add("cards", ArrayType(card))
     html = F.when(is_readable(), F.make_valid_utf8("html")).alias("html")
-    return pages.select(*keep, html).mapInArrow(parse, schema.toNullable())
+    # Parsing a page costs far more than shuffling it, and a row group is read by just one task.
+    markup = pages.repartition("page_id").select(*keep, html)
+    return markup.mapInArrow(parse, schema.toNullable())
 
 
 def extract_cards(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
