@@ -8,6 +8,7 @@ met, so the lexicon changes the speed and never the ids.
 import io
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from uuid import uuid4
 
 import numpy as np
@@ -22,7 +23,7 @@ from aislewise.llm.documents import whole_text
 from aislewise.llm.transducer import Transducer, compile_transducer
 from aislewise.llm.vocabulary import Vocabulary
 from aislewise.sources.files import SharedPath
-from aislewise.sources.scratch import new_location
+from aislewise.sources.scratch import Scratch, new_location
 
 # Larger slices repeat more of their words, and each distinct word is looked up once per slice.
 _ENCODED_AT_ONCE = 8 << 20
@@ -31,6 +32,8 @@ _COUNTED_AT_ONCE = 32 << 20
 # Longer words stay out of the lexicon, which bounds its size.
 _LONGEST_LEXICON_WORD = 48
 
+_BANDS_PER_DOUBLING = 16
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -41,19 +44,9 @@ class Lexicon:
 
 
 def compile_lexicon(docs: DataFrame, tokenizer_file: str, words: int = 200_000) -> Lexicon:
-    """Compile the `words` most frequent words of `docs`, and send the result to the executors."""
+    """Compile at most `words` of the most frequent words of `docs`, for the executors to map."""
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_file)
-    frequent = (
-        docs.select(_valid_text())
-        .mapInArrow(partial(_count_words, vocabulary), "word string, count long")
-        .where(F.octet_length("word") <= _LONGEST_LEXICON_WORD)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(words)
-        .toArrow()["word"]
-        .combine_chunks()
-    )
+    frequent = _frequent_words(docs, vocabulary, words)
     entries = dict(zip(utf8(frequent), vocabulary.merge(frequent).to_pylist()))
     compiled = io.BytesIO()
     np.save(compiled, compile_transducer(entries))
@@ -91,6 +84,25 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
+def _frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> pa.Array:
+    """The words of the highest bands of frequency, for as long as they number at most `most`.
+
+    A top-k would send that many words from every partition to one task; a histogram does not.
+    """
+    band = F.floor(F.log2(F.sum("count")) * _BANDS_PER_DOUBLING).alias("band")
+    with Scratch(docs.sparkSession) as scratch:
+        banded = scratch.stage(
+            docs.select(_valid_text())
+            .mapInArrow(partial(_count_words, vocabulary), "word string, count long")
+            .where(F.octet_length("word") <= _LONGEST_LEXICON_WORD)
+            .groupBy("word")
+            .agg(band)
+        )
+        sizes = dict(sorted(banded.groupBy("band").count().collect(), reverse=True))
+        fitting = [each for each, total in zip(sizes, accumulate(sizes.values())) if total <= most]
+        return banded.where(F.col("band").isin(fitting)).toArrow()["word"].combine_chunks()
+
+
 def _count_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
     for docs in slices(batches, "text", _COUNTED_AT_ONCE):
         chunks, counts = pc.ascii_split_whitespace(docs["text"]).flatten().value_counts().flatten()
