@@ -21,6 +21,10 @@ _STEPS = 40
 # The factors by which all proposed cutoffs may be raised to pass the test.
 _SLACKS = (1.0, 1.25, 1.5, 2.0, 3.0, 5.0, 10.0)
 
+# By Hoeffding's inequality, counts that lie further from their mean than this many times the root
+# of the trials have a probability under exp(-800) on each side, which no double can hold.
+_REACH = 20
+
 
 @dataclass(frozen=True)
 class Guarantee:
@@ -92,7 +96,13 @@ def certify(holdout: DataFrame, cutoffs: Mapping[str, float], guarantee: Guarant
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
-    """The exact probability of at most `successes`, summed in logarithms so as not to underflow."""
+    """The exact probability of at most `successes`, summed in logarithms so as not to underflow.
+
+    Terms too small for a double are not formed, so memory grows only with the root of `trials`.
+    """
+    mean, reach = trials * chance, _REACH * F.sqrt(trials)
+    first = F.greatest(F.floor(mean - reach), F.lit(0))
+    last = F.least(F.ceil(mean + reach), trials)
 
     def state(term: Column, total: Column) -> Column:
         return F.struct(term.alias("term"), total.alias("total"))
@@ -100,10 +110,15 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     def add_term(before: Column, k: Column) -> Column:
         term = before["term"] + F.log((trials - k + 1) / k * (chance / (1 - chance)))
         total = F.greatest(term, before["total"]) + F.log1p(F.exp(-F.abs(term - before["total"])))
-        return F.when(k == 0, before).otherwise(state(term, total))
+        return F.when(k == first, before).otherwise(state(term, total))
+
+    def log_mass(up_to: Column) -> Column:
+        """In units of the first term, which cancel in the ratio of two masses."""
+        start = state(F.lit(0.0), F.lit(0.0))
+        return F.aggregate(F.sequence(first, up_to), start, add_term)["total"]
 
-    none = trials * math.log1p(-chance)
-    return F.exp(F.aggregate(F.sequence(F.lit(0), successes), state(none, none), add_term)["total"])
+    share = F.exp(log_mass(F.least(successes, last)) - log_mass(last))
+    return F.when(successes < first, 0.0).otherwise(share)
 
 
 def _best_cutoffs(rows: DataFrame, names: Sequence[str], guarantee: Guarantee) -> DataFrame:

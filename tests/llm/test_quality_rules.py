@@ -73,3 +73,11 @@ def test_the_binomial_bound_is_exact(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(documents(spark, []), labels(spark, [(1, 1)])).rows.isEmpty()
+
+
+def test_the_binomial_test_holds_for_billions_of_labels(spark):
+    # Of an odd number of fair trials, fewer than half succeed as often as more than half.
+    trials = 5_000_000_001
+    cases = [(0, 0.0), (trials // 2, 0.5)]
+    chances = (binomial_cdf(F.lit(successes), F.lit(trials), 0.5) for successes, _ in cases)
+    assert list(spark.range(1).select(*chances).first()) == pytest.approx([p for _, p in cases])
