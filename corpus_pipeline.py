@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the stage before it kept. Its result is written to shared
-storage and read back, so the loss of an executor never repeats an earlier stage.
+storage and read back, so the loss of an executor never repeats an earlier stage. Run as a script,
+it keeps every stage's result in an output folder, and resumes after the last one that finished.
 
 Every stage reads texts of any length whole, accepts nulls in any column, and gives no rows for no
 rows. All but the last pass further columns through, whatever their names.
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.bpe import compile_lexicon, encode
+from aislewise.llm.cli import run_stages
 from aislewise.llm.decontamination import drop_contaminated
 from aislewise.llm.line_dedup import drop_repeated_lines
 from aislewise.llm.quality_rules import drop_low_quality
@@ -79,3 +81,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if spent is not source:
             scratch.release(spent)
     return docs
+
+
+if __name__ == "__main__":
+    run_stages(STAGES)
