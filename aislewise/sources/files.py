@@ -32,14 +32,18 @@ class SharedPath:
         entries = self._matches(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def read_text(self) -> str:
-        """The content of a UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a UTF-8 file."""
+        return self.read_bytes().decode()
+
     def create(self, pieces: Iterable[bytes]) -> None:
         """Create a file that readers see whole or not at all; never replace one."""
         unfinished = self._path.suffix(f".{uuid4().hex}.part")

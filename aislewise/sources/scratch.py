@@ -4,6 +4,9 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and t
 its true size, so that Spark broadcasts it exactly when it is small enough.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -11,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from aislewise.sources.files import TemporaryFolder
 
+# The scratch space of the innermost `consuming` block of this thread.
+_consumer: ContextVar["Scratch | None"] = ContextVar("consumer", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder or, if it has none, its warehouse.
@@ -72,5 +78,19 @@ class Scratch:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Stage rows that a lazy result depends on; they last as long as the application."""
-    return Scratch(rows.sparkSession).stage(rows)
+    """Stage rows that a lazy result needs, until a `consuming` block or the application ends."""
+    return (_consumer.get() or Scratch(rows.sparkSession)).stage(rows)
+
+
+@contextmanager
+def consuming(spark: SparkSession) -> Iterator[None]:
+    """A block that uses up the lazy results made in it, for instance by writing them.
+
+    What `stage` wrote for them is removed at its end, so they cannot be read after it.
+    """
+    with Scratch(spark) as scratch:
+        outer = _consumer.set(scratch)
+        try:
+            yield
+        finally:
+            _consumer.reset(outer)
