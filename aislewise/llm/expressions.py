@@ -1,6 +1,6 @@
 """Column expressions that several operators share."""
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text holds anything but ASCII white space."""
+    return F.ltrim(text, F.lit(whitespace)) != ""
+
+
 def bit(position: Column) -> Column:
     """The long in which only the bit at `position` is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

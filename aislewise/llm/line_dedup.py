@@ -7,11 +7,10 @@ from aislewise.functions.binding import let
 from aislewise.llm.documents import KEY, key_columns, keyed
 from aislewise.llm.edit_distance import MOST_EDITS
 from aislewise.llm.edit_join import lines_sharing_a_segment, with_earlier_neighbour
+from aislewise.llm.expressions import has_word
 from aislewise.llm.staging import workspace
 from aislewise.sources.scratch import stage
 
-_BLANKS = " \t\x0b\x0c\r"
-
 
 def dedup_lines(
     docs: DataFrame,
@@ -42,7 +41,7 @@ def drop_repeated_lines(
     docs: DataFrame, max_edits: int = 2, min_chars: int = 20, bucket_size: int = 2048
 ) -> DataFrame:
     """As `dedup_lines`, but without the rows that lose all of their lines that are not blank."""
-    emptied = (F.size("removed") > 0) & (F.ltrim("row.text", F.lit(_BLANKS + "\n")) == "")
+    emptied = (F.size("removed") > 0) & ~has_word(F.col("row.text"))
     return _shortened(docs, max_edits, min_chars, bucket_size).where(~emptied).select("row.*")
 
 
@@ -68,7 +67,7 @@ def _removals(docs: DataFrame, max_edits: int, min_chars: int, bucket_size: int)
     lines = (
         docs.select(*key_columns(), "text")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.ltrim("line", F.lit(_BLANKS)) != "")
+        .where(has_word(F.col("line")))
     )
     long = F.length("line") >= min_chars
     with workspace(docs.sparkSession) as scratch:

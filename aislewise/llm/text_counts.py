@@ -1,14 +1,23 @@
 """The counts that quality rules read from a text, as one column expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aislewise.functions.binding import let
+from aislewise.llm.expressions import has_word
+
+# In Java, white space is the space and U+0009 to U+000D; the named class is the fastest to match.
+_WORD = r"\S+"
+_SYMBOL = "[#*$%&|<>]"
+_NO_CAPITALS = r"\P{Lu}+"
+
+# Most of any prose, and neither symbols nor capitals.
+_PLAIN = "[a-z ]+"
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOLS = "[#*$%&|<>]+"
-_CAPITALS = r"\p{Lu}+"
 _WINDOW_WORDS = 5
+_START_BITS = 31
 
 
 def text_counts(text: Column) -> Column:
@@ -16,57 +25,80 @@ def text_counts(text: Column) -> Column:
 
     Words are separated by ASCII white space, and only lines with a word count. `n_dup_lines` equal
     an earlier line. `n_repeat_words` lie in a five-word window that the text holds twice or more.
+    `n_stutters` are words that equal the word before.
     """
 
-    def characters(pattern: str) -> Column:
-        return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(pattern), 0)))
-
-    def count(words: Column, lines: Column) -> Column:
-        stutters = F.filter(words, lambda word, at: word == F.get(words, at - 1))
+    def count(parts: Column) -> Column:
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": characters(_SYMBOLS),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(marks, F.lit(_SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": let(words, _repeated_words),
             "n_lines": F.size(lines),
-            "n_capitals": characters(_CAPITALS),
-            "n_stutters": F.size(stutters),
+            "n_capitals": F.length(F.regexp_replace(marks, _NO_CAPITALS, "")),
+            "n_stutters": let(words, _stutters),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return let(F.array(words, lines), lambda both: count(both[0], both[1]))
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), has_word).alias("lines"),
+        F.regexp_replace(text, _PLAIN, "").alias("marks"),
+    )
+    return let(parts, count)
+
+
+def _stutters(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Hashes show that most texts repeat no window; in the others the windows are compared."""
+    """Hashes show which windows may repeat, in most texts none, and only those are compared."""
     windows = F.size(words) - (_WINDOW_WORDS - 1)
 
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(_WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (entry["text"] == before["text"]) | (entry["text"] == after["text"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def packed(hashed: Column, start: Column) -> Column:
+        return F.shiftleft(hashed, _START_BITS).bitwiseOR(start)
 
-    def covered(starts: Column) -> Column:
-        def words_added(start: Column, at: Column) -> Column:
-            return F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS))
+    def hash_of(suspect: Column) -> Column:
+        return F.shiftright(suspect, _START_BITS)
 
-        return F.aggregate(F.transform(starts, words_added), F.lit(0), lambda total, n: total + n)
-
-    def entry(hashed: Column, start: Column) -> Column:
+    def spelled_out(suspect: Column) -> Column:
+        start = suspect.bitwiseAND((1 << _START_BITS) - 1).cast("int")
         text = F.concat_ws(" ", *window(start))
-        return F.struct(hashed.alias("hash"), text.alias("text"), start.alias("start"))
+        return F.struct(hash_of(suspect).alias("hash"), text.alias("text"), start.alias("start"))
 
     def count(hashes: Column) -> Column:
-        exact = let(let(F.sort_array(F.transform(hashes, entry)), repeated_starts), covered)
+        suspects = _twins(F.transform(hashes, packed), hash_of)
+        repeated = _twins(F.transform(suspects, spelled_out), lambda entry: entry["text"])
+        exact = let(F.sort_array(repeated["start"]), _words_covered)
         return F.when(F.size(F.array_distinct(hashes)) == windows, 0).otherwise(exact)
 
     hashes = F.transform(F.sequence(F.lit(0), windows - 1), lambda at: F.xxhash64(*window(at)))
     return F.when(windows > 1, let(hashes, count)).otherwise(0)
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key` another has too. Sorting them must bring equal keys together."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(entry) == key(before)) | (key(entry) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), keep)
+
+
+def _words_covered(starts: Column) -> Column:
+    """The number of words in any of the windows with these rising starts."""
+
+    def words_added(start: Column, at: Column) -> Column:
+        return F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS))
+
+    return F.aggregate(F.transform(starts, words_added), F.lit(0), lambda total, n: total + n)

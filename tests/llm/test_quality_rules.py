@@ -1,14 +1,19 @@
 """Text counts against their definition, and the guarantee of the calibrated cutoffs."""
 
 import math
+import random
+import re
+import unicodedata
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from aislewise.llm.quality_rules import drop_low_quality, judge_quality
 from aislewise.llm.risk_control import Guarantee, binomial_cdf, certify
+from aislewise.llm.text_counts import text_counts
 from aislewise.sources.readers import small_table
 from tests.llm import by_definition
 from tests.llm.made_up import documents, odd_documents, prose, tally
@@ -35,6 +40,20 @@ def test_without_labels_only_the_fixed_rules_reject(spark):
     assert tally(judged, "doc_id", *COUNTS, "kept") == Counter((*e, not e[-1]) for e in expected)
 
 
+def test_the_counts_follow_their_definition_on_any_characters(spark):
+    draw = random.Random(5)
+    pieces = [*"aAÉΣ𝐀😀#<-\x00\x1c\x85\xa0\u2028 \t\n\x0b\x0c\r", "a ", "a a a ", "b\n"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 200))) for _ in range(400)]
+    # Among this many distinct windows, some agree in the part of their hash that is sorted.
+    texts.append(" ".join(map(str, [*range(400_000), *range(7)])))
+    rows = small_table(spark, zip(texts), "text string").select("text", text_counts(F.col("text")))
+    for text, counts in rows.collect():
+        words = re.findall(r"\S+", text, re.ASCII)
+        assert counts[:5] == by_definition.text_counts(text)[:5]
+        assert counts.n_capitals == sum(unicodedata.category(c) == "Lu" for c in text)
+        assert counts.n_stutters == sum(one == other for one, other in pairwise(words))
+
+
 def test_labelled_junk_teaches_a_cutoff_that_spares_clean_texts(spark):
     # The junk is made up for the test: every fifth text has a symbol after each word.
     rows = [(n, prose(50, seed=n).replace(" ", " " if n % 5 else "# ")) for n in range(400)]
