@@ -10,6 +10,7 @@ The benchmark stays a table of any size. Only a Bloom filter of its tokens is br
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from aislewise.llm.documents import KEY, key_columns, keyed, whole_text
 from aislewise.llm.sieve import broadcast_sieve, passing
 from aislewise.llm.staging import workspace
 from aislewise.llm.words import HashedWords, word_array
-from aislewise.rows import lookup
-from aislewise.sources.scratch import stage
+from aislewise.rows import lookup, union_all
+from aislewise.sources.scratch import Scratch, stage
 
 _PROBED = (
     "doc_order long, doc_hash long, doc_id long, text string, n_words long, "
@@ -32,6 +33,14 @@ _PROBED = (
 )
 
 
+class _Search(NamedTuple):
+    """The items' `windows`, every `probed` row with its word count, and the `occurrences`."""
+
+    windows: DataFrame
+    probed: DataFrame
+    occurrences: DataFrame
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
 ) -> DataFrame:
@@ -46,53 +55,66 @@ def find_contamination(
     without an id hits words but is not listed; items that share an id are listed once. Repeated
     rows are each returned, other columns are ignored, and an empty benchmark hits nothing.
     """
-    probed, hits = _search(docs, benchmark, window_words, shingle_words)
-    spans = F.coalesce("spans", F.array())
-    return probed.join(hits, KEY, "left").select(
-        "doc_id",
-        "n_words",
-        _words_covered(spans).alias("n_hit"),
-        spans.alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-    )
+    with workspace(docs.sparkSession) as scratch:
+        search = _search(docs, benchmark, window_words, shingle_words, scratch)
+        hits = _hits(scratch.stage(search.occurrences), search.windows)
+        spans = F.coalesce("spans", F.array())
+        return stage(
+            lookup(search.probed, hits, KEY).select(
+                "doc_id",
+                "n_words",
+                _words_covered(spans).alias("n_hit"),
+                spans.alias("spans"),
+                F.coalesce("item_ids", F.array()).alias("item_ids"),
+            )
+        )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
 ) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
-    _, hits = _search(docs, benchmark, window_words, shingle_words)
-    return keyed(docs).join(hits.select(KEY), KEY, "left_anti").select("row.*")
+    with workspace(docs.sparkSession) as scratch:
+        search = _search(docs, benchmark, window_words, shingle_words, scratch)
+        contaminated = stage(search.occurrences.select(KEY).distinct())
+    return keyed(docs).join(contaminated, KEY, "left_anti").select("row.*")
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's word count, and the `spans` and `item_ids` of the documents that have any."""
+    docs: DataFrame, benchmark: DataFrame, window_words: int, shingle_words: int, scratch: Scratch
+) -> _Search:
     if min(window_words, shingle_words) < 1:
         raise ValueError("windows and shingles need at least one word")
     texts = docs.select(*key_columns(), F.col("doc_id").cast("long"), whole_text().alias("text"))
-    with workspace(docs.sparkSession) as scratch:
-        windows = scratch.stage(_windows(benchmark, window_words))
-        size = F.least("length", F.lit(shingle_words)).alias("size")
-        sizes = sorted(row["size"] for row in windows.select(size).distinct().collect()) or [1]
-        shingles = scratch.stage(
-            windows.select("window", "length", size)
-            .distinct()
-            .mapInArrow(_window_shingles, "window string, length int, offset long, token long")
-        )
-        prefixes = scratch.stage(_rarest_shingles(shingles, texts, sizes))
-        probed = stage(texts.mapInArrow(partial(_probe, broadcast_sieve(prefixes), sizes), _PROBED))
-        hits = stage(
-            _occurrences(probed, prefixes, window_words)
-            .join(windows.select("window", "item_id"), "window")
-            .groupBy(KEY)
-            .agg(
-                F.sort_array(F.collect_set("span")).alias("spans"),
-                F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            )
+    windows = scratch.stage(_windows(benchmark, window_words))
+    size = F.least("length", F.lit(shingle_words)).alias("size")
+    sizes = sorted(row["size"] for row in windows.select(size).distinct().collect()) or [1]
+    shingles = scratch.stage(
+        windows.select("window", "length", size)
+        .distinct()
+        .mapInArrow(_window_shingles, "window string, length int, offset long, token long")
+    )
+    prefixes = scratch.stage(_rarest_shingles(shingles, texts, sizes))
+    probe = partial(_probe, broadcast_sieve(prefixes), sizes)
+    probed = scratch.stage(texts.mapInArrow(probe, _PROBED))
+    return _Search(windows, probed, _occurrences(probed, prefixes, window_words))
+
+
+def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    """The `spans` and `item_ids` of the documents that have any.
+
+    Many items may share a window, such as an instruction, so a document meets them once per window
+    and not once per occurrence.
+    """
+    items = occurrences.select(*KEY, "window").distinct().join(windows, "window")
+    return (
+        union_all([occurrences.select(*KEY, "span"), items.select(*KEY, "item_id")])
+        .groupBy(KEY)
+        .agg(
+            F.sort_array(F.collect_set("span")).alias("spans"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-    return probed, hits
+    )
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

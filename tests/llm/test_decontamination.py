@@ -46,6 +46,15 @@ def test_every_occurrence_of_a_window_is_found(spark, rows, items):
     ) == Counter(by_definition.contamination(rows, items))
 
 
+def test_an_instruction_that_many_items_share_lists_each_once(spark):
+    instruction = prose(10, seed=20)
+    items = [(n, f"{instruction} question{n}") for n in range(2_000)]
+    docs = documents(spark, [(1, f"{instruction} " * 2_000), (2, prose(30, seed=21))])
+    hit, clean = sorted(find_contamination(docs, benchmark(spark, items)).collect())
+    assert (hit.n_hit, len(hit.spans), hit.item_ids) == (20_000, 2_000, list(range(2_000)))
+    assert (clean.n_hit, clean.spans, clean.item_ids) == (0, [], [])
+
+
 def test_only_clean_documents_stay(spark):
     docs = documents(spark, DOCUMENTS)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS), shingle_words=1)
