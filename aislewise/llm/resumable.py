@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.llm.tables import read_corpus_table
+from aislewise.sources.scratch import consuming
 from aislewise.sources.store import Run, Version, open_version
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,8 @@ def publish_stages(
             raise ValueError(f"{output}: stage {name} was made from other documents")
         else:
             draft = version.draft()
-            draft.replace(name, apply(spark, docs, data_dir))
+            with consuming(spark):
+                draft.replace(name, apply(spark, docs, data_dir))
             version = draft.publish(Run(lineage))
         docs = version.read(name)
     return version

@@ -17,6 +17,11 @@ BUILT_IN_ONLY = """url_filter url_templates quality_rules risk_control text_coun
     edit_join edit_distance""".split()
 
 
+def lose_shuffle_output(spark) -> None:
+    """Make Spark forget what all map tasks wrote, as it does for an executor that is lost."""
+    spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+
+
 @pytest.mark.parametrize("module", BUILT_IN_ONLY)
 def test_built_in_operators_run_no_python_on_executors(module):
     source = Path(llm.__file__).with_name(f"{module}.py").read_text(encoding="utf-8").lower()
@@ -31,7 +36,9 @@ def test_built_in_operators_run_no_python_on_executors(module):
         (remove_repeated_passages, lambda row: not row.kept),
     ],
 )
-def test_a_third_of_all_rows_as_copies_survives_failing_tasks(spark, operator, is_copy):
+def test_a_third_of_all_rows_as_copies_survives_failures(spark, configure, operator, is_copy):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
     def only_on_retry(batches):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("made-up failure")
@@ -42,6 +49,8 @@ def test_a_third_of_all_rows_as_copies_survives_failing_tasks(spark, operator, i
     files_before = set(shared.rglob("*.parquet"))
 
     result = operator(docs.mapInArrow(only_on_retry, docs.schema))
-    assert {row.doc_id for row in result.collect() if is_copy(row)} == set(range(3, 7_500, 3))
+    for _ in range(2):
+        assert {row.doc_id for row in result.collect() if is_copy(row)} == set(range(3, 7_500, 3))
+        lose_shuffle_output(spark)
     still_read = {Path(urlparse(file).path) for file in result.inputFiles()}
     assert set(shared.rglob("*.parquet")) - files_before == still_read
