@@ -19,7 +19,7 @@ from aislewise.llm.quality_rules import drop_low_quality
 from aislewise.llm.queries import digests_of_tokens
 from aislewise.llm.simhash import SimHash, drop_near_duplicates
 from aislewise.llm.tables import read_corpus_table, tokenizer_file
-from aislewise.sources.scratch import Scratch
+from aislewise.sources.scratch import Scratch, consuming
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +73,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` of a data folder through all stages. No rows give no rows."""
+    """Take the `documents` of a data folder through all stages. No rows give no rows.
+
+    Once a stage is written, its working tables and its predecessor's result are removed.
+    """
     source = docs = read_corpus_table(spark, sf_dir, "documents")
     scratch = Scratch(spark)
     for _, apply in STAGES:
-        spent, docs = docs, scratch.stage(apply(spark, docs, sf_dir))
+        with consuming(spark):
+            spent, docs = docs, scratch.stage(apply(spark, docs, sf_dir))
         if spent is not source:
             scratch.release(spent)
     return docs
