@@ -1,11 +1,19 @@
-"""Command lines that apply one corpus operator, or a chain of stages, to a data folder."""
+"""Command lines that apply a corpus operator, a saved model or a chain of stages to a folder."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.llm import queries
+from aislewise.llm.main_text import extract_main_text, fit_block_labeller
+from aislewise.llm.model_files import kind_of, load_model, save_model
+from aislewise.llm.quality_classifier import fit_quality, score_quality
 from aislewise.llm.resumable import Stage, publish_stages
+from aislewise.llm.tables import read_corpus_table
+from aislewise.llm.toxicity import fit_toxicity, score_toxicity
 from aislewise.session import build_session
 
 _COMMANDS = {
@@ -21,19 +29,40 @@ _COMMANDS = {
     "count-tokens": queries.token_digests,
 }
 
+# How each kind of model is fitted, given a way to read tables by name.
+_TRAINERS = {
+    "main-text": lambda read: fit_block_labeller(read("pages")),
+    "quality": lambda read: fit_quality(read("documents"), read("labels").where("quality = 1")),
+    "toxicity": lambda read: fit_toxicity(read("documents"), read("labels")),
+}
+
+# The table that each kind of model reads, and the operator that applies it.
+_USES = {
+    "main-text": ("pages", extract_main_text),
+    "quality": ("documents", score_quality),
+    "toxicity": ("documents", score_toxicity),
+}
+
 
 def run_operator(arguments: Sequence[str] | None = None) -> None:
-    """Write one operator's result as Parquet. An output that exists is an error and is kept."""
+    """Write a result as Parquet, or a model as a file. An output that exists is an error."""
     parser = argparse.ArgumentParser(
         prog="python -m aislewise.llm", description="Apply a corpus operator to a data folder."
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add_command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.set_defaults(action=action)
+        _add_options(command)
+        return command
+
     for name, query in _COMMANDS.items():
-        purpose = inspect.getdoc(query)
-        _add_options(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose))
+        add_command(name, partial(_write_result, query), inspect.getdoc(query))
+    add_command("train", _train, _train.__doc__).add_argument("kind", choices=_TRAINERS)
+    add_command("apply", _apply, _apply.__doc__).add_argument("model", help="file of the model")
     options = parser.parse_args(arguments)
-    result = _COMMANDS[options.command](build_session(options.master), options.data)
-    result.write.parquet(options.output)
+    options.action(build_session(options.master), options)
 
 
 def run_stages(stages: Sequence[Stage], arguments: Sequence[str] | None = None) -> None:
@@ -49,7 +78,28 @@ def run_stages(stages: Sequence[Stage], arguments: Sequence[str] | None = None)
         print(name, published.read(name).count(), *published.paths(name), sep="\t")
 
 
+def _write_result(
+    query: Callable[[SparkSession, str], DataFrame],
+    spark: SparkSession,
+    options: argparse.Namespace,
+) -> None:
+    query(spark, options.data).write.parquet(options.output)
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit a model on a data folder, and save it as a file."""
+    model = _TRAINERS[options.kind](partial(read_corpus_table, spark, options.data))
+    save_model(spark, model, options.output)
+
+
+def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a saved model to a data folder, which needs no labels."""
+    model = load_model(spark, options.model)
+    table, operator = _USES[kind_of(model)]
+    operator(read_corpus_table(spark, options.data, table), model).write.parquet(options.output)
+
+
 def _add_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of the corpus's Parquet tables")
-    parser.add_argument("--output", required=True, help="folder for the results")
+    parser.add_argument("--output", required=True, help="where to write the results")
     parser.add_argument("--master", help="Spark master, if spark-submit names none")

@@ -1,12 +1,15 @@
 """The whole pipeline on a corpus, made up for the test, that holds a case for every stage."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from aislewise.llm.tables import read_corpus_table, tokenizer_file
-from aislewise.sources.scratch import stage
+from aislewise.sources.scratch import shared_folder, stage
 from tests.llm.made_up import CLASHING, odd_documents, prose
 
 NOTICE = "This page is for your personal use only."
@@ -56,6 +59,15 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     )
 
 
+def test_a_run_leaves_no_table_but_its_result(spark, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    files_before = set(shared.rglob("*.parquet"))
+    result = corpus_pipeline.run(spark, write_corpus(tmp_path, TEXTS.items()))
+    assert sorted(row.doc_id for row in result.collect()) == [1, 2]
+    still_read = {Path(urlparse(file).path) for file in result.inputFiles()}
+    assert set(shared.rglob("*.parquet")) - files_before == still_read
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert result.isEmpty() and result.columns[:2] == ["doc_id", "n_tokens"]
