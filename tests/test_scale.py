@@ -183,3 +183,8 @@ def test_a_load_whose_tasks_fail_once_gives_the_same_catalog(spark, data_dirs, t
         for name, batch in batches.items()
     ]
     assert_same_catalog(*(Catalog.from_version(result.after) for result in results))
+
+
+def test_pages_are_parsed_where_they_are_read(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["extract_cards"](spark, sample_dir))
+    assert "MapInArrow" in plan and "Exchange" not in plan
