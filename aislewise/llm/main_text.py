@@ -43,11 +43,10 @@ _MARKUP_NAME = r"""<[a-zA-Z]+|\s(?:class|id|role)=["']?[a-zA-Z _-]+"""
 class Training:
     """The labeller takes `steps` steps on a sample of at most `pages` pages.
 
-    Of a training page with more than `blocks` blocks, that many are used, from both ends.
+    Each is used whole, since its article may stand anywhere; memory follows their total blocks.
     """
 
     pages: int = 400
-    blocks: int = 120
     steps: int = 600
 
 
@@ -110,7 +109,7 @@ def _examples(pages: DataFrame, training: Training) -> list[_Example]:
     labelled = (
         html.join(F.broadcast(drawn), "draw", "left_semi")
         .distinct()
-        .mapInArrow(partial(_label, training.blocks), "draw long, vectors binary, labels binary")
+        .mapInArrow(_label, "draw long, vectors binary, labels binary")
     )
     return [
         (np.frombuffer(vectors, np.float32).reshape(-1, WIDTH), np.frombuffer(labels, bool))
@@ -119,17 +118,14 @@ def _examples(pages: DataFrame, training: Training) -> list[_Example]:
     ]
 
 
-def _label(blocks: int, batches: Batches) -> Batches:
-    def both_ends(rows: np.ndarray) -> bytes:
-        return np.delete(rows, np.s_[blocks // 2 : -(blocks // 2)], axis=0).tobytes()
-
+def _label(batches: Batches) -> Batches:
     for pages in slices(batches, "html"):
         layouts = _layouts(pages["html"])
         yield pa.record_batch(
             {
                 "draw": pages["draw"],
-                "vectors": [both_ends(block_vectors([layout])) for layout in layouts],
-                "labels": [both_ends(np.array(weak_labels(layout), bool)) for layout in layouts],
+                "vectors": [block_vectors([layout]).tobytes() for layout in layouts],
+                "labels": [np.array(weak_labels(layout), bool).tobytes() for layout in layouts],
             }
         )
 

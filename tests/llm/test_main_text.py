@@ -9,7 +9,7 @@ import pytest
 from aislewise.llm import bilstm
 from aislewise.llm.html_blocks import read_page
 from aislewise.llm.html_layout import lay_out, weak_labels
-from aislewise.llm.main_text import extract_main_text, fit_block_labeller
+from aislewise.llm.main_text import Training, extract_main_text, fit_block_labeller
 from aislewise.sources.readers import small_table
 from tests.llm.made_up import prose, tally, with_clashing_columns
 
@@ -113,5 +113,19 @@ def test_the_labeller_extracts_held_out_and_odd_pages(spark):
     assert tally(found) == Counter((n, None, text) for n, (_, text) in cases)
 
 
+def test_an_article_between_long_menus_and_comments_is_learned(spark):
+    def buried(number: int) -> tuple[str, str]:
+        lines = [prose(30, seed=10 * number + n) for n in range(5)]
+        menu = "".join(f"<li><a href=/>{word}</a>" for word in prose(100, number).split())
+        comments = "".join(f"<p>{prose(12, seed=1000 * number + n)}" for n in range(100))
+        article = f"<article><p>{'<p>'.join(lines)}</article>"
+        return f"<nav><ul>{menu}</ul></nav>{article}<div id=comments>{comments}", "\n".join(lines)
+
+    rows = [(n, None, buried(n)[0]) for n in range(1, 21)]
+    labeller = fit_block_labeller(pages(spark, rows[:16]), Training(steps=100))
+    found = extract_main_text(pages(spark, rows[16:]), labeller)
+    assert tally(found) == Counter((n, None, buried(n)[1]) for n, _, _ in rows[16:])
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages(spark, []), fit_block_labeller(pages(spark, []))).isEmpty()
