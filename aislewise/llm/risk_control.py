@@ -3,11 +3,12 @@
 One part of the labelled rows proposes a cutoff for each useful signal. The other part is a holdout
 on which, stratum by stratum, the proposal is tested at decreasing slack with an exact binomial
 test. The slacks are nested, so they form a fixed sequence that needs no correction, and the strata
-share the error probability by Bonferroni's rule. See Angelopoulos and others, "Learn then test:
-calibrating predictive algorithms to achieve risk control", 2021.
+or pools that are tested share the error probability by Bonferroni's rule. See Angelopoulos and
+others, "Learn then test: calibrating predictive algorithms to achieve risk control", 2021.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -71,8 +72,7 @@ def certify(holdout: DataFrame, cutoffs: Mapping[str, float], guarantee: Guarant
     ratio = excess(F.col("signals"), cutoffs)
     rejections = [F.count_if(ratio > slack).alias(f"over_{i}") for i, slack in enumerate(_SLACKS)]
     strata = holdout.groupBy("stratum").agg(F.count("*").alias("size"), *rejections)
-    level = (1 - guarantee.confidence) / max(strata.count(), 1)
-    fewest_labels = math.log(level) / math.log1p(-guarantee.false_rejection)
+    fewest_labels, level = _plan_tests(dict(strata.groupBy("size").count().collect()), guarantee)
     pooled = (F.col("size") < fewest_labels) & F.lit(guarantee.pool_small_strata)
     unit = F.struct(pooled.alias("pooled"), F.when(~pooled, F.col("stratum")).alias("stratum"))
     strata = strata.withColumn("unit", unit)
@@ -85,6 +85,7 @@ def certify(holdout: DataFrame, cutoffs: Mapping[str, float], guarantee: Guarant
     passed = (
         strata.groupBy("unit")
         .agg(F.sum("size").alias("n_good"), F.array(*tests).alias("tests"))
+        .where(F.col("n_good") >= fewest_labels)
         .select("unit", "n_good", F.inline("tests"))
         .where(F.col("n_rejected") <= F.col("n_good") * guarantee.false_rejection)
         .withColumn("p_value", p_value)
@@ -121,6 +122,28 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     return F.when(successes < first, 0.0).otherwise(share)
 
 
+def _plan_tests(strata_by_size: Mapping[int, int], guarantee: Guarantee) -> tuple[float, float]:
+    """The fewest labels on which a stratum or the pool is tested, and each test's error level.
+
+    More tests take more labels each, which leaves fewer units to test, so the least number that
+    covers its units is taken. Only sizes decide, never outcomes, which keeps the guarantee.
+    """
+    error = 1 - guarantee.confidence
+
+    def fewest_labels(tests: int) -> float:
+        return math.log(error / tests) / math.log1p(-guarantee.false_rejection)
+
+    def units(tests: int) -> int:
+        fewest = fewest_labels(tests)
+        alone = sum(count for size, count in strata_by_size.items() if size >= fewest)
+        pool = sum(size * count for size, count in strata_by_size.items() if size < fewest)
+        return alone + (guarantee.pool_small_strata and pool >= fewest)
+
+    numbers = range(sum(strata_by_size.values()) + 1)
+    tests = bisect_left(numbers, True, lo=1, key=lambda number: units(number) <= number)
+    return fewest_labels(tests), error / max(units(tests), 1)
+
+
 def _best_cutoffs(rows: DataFrame, names: Sequence[str], guarantee: Guarantee) -> DataFrame:
     """For each `signal` and positive `gain`, the `level` midway between those that reach it."""
     values = F.array(*(F.col("signals")[name] for name in names))

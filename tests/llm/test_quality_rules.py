@@ -83,6 +83,22 @@ def test_each_stratum_gets_the_least_slack_that_its_holdout_certifies(spark):
         assert set(tally(certified, "stratum", "slack", "pooled")) == alone | more
 
 
+@pytest.mark.parametrize(
+    ("sizes", "alone", "pooled"),
+    [
+        # One test takes 45 flawless rows, each of two 59, each of three 67 and each of four 72.
+        ({"en": 200, "fr": 30, "de": 20, "es": 20}, ["en"], ["fr", "de", "es"]),
+        ({"en": 200, "fr": 30, "de": 20, "es": 8}, ["en"], []),
+        ({"en": 60, "fr": 60, "de": 2, "es": 2}, ["en", "fr"], []),
+    ],
+)
+def test_only_the_tests_that_are_run_share_the_error_probability(spark, sizes, alone, pooled):
+    rows = [(stratum, {"x": 0.5}) for stratum, size in sizes.items() for _ in range(size)]
+    holdout = small_table(spark, rows, "stratum string, signals struct<x: double>")
+    certified = certify(holdout, {"x": 1.0}, Guarantee()).select("stratum", "pooled")
+    assert dict(certified.collect()) == dict.fromkeys(alone, False) | dict.fromkeys(pooled, True)
+
+
 def test_the_binomial_bound_is_exact(spark):
     cases = small_table(spark, [(0, 59), (3, 200), (40, 1000), (700, 16_000)], "k long, n long")
     for k, n, found in cases.select("*", binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect():
