@@ -7,6 +7,7 @@ non-negative risk estimator", 2017, and for the share of good texts Garg and oth
 proportion estimation and PU learning: a modern approach", 2021.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,10 +20,16 @@ from aislewise.llm.batches import Batches, slices, utf8
 from aislewise.llm.documents import whole_text
 from aislewise.llm.learning import Adam, SampleBound, featurise, sample_texts, sigmoid
 from aislewise.llm.quality_features import quality_features
+from aislewise.llm.quality_groups import Banding, Groups, folds_of, stage_features, sum_groups
+from aislewise.sources.scratch import Scratch
 
 _STEPS = 300
 _PENALTY = 0.1
 
+# A model is fitted again this many times, on the corpus grouped by its own bands of logits.
+_REFITS = 2
+_BANDS_PER_LOGIT = 8
+
 # Both classes are taken to exist, however the estimate falls.
 _PRIOR_RANGE = (0.01, 0.99)
 
@@ -35,29 +42,36 @@ class QualityModel:
     bias: float
     prior: float
 
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        """The log odds that each row is good."""
+        return (features * self.weights.astype(np.float64)).sum(axis=1) + self.bias
+
     def score(self, features: np.ndarray) -> np.ndarray:
         """The probability that each row is good; it does not depend on the other rows."""
-        return sigmoid((features * self.weights.astype(np.float64)).sum(axis=1) + self.bias)
+        return sigmoid(self.logits(features))
 
 
 def fit_quality(
     docs: DataFrame, trusted: DataFrame, bound: SampleBound = SampleBound(6_000, 24 << 20)
 ) -> QualityModel:
-    """Fit on one sample of `docs` and one of those whose `doc_id` is among the `trusted`.
+    """Fit on all of `docs`, and on a sample of those whose `doc_id` is among the `trusted`.
 
-    Null and repeated ids change nothing. If either sample is empty, every score is a half.
+    `bound` limits only that sample. Copies of a trusted text count once, all other rows each.
+    Null and repeated trusted ids change nothing. If the sample is empty, every score is a half.
     """
+    neutral = QualityModel(np.zeros(1), bias=0.0, prior=0.5)
     positives = sample_texts(docs, bound, trusted.select("doc_id", F.lit(1).alias("label")))
-    return fit_samples(positives, sample_texts(docs, bound))
-
-
-def fit_samples(positives: pa.Table, unlabelled: pa.Table) -> QualityModel:
-    """Fit on two tables of `text` and `draw`, a hash that puts a text in the same fold in both."""
-    if not (len(positives) and len(unlabelled)):
-        return QualityModel(np.zeros(1), bias=0.0, prior=0.5)
-    good, mixed = (np.vstack(list(featurise(s, quality_features))) for s in (positives, unlabelled))
-    folds = [sample["draw"].to_numpy() % 2 == 0 for sample in (positives, unlabelled)]
-    return _minimise_risk(good, mixed, _estimate_prior(good, mixed, *folds))
+    if not len(positives):
+        return neutral
+    good = np.vstack(list(featurise(positives, quality_features)))
+    with Scratch(docs.sparkSession) as scratch:
+        regroup = partial(sum_groups, stage_features(docs, trusted, scratch), good.mean(axis=0))
+        mixed = regroup(partial(_bands, [neutral] * 2))
+        prior, mixed = _estimate_prior(good, folds_of(positives["draw"]), mixed, regroup)
+        model = _minimise_risk(good, mixed, prior)
+        for _ in range(_REFITS):
+            model = _minimise_risk(good, regroup(partial(_bands, [model] * 2)), prior)
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -76,35 +90,49 @@ def _score(model: QualityModel, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": docs["doc_id"], "score": scores})
 
 
+def _bands(models: Sequence[QualityModel], features: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """Each row's band of logits, under the model that its fold picks."""
+    logits = np.empty(len(features))
+    for fold, model in enumerate(models):
+        logits[folds == fold] = model.logits(features[folds == fold])
+    return np.floor(_BANDS_PER_LOGIT * logits)
+
+
 def _estimate_prior(
-    good: np.ndarray, mixed: np.ndarray, good_fold: np.ndarray, mixed_fold: np.ndarray
-) -> float:
-    """The share of good rows in `mixed`: how much of it scores where only good rows do.
+    good: np.ndarray, good_fold: np.ndarray, mixed: Groups, regroup: Callable[[Banding], Groups]
+) -> tuple[float, Groups]:
+    """The share of good rows in the corpus: how much of it scores where only good rows do.
 
     Each fold is scored by a model of the other, and the cut with the best upper bound is taken.
     Too high a share would excuse bad rows, so the estimate is lowered by its standard error.
+    The corpus is returned too, grouped by those scores.
     """
-    if any(fold.all() or not fold.any() for fold in (good_fold, mixed_fold)):
-        return 0.5
-    good_scores, mixed_scores = np.empty(len(good)), np.empty(len(mixed))
-    for one, other in ((good_fold, mixed_fold), (~good_fold, ~mixed_fold)):
-        model = _minimise_risk(good[~one], mixed[~other], prior=0.5)
-        good_scores[one], mixed_scores[other] = model.score(good[one]), model.score(mixed[other])
-    good_above, mixed_above = (
-        1 - np.searchsorted(np.sort(scores), good_scores) / len(scores)
-        for scores in (good_scores, mixed_scores)
-    )
-    uncertainty = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (good, mixed))
+    if any(fold.all() or not fold.any() for fold in (good_fold, mixed.folds)):
+        return 0.5, mixed
+
+    def fit_folds(groups: Groups) -> list[QualityModel]:
+        return [_minimise_risk(good[good_fold == f], groups.of_fold(f), 0.5) for f in (False, True)]
+
+    models = fit_folds(mixed)
+    for _ in range(_REFITS):
+        models = fit_folds(regroup(partial(_bands, models)))
+    crosswise = partial(_bands, models[::-1])
+    good_bands, mixed = crosswise(good, good_fold), regroup(crosswise)
+    cuts, total = np.unique(good_bands)[:, None], mixed.sizes.sum()
+    good_above = (good_bands >= cuts).mean(axis=1)
+    mixed_above = (mixed.bands >= cuts) @ mixed.sizes / total
+    uncertainty = sum(np.sqrt(np.log(40) / (2 * count)) for count in (len(good), total))
     best = np.argmin((mixed_above + uncertainty) / good_above)
     share = min(mixed_above[best] / good_above[best], 1)
-    return float(np.clip(share - np.sqrt(share * (1 - share) / len(good)), *_PRIOR_RANGE))
+    return float(np.clip(share - np.sqrt(share * (1 - share) / len(good)), *_PRIOR_RANGE)), mixed
 
 
-def _minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> QualityModel:
+def _minimise_risk(good: np.ndarray, groups: Groups, prior: float) -> QualityModel:
     """Descend the sigmoid loss with both classes weighted alike.
 
     While the risk on the bad class is estimated below zero, the step raises that risk instead.
     """
+    mixed, shares = groups.means, (groups.sizes / groups.sizes.sum()).astype(np.float32)
     centre = good.mean(axis=0)
     learned = {"weights": np.zeros_like(centre), "bias": np.zeros(1, np.float32)}
     optimiser = Adam(learned, rate=0.1)
@@ -114,8 +142,8 @@ def _minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> Quality
 
     for step in range(_STEPS):
         on_good, on_mixed = (sigmoid(x @ learned["weights"] + intercept()) for x in (good, mixed))
-        by_good, by_mixed = (scores * (1 - scores) / len(scores) for scores in (on_good, on_mixed))
-        if on_mixed.mean() - prior * on_good.mean() < 0:
+        by_good, by_mixed = on_good * (1 - on_good) / len(good), on_mixed * (1 - on_mixed) * shares
+        if shares @ on_mixed - prior * on_good.mean() < 0:
             by_good, by_mixed = by_good * prior / (1 - prior), -by_mixed / (1 - prior)
         else:
             by_good, by_mixed = -by_good / (1 - prior), by_mixed / (1 - prior)

@@ -57,6 +57,18 @@ def test_quality_is_learned_without_a_bad_example(spark):
     assert scores[901] == scores[902]
 
 
+def test_one_junk_text_that_fills_a_third_of_the_corpus_is_learned(spark):
+    # The junk is made up for the test: one text with symbols after each word, many times over.
+    junk = prose(80, seed=5000).replace(" ", "$$ ")
+    docs = documents(spark, [(n, prose(80, seed=n) if n < 2000 else junk) for n in range(3000)])
+    bound = SampleBound(texts=300)
+    assert junk not in sample_texts(docs, bound)["text"].to_pylist()
+
+    model = fit_quality(docs, small_table(spark, zip(range(1000)), "doc_id long"), bound)
+    assert model.prior == pytest.approx(2 / 3, abs=0.08)
+    assert all((score >= 0.3) == (n < 2000) for n, score in score_quality(docs, model).collect())
+
+
 def test_without_examples_the_models_are_neutral(spark):
     docs, nothing = documents(spark, [(1, "some text")]), documents(spark, [])
     harmless = fit_toxicity(nothing, grades(spark, []))
