@@ -80,3 +80,8 @@ def test_cards_of_a_large_batch_come_back_in_parts_with_their_own_pages(spark, t
 def test_cards_are_found_in_small_batches(in_small_batches):
     found = in_small_batches("extract_cards", "page_id", "item_id")
     assert found == [(n, f"P{n}") for n in PAGE_IDS]
+
+
+def test_raw_records_are_extracted_in_small_batches(in_small_batches):
+    found = in_small_batches("extract_listings", "page_id", "product_id")
+    assert found == [(n, f"P{n}") for n in PAGE_IDS]
