@@ -85,3 +85,8 @@ def test_cards_are_found_in_small_batches(in_small_batches):
 def test_raw_records_are_extracted_in_small_batches(in_small_batches):
     found = in_small_batches("extract_listings", "page_id", "product_id")
     assert found == [(n, f"P{n}") for n in PAGE_IDS]
+
+
+def test_a_stream_parses_in_small_batches_though_it_has_its_own_session(in_small_batches):
+    found = in_small_batches("stream_extract_listings", "page_id", "product_id")
+    assert found == [(n, f"P{n}") for n in PAGE_IDS]
