@@ -90,3 +90,8 @@ def test_raw_records_are_extracted_in_small_batches(in_small_batches):
 def test_a_stream_parses_in_small_batches_though_it_has_its_own_session(in_small_batches):
     found = in_small_batches("stream_extract_listings", "page_id", "product_id")
     assert found == [(n, f"P{n}") for n in PAGE_IDS]
+
+
+def test_a_catalog_is_built_from_small_batches(in_small_batches):
+    found = in_small_batches("etl_pages_to_catalog", "product_id", "company_name")
+    assert found == sorted((f"P{n}", "Velora") for n in PAGE_IDS)
