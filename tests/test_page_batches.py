@@ -95,3 +95,8 @@ def test_a_stream_parses_in_small_batches_though_it_has_its_own_session(in_small
 def test_a_catalog_is_built_from_small_batches(in_small_batches):
     found = in_small_batches("etl_pages_to_catalog", "product_id", "company_name")
     assert found == sorted((f"P{n}", "Velora") for n in PAGE_IDS)
+
+
+def test_the_yield_is_counted_in_small_batches(in_small_batches):
+    found = in_small_batches("page_yield", "page_count", "cards", "without_id", "without_rating")
+    assert found == [(200, 200, 0, 200)]
